@@ -43,7 +43,7 @@ MAX_FILE_BYTES = 2_000_000
 _NOT_BASE64 = f"[^{string.ascii_letters}{string.digits}+/=]"
 
 # Pruning ahead of the shuffles pays when at most this share of the listing has a selected suffix.
-_RARE_SHARE = 0.02
+RARE_SHARE = 0.02
 
 
 def suffix_selected() -> Column:
@@ -154,7 +154,7 @@ def narrow_to_selected(files: DataFrame, contents: DataFrame) -> tuple[DataFrame
     if fits_broadcast(contents):
         return files, contents
     listed, selected = files.agg(F.count("*"), F.count_if(suffix_selected())).first()
-    if selected > _RARE_SHARE * listed:
+    if selected > RARE_SHARE * listed:
         return files, contents
     prune = partial(prune_to_keys, wanted=filter_path_suffix(files), key="id", wanted_rows=selected)
     return prune(files), prune(contents)

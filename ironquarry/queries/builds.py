@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ironquarry.functions.languages import DEFAULT_LANGUAGES, REPO_EXTENSIONS
 from ironquarry.operators import frames
 from ironquarry.operators.archive import ingest_archive
-from ironquarry.operators.gate import DEFAULT_GATE, Gate
+from ironquarry.operators.gate import Gate
 from ironquarry.operators.repos import ingest_repos
 from ironquarry.plans import build
+from ironquarry.plans.trials import trial_build, trial_output
 from ironquarry.reports import corpus
 from ironquarry.schemas import EXPORT_RECORD
 from ironquarry.sources import jsonl
@@ -15,19 +16,6 @@ from ironquarry.sources.storage import scratch_folder
 from ironquarry.sources.tables import Tables
 
 
-def _new_output(spark: SparkSession) -> str:
-    return scratch_folder(spark, "build") + "/corpus" + jsonl.SUFFIX
-
-
-def trial_build(tables: Tables, gate: Gate = DEFAULT_GATE) -> str:
-    """Build the corpus from both sources in scratch space, and return the path of the output."""
-    output, policy = _new_output(tables.spark), tables.license_policy()
-    build.build_corpus(
-        tables.spark, output, tables.archive(), repos=tables.repos(), gate=gate, policy=policy
-    )
-    return output
-
-
 def union_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The records of both sources as one table, without writing them."""
     tables = Tables(spark, folder)
@@ -42,8 +30,9 @@ def build_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_corpus_archive_only(spark: SparkSession, folder: str) -> DataFrame:
     """A corpus of the archive's COBOL, JCL, PL/I and HLASM alone, written and read back."""
-    output, languages = _new_output(spark), ["COBOL", "JCL", "PL/I", "HLASM"]
-    build.build_corpus(spark, output, Tables(spark, folder).archive(), languages)
+    tables = Tables(spark, folder)
+    output = trial_output(tables)
+    build.build_corpus(spark, output, tables.archive(), ["COBOL", "JCL", "PL/I", "HLASM"])
     return jsonl.read_output(spark, output)
 
 
@@ -71,8 +60,9 @@ def refresh_language_splits(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_jsonl(spark: SparkSession, folder: str) -> DataFrame:
     """The published records, dumped as JSON Lines and read back."""
-    output = _new_output(spark)
-    jsonl.write_jsonl(Tables(spark, folder).read("published_corpus"), output)
+    tables = Tables(spark, folder)
+    output = trial_output(tables)
+    jsonl.write_jsonl(tables.read("published_corpus"), output)
     return jsonl.read_output(spark, output)
 
 

@@ -7,7 +7,7 @@ from ironquarry.operators import frames, uploads
 from ironquarry.operators.gate import Gate
 from ironquarry.plans import publish, upkeep
 from ironquarry.plans.build import export_language_splits
-from ironquarry.queries.builds import trial_build
+from ironquarry.plans.trials import trial_build, trial_dataset
 from ironquarry.reports import corpus, licenses
 from ironquarry.reports import uploads as upload_reports
 from ironquarry.sources import dataset
@@ -24,13 +24,6 @@ def _published(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).read("published_corpus")
 
 
-def trial_dataset(spark: SparkSession, folder: str) -> str:
-    """Copy `published_corpus` to a dataset in scratch space, and return its path."""
-    root = scratch_folder(spark, "dataset")
-    dataset.write_published(_published(spark, folder), root)
-    return root
-
-
 def read_jsonl(spark: SparkSession, folder: str) -> DataFrame:
     """Every uploaded line that is not blank, with its status and its record."""
     return uploads.read_jsonl(_lines(spark, folder))
@@ -48,7 +41,7 @@ def infer_upload_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """The published records as a reader of the stored dataset gets them."""
-    return dataset.read_published(spark, trial_dataset(spark, folder))
+    return dataset.read_published(spark, trial_dataset(Tables(spark, folder)))
 
 
 def write_published(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +59,7 @@ def merge_with_existing(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The dataset after all uploads have been published or refused."""
-    root = trial_dataset(spark, folder)
+    root = trial_dataset(Tables(spark, folder))
     publish.publish_uploads(root, _lines(spark, folder))
     return dataset.read_published(spark, root)
 
@@ -91,14 +84,14 @@ def publish_language_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_and_publish(spark: SparkSession, folder: str) -> DataFrame:
     """The dataset after a whole release: a build from both sources, checked and appended."""
-    root = trial_dataset(spark, folder)
+    root = trial_dataset(Tables(spark, folder))
     publish.publish_files(spark, root, trial_build(Tables(spark, folder)))
     return dataset.read_published(spark, root)
 
 
 def publish_new_only(spark: SparkSession, folder: str) -> DataFrame:
     """The dataset after the new records have been published, and the call has been repeated."""
-    root, lines = trial_dataset(spark, folder), _lines(spark, folder)
+    root, lines = trial_dataset(Tables(spark, folder)), _lines(spark, folder)
     publish.publish_new_only(root, lines)
     publish.publish_new_only(root, lines)
     return dataset.read_published(spark, root)
@@ -106,21 +99,21 @@ def publish_new_only(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_published(spark: SparkSession, folder: str) -> DataFrame:
     """The dataset after the latest upload of each file has replaced its older versions."""
-    root = trial_dataset(spark, folder)
+    root = trial_dataset(Tables(spark, folder))
     publish.upsert_published(root, _lines(spark, folder))
     return dataset.read_published(spark, root)
 
 
 def compact_published(spark: SparkSession, folder: str) -> DataFrame:
     """The dataset without the rows that repeated publishing doubled."""
-    root = trial_dataset(spark, folder)
+    root = trial_dataset(Tables(spark, folder))
     upkeep.compact_published(spark, root)
     return dataset.read_published(spark, root)
 
 
 def recount_published(spark: SparkSession, folder: str) -> DataFrame:
     """The dataset moved to the tokenizer in `tokenizer_merges`, with the limits applied again."""
-    root = trial_dataset(spark, folder)
+    root = trial_dataset(Tables(spark, folder))
     upkeep.recount_published(spark, root, Gate(tokenizer=Tables(spark, folder).tokenizer()))
     return dataset.read_published(spark, root)
 

@@ -4,6 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_AT_LAUNCH = {
+    "spark.ui.enabled": "false",
+    # Recording the call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _DEFAULTS = {
     # A row can hold megabytes of text, so scans read fewer rows at a time than usual.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
@@ -14,7 +20,7 @@ _DEFAULTS = {
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. What `settings` or the cluster sets wins over the defaults."""
-    launch = {"spark.ui.enabled": "false", **(settings or {})}
+    launch = {**_AT_LAUNCH, **(settings or {})}
     spark = SparkSession.builder.appName("ironquarry").config(map=launch).getOrCreate()
     configured = spark.sparkContext.getConf()
     for key, value in _DEFAULTS.items():
