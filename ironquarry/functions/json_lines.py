@@ -12,6 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+# Parser options: standard JSON only, and no limit on a text's length, which is 20 million
+# characters by default.
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
+
 
 def is_blank(line: Column) -> Column:
     """Whether the line is empty or holds only spaces, tabs and carriage returns."""
@@ -25,7 +33,8 @@ def parse_line(line: Column) -> Column:
     the line is followed by its own checksum, which the line cannot supply ahead of time.
     """
     wrapped = F.concat(F.lit("["), line, F.lit(","), F.xxhash64(line).cast("string"), F.lit("]"))
-    return F.when(line.rlike(r"\A[ \t\r\n]*+\{") & F.is_valid_utf8(line), F.try_parse_json(wrapped))
+    parsed = F.from_json(wrapped, "variant", STRICT_JSON)
+    return F.when(line.rlike(r"\A[ \t\r\n]*+\{") & F.is_valid_utf8(line), parsed)
 
 
 def only_object(line: Column, parsed: Column) -> Column:

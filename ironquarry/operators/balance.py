@@ -16,11 +16,13 @@ ROWS_PER_SLICE = 2_000
 MAX_HOT_KEYS = 1_000
 CENSUS_RATE = 0.01
 
-# Keys are broadcast as 8-byte hashes, so this many take 32 MB.
-MAX_BROADCAST_KEYS = 4_000_000
+# Keys are broadcast as 8-byte hashes, and a hash table of this many takes some 50 MB.
+MAX_BROADCAST_KEYS = 1_000_000
 
-# Spark does not split a scan into pieces smaller than this, however many cores are idle.
+# Spark does not cut a scan into smaller pieces than the first size, however many cores are idle,
+# although compressed text of the second size is work enough for a task.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_SMALLEST_TASK_BYTES = 160 << 10
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -36,15 +38,21 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows pass Spark's own size check, so that joining to them shuffles nothing."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= limit
+    return not rows.isStreaming and _estimated_bytes(rows) <= limit
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out an input that is too small for Spark to split, ahead of heavy work per row."""
+def use_all_cores(rows: DataFrame, texts: DataFrame | None = None) -> DataFrame:
+    """Deal out rows ahead of heavy work on their texts, if there are too few for Spark to split.
+
+    `texts` is the table that the texts come from, if that is not `rows` itself. Large inputs have
+    enough partitions already and are left alone.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or _estimated_bytes(rows) > cores * _SMALLEST_SPLIT_BYTES // 2:
+    if rows.isStreaming:
         return rows
-    return rows.repartition(cores)
+    size = _estimated_bytes(rows if texts is None else texts)
+    tasks = min(cores, size // _SMALLEST_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > max(1, 2 * size // _SMALLEST_SPLIT_BYTES) else rows
 
 
 def _slices_per_key(census: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -2,16 +2,22 @@
 
 Every node joins the neighbour that comes first in a random order, and the graph of these groups is
 contracted in the same way. Each pass shrinks the graph by a constant factor in expectation, so even
-a long chain takes a logarithmic number of passes (Boegeholz, Brand and Todor, "In-database connected
-component analysis", ICDE 2020).
+a long chain takes a logarithmic number of passes (Boegeholz, Brand and Todor, "In-database
+connected component analysis", ICDE 2020).
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ironquarry.operators.balance import lookup_join
 from ironquarry.sources.storage import materialize
 
+# Once contraction has left no more edges than this, further passes would be all overhead.
+MAX_LEFTOVER_EDGES = 100_000
+
 
 def first_at_random(node: str, seed: int) -> Column:
     """Aggregate: the group's first node in an order that the seed shuffles."""
@@ -30,23 +36,40 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame, census: DataFrame
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    moved = _relabel(_relabel(edges, "left", leaders, edges), "right", leaders, edges)
+    ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
+    return moved.where(F.col("left") != F.col("right")).select(*ends).distinct()
+
+
+def _unite_leftovers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parents = {}
+
+    def root(node: str) -> str:
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        for left, right in zip(batch["left"].to_pylist(), batch["right"].to_pylist()):
+            parents[root(left)] = root(right)
+    if parents:
+        yield pa.record_batch({"node": list(parents), "leader": [root(node) for node in parents]})
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of (left, right) edges as (node, leader). An edge may be a loop.
+    """Label the names in (left, right) edges as (node, leader). An edge may be a loop.
 
     Two nodes have the same leader exactly if they are connected.
     """
     levels = []
     edges = materialize(edges, "edges")
-    while not levels or not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(levels)), "leaders")
-        levels.append(leaders)
-        contracted = _relabel(_relabel(edges, "left", leaders, edges), "right", leaders, edges)
-        links = contracted.where(F.col("left") != F.col("right")).select(
-            F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-        )
-        edges = materialize(links.distinct(), "edges")
-
-    labels = levels.pop()
+    while not levels or edges.count() > MAX_LEFTOVER_EDGES:
+        levels.append(materialize(_leaders(edges, seed=len(levels)), "leaders"))
+        edges = materialize(_contract(edges, levels[-1]), "edges")
+
+    labels = edges.coalesce(1).mapInArrow(_unite_leftovers, "node string, leader string")
     for level in reversed(levels):
         labels = _relabel(level, "leader", labels, level)
     return labels.select("node", "leader")

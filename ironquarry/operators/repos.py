@@ -23,7 +23,13 @@ from ironquarry.functions.licenses import (
     classify_license,
     wrap_license_array,
 )
-from ironquarry.operators.balance import fits_broadcast, lookup_join, prune_to_keys, repeat_rows
+from ironquarry.operators.balance import (
+    fits_broadcast,
+    lookup_join,
+    prune_to_keys,
+    repeat_rows,
+    use_all_cores,
+)
 from ironquarry.operators.frames import with_costly_column
 from ironquarry.operators.gate import (
     DEFAULT_GATE,
@@ -89,8 +95,10 @@ def filter_file_size(contents: DataFrame, max_bytes: int = MAX_FILE_BYTES) -> Da
 
 def join_file_contents(files: DataFrame, contents: DataFrame, how: str = "inner") -> DataFrame:
     """Give deduplicated files their encoded content, if it is text of an acceptable size."""
-    eligible = filter_file_size(drop_binary_files(contents))
-    return files.join(eligible.select("id", "content"), "id", how)
+    eligible = filter_file_size(drop_binary_files(contents)).select("id", "content")
+    if fits_broadcast(eligible):
+        files = use_all_cores(files, texts=eligible)
+    return files.join(eligible, "id", how)
 
 
 def declared_licenses(licenses: DataFrame) -> DataFrame:

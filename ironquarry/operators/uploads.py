@@ -64,6 +64,21 @@ def read_jsonl(lines: DataFrame) -> DataFrame:
     return as_records(good, *place, "status")
 
 
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Every line that is not blank with its `object` and the `reason` against it, if any.
+
+    The reason is bad_suffix for a line of a wrongly named file, or else a status other than ok.
+    """
+    fault = F.nullif(F.col("status"), F.lit(OK))
+    reason = F.when(rightly_named(), fault).otherwise(BAD_SUFFIX)
+    return check_lines(drop_blank_lines(lines)).withColumn("reason", reason).drop("status")
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The lines that stand in the way of publishing, with their place, text and reason."""
+    return judge_lines(lines).where(F.col("reason").isNotNull()).drop("object")
+
+
 def validate_uploads(lines: DataFrame) -> DataFrame:
     """The verdict on each upload: one wrongly named file or one bad line refuses all of it."""
     status = F.col("status")

@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ironquarry.operators.balance import use_all_cores
 from ironquarry.operators.gate import Gate, quality_gate
 from ironquarry.sources.dataset import Dataset
 
@@ -31,4 +32,4 @@ def recount_published(spark: SparkSession, dataset: str, gate: Gate) -> int:
 
     Returns how many remain.
     """
-    return _rewrite(spark, dataset, lambda records: quality_gate(records, gate))
+    return _rewrite(spark, dataset, lambda records: quality_gate(use_all_cores(records), gate))

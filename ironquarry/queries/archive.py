@@ -84,6 +84,11 @@ def archive_ingest_stats(spark: SparkSession, folder: str) -> DataFrame:
     return reports.archive_ingest_stats(Tables(spark, folder).archive(), requested)
 
 
+def daily_archive_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Files listed, lost and kept on each day of a finished crawl."""
+    return reports.daily_archive_counts(Tables(spark, folder).archive())
+
+
 def archive_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every file that ingestion drops, with the first check that it fails."""
     return reports.archive_rejects(Tables(spark, folder).archive())

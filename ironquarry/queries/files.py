@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from ironquarry.functions import text, tokens
 from ironquarry.operators import gate
+from ironquarry.operators.balance import use_all_cores
 from ironquarry.reports import lengths
 from ironquarry.sources.tables import Tables
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return Tables(spark, folder).read("plain_files")
+    return use_all_cores(Tables(spark, folder).read("plain_files"))
 
 
 def count_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,6 +34,11 @@ def validate_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return uploads.validate_uploads(_lines(spark, folder))
 
 
+def rejected_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that get their uploads refused, with place, text and reason, for repairing them."""
+    return uploads.rejected_lines(_lines(spark, folder))
+
+
 def infer_upload_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The keys and value types that each upload really holds."""
     return upload_reports.infer_upload_schema(_lines(spark, folder))

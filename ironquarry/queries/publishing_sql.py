@@ -51,6 +51,12 @@ READ_JSONL = f"{_LINES} SELECT * FROM records"
 
 VALIDATE_UPLOADS = f"{_LINES} SELECT * FROM verdicts"
 
+REJECTED_UPLOAD_LINES = f"""{_LINES}
+SELECT upload_id, file_name, line_no, line_text,
+    CASE WHEN ends_with(file_name, '.jsonl') THEN status ELSE 'bad_suffix' END AS reason
+FROM checked WHERE reason <> 'ok'
+"""
+
 INFER_UPLOAD_SCHEMA = f"""{_LINES}
 SELECT upload_id, key AS field_name,
     CASE type WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'float' WHEN 'BIGINT' THEN 'integer'

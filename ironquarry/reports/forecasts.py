@@ -38,9 +38,8 @@ def estimate_archive_yield(
     listing = archive.of_languages(languages).listing.withColumn("allowed", extension_allowed())
     stratum = [*TEXT_KEY, "language", "allowed"]
     start = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *stratum), 11) / 2.0**53
-    strata = listing.groupBy(*stratum).agg(
-        F.count("*").alias("listed"), F.floor(F.count("*") * rate + start).alias("sampled")
-    )
+    sizes = F.count("*").alias("listed"), F.floor(F.count("*") * rate + start).alias("sampled")
+    strata = materialize(listing.groupBy(*stratum).agg(*sizes), "sample")
 
     drawn = strata.where(F.col("allowed") & (F.col("sampled") > 0))
     kept = read_texts(Archive(drawn, archive.blobs), drawn, gate).where(gate.passes())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ironquarry.functions.languages import SELECTED_EXTENSIONS, UNSELECTED_EXTENSIONS
 from ironquarry.operators.balance import lookup_join
 from ironquarry.operators.components import connected_components, first_at_random
-from ironquarry.operators.frames import count_violations, total, union_sources
+from ironquarry.operators.frames import count_violations, total, union_sources, with_groups
 from ironquarry.operators.gate import (
     DEFAULT_GATE,
     FAILED_GATE,
@@ -208,10 +208,13 @@ def approx_distinct_contents(files: DataFrame) -> DataFrame:
         .select(languages, "files", "contents", "repos")
     )
     estimates = (
-        F.hll_sketch_estimate(F.hll_union_agg(name, allowDifferentLgConfigK=True)).alias(name)
-        for name in ("contents", "repos")
+        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("contents", "repos")
+    )
+    return (
+        with_groups(sketches, "language", ["ALL"])
+        .groupBy("language")
+        .agg(total("files").alias("files"), *estimates)
     )
-    return sketches.groupBy("language").agg(total("files").alias("files"), *estimates)
 
 
 def repo_copy_families(files: DataFrame, contents: DataFrame) -> DataFrame:

@@ -8,11 +8,17 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ironquarry.operators.balance import cluster_by_key, fits_broadcast, lookup_join, prune_to_keys
+from ironquarry.operators.balance import (
+    cluster_by_key,
+    fits_broadcast,
+    lookup_join,
+    prune_to_keys,
+    use_all_cores,
+)
 
 # An id comes from the data, so anything that could lead out of the folder names no object.
 _OBJECT_NAME = re.compile(r"\w[\w.-]*")
@@ -44,7 +50,9 @@ class BlobTable:
         self, rows: DataFrame, listing: DataFrame, condense: Condense | None = None
     ) -> DataFrame:
         objects = self.table.select("blob_id", "data")
-        if not fits_broadcast(objects):
+        if fits_broadcast(objects):
+            rows = use_all_cores(rows, texts=objects)
+        else:
             objects = prune_to_keys(objects, listing, "blob_id", listing.count())
         if condense:
             objects = objects.withColumn("data", condense(F.col("data")))
@@ -72,6 +80,8 @@ class BlobFolder:
         @F.arrow_udf("binary")
         def read_objects(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             files, folder = FileSystem.from_uri(root)
+            if files.get_file_info(folder).type != FileType.Directory:
+                raise NotADirectoryError(root)
 
             def read(blob_id: str | None) -> bytes | None:
                 if not _OBJECT_NAME.fullmatch(blob_id or ""):

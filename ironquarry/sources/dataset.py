@@ -53,6 +53,8 @@ class Dataset:
         self._absent = Manifest(0, schema.jsonValue())
         names = storage.list_names(spark, f"{root}/versions")
         self._latest = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        if not self._latest and set(storage.list_names(spark, root)) - {"data", "versions"}:
+            raise FileExistsError(f"{root} holds files, but no dataset")
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/versions/{version:010}.json"

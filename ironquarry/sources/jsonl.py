@@ -1,11 +1,13 @@
 """JSON Lines outputs. An output is a folder of part files, in no particular order."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ironquarry.functions.json_lines import STRICT_JSON
 from ironquarry.operators.balance import lookup_join
 from ironquarry.operators.frames import empty_frame, union_sources
 from ironquarry.schemas import RECORD
@@ -59,8 +61,8 @@ def write_jsonl_by_language(rows: DataFrame, root: str, languages: Sequence[str]
 
 def read_output(spark: SparkSession, paths: Paths, schema: StructType = RECORD) -> DataFrame:
     """Read outputs that this library wrote. Files from elsewhere go through `read_lines`."""
-    reader = spark.read.schema(schema).options(mode="FAILFAST", recursiveFileLookup=True)
-    return reader.json([storage.literal_path(path) for path in _path_list(paths)])
+    reader = spark.read.options(mode="FAILFAST", recursiveFileLookup=True, **STRICT_JSON)
+    return reader.schema(schema).json([storage.literal_path(path) for path in _path_list(paths)])
 
 
 def require_jsonl_paths(spark: SparkSession, paths: Paths) -> None:
@@ -77,31 +79,39 @@ def require_jsonl_paths(spark: SparkSession, paths: Paths) -> None:
             raise ValueError(f"{path} has a hidden name, so Spark would skip it")
 
 
-def read_lines(spark: SparkSession, paths: Paths, numbered: bool = False) -> DataFrame:
-    """The raw lines of files and folders as (file_name, line_text). Only line feeds end a line.
-
-    With `numbered` there is also line_no, from 1 in each file, at the price of a second pass.
-    """
+def _scan_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
-    scans = [reader.text(storage.literal_path(path)) for path in _path_list(paths)]
     file_name = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    columns = [file_name.alias("file_name"), F.col("value").alias("line_text")]
-    if numbered:
-        split_start = F.col("_metadata.file_block_start").alias("split_start")
-        return union_sources(_number_lines(scan.select(*columns, split_start)) for scan in scans)
-    return union_sources(scan.select(*columns) for scan in scans)
+    columns = [
+        file_name.alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
+    ]
+    # One scan reads a file once, so a path that is named again takes a further scan.
+    mentions = Counter(map(storage.literal_path, _path_list(paths)))
+    return union_sources(
+        reader.text([path for path, count in mentions.items() if count > scans]).select(*columns)
+        for scans in range(max(mentions.values()))
+    )
+
+
+def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The raw lines of files and folders as (file_name, line_text). Only line feeds end a line."""
+    return _scan_lines(spark, paths).drop("split_start")
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Number lines within each split of a file and shift them by the lines of earlier splits.
+def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Like `read_lines`, with a line_no from 1 in each file, at the price of a scratch copy.
 
+    Lines are numbered within each split of a file and shifted by the lines of the earlier splits.
     Only one row per split meets in a window, so a huge file is still read by many tasks.
     """
     split = ["file_name", "split_start"]
-    placed = lines.withColumn("position", F.monotonically_increasing_id())
-    splits = placed.groupBy(*split).agg(F.count("*").alias("lines"), F.max("position").alias("last"))
+    placed = _scan_lines(spark, paths).withColumn("position", F.monotonically_increasing_id())
+    placed = storage.materialize(placed, "lines")
+    ends = placed.groupBy(*split).agg(F.count("*").alias("lines"), F.max("position").alias("last"))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = splits.select(*split, (lines_so_far - F.col("last")).alias("shift"))
+    shifts = ends.select(*split, (lines_so_far - F.col("last")).alias("shift"))
     shifted = lookup_join(placed, storage.materialize(shifts, "line-shifts"), split)
     line_no = F.col("position") + F.col("shift")
     return shifted.select("file_name", line_no.alias("line_no"), "line_text")

@@ -26,10 +26,8 @@ def stream_publish_lines(
 
     def publish_batch(rows: DataFrame, number: int) -> None:
         batch = StreamBatch(checkpoint, number)
-        reason = F.when(uploads.rightly_named(), F.col("status")).otherwise(uploads.BAD_SUFFIX)
-        judged = uploads.check_lines(uploads.drop_blank_lines(rows)).withColumn("reason", reason)
-        good = F.col("reason") == uploads.OK
-        published.append(uploads.as_records(judged.where(good)), batch)
-        set_aside.append(judged.where(~good).select(*QUARANTINED_LINE.names), batch)
+        good = uploads.judge_lines(rows).where(F.col("reason").isNull())
+        published.append(uploads.as_records(good), batch)
+        set_aside.append(uploads.rejected_lines(rows), batch)
 
     return lines.writeStream.foreachBatch(publish_batch).option("checkpointLocation", checkpoint)

@@ -1,6 +1,6 @@
 import pytest
 
-from ironquarry.operators import balance, repos
+from ironquarry.operators import balance, components, repos
 from ironquarry.session import create_session
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
@@ -45,6 +45,7 @@ def as_if_large(settings, monkeypatch):
     settings("spark.sql.shuffle.partitions", "4")
     monkeypatch.setattr(balance, "CENSUS_RATE", 1.0)
     monkeypatch.setattr(balance, "ROWS_PER_SLICE", 4)
+    monkeypatch.setattr(components, "MAX_LEFTOVER_EDGES", 2)
     monkeypatch.setattr(repos, "RARE_SHARE", 1.0)
 
 
