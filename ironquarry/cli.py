@@ -5,6 +5,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from ironquarry.functions.languages import DEFAULT_LANGUAGES
@@ -179,7 +180,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         logging.getLogger("ironquarry").setLevel(logging.INFO)
     try:
         args.run(create_session(), args)
-    except (FileExistsError, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 1
     return 0

@@ -104,8 +104,10 @@ def describe_blob(data: Column) -> Column:
 
     @F.arrow_udf("status string, num_bytes long, sha256 string")
     def unpack_blobs(blobs: pa.Array) -> pa.Array:
-        unpacked = (_gunzip(blob.as_py()) for blob in blobs)
-        rows = [(status, None if raw is None else len(raw), _sha256(raw)) for status, raw in unpacked]
+        rows = [
+            (status, None if raw is None else len(raw), _sha256(raw))
+            for status, raw in (_gunzip(blob.as_py()) for blob in blobs)
+        ]
         return pa.array(rows, shape)
 
     return unpack_blobs(data)

@@ -1,12 +1,12 @@
 """Which file extensions belong to which mainframe language."""
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ironquarry.functions.text import ends_with_any
-
 # Extensions that an archive file may have, by its language. Other languages may have any.
 ARCHIVE_EXTENSIONS = {
     "COBOL": ("cbl", "cob", "cobol", "cpy", "ccp", "wks", "pco"),
@@ -73,4 +73,5 @@ def is_known_extension(extension: Column) -> Column:
 
 def has_selected_suffix(path: Column) -> Column:
     """Whether the path ends, case-sensitively, in a selecting extension. Never null."""
-    return path.isNotNull() & ends_with_any(path, (f".{name}" for name in SELECTED_EXTENSIONS))
+    endings = (path.endswith(f".{name}") for name in SELECTED_EXTENSIONS)
+    return path.isNotNull() & reduce(or_, endings)

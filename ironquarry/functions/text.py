@@ -1,20 +1,16 @@
 """Lines and words of source text, with the line ends and blanks of legacy systems.
 
+A line ends at CRLF or at one of U+000A to U+000D, U+001C to U+001E, U+2028, U+2029 and U+0085,
+which is the newline of EBCDIC.
+
 The patterns here use one built-in character class each. A Java class put together from several
 ranges is tested range by range for every character, which is many times slower on long texts, so
 the few characters that the built-in classes lack are replaced beforehand.
 """
 
-from collections.abc import Iterable
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that end a line; CRLF counts once. U+0085 is the newline of EBCDIC.
-LINE_ENDS = "\n\v\f\r\x1c\x1d\x1e\x85\u2028\u2029"
-
 # Characters that separate words: Unicode white space and the four ASCII separators.
 WHITE_SPACE = (
     "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
@@ -29,16 +25,12 @@ def _replace_each(text: Column, characters: str, replacement: str) -> Column:
     return text
 
 
-def ends_with_any(text: Column, endings: Iterable[str]) -> Column:
-    """Whether the text has one of the endings, compared exactly."""
-    return reduce(or_, (text.endswith(ending) for ending in endings))
-
-
 def count_lines(text: Column) -> Column:
     """Number of lines, blank ones included. A final line end adds none, and '' has none."""
-    line_ends = F.regexp_count(_replace_each(text, "\x1c\x1d\x1e", "\f"), F.lit(r"\R"))
-    unterminated = (text != "") & ~ends_with_any(text, LINE_ENDS)
-    return line_ends + unterminated.cast("long")
+    # Line ends other than a final one, and other than the first half of a CRLF.
+    between_lines = F.lit(r"\R(?!\z|(?<=\r)\n)")
+    breaks = F.regexp_count(_replace_each(text, "\x1c\x1d\x1e", "\f"), between_lines)
+    return breaks + (text != "").cast("long")
 
 
 def count_words(text: Column) -> Column:

@@ -97,7 +97,10 @@ class ModelTokenizer:
     _count_texts = staticmethod(_count_whole_texts)
 
     def __init__(self, spark: SparkSession, definition: str):
-        model = tokenizers.Tokenizer.from_str(definition)
+        try:
+            model = tokenizers.Tokenizer.from_str(definition)
+        except Exception as error:
+            raise ValueError(f"not a tokenizer definition: {error}") from error
         model.no_truncation()
         model.no_padding()
         self.name = "model-" + hashlib.sha256(definition.encode()).hexdigest()[:16]
@@ -151,7 +154,8 @@ def tokenizer_definition(merges: DataFrame, max_merges: int = MAX_MERGES) -> str
 
     model = tokenizers.Tokenizer(tokenizers.models.BPE(vocabulary, pairs))
     runs = tokenizers.Regex("|".join(f"[{characters}]+" for characters in _RUN_KINDS))
-    model.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Split(runs, "isolated"), as_bytes])
+    into_runs = pre_tokenizers.Split(runs, "isolated")
+    model.pre_tokenizer = pre_tokenizers.Sequence([into_runs, as_bytes])
     return model.to_str()
 
 

@@ -62,7 +62,7 @@ def _fit(stored: DataType | None, found: DataType, where: str) -> DataType:
     widens = (stored, found) == (DoubleType(), LongType())
     if stored in (found, StringType()) or found == NullType() or widens:
         return stored
-    raise SchemaMismatch(f"{where} is stored as {stored.simpleString()}, not {found.simpleString()}")
+    raise SchemaMismatch(f"{where} holds {stored.simpleString()}, not {found.simpleString()}")
 
 
 def infer_schema(objects: DataFrame, stored: StructType) -> StructType:

@@ -127,8 +127,9 @@ def with_decoded_bytes(rows: DataFrame) -> DataFrame:
     misplaced padding make the content fail.
     """
     encoded, cleaned = F.col("content"), F.col("_cleaned")
-    well_formed = (F.length(encoded) == F.octet_length(encoded)) & (F.octet_length(cleaned) % 4 == 0)
-    decoded = F.when(well_formed, F.try_to_binary(cleaned, F.lit("base64")))
+    is_ascii = F.length(encoded) == F.octet_length(encoded)
+    is_padded = F.octet_length(cleaned) % 4 == 0
+    decoded = F.when(is_ascii & is_padded, F.try_to_binary(cleaned, F.lit("base64")))
     rows = rows.withColumn("_cleaned", F.regexp_replace(encoded, _NOT_BASE64, ""))
     return with_costly_column(rows, "bytes", decoded).drop("content", "_cleaned")
 
@@ -143,7 +144,7 @@ def decode_base64_content(rows: DataFrame) -> DataFrame:
     return _with_decoded_content(rows).where(F.col("bytes").isNotNull()).drop("bytes")
 
 
-def judge_contents(rows: DataFrame, gate: Gate = DEFAULT_GATE) -> DataFrame:
+def assess_contents(rows: DataFrame, gate: Gate = DEFAULT_GATE) -> DataFrame:
     """Decode `content` and add its num_tokens and `outcome`. No row is dropped."""
     measured = measure_for_gate(_with_decoded_content(rows).drop("bytes"), gate)
     outcome = (
@@ -191,8 +192,8 @@ def select_repo_candidates(repos: RepoTables) -> DataFrame:
 
 
 def tally_candidates(repos: RepoTables, gate: Gate = DEFAULT_GATE) -> DataFrame:
-    """The candidates, decoded and judged, each row standing for `copies` of them."""
-    return judge_contents(_candidates(repos), gate)
+    """The candidates, decoded and assessed, each row standing for `copies` of them."""
+    return assess_contents(_candidates(repos), gate)
 
 
 def normalize_repo_rows(
@@ -217,9 +218,9 @@ def screen_repos(
     repos: RepoTables, gate: Gate = DEFAULT_GATE, policy: LicensePolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Like `ingest_repos`, but with every candidate and its `origin` and `outcome`."""
-    origin = F.lit(REPO_SOURCE).alias("origin")
-    judged = normalize_repo_rows(tally_candidates(repos, gate), policy, origin, "outcome", "copies")
-    return one_row_per_license_row(judged, repos.licenses)
+    extra = F.lit(REPO_SOURCE).alias("origin"), "outcome", "copies"
+    assessed = normalize_repo_rows(tally_candidates(repos, gate), policy, *extra)
+    return one_row_per_license_row(assessed, repos.licenses)
 
 
 def ingest_repos(

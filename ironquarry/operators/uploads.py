@@ -1,7 +1,7 @@
 """Checks of uploaded JSON lines against the record schema.
 
 The input has one row per line with its `line_text`. Where it has an `upload_id` as well, the
-uploads are judged side by side in one job, however many there are.
+uploads are assessed side by side in one job, however many there are.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -64,7 +64,7 @@ def read_jsonl(lines: DataFrame) -> DataFrame:
     return as_records(good, *place, "status")
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def assess_lines(lines: DataFrame) -> DataFrame:
     """Every line that is not blank with its `object` and the `reason` against it, if any.
 
     The reason is bad_suffix for a line of a wrongly named file, or else a status other than ok.
@@ -76,7 +76,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that stand in the way of publishing, with their place, text and reason."""
-    return judge_lines(lines).where(F.col("reason").isNotNull()).drop("object")
+    return assess_lines(lines).where(F.col("reason").isNotNull()).drop("object")
 
 
 def validate_uploads(lines: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from ironquarry.operators.gate import DEFAULT_GATE, KEPT, OUTCOMES, Gate
 from ironquarry.operators.repos import screen_repos
 from ironquarry.schemas import RECORD, REPO_SOURCE
 from ironquarry.sources.jsonl import write_jsonl, write_jsonl_by_language
+from ironquarry.sources.storage import replacing_writer
 from ironquarry.sources.tables import Archive, RepoTables
 
 log = logging.getLogger(__name__)
@@ -47,7 +48,7 @@ class BuildReport:
 
 def write_parquet(records: DataFrame, path: str) -> None:
     """A writer for builds that only Spark will read: replaces the output by Parquet files."""
-    records.write.mode("overwrite").parquet(path)
+    replacing_writer(records, path).parquet(path)
 
 
 def _write_kept(screened: DataFrame, origins: list[str], output: str, write: Writer) -> BuildReport:

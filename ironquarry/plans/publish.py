@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ironquarry.operators import uploads
-from ironquarry.operators.balance import lookup_join
+from ironquarry.operators.balance import lookup_join, prune_to_keys
 from ironquarry.operators.frames import merge_with_existing
 from ironquarry.operators.inference import as_rows, infer_schema
 from ironquarry.schemas import FILE_KEY, RECORD
@@ -93,11 +93,14 @@ def _fingerprint() -> Column:
 def publish_new_only(dataset: str, lines: DataFrame) -> int:
     """Append each accepted record once, unless the dataset has it, so that repeating is harmless.
 
-    The stored records are compared by fingerprint, so their texts are not shuffled.
+    Only the stored records under an offered path are compared, and by fingerprint, so no text of
+    the dataset is shuffled.
     """
     target = Dataset(lines.sparkSession, dataset)
-    stored = target.read().select(_fingerprint()).distinct()
-    offered = uploads.accepted_records(lines).select(_fingerprint(), *RECORD.names)
+    accepted = uploads.accepted_records(lines).select(_fingerprint(), *RECORD.names)
+    offered = materialize(accepted, "offered-records")
+    rivals = prune_to_keys(target.read(), offered, "file_path", offered.count())
+    stored = rivals.select(_fingerprint()).distinct()
     new = offered.dropDuplicates(["fingerprint"]).join(stored, "fingerprint", "left_anti")
     added = target.append(new.drop("fingerprint"))
     log.info("Added %d new records to %s", added, dataset)
@@ -119,10 +122,16 @@ def upsert_published(dataset: str, lines: DataFrame) -> int:
     )
     newest = lookup_join(offered, latest, ["file", "upload_id"], "left_semi")
 
+    def against_uploads(stored: DataFrame, how: str) -> DataFrame:
+        return lookup_join(stored.select(file, "*"), latest.select("file"), ["file"], how)
+
+    def outdated(stored: DataFrame) -> DataFrame:
+        return against_uploads(stored.drop("content"), "left_semi")
+
     def merge(stored: DataFrame) -> DataFrame:
-        others = lookup_join(stored.select(file, "*"), latest.select("file"), ["file"], "left_anti")
+        others = against_uploads(stored, "left_anti")
         return merge_with_existing(others.select(*RECORD.names), newest.select(*RECORD.names))
 
-    rows = Dataset(lines.sparkSession, dataset).rewrite(merge)
+    rows = Dataset(lines.sparkSession, dataset).rewrite(merge, affected=outdated)
     log.info("%s has %d records after the merge", dataset, rows)
     return rows

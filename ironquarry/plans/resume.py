@@ -85,6 +85,9 @@ class ResumableBuild:
         run_no = 1 + max((note["run_no"] for note in finished.values()), default=0)
         pending = [unit for unit in units if unit.name not in finished]
         log.info("%d of %d units are still to be built", len(pending), len(units))
+        for unit in pending:
+            # Until they are filled, these folders keep the build from being published as a whole.
+            storage.make_folder(self.spark, self._output(unit.name))
         for unit in pending:
             report = unit.write(self._output(unit.name))
             note = {"unit": unit.name, "run_no": run_no, "settings": unit.settings, **vars(report)}
@@ -92,10 +95,6 @@ class ResumableBuild:
             storage.create_text(self.spark, path, json.dumps(note))
         return [unit.name for unit in pending]
 
-    def outputs(self) -> list[str]:
-        """The paths of the finished units, ready to be published."""
-        return [self._output(unit) for unit in self.notes()]
-
     def read(self) -> DataFrame:
         """The records of the finished units, each with the `run_no` of the run that wrote it."""
         units = [

@@ -73,7 +73,7 @@ def decode_charset(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_archive_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file that decodes as a corpus record, before any language, extension or length check."""
+    """The record of every file that decodes, before any language, extension or length check."""
     files = archive.read_files(Tables(spark, folder).archive(), Gate.without_limits(WORDS))
     return archive.normalize_archive_rows(files.where(F.col("status") == OK))
 

@@ -98,7 +98,7 @@ _VIOLATIONS = {
     "provenance": "('' IN (repo_name, file_path, language, host_url)) IS NOT false",
     "source": "coalesce(source, '') NOT IN ('stack', 'bigquery')",
     "license_type": "coalesce(license_type, '') NOT IN ('permissive', 'no_license')",
-    "licenses": "licenses IS NULL OR len([item FOR item IN licenses IF item <> '']) < len(licenses)",
+    "licenses": "licenses IS NULL OR len([n FOR n IN licenses IF n <> '']) < len(licenses)",
     "commit_date": r"""(commit_date = '' OR (
         regexp_full_match(commit_date, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{6})?')
         AND year(try_strptime(commit_date[:19], '%Y-%m-%dT%H:%M:%S')) > 0)) IS NOT true""",

@@ -93,8 +93,8 @@ def join_file_contents(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_repo_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated files of every suffix, once per license row of their repository."""
-    declared = _licenses(spark, folder)
-    licensed = repos.join_repo_licenses(dedup_by_content_id(spark, folder), declared, _files(spark, folder))
+    files, declared = _files(spark, folder), _licenses(spark, folder)
+    licensed = repos.join_repo_licenses(repos.dedup_by_content_id(files), declared, census=files)
     rows = repos.one_row_per_license_row(licensed, declared)
     return rows.select("id", "repo_name", "path", "license")
 
@@ -110,7 +110,7 @@ def decode_base64_content(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_repo_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every candidate that decodes as a corpus record, before the quality gate."""
+    """The record of every candidate that decodes, before the quality gate."""
     texts = repos.decode_base64_content(select_repo_candidates(spark, folder))
     counted = texts.withColumn("num_tokens", count_tokens(F.col("content")))
     return repos.normalize_repo_rows(counted, Tables(spark, folder).license_policy())

@@ -27,11 +27,13 @@ WITH listed AS (
             WHEN extension IN ({quoted(REPO_EXTENSIONS["BMS"])}) THEN 'BMS'
             ELSE 'UNKNOWN' END AS language,
         extension IN ({quoted(SELECTED_EXTENSIONS)}) AS known_extension,
-        coalesce(regexp_matches(path, '\.({"|".join(SELECTED_EXTENSIONS)})$'), false) AS suffix_match
+        coalesce(regexp_matches(path, '\.({"|".join(SELECTED_EXTENSIONS)})$'), false)
+            AS suffix_match
     FROM repo_files
 ), chosen AS (
     SELECT * FROM listed
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY path DESC NULLS LAST, repo_name NULLS LAST) = 1
+    WINDOW best_first AS (PARTITION BY id ORDER BY path DESC NULLS LAST, repo_name NULLS LAST)
+    QUALIFY row_number() OVER best_first = 1
 ), unwrapped AS (
     SELECT *, regexp_replace(content, '[^A-Za-z0-9+/=]', '', 'g') AS symbols FROM repo_contents
 ), unpacked AS (
@@ -42,15 +44,17 @@ WITH listed AS (
 ), decoded AS (
     SELECT id, content, "binary", size, bytes,
         coalesce(NOT "binary" AND size < 2000000, false) AS eligible,
-        array_to_string(
+        try(decode(bytes)) AS utf8,
+        CASE WHEN length(utf8) = octet_length(bytes) THEN utf8 ELSE array_to_string(
             [chr(('0x' || pair)::INTEGER) FOR pair IN regexp_extract_all(hex(bytes), '..')], ''
-        ) AS latin1
+        ) END AS latin1
     FROM unpacked
-), judged AS (
+), assessed AS (
     SELECT *, {words("latin1")} AS num_tokens, {passes("latin1")} AS passes FROM decoded
 ), candidates AS (
-    SELECT chosen.*, judged.* EXCLUDE (id), license, repo_licenses.repo_name IS NOT NULL AS declared
-    FROM chosen JOIN judged USING (id) LEFT JOIN repo_licenses USING (repo_name)
+    SELECT chosen.*, assessed.* EXCLUDE (id), license,
+        repo_licenses.repo_name IS NOT NULL AS declared
+    FROM chosen JOIN assessed USING (id) LEFT JOIN repo_licenses USING (repo_name)
     WHERE suffix_match AND eligible
 )
 """
@@ -96,7 +100,9 @@ SELECT id, repo_name, path, license FROM chosen LEFT JOIN repo_licenses USING (r
 
 SELECT_REPO_CANDIDATES = f"{_STAGES} SELECT id, repo_name, path, content, license FROM candidates"
 
-DECODE_BASE64_CONTENT = f"{_STAGES} SELECT id, latin1 AS content FROM decoded WHERE bytes IS NOT NULL"
+DECODE_BASE64_CONTENT = f"""{_STAGES}
+SELECT id, latin1 AS content FROM decoded WHERE bytes IS NOT NULL
+"""
 
 NORMALIZE_REPO_ROWS = f"""{_STAGES}
 SELECT latin1 AS content, repo_name, path AS file_path, language, extension,
@@ -124,7 +130,7 @@ SELECT count(*) AS candidates,
 FROM candidates
 """
 
-REPO_FILTER_FUNNEL = f"""{_STAGES}, stored AS (FROM chosen JOIN judged USING (id))
+REPO_FILTER_FUNNEL = f"""{_STAGES}, stored AS (FROM chosen JOIN assessed USING (id))
 SELECT 1 AS stage_no, 'listed' AS stage, count(*) AS remaining FROM listed
 UNION ALL SELECT 2, 'deduplicated', count(*) FROM chosen
 UNION ALL SELECT 3, 'has_contents', count(*) FROM stored
@@ -138,7 +144,7 @@ UNION ALL SELECT 9, 'licensed', count(*) FROM candidates WHERE passes
 
 DEDUP_LOST_CONTENTS = f"""{_STAGES}
 SELECT id, chosen.path AS chosen_path, loser.repo_name, loser.path, num_tokens
-FROM chosen JOIN listed AS loser USING (id) JOIN judged USING (id)
+FROM chosen JOIN listed AS loser USING (id) JOIN assessed USING (id)
 WHERE NOT chosen.suffix_match AND loser.suffix_match AND eligible AND passes
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY loser.path DESC, loser.repo_name NULLS LAST) = 1
 """
@@ -146,17 +152,17 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY loser.path DESC, loser.repo_
 MISSED_SUFFIX_YIELD = f"""{_STAGES}
 SELECT extension, count(*) AS files, count(*) FILTER (eligible AND passes) AS usable,
     coalesce(sum(num_tokens) FILTER (eligible AND passes), 0)::BIGINT AS tokens
-FROM chosen LEFT JOIN judged USING (id)
+FROM chosen LEFT JOIN assessed USING (id)
 WHERE id IS NOT NULL AND NOT suffix_match
     AND (known_extension OR extension IN ({quoted(UNSELECTED_EXTENSIONS)}))
 GROUP BY ALL
 """
 
-LATIN1_MISREAD_AUDIT = f"""{_STAGES}, readings AS (SELECT *, try(decode(bytes)) AS utf8 FROM decoded)
+LATIN1_MISREAD_AUDIT = f"""{_STAGES}
 SELECT id, {lines("latin1")} AS latin1_lines, {words("latin1")} AS latin1_tokens,
     {lines("utf8")} AS utf8_lines, {words("utf8")} AS utf8_tokens,
     {passes("latin1")} <> {passes("utf8")} AS gate_differs
-FROM readings WHERE NOT "binary" AND utf8 <> latin1
+FROM decoded WHERE NOT "binary" AND utf8 <> latin1
 """
 
 CHECK_REPO_TABLES = f"""{_STAGES}
@@ -165,7 +171,8 @@ FROM repo_files
 UNION ALL SELECT 'repeated_row', count(*) - count(DISTINCT (id, repo_name, path)) FROM repo_files
 UNION ALL SELECT 'id_without_contents', count(DISTINCT id)
 FROM repo_files ANTI JOIN repo_contents USING (id)
-UNION ALL SELECT 'contents_without_file', count(*) FROM repo_contents ANTI JOIN repo_files USING (id)
+UNION ALL SELECT 'contents_without_file', count(*)
+FROM repo_contents ANTI JOIN repo_files USING (id)
 UNION ALL SELECT 'wrong_size', count(*) FROM unpacked WHERE size <> octet_length(bytes)
 UNION ALL SELECT 'repo_without_license', count(DISTINCT repo_name)
 FROM repo_files ANTI JOIN repo_licenses USING (repo_name)
@@ -192,7 +199,8 @@ LICENSE_RULE_AUDIT = f"""{_STAGES}, names AS (
     SELECT {license_key("license")} AS license_key, count(*) AS records
     FROM candidates WHERE passes AND declared GROUP BY ALL
 )
-SELECT license_key, {matched_by("license_key")} AS matched_by, repos, coalesce(records, 0) AS records
+SELECT license_key, {matched_by("license_key")} AS matched_by, repos,
+    coalesce(records, 0) AS records
 FROM names LEFT JOIN used USING (license_key)
 """
 
@@ -207,7 +215,8 @@ LICENSE_CONFLICTS = f"""{_STAGES}, permitted AS (
     FROM holders GROUP BY id
 )
 SELECT id, repo_name AS chosen_repo,
-    coalesce(repo_name IN (FROM permitted), false) AS chosen_permissive, permissive_repos, other_repos
+    coalesce(repo_name IN (FROM permitted), false) AS chosen_permissive,
+    permissive_repos, other_repos
 FROM counted JOIN chosen USING (id) WHERE permissive_repos > 0 AND other_repos > 0
 """
 

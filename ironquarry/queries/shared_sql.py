@@ -6,7 +6,7 @@ from ironquarry.functions.licenses import DEFAULT_POLICY
 from ironquarry.schemas import RECORD
 
 _LINE_END = r"\n-\r\x1c-\x1e\x{85}\x{2028}\x{2029}"
-_SPACE = r"\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+_SPACE = _LINE_END + r"\t\x1f \x{a0}\x{1680}\x{2000}-\x{200a}\x{202f}\x{205f}\x{3000}"
 
 RECORD_COLUMNS = ", ".join(RECORD.names)
 

@@ -66,15 +66,16 @@ def archive_rejects(
     """Every listed file that gives no record, with the first check that it fails."""
     listed, text = archive.of_languages(languages), F.struct(*TEXT_KEY).alias("text")
     place = ["blob_id", "repo_name", "path", "language"]
-    verdicts = tally_texts(listed, gate=gate).select(text, "status", gate.failure().alias("failure"))
+    measured = tally_texts(listed, gate=gate)
+    verdicts = measured.select(text, "status", gate.failure().alias("failure"))
     files = listed.listing.select(text, *place, extension_allowed().alias("allowed"))
     reason = (
         F.when(F.col("status") != OK, F.col("status"))
         .when(~F.col("allowed"), BAD_EXTENSION)
         .otherwise(F.col("failure"))
     )
-    judged = lookup_join(files, verdicts, ["text"]).select(*place, reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    assessed = lookup_join(files, verdicts, ["text"]).select(*place, reason.alias("reason"))
+    return assessed.where(F.col("reason").isNotNull())
 
 
 def unlisted_extension_yield(

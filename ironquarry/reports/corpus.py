@@ -3,7 +3,7 @@
 None of these reports writes the corpus or shuffles a text: texts are compared by their SHA-256.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ironquarry.functions.dates import is_commit_date
@@ -82,7 +82,8 @@ def top_repos_by_tokens(
         )
         .where((F.col("is_total") == 1) | F.col("repo_name").isNotNull())
     )
-    ranking = Window.partitionBy("language").orderBy(F.desc("is_total"), F.desc("tokens"), "repo_name")
+    order = F.desc("is_total"), F.desc("tokens"), F.asc("repo_name")
+    ranking = Window.partitionBy("language").orderBy(*order)
     leaders = sums.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= top + 1)
     share = F.try_divide("tokens", F.first("tokens").over(ranking)).alias("token_share")
     place = (F.col("rank") - 1).alias("place")
@@ -159,13 +160,14 @@ def corpus_composition(records: DataFrame) -> DataFrame:
         total("tokens").alias("tokens"),
     )
     share = F.try_divide("tokens", records.select(total("num_tokens")).scalar())
-    return cube.select("rolled_up", *dimensions, "records", "repos", "tokens", share.alias("token_share"))
+    ordered = cube.select("rolled_up", *dimensions, "records", "repos", "tokens")
+    return ordered.withColumn("token_share", share)
 
 
 def validate_published(records: DataFrame, gate: Gate = DEFAULT_GATE) -> DataFrame:
     """How many records break each of the eight rules that a sound record meets."""
 
-    def unless(holds):
+    def unless(holds: Column) -> Column:
         return F.count_if(~F.coalesce(holds, F.lit(False)))
 
     provenance = F.array("repo_name", "file_path", "language", "host_url")

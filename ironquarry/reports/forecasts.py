@@ -74,7 +74,9 @@ def fit_token_estimator(
     files = lookup_join(listed.listing.select(text, "language", "length_bytes"), counts, ["text"])
 
     point = ("num_tokens", "length_bytes")
-    slope = F.regr_slope(*point)
+    # Equal lengths can add up to a variance that is not quite zero, so they are checked for.
+    varied = F.min("length_bytes") < F.max("length_bytes")
+    slope = F.when(varied, F.regr_slope(*point))
     squared_error = F.regr_syy(*point) - slope * F.regr_sxy(*point)
     return (
         files.where(F.col("num_tokens").isNotNull())
@@ -82,7 +84,7 @@ def fit_token_estimator(
         .agg(
             F.count("*").alias("files"),
             slope.alias("slope"),
-            F.regr_intercept(*point).alias("intercept"),
+            F.when(varied, F.regr_intercept(*point)).alias("intercept"),
             F.sqrt(F.abs(squared_error) / F.count("*")).alias("rmse"),
         )
     )
@@ -120,7 +122,8 @@ def predict_fetch_yield(
     """
     listed = archive.of_languages(languages)
     earlier = F.coalesce(F.col("visit_date").cast("date") < F.lit(crawled_before), F.lit(False))
-    past = tally_texts(listed.where(earlier & extension_allowed()), ["language", _length_band()], gate)
+    training = listed.where(earlier & extension_allowed())
+    past = tally_texts(training, ["language", _length_band()], gate)
     outcomes = past.groupBy(_charset(), "language", "band").agg(
         total("copies").alias("files"),
         total("copies", F.col("status") == OK).alias("decoded"),

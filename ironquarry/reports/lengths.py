@@ -21,15 +21,15 @@ def gate_threshold_sweep(
     max_tokens: Sequence[int] = (2_000, 8_000, 128_000),
 ) -> DataFrame:
     """Files and word tokens that pass under each combination of limits, from one measuring pass."""
-    combinations = list(product(min_lines, max_lines, max_tokens))
     lines, tokens = F.col("num_lines"), F.col("num_tokens")
     rows = []
-    for fewest, most, most_tokens in combinations:
+    for fewest, most, most_tokens in product(min_lines, max_lines, max_tokens):
         passes = lines.between(fewest, most) & (tokens <= most_tokens)
         limits = map(F.lit, (fewest, most, most_tokens))
         rows.append(F.struct(*limits, F.count_if(passes), total(tokens, passes)))
-    sweep = measure_files(drop_missing_content(files)).agg(F.array(*rows).alias("rows"))
-    return sweep.select(F.inline("rows")).toDF("min_lines", "max_lines", "max_tokens", "files", "tokens")
+    sums = measure_files(drop_missing_content(files)).agg(F.array(*rows).alias("rows"))
+    sweep = sums.select(F.inline("rows"))
+    return sweep.toDF("min_lines", "max_lines", "max_tokens", "files", "tokens")
 
 
 def approx_length_quantiles(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ironquarry.functions.licenses import DEFAULT_POLICY, LicensePolicy, license_key
 from ironquarry.operators.balance import lookup_join
-from ironquarry.operators.frames import total, union_sources
+from ironquarry.operators.frames import total
 from ironquarry.operators.gate import DEFAULT_GATE, KEPT, Gate, quality_gate
 from ironquarry.operators.repos import (
     decode_base64_content,
@@ -50,22 +50,21 @@ def license_rule_audit(
 def license_conflicts(repos: RepoTables, policy: LicensePolicy = DEFAULT_POLICY) -> DataFrame:
     """Candidates that both permissive and other repositories hold, so that the winner decides."""
     files, contents = narrow_to_selected(repos.files, repos.contents)
-    candidates = _chosen_contents(files, contents).select("id", F.col("repo_name").alias("chosen_repo"))
+    chosen = _chosen_contents(files, contents).select("id", F.col("repo_name").alias("chosen_repo"))
     permissive_repos = (
         repos.licenses.where(policy.permits(F.col("license")))
         .select("repo_name", F.lit(True).alias("permissive"))
         .distinct()
     )
     holders = files.select("id", "repo_name").dropna()
-    holders = lookup_join(holders, candidates, ["id"], "inner", census=repos.files).distinct()
+    holders = lookup_join(holders, chosen, ["id"], "inner", census=repos.files).distinct()
     holders = lookup_join(holders, permissive_repos, ["repo_name"], census=repos.files)
     permissive = F.col("permissive").isNotNull()
+    is_chosen = F.col("repo_name").eqNullSafe(F.col("chosen_repo"))
     return (
         holders.groupBy("id", "chosen_repo")
         .agg(
-            F.some(permissive & (F.col("repo_name").eqNullSafe(F.col("chosen_repo")))).alias(
-                "chosen_permissive"
-            ),
+            F.some(permissive & is_chosen).alias("chosen_permissive"),
             F.count_if(permissive).alias("permissive_repos"),
             F.count_if(~permissive).alias("other_repos"),
         )
@@ -89,7 +88,7 @@ def merge_license_rows(
 def archive_license_check(listing: DataFrame, policy: LicensePolicy = DEFAULT_POLICY) -> DataFrame:
     """The archive's own labels set against what the policy makes of its detected license names.
 
-    Files are counted per list of names first, so each distinct list is judged only once.
+    Files are counted per list of names first, so each distinct list is assessed only once.
     """
     names = F.col("detected_licenses")
     lists = listing.groupBy("language", "license_type", names).agg(F.count("*").alias("files"))
@@ -105,7 +104,7 @@ def archive_license_check(listing: DataFrame, policy: LicensePolicy = DEFAULT_PO
 
 
 def attribution_manifest(records: DataFrame) -> DataFrame:
-    """Every repository of a dataset with its numbers of records and files, licenses and languages."""
+    """Every repository of a dataset with its records, files, licenses and languages."""
     repository = ["host_url", "repo_name"]
     names = F.posexplode_outer("licenses").alias("position", "license")
     mentions = records.select(*repository, "file_path", "language", names)

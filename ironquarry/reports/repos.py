@@ -22,7 +22,7 @@ from ironquarry.operators.repos import (
     dedup_by_content_id,
     filter_path_suffix,
     join_file_contents,
-    judge_contents,
+    assess_contents,
     narrow_to_selected,
     suffix_selected,
     tally_candidates,
@@ -77,8 +77,11 @@ def repo_filter_funnel(repos: RepoTables, gate: Gate = DEFAULT_GATE) -> DataFram
         "gated": F.count_if(kept),
         "licensed": total(F.coalesce("license_rows", F.lit(1)), kept),
     }
-    counts = judge_contents(files, gate).agg(*(n.alias(name) for name, n in stages.items()))
-    rows = (F.struct(F.lit(no), F.lit(name), F.col(name).alias("n")) for no, name in enumerate(stages, 1))
+    counts = assess_contents(files, gate).agg(*(n.alias(name) for name, n in stages.items()))
+    rows = (
+        F.struct(F.lit(number), F.lit(name), F.col(name).alias("remaining"))
+        for number, name in enumerate(stages, start=1)
+    )
     return counts.select(F.inline(F.array(*rows))).toDF("stage_no", "stage", "remaining")
 
 
@@ -105,7 +108,7 @@ def missed_suffix_yield(
     )
     usable = F.col("outcome") == KEPT
     return (
-        judge_contents(join_file_contents(missed, contents, "left"), gate)
+        assess_contents(join_file_contents(missed, contents, "left"), gate)
         .groupBy("extension")
         .agg(
             F.count("*").alias("files"),
@@ -128,9 +131,9 @@ def latin1_misread_audit(contents: DataFrame, gate: Gate = DEFAULT_GATE) -> Data
         files = measure_files(files.withColumn("content", text), gate.tokenizer).withColumnsRenamed(
             {"num_lines": f"{reading}_lines", "num_tokens": f"{reading}_tokens"}
         )
-    latin1_measures, utf8_measures = ("latin1_lines", "latin1_tokens"), ("utf8_lines", "utf8_tokens")
-    differs = gate.passes(*latin1_measures) != gate.passes(*utf8_measures)
-    return files.select("id", *latin1_measures, *utf8_measures, differs.alias("gate_differs"))
+    as_latin1, as_utf8 = ("latin1_lines", "latin1_tokens"), ("utf8_lines", "utf8_tokens")
+    differs = gate.passes(*as_latin1) != gate.passes(*as_utf8)
+    return files.select("id", *as_latin1, *as_utf8, differs.alias("gate_differs"))
 
 
 def _rows_per_key(key: str, **tables: DataFrame) -> DataFrame:
@@ -221,7 +224,7 @@ def repo_copy_families(files: DataFrame, contents: DataFrame) -> DataFrame:
     """Families of repositories that share mainframe files, directly or through others.
 
     Each holder of a content is linked to one other holder rather than to all of them, which gives
-    the same families from a number of links that is linear in the listing. Empty files link nothing.
+    the same families from no more links than the listing has rows. Empty files link nothing.
     """
     listed = filter_path_suffix(files).select("id", "repo_name").dropna()
     hubs = (

@@ -11,8 +11,11 @@ _AT_LAUNCH = {
 }
 
 _DEFAULTS = {
-    # A row can hold megabytes of text, so scans read fewer rows at a time than usual.
+    # A row can hold megabytes of text, so scans and Python workers take less at a time than usual.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # With a file open for each language, an export need not sort its texts by language first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Splitting an oversized join partition is worth one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

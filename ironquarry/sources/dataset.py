@@ -7,7 +7,7 @@ its version number taken fails instead of undoing the other's work.
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
@@ -19,6 +19,8 @@ from ironquarry.operators.frames import empty_frame
 from ironquarry.schemas import RECORD, require_same_columns
 from ironquarry.sources import storage
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 class StreamBatch(NamedTuple):
     """Names a micro-batch, so that it is not applied again when a restart replays it."""
@@ -78,10 +80,13 @@ class Dataset:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version. Later writes do not change what the DataFrame holds."""
         manifest = self.manifest(version)
+        return self._scan(manifest, manifest.folders)
+
+    def _scan(self, manifest: Manifest, folders: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
-        if not manifest.folders:
+        if not folders:
             return empty_frame(self.spark, schema)
-        paths = (storage.literal_path(f"{self.root}/data/{name}") for name in manifest.folders)
+        paths = (storage.literal_path(f"{self.root}/data/{name}") for name in folders)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def append(
@@ -104,13 +109,24 @@ class Dataset:
         return self._commit(base, rows, batch, verify)
 
     def rewrite(
-        self, change: Callable[[DataFrame], DataFrame], batch: StreamBatch | None = None
+        self, change: Transform, batch: StreamBatch | None = None, affected: Transform | None = None
     ) -> int:
-        """Replace the rows by `change(rows)`, and return how many there are now."""
+        """Replace the rows by `change(rows)`, and return how many there are now.
+
+        If `affected` picks out the rows that the change is about, then only the folders with such
+        rows are changed, and the others stay where they are.
+        """
         base = self.manifest()
         if base.has_applied(batch):
             return sum(base.folders.values())
-        return self._commit(replace(base, folders={}), change(self.read(base.version)), batch)
+        touched = set(base.folders)
+        if affected and len(touched) > 1:
+            folder = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("_folder")
+            hits = affected(self._scan(base, touched).select("*", folder))
+            touched = {name for (name,) in hits.select("_folder").distinct().take(len(touched))}
+        kept = {name: rows for name, rows in base.folders.items() if name not in touched}
+        changed = change(self._scan(base, touched))
+        return sum(kept.values()) + self._commit(replace(base, folders=kept), changed, batch)
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not read, for a retention policy to expire."""

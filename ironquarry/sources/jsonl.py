@@ -22,13 +22,9 @@ def _path_list(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def _replacing_writer(rows: DataFrame):
-    return rows.write.mode("overwrite").option("ignoreNullFields", False)
-
-
 def write_jsonl(rows: DataFrame, path: str) -> None:
     """Replace the output by one object per row, with every key and with nulls as null."""
-    _replacing_writer(rows).json(path)
+    storage.replacing_writer(rows, path).json(path, ignoreNullFields=False)
 
 
 def language_output(root: str, language: str) -> str:
@@ -50,8 +46,9 @@ def write_jsonl_by_language(rows: DataFrame, root: str, languages: Sequence[str]
         .observe(written, per_language.alias("rows"))
         .withColumn("split", F.concat(language, F.lit(SUFFIX)))
     )
-    writer = _replacing_writer(splits).option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("split").json(root)
+    writer = storage.replacing_writer(splits, *(language_output(root, name) for name in languages))
+    writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("split")
+    writer.json(root, ignoreNullFields=False)
     counts = dict(zip(languages, written.get["rows"]))
     for name in languages:
         if not counts[name]:
@@ -66,7 +63,7 @@ def read_output(spark: SparkSession, paths: Paths, schema: StructType = RECORD)
 
 
 def require_jsonl_paths(spark: SparkSession, paths: Paths) -> None:
-    """Raise for the first path that is missing or not named `*.jsonl`."""
+    """Raise for the first path that is missing, not named `*.jsonl`, or only partly written."""
     if not paths:
         raise ValueError("at least one JSON Lines path is needed")
     for path in _path_list(paths):
@@ -77,6 +74,8 @@ def require_jsonl_paths(spark: SparkSession, paths: Paths) -> None:
             raise ValueError(f"{path} does not end in {SUFFIX}")
         if name.startswith(("_", ".")):
             raise ValueError(f"{path} has a hidden name, so Spark would skip it")
+        if storage.is_unfinished(spark, path):
+            raise ValueError(f"{path} is the output of a job that has not finished")
 
 
 def _scan_lines(spark: SparkSession, paths: Paths) -> DataFrame:

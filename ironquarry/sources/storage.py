@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -37,6 +37,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+
+
+def is_unfinished(spark: SparkSession, path: str) -> bool:
+    """Whether the path is or holds a folder that a Spark job has not finished writing.
+
+    A running or killed job leaves a `_temporary` folder, and a failed one leaves nothing at all.
+    """
+    files, location = _locate(spark, path)
+    if files.getFileStatus(location).isFile() or exists(spark, f"{path}/_SUCCESS"):
+        return False
+    names = list_names(spark, path)
+    inner = (f"{path}/{name}" for name in names if not name.startswith(("_", ".", "part-")))
+    return not names or "_temporary" in names or any(is_unfinished(spark, sub) for sub in inner)
+
+
 def read_text(spark: SparkSession, path: str, max_bytes: int = 256 << 20) -> str:
     """The whole of a small UTF-8 file, such as a manifest or a tokenizer."""
     files, location = _locate(spark, path)
@@ -65,6 +83,19 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def replacing_writer(rows: DataFrame, *outputs: str) -> DataFrameWriter:
+    """A writer in overwrite mode, if the outputs are absent or hold only what Spark writes.
+
+    Overwriting empties a folder, and a mistyped path must not cost anybody their files.
+    """
+    spark = rows.sparkSession
+    for output in outputs:
+        names = [] if exists(spark, f"{output}/_SUCCESS") else list_names(spark, output)
+        if not all(name.startswith(("part-", "_temporary")) for name in names):
+            raise FileExistsError(f"{output} holds something other than an earlier output")
+    return rows.write.mode("overwrite")
+
+
 class FreshFolder:
     """A folder that this run makes under a unique name, and may therefore remove again."""
 

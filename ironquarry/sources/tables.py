@@ -41,7 +41,7 @@ class RepoTables:
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder that holds each input table as `<name>.parquet`. Only what is asked for is opened."""
+    """A folder with each input table as `<name>.parquet`. Only what is asked for is opened."""
 
     spark: SparkSession
     root: str
@@ -89,7 +89,8 @@ def scan_language_partitions(spark: SparkSession, root: str, languages: Language
     """The listing of the given languages. The folders of the others are not even listed."""
     if not storage.exists(spark, root):
         raise FileNotFoundError(root)
-    folders = (storage.partition_folder(root, "language", name) for name in language_list(languages))
+    names = language_list(languages)
+    folders = (storage.partition_folder(root, "language", name) for name in names)
     present = [storage.literal_path(path) for path in folders if storage.exists(spark, path)]
     if not present:
         return empty_frame(spark, ARCHIVE_META)

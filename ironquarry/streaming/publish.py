@@ -17,7 +17,7 @@ def stream_publish_lines(
 ) -> DataStreamWriter:
     """Append each good line's record to the dataset, and set the other lines aside.
 
-    Lines are judged one by one, so a bad line does not hold back its upload. The quarantine is a
+    Lines are assessed one by one, so a bad line does not hold back its upload. The quarantine is a
     dataset too, with each line's place, text and reason: bad_suffix, not_object or wrong_type.
     Both note the batches that they have taken, so a restart between the two adds nothing twice.
     """
@@ -26,7 +26,7 @@ def stream_publish_lines(
 
     def publish_batch(rows: DataFrame, number: int) -> None:
         batch = StreamBatch(checkpoint, number)
-        good = uploads.judge_lines(rows).where(F.col("reason").isNull())
+        good = uploads.assess_lines(rows).where(F.col("reason").isNull())
         published.append(uploads.as_records(good), batch)
         set_aside.append(uploads.rejected_lines(rows), batch)
 

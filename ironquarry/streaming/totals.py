@@ -3,8 +3,6 @@
 The stored table is the only state. There is no watermark, so a row counts however late it comes.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,11 +12,9 @@ from ironquarry.functions.languages import Languages, language_list
 from ironquarry.operators.gate import DEFAULT_GATE, Gate
 from ironquarry.reports.archive import daily_archive_counts
 from ironquarry.sources.blob_store import BlobStore
-from ironquarry.sources.dataset import Dataset, StreamBatch
+from ironquarry.sources.dataset import Dataset, StreamBatch, Transform
 from ironquarry.sources.tables import Archive
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 class KeyedTable:
     """A dataset with one row per key, where `fold` says how the rows of one key combine.
@@ -56,7 +52,8 @@ class KeyedTable:
         def upsert_batch(rows: DataFrame, number: int) -> None:
             self.upsert(changes_of(rows), StreamBatch(checkpoint, number))
 
-        return stream.writeStream.foreachBatch(upsert_batch).option("checkpointLocation", checkpoint)
+        writer = stream.writeStream.foreachBatch(upsert_batch)
+        return writer.option("checkpointLocation", checkpoint)
 
 
 def _best_places(places: DataFrame) -> DataFrame:

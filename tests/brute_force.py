@@ -204,7 +204,8 @@ class BruteForce:
         rows, rejected = [], [file for file in self.listed() if not file["allowed"]]
         for key, files in groups(rejected, "language", "normalized_extension"):
             usable = [file for file in files if not gate_failure(file["content"] or "")]
-            rows.append(key | {"files": len(files), "usable": len(usable), "tokens": tokens(usable)})
+            counts = {"files": len(files), "usable": len(usable), "tokens": tokens(usable)}
+            rows.append(key | counts)
         return rows
 
     def charset_failure_report(self):
@@ -226,7 +227,8 @@ class BruteForce:
         for key, files in groups(self.kept(), "language", "commit_year"):
             year, dated = key["commit_year"], self.kept([key["language"]])
             so_far = year and tokens(f for f in dated if (f["commit_year"] or math.inf) <= year)
-            rows.append(key | {"records": len(files), "tokens": tokens(files), "tokens_so_far": so_far})
+            counts = {"records": len(files), "tokens": tokens(files), "tokens_so_far": so_far}
+            rows.append(key | counts)
         return rows
 
     def reconcile_blob_store(self):
@@ -241,8 +243,8 @@ class BruteForce:
                 "damaged": blob_id in self.blobs and raw is None,
                 "wrong_length": raw is not None and lengths - {None, len(raw)},
             }
-            found = (name for name, holds in findings.items() if holds)
-            rows += [{"blob_id": blob_id, "finding": name, "meta_rows": len(files)} for name in found]
+            blob = {"blob_id": blob_id, "meta_rows": len(files)}
+            rows += [blob | {"finding": name} for name, holds in findings.items() if holds]
         return rows
 
     def fit_token_estimator(self):
@@ -310,10 +312,10 @@ class BruteForce:
         return self.ingest_archive(["COBOL", "JCL", "PL/I", "HLASM"])
 
     def _recounted(self, records):
-        passing = (row for row in records if not gate_failure(row["content"] or "", self.count_pieces))
         return [
             only(row, *RECORD.names) | {"num_tokens": self.count_pieces(row["content"])}
-            for row in passing
+            for row in records
+            if not gate_failure(row["content"] or "", self.count_pieces)
         ]
 
     def build_corpus_model_tokens(self):
@@ -385,5 +387,6 @@ class BruteForce:
                 status = "unchanged" if set(before) == set(after) else "changed"
             else:
                 status = "added" if after else "removed"
-            rows.append(key | {"status": status, "old_records": len(before), "new_records": len(after)})
+            counts = {"old_records": len(before), "new_records": len(after)}
+            rows.append(key | {"status": status} | counts)
         return rows

@@ -1,4 +1,4 @@
-"""Small input tables full of edge cases. All rows, and all damage to them, are made up for tests."""
+"""Small input tables full of edge cases. The rows and their damage are made up for the tests."""
 
 import base64
 import gzip
@@ -134,7 +134,8 @@ def _repositories(pick):
         (sound, False, 2_000_000),
     ]
     contents = [(f"own-{n}", *row) for n, row in enumerate(encoded)]
-    files = [(row[0], pick(REPOS), pick(["a.jcl", "b.pli", "c.hlasm", "d.bms"])) for row in contents]
+    selected = ["a.jcl", "b.pli", "c.hlasm", "d.bms"]
+    files = [(row[0], pick(REPOS), pick(selected)) for row in contents]
     contents += [(f"shared-{n}", sound, False, len(program(13))) for n in range(40)]
     paths = [
         "a.jcl",
@@ -225,7 +226,7 @@ def _uploads():
     ]
     uploads = {
         1: {"a.jsonl": [line(), "", line(), " \t\r"], "b c.jsonl": [line(licenses=["x", None])]},
-        2: {"a.jsonl": ["{}", '{"Content": "a", "extra": {"k": [1]}, "on": true}', line(branch="")]},
+        2: {"a.jsonl": ["{}", '{"Content": "a", "more": {"k": [1]}, "on": true}', line(branch="")]},
         3: {"a.jsonl": [line(content="old")], "b.JSONL": [line()]},
         4: {"a.jsonl": ["", " "]},
         5: {"a.txt": [""]},
@@ -248,14 +249,14 @@ def odd_tables(seed=0):
     pick = random.Random(seed).choice
     listing, blobs = _archive(pick)
     files, contents, licenses = _repositories(pick)
-    texts = [*TEXTS, *TEXTS[:6], None]
+    texts = enumerate([*TEXTS, *TEXTS[:6], None])
     return {
         "archive_meta": listing,
         "archive_blobs": blobs,
         "repo_files": files,
         "repo_contents": contents,
         "repo_licenses": licenses,
-        "plain_files": [(3 * n, pick(["COBOL", "JCL", None]), text) for n, text in enumerate(texts)],
+        "plain_files": [(3 * n, pick(["COBOL", "JCL", None]), text) for n, text in texts],
         "published_corpus": _published(pick),
         "upload_lines": _uploads(),
         "tokenizer_merges": MERGES,

@@ -90,8 +90,8 @@ def assert_same_rows(actual, expected):
     """The same rows equally often, in any order. Floats may differ in their last digits."""
     actual = actual if isinstance(actual, list) else rows_of(actual)
     found, wanted = (Counter(map(_exact_part, rows)) for rows in (actual, expected))
-    unexpected, absent = ([row[:400] for row in rows][:3] for rows in (found - wanted, wanted - found))
-    assert not unexpected and not absent, f"unexpected: {unexpected}\nabsent: {absent}"
+    unexpected, absent = ([row[:400] for row in rows] for rows in (found - wanted, wanted - found))
+    assert len(unexpected + absent) == 0, f"unexpected: {unexpected[:3]}\nabsent: {absent[:3]}"
     for row, twin in zip(sorted(actual, key=_exact_part), sorted(expected, key=_exact_part)):
         for name, value in twin.items():
             if type(value) is float:

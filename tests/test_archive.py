@@ -64,7 +64,8 @@ def test_folder_of_objects_gives_what_the_table_gives(spark, odd_folder, tmp_pat
 def test_blob_id_cannot_lead_out_of_the_folder(spark, tmp_path):
     (tmp_path / "store").mkdir()
     (tmp_path / "outside").write_bytes(gzip.compress(b"a"))
-    archive = Archive(listing(spark, "../outside", "..", ""), BlobFolder(f"file://{tmp_path}/store"))
+    store = BlobFolder(f"file://{tmp_path}/store")
+    archive = Archive(listing(spark, "../outside", "..", ""), store)
     assert values_of(fetch_blobs(archive), "status") == ["missing"] * 3
 
 

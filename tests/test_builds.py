@@ -64,6 +64,13 @@ def test_build_without_records_leaves_an_empty_output(spark, tables, tmp_path, l
     assert rows_of(read_output(spark, output)) == []
 
 
+def test_build_does_not_replace_other_files(spark, tables, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        build_corpus(spark, str(tmp_path), tables.archive())
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_export_replaces_only_the_requested_languages(spark, tables, expected, tmp_path):
     root, archive = str(tmp_path), tables.archive()
     rexx = expected.export_language_splits(["REXX"])
@@ -89,11 +96,13 @@ def test_interrupted_build_is_finished_by_the_next_run(spark, tables, expected,
         rpgle.write(path)
         raise KeyboardInterrupt
 
-    build = ResumableBuild(spark, str(tmp_path / "build"))
+    build = ResumableBuild(spark, str(tmp_path / "build.jsonl"))
     assert rows_of(build.read()) == []
     with pytest.raises(KeyboardInterrupt):
         build.run([cobol, rexx, replace(rpgle, write=crash_before_the_note), repos])
     assert set(values_of(build.read(), "language")) == {"COBOL", "REXX"}
+    with pytest.raises(ValueError, match="not finished"):
+        publish_files(spark, str(tmp_path / "dataset"), build.root)
 
     assert build.run(units) == [rpgle.name, repos.name]
     runs = {"COBOL": 1, "REXX": 1}
@@ -103,7 +112,7 @@ def test_interrupted_build_is_finished_by_the_next_run(spark, tables, expected,
     finished = files_in(build.root)
     assert build.run(units) == []
     assert files_in(build.root) == finished
-    assert publish_files(spark, str(tmp_path / "dataset"), build.outputs()) == len(records)
+    assert publish_files(spark, str(tmp_path / "dataset"), build.root) == len(records)
 
 
 def test_build_is_not_resumed_under_other_settings(spark, tables, expected, tmp_path):

@@ -53,7 +53,8 @@ def test_checks_shuffle_no_payload(spark, odd_folder, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["license_conflicts", "most_copied_contents", "corpus_composition", "attribution_manifest"]
+    "name",
+    ["license_conflicts", "most_copied_contents", "corpus_composition", "attribution_manifest"],
 )
 def test_reports_on_metadata_read_no_content(spark, odd_folder, name):
     assert "content:string" not in plan_of(QUERIES[name](spark, odd_folder))
@@ -66,3 +67,20 @@ def test_reports_on_a_build_decode_each_source_once(spark, odd_folder, name):
     plan = plan_of(QUERIES[name](spark, odd_folder))
     assert plan.count("ArrowEvalPython") == plan.count("unbase64") == 1
     assert not re.search("Cartesian|NestedLoop", plan)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dedup_lost_contents",
+        "license_conflicts",
+        "license_rule_audit",
+        "missed_suffix_yield",
+        "repo_filter_funnel",
+        "top_repos_by_tokens",
+    ],
+)
+def test_every_ranking_is_cut_down_before_its_shuffle(spark, odd_folder, name):
+    plan = plan_of(QUERIES[name](spark, odd_folder))
+    rankings = plan.count("Window [row_number()")
+    assert rankings == len(re.findall("WindowGroupLimit .* Partial", plan)) > 0

@@ -1,6 +1,7 @@
 """Publishing of JSON Lines. The broken lines here are made up for the tests."""
 
 import json
+from contextlib import suppress
 
 import pytest
 
@@ -12,9 +13,10 @@ from ironquarry.plans.trials import trial_dataset
 from ironquarry.queries import publishing, publishing_sql
 from ironquarry.reports.uploads import infer_upload_schema
 from ironquarry.schemas import RECORD, SchemaMismatch
-from ironquarry.sources.dataset import Dataset, read_published
+from ironquarry.sources.dataset import Dataset, read_published, write_published
 from ironquarry.sources.jsonl import read_numbered_lines, read_output
 from ironquarry.sources.tables import Tables
+from tests.brute_force import BruteForce, groups
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -54,8 +56,8 @@ def test_first_call_creates_and_later_calls_append(spark, dataset, upload):
     second = upload("new rows [2]+%41.jsonl", record(content="a\u2028b\x00\x85"))
     assert publish_files(spark, dataset, first) == 2
     assert publish_files(spark, dataset, [second, upload("empty.jsonl"), second]) == 2
-    twice = [record(content="a\u2028b\x00\x85")] * 2
-    assert_same_rows(read_published(spark, dataset), [record(), dict.fromkeys(RECORD.names), *twice])
+    expected = [record(), dict.fromkeys(RECORD.names)] + [record(content="a\u2028b\x00\x85")] * 2
+    assert_same_rows(read_published(spark, dataset), expected)
 
 
 def test_empty_upload_creates_an_empty_dataset(spark, dataset, upload):
@@ -72,10 +74,13 @@ def test_bad_paths_are_refused_before_anything_is_written(spark, dataset, upload
             publish_files(spark, dataset, [good, upload(name, record())])
     with pytest.raises(ValueError):
         publish_files(spark, dataset, [])
+    (tmp_path / "killed.jsonl" / "_temporary").mkdir(parents=True)
+    with pytest.raises(ValueError, match="not finished"):
+        publish_files(spark, dataset, str(tmp_path / "killed.jsonl"))
     assert not (tmp_path / "dataset").exists()
 
 
-@pytest.mark.parametrize("bad", [b'{"num_tokens": "5"}', b'{"content": "cut', b'{"content": "\xff"}'])
+@pytest.mark.parametrize("bad", [b'{"num_tokens": "5"}', b'{"content": "cut', b'{"a": "\xff"}'])
 def test_one_bad_line_refuses_the_whole_call(spark, dataset, upload, bad):
     good = upload("good.jsonl", record())
     publish_files(spark, dataset, good)
@@ -85,9 +90,21 @@ def test_one_bad_line_refuses_the_whole_call(spark, dataset, upload, bad):
     assert Dataset(spark, dataset).unused_folders() == []
 
 
-def test_nothing_may_follow_the_object(spark):
+def test_uploads_as_files_one_by_one_equal_their_lines_at_once(spark, dataset, upload, odd_folder):
+    for _, lines in groups(BruteForce(odd_folder).table("upload_lines"), "upload_id"):
+        paths = [
+            upload(file["file_name"], *(line["line_text"].encode() for line in own))
+            for file, own in groups(lines, "file_name")
+        ]
+        with suppress(ValueError):
+            publish_files(spark, dataset, paths)
+    assert_matches_sql(read_published(spark, dataset), odd_folder, publishing_sql.WRITE_PUBLISHED)
+
+
+def test_line_must_be_one_standard_object_and_nothing_else(spark):
     tails = ["]", ",", ",1]", ",{}", "] [", " x", "}", "\x00", "\f", "// note"]
-    lines = lines_of(spark, *("{}" + tail for tail in tails), "\ufeff{}", '{"a": "\t"}', '{"a": 01}')
+    lax = ["\ufeff{}", '{"a": "\t"}', '{"a": 01}', '{"a": "\\q"}', "{a: 1}"]
+    lines = lines_of(spark, *("{}" + tail for tail in tails), *lax)
     assert set(values_of(read_jsonl(lines), "status")) == {"not_object"}
 
 
@@ -151,22 +168,29 @@ def test_upserting_in_rising_order_equals_upserting_at_once(spark, odd_folder):
     assert_matches_sql(read_published(spark, root), odd_folder, publishing_sql.UPSERT_PUBLISHED)
 
 
+def test_upsert_rewrites_only_the_folders_with_replaced_rows(spark, dataset):
+    for path in ("a.cbl", "b.cbl", "c.cbl"):
+        write_published(frame(spark, [record(file_path=path), record()]), dataset)
+    first, _, third = Dataset(spark, dataset).manifest().folders
+
+    newer = record(file_path="b.cbl", content="newer")
+    assert publish.upsert_published(dataset, lines_of(spark, json.dumps(newer))) == 6
+    assert list(Dataset(spark, dataset).manifest().folders)[:-1] == [first, third]
+    others = [record(file_path="a.cbl"), record(file_path="c.cbl"), *[record()] * 3]
+    assert_same_rows(read_published(spark, dataset), [newer, *others])
+
+
 def test_inferred_schema_holds_every_shape(spark, dataset, upload):
     shapes = upload(
         "shapes.jsonl",
         {"n": 1, "x": 1, "mixed": 5, "tags": [], "at": {"a.b": True}, "none": None, "void": {}},
-        {"n": 2, "x": 2.5, "mixed": ["a"], "tags": [{"OBJECT<`": 1}], "N": "upper", "": 0},
+        {"n": 2, "x": 2.5, "mixed": ["a"], "tags": [{"OBJECT<`": 1}], "N": "big", "": 0},
     )
     assert publish_inferred_files(spark, dataset, shapes) == 2
     absent = dict.fromkeys(["_2", "N", "at", "none", "void"])
-    assert_same_rows(
-        read_published(spark, dataset),
-        [
-            absent | {"n_2": 1, "x": 1.0, "mixed": "5", "tags": [], "at": {"a.b": True}, "void": "{}"},
-            absent
-            | {"n_2": 2, "x": 2.5, "mixed": '["a"]', "tags": [{"OBJECT<`": 1}], "N": "upper", "_2": 0},
-        ],
-    )
+    first = {"n_2": 1, "x": 1.0, "mixed": "5", "tags": [], "at": {"a.b": True}, "void": "{}"}
+    second = {"n_2": 2, "x": 2.5, "mixed": '["a"]', "tags": [{"OBJECT<`": 1}], "N": "big", "_2": 0}
+    assert_same_rows(read_published(spark, dataset), [absent | first, absent | second])
 
 
 def test_inferred_schema_grows_but_loses_nothing(spark, dataset, upload):
@@ -201,8 +225,8 @@ def test_inferred_publishing_leaves_out_broken_uploads(spark, tmp_path):
 
 def test_inferred_publishing_keeps_every_key_and_text_of_the_given_uploads(spark):
     folder = given_tables("sf0.01")
-    refused = f"SELECT upload_id FROM ({publishing_sql.REJECTED_UPLOAD_LINES}) WHERE reason <> 'wrong_type'"
-    lines = run_sql(folder, f"SELECT line_text FROM upload_lines WHERE upload_id NOT IN ({refused})")
+    refused = f"FROM ({publishing_sql.REJECTED_UPLOAD_LINES}) WHERE reason <> 'wrong_type'"
+    lines = run_sql(folder, f"FROM upload_lines ANTI JOIN ({refused}) USING (upload_id)")
     objects = [json.loads(line) for line in lines["line_text"].to_pylist() if line.strip()]
 
     published = publishing.publish_inferred_schema(spark, folder)

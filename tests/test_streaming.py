@@ -106,7 +106,8 @@ def test_large_table_is_not_rewritten_for_every_batch(spark, output):
     table = totals.winners_table(spark, output)
     table.small_rows = 0
     schema, folders = table.dataset.schema(), []
-    table.upsert(frame(spark, [(str(n), "r", "a", 1) for n in range(4)], schema), StreamBatch("s", 0))
+    first = frame(spark, [(str(n), "r", "a", 1) for n in range(4)], schema)
+    table.upsert(first, StreamBatch("s", 0))
     for number, path in enumerate("cbd", start=1):
         table.upsert(frame(spark, [("0", "q", path, 1)], schema), StreamBatch("s", number))
         folders.append(len(table.dataset.manifest().folders))
