@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from ironquarry.functions.languages import DEFAULT_LANGUAGES
 from ironquarry.functions.licenses import LicensePolicy
@@ -20,11 +21,24 @@ from ironquarry.plans.resume import ResumableBuild, build_units
 from ironquarry.queries.catalog import QUERIES
 from ironquarry.session import create_session
 from ironquarry.sources import jsonl, tables
-from ironquarry.sources.blob_store import BlobFolder, BlobTable
+from ironquarry.sources.blob_store import BlobFolder, BlobStore, BlobTable
 from ironquarry.sources.tables import Archive, Tables
+from ironquarry.streaming import totals
+from ironquarry.streaming.arrivals import catch_up, read_arrivals
+from ironquarry.streaming.ingest import stream_archive_ingest, stream_repo_ingest
+from ironquarry.streaming.publish import stream_publish_lines
 
 Arguments = argparse.Namespace
 
+# The table whose rows each streaming job waits for.
+_ARRIVING_TABLE = {
+    "archive-ingest": "archive_meta",
+    "daily-counts": "archive_meta",
+    "repo-ingest": "repo_contents",
+    "dedup-winners": "repo_files",
+    "publish-lines": "upload_lines",
+}
+
 
 def _gate(spark: SparkSession, args: Arguments) -> Gate:
     tokenizer = WORDS
@@ -35,14 +49,17 @@ def _gate(spark: SparkSession, args: Arguments) -> Gate:
     return Gate(args.min_lines, args.max_lines, args.max_tokens, tokenizer)
 
 
+def _blobs(inputs: Tables, args: Arguments) -> BlobStore:
+    return BlobFolder(args.blobs) if args.blobs else BlobTable(inputs.read("archive_blobs"))
+
+
 def _archive(spark: SparkSession, args: Arguments) -> Archive:
     inputs = Tables(spark, args.tables)
     if args.listing:
         listing = tables.scan_language_partitions(spark, args.listing, args.languages)
     else:
         listing = inputs.read("archive_meta")
-    blobs = BlobFolder(args.blobs) if args.blobs else BlobTable(inputs.read("archive_blobs"))
-    return Archive(listing, blobs)
+    return Archive(listing, _blobs(inputs, args))
 
 
 def _policy(spark: SparkSession, args: Arguments) -> LicensePolicy:
@@ -83,9 +100,16 @@ def check(spark: SparkSession, args: Arguments) -> None:
 
 
 def publish(spark: SparkSession, args: Arguments) -> None:
-    """Append JSON Lines files to a dataset, all of them or none."""
-    job = publishing.publish_inferred_files if args.infer_schema else publishing.publish_files
-    print(f"{job(spark, args.dataset, args.paths):,} rows added")
+    """Add JSON Lines files to a dataset, all of them or none."""
+    if args.upsert:
+        rows = publishing.upsert_published(args.dataset, publishing.read_upload(spark, args.paths))
+        print(f"{rows:,} rows after the merge")
+    elif args.new_only:
+        rows = publishing.publish_new_only(args.dataset, publishing.read_upload(spark, args.paths))
+        print(f"{rows:,} rows added")
+    else:
+        job = publishing.publish_inferred_files if args.infer_schema else publishing.publish_files
+        print(f"{job(spark, args.dataset, args.paths):,} rows added")
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
@@ -98,6 +122,35 @@ def recount(spark: SparkSession, args: Arguments) -> None:
     print(f"{upkeep.recount_published(spark, args.dataset, _gate(spark, args)):,} rows remain")
 
 
+def _streaming_job(spark: SparkSession, args: Arguments) -> DataStreamWriter:
+    rows = read_arrivals(spark, _ARRIVING_TABLE[args.job], args.landing, args.max_files)
+    if args.job == "dedup-winners":
+        return totals.stream_dedup_winners(rows, args.output, args.checkpoint)
+    if args.job == "publish-lines":
+        quarantine = args.output.rstrip("/") + "-quarantine"
+        return stream_publish_lines(rows, args.output, quarantine, args.checkpoint)
+
+    if not args.tables:
+        raise ValueError(f"{args.job} needs --tables")
+    inputs, target = Tables(spark, args.tables), (args.output, args.checkpoint)
+    if args.job == "repo-ingest":
+        at_rest = inputs.read("repo_files"), inputs.read("repo_licenses")
+        rules = _gate(spark, args), inputs.license_policy()
+        return stream_repo_ingest(rows, *at_rest, *target, *rules)
+    counting = args.job == "daily-counts"
+    job = totals.stream_daily_archive_counts if counting else stream_archive_ingest
+    return job(rows, _blobs(inputs, args), *target, gate=_gate(spark, args))
+
+
+def stream(spark: SparkSession, args: Arguments) -> None:
+    """Process the Parquet files that arrive in a landing folder, each row exactly once."""
+    job = _streaming_job(spark, args)
+    if args.every:
+        job.trigger(processingTime=f"{args.every} seconds").start().awaitTermination()
+    else:
+        catch_up(job)
+
+
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made report or trial job, and show or store its result."""
     result = QUERIES[args.name](spark, args.tables)
@@ -155,7 +208,10 @@ def _parser() -> argparse.ArgumentParser:
     command = add(publish)
     command.add_argument("dataset", help="folder of the dataset; created if absent")
     command.add_argument("paths", nargs="+", help="files or folders named *.jsonl")
-    command.add_argument("--infer-schema", action="store_true", help="accept objects of any shape")
+    mode = command.add_mutually_exclusive_group()
+    mode.add_argument("--new-only", action="store_true", help="skip records that it has already")
+    mode.add_argument("--upsert", action="store_true", help="replace older versions of the files")
+    mode.add_argument("--infer-schema", action="store_true", help="accept objects of any shape")
 
     add(compact).add_argument("dataset", help="folder of the dataset")
 
@@ -163,6 +219,17 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("dataset", help="folder of the dataset")
     _add_gate_options(command)
 
+    command = add(stream)
+    command.add_argument("job", choices=_ARRIVING_TABLE)
+    command.add_argument("landing", help="folder in which the files arrive")
+    command.add_argument("output", help="folder to write to; bad lines go to OUTPUT-quarantine")
+    command.add_argument("checkpoint", help="folder that records how far the job has come")
+    command.add_argument("--tables", help="folder of the input tables that are at rest")
+    command.add_argument("--blobs", help="folder of gzip objects, instead of archive_blobs")
+    command.add_argument("--max-files", type=int, help="most files in one batch")
+    command.add_argument("--every", type=int, metavar="SECONDS", help="keep running, at this pace")
+    _add_gate_options(command)
+
     menu = "\n".join(f"  {name}: {function.__doc__}" for name, function in QUERIES.items())
     layout = argparse.RawDescriptionHelpFormatter
     command = add(query, epilog=f"queries:\n{menu}", formatter_class=layout)

@@ -1,7 +1,8 @@
 """Publishing: check JSON Lines uploads and add them to a stored dataset, whole or not at all.
 
-The `*_files` jobs take the paths of one upload. The others take a table of the lines of many
-uploads, as (upload_id, file_name, line_text), and leave out the uploads that are refused.
+The `*_files` jobs take the paths of one upload. The `*_uploads` jobs take a table of the lines of
+many uploads, as (upload_id, file_name, line_text), and leave out the uploads that are refused. The
+other two take checked records, from `read_upload` for files or `accepted_records` for such a table.
 """
 
 import logging
@@ -26,6 +27,20 @@ class UploadRefused(ValueError):
     """An upload has lines that cannot be published. The dataset was left as it was."""
 
 
+def _refuse_any(bad_lines: DataFrame, fault: str) -> None:
+    example = bad_lines.select("file_name").first()
+    if example:
+        raise UploadRefused(f"{example.file_name} has a line that is {fault}")
+
+
+def read_upload(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The records in JSON Lines files or folders, as one upload. Raises if it is refused."""
+    require_jsonl_paths(spark, paths)
+    checked = uploads.check_lines(uploads.drop_blank_lines(read_lines(spark, paths)))
+    _refuse_any(checked.where(F.col("status") != uploads.OK), "no record")
+    return uploads.as_records(checked).withColumn("upload_id", F.lit(0))
+
+
 def publish_files(spark: SparkSession, dataset: str, paths: Paths) -> int:
     """Append the records in JSON Lines files or folders, and return their number.
 
@@ -74,9 +89,7 @@ def publish_inferred_files(spark: SparkSession, dataset: str, paths: Paths) -> i
     """
     require_jsonl_paths(spark, paths)
     objects = uploads.parse_objects(uploads.drop_blank_lines(read_lines(spark, paths)))
-    broken = objects.where(F.col("object").isNull()).select("file_name").first()
-    if broken:
-        raise UploadRefused(f"{broken.file_name} has a line that is no JSON object")
+    _refuse_any(objects.where(F.col("object").isNull()), "no JSON object")
     return _append_objects(dataset, objects)
 
 
@@ -90,15 +103,14 @@ def _fingerprint() -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*RECORD.names)), 256)).alias("fingerprint")
 
 
-def publish_new_only(dataset: str, lines: DataFrame) -> int:
-    """Append each accepted record once, unless the dataset has it, so that repeating is harmless.
+def publish_new_only(dataset: str, records: DataFrame) -> int:
+    """Append each record once, unless the dataset has it, so that repeating is harmless.
 
     Only the stored records under an offered path are compared, and by fingerprint, so no text of
     the dataset is shuffled.
     """
-    target = Dataset(lines.sparkSession, dataset)
-    accepted = uploads.accepted_records(lines).select(_fingerprint(), *RECORD.names)
-    offered = materialize(accepted, "offered-records")
+    target = Dataset(records.sparkSession, dataset)
+    offered = materialize(records.select(_fingerprint(), *RECORD.names), "offered-records")
     rivals = prune_to_keys(target.read(), offered, "file_path", offered.count())
     stored = rivals.select(_fingerprint()).distinct()
     new = offered.dropDuplicates(["fingerprint"]).join(stored, "fingerprint", "left_anti")
@@ -107,15 +119,15 @@ def publish_new_only(dataset: str, lines: DataFrame) -> int:
     return added
 
 
-def upsert_published(dataset: str, lines: DataFrame) -> int:
-    """Let the latest accepted upload of each file replace the dataset's rows of that file.
+def upsert_published(dataset: str, records: DataFrame) -> int:
+    """Let the greatest `upload_id` that holds a file replace the dataset's rows of that file.
 
     An upload may hold several records of a file, such as one per license; the distinct ones stay.
     Records without a repo_name or file_path name no file and are left out. Returns the number of
     rows that the dataset has afterwards.
     """
     file = F.struct(*FILE_KEY).alias("file")
-    named = uploads.accepted_records(lines).dropna(subset=["repo_name", "file_path"])
+    named = records.dropna(subset=["repo_name", "file_path"])
     offered = materialize(named.distinct(), "offered-records").select(file, "*")
     latest = materialize(
         offered.groupBy("file").agg(F.max("upload_id").alias("upload_id")), "latest-uploads"
@@ -132,6 +144,6 @@ def upsert_published(dataset: str, lines: DataFrame) -> int:
         others = against_uploads(stored, "left_anti")
         return merge_with_existing(others.select(*RECORD.names), newest.select(*RECORD.names))
 
-    rows = Dataset(lines.sparkSession, dataset).rewrite(merge, affected=outdated)
+    rows = Dataset(records.sparkSession, dataset).rewrite(merge, affected=outdated)
     log.info("%s has %d records after the merge", dataset, rows)
     return rows

@@ -96,16 +96,17 @@ def build_and_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_new_only(spark: SparkSession, folder: str) -> DataFrame:
     """The dataset after the new records have been published, and the call has been repeated."""
-    root, lines = trial_dataset(Tables(spark, folder)), _lines(spark, folder)
-    publish.publish_new_only(root, lines)
-    publish.publish_new_only(root, lines)
+    root = trial_dataset(Tables(spark, folder))
+    records = uploads.accepted_records(_lines(spark, folder))
+    publish.publish_new_only(root, records)
+    publish.publish_new_only(root, records)
     return dataset.read_published(spark, root)
 
 
 def upsert_published(spark: SparkSession, folder: str) -> DataFrame:
     """The dataset after the latest upload of each file has replaced its older versions."""
     root = trial_dataset(Tables(spark, folder))
-    publish.upsert_published(root, _lines(spark, folder))
+    publish.upsert_published(root, uploads.accepted_records(_lines(spark, folder)))
     return dataset.read_published(spark, root)
 
 

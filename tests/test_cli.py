@@ -1,7 +1,10 @@
+import pytest
+
 from ironquarry.cli import main
 from ironquarry.sources.dataset import read_published
 from tests.brute_force import BruteForce
-from tests.support import assert_same_rows
+from tests.odd_tables import odd_tables
+from tests.support import assert_same_rows, write_table
 
 
 def test_release_from_the_command_line(spark, odd_folder, tmp_path, capsys):
@@ -13,6 +16,8 @@ def test_release_from_the_command_line(spark, odd_folder, tmp_path, capsys):
     assert main(["check", corpus]) == 0
     assert main(["publish", dataset, corpus, corpus]) == 0
     assert_same_rows(read_published(spark, dataset), records * 2)
+    assert main(["publish", dataset, corpus, "--new-only"]) == 0
+    assert capsys.readouterr().out.endswith("\n0 rows added\n")
     assert main(["compact", dataset]) == 0
     assert read_published(spark, dataset).count() == len(set(map(repr, records)))
     assert main(["recount", dataset, "--min-lines", "20000"]) == 0
@@ -28,6 +33,23 @@ def test_refusals_are_explained(spark, tmp_path, capsys):
     assert "absent.jsonl" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        ("archive-ingest", "archive_meta"),
+        ("daily-counts", "archive_meta"),
+        ("repo-ingest", "repo_contents"),
+        ("dedup-winners", "repo_files"),
+        ("publish-lines", "upload_lines"),
+    ],
+)
+def test_streaming_job_catches_up_and_stops(spark, odd_folder, tmp_path, job, table):
+    landing, output, state = (tmp_path / name for name in ("landing", "output", "state"))
+    write_table(landing / "0.parquet", table, odd_tables()[table])
+    assert main(["stream", job, str(landing), str(output), str(state), "--tables", odd_folder]) == 0
+    assert any(part.stat().st_size for part in output.rglob("part-*"))
+
+
 def test_query_result_is_stored(spark, odd_folder, tmp_path):
     output = str(tmp_path / "rejects")
     assert main(["query", "archive_rejects", odd_folder, "--output", output]) == 0

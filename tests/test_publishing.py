@@ -6,7 +6,7 @@ from contextlib import suppress
 import pytest
 
 from ironquarry.operators.gate import Gate
-from ironquarry.operators.uploads import read_jsonl
+from ironquarry.operators.uploads import accepted_records, read_jsonl
 from ironquarry.plans import publish, upkeep
 from ironquarry.plans.publish import UploadRefused, publish_files, publish_inferred_files
 from ironquarry.plans.trials import trial_dataset
@@ -47,6 +47,10 @@ def upload(tmp_path):
     return write
 
 
+def uploaded(tables):
+    return accepted_records(tables.read("upload_lines"))
+
+
 def lines_of(spark, *texts):
     return frame(spark, [(1, "a.jsonl", n, text) for n, text in enumerate(texts)], "upload_lines")
 
@@ -86,6 +90,8 @@ def test_one_bad_line_refuses_the_whole_call(spark, dataset, upload, bad):
     publish_files(spark, dataset, good)
     with pytest.raises(UploadRefused, match="bad.jsonl"):
         publish_files(spark, dataset, [good, upload("bad.jsonl", record(), bad)])
+    with pytest.raises(UploadRefused, match="bad.jsonl"):
+        publish.read_upload(spark, [good, upload("bad.jsonl", record(), bad)])
     assert_same_rows(read_published(spark, dataset), [record()])
     assert Dataset(spark, dataset).unused_folders() == []
 
@@ -144,8 +150,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, upload, settings)
 @pytest.mark.parametrize(
     "job",
     [
-        lambda tables, root: publish.publish_new_only(root, tables.read("upload_lines")),
-        lambda tables, root: publish.upsert_published(root, tables.read("upload_lines")),
+        lambda tables, root: publish.publish_new_only(root, uploaded(tables)),
+        lambda tables, root: publish.upsert_published(root, uploaded(tables)),
         lambda tables, root: upkeep.compact_published(tables.spark, root),
         lambda tables, root: upkeep.recount_published(tables.spark, root, Gate()),
     ],
@@ -162,19 +168,20 @@ def test_running_again_changes_nothing(spark, odd_folder, job):
 
 def test_upserting_in_rising_order_equals_upserting_at_once(spark, odd_folder):
     tables = Tables(spark, odd_folder)
-    root, lines = trial_dataset(tables), tables.read("upload_lines")
+    root, records = trial_dataset(tables), uploaded(tables)
     for part in ("upload_id < 2", "upload_id BETWEEN 2 AND 6", "upload_id > 6"):
-        publish.upsert_published(root, lines.where(part))
+        publish.upsert_published(root, records.where(part))
     assert_matches_sql(read_published(spark, root), odd_folder, publishing_sql.UPSERT_PUBLISHED)
 
 
-def test_upsert_rewrites_only_the_folders_with_replaced_rows(spark, dataset):
+def test_upsert_rewrites_only_the_folders_with_replaced_rows(spark, dataset, upload):
     for path in ("a.cbl", "b.cbl", "c.cbl"):
         write_published(frame(spark, [record(file_path=path), record()]), dataset)
     first, _, third = Dataset(spark, dataset).manifest().folders
 
     newer = record(file_path="b.cbl", content="newer")
-    assert publish.upsert_published(dataset, lines_of(spark, json.dumps(newer))) == 6
+    records = publish.read_upload(spark, upload("newer.jsonl", newer))
+    assert publish.upsert_published(dataset, records) == 6
     assert list(Dataset(spark, dataset).manifest().folders)[:-1] == [first, third]
     others = [record(file_path="a.cbl"), record(file_path="c.cbl"), *[record()] * 3]
     assert_same_rows(read_published(spark, dataset), [newer, *others])
