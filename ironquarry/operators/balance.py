@@ -19,10 +19,8 @@ CENSUS_RATE = 0.01
 # Keys are broadcast as 8-byte hashes, and a hash table of this many takes some 50 MB.
 MAX_BROADCAST_KEYS = 1_000_000
 
-# Spark does not cut a scan into smaller pieces than the first size, however many cores are idle,
-# although compressed text of the second size is work enough for a task.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_SMALLEST_TASK_BYTES = 160 << 10
+# Less compressed text than this is not worth a second task.
+_ONE_TASK_BYTES = 512 << 10
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -41,18 +39,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return not rows.isStreaming and _estimated_bytes(rows) <= limit
 
 
-def use_all_cores(rows: DataFrame, texts: DataFrame | None = None) -> DataFrame:
-    """Deal out rows ahead of heavy work on their texts, if there are too few for Spark to split.
+def use_all_cores(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Deal out narrow rows that are about to get their `texts` from a broadcast.
 
-    `texts` is the table that the texts come from, if that is not `rows` itself. Large inputs have
-    enough partitions already and are left alone.
+    By their own bytes they would all fit one task, which would then decode and count every text.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming:
+    if rows.isStreaming or _estimated_bytes(texts) < _ONE_TASK_BYTES:
         return rows
-    size = _estimated_bytes(rows if texts is None else texts)
-    tasks = min(cores, size // _SMALLEST_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > max(1, 2 * size // _SMALLEST_SPLIT_BYTES) else rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def _slices_per_key(census: DataFrame, keys: Sequence[str]) -> Column | None:

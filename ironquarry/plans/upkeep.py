@@ -1,18 +1,16 @@
 """Rewrites of a published dataset. Until one has finished, readers see the dataset as it was."""
 
 import logging
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from ironquarry.operators.balance import use_all_cores
 from ironquarry.operators.gate import Gate, quality_gate
-from ironquarry.sources.dataset import Dataset
+from ironquarry.sources.dataset import Dataset, Transform
 
 log = logging.getLogger(__name__)
 
 
-def _rewrite(spark: SparkSession, dataset: str, change: Callable[[DataFrame], DataFrame]) -> int:
+def _rewrite(spark: SparkSession, dataset: str, change: Transform) -> int:
     target = Dataset(spark, dataset)
     if not target.exists():
         raise FileNotFoundError(f"there is no dataset at {dataset}")
@@ -32,4 +30,4 @@ def recount_published(spark: SparkSession, dataset: str, gate: Gate) -> int:
 
     Returns how many remain.
     """
-    return _rewrite(spark, dataset, lambda records: quality_gate(use_all_cores(records), gate))
+    return _rewrite(spark, dataset, lambda records: quality_gate(records, gate))

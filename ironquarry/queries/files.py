@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from ironquarry.functions import text, tokens
 from ironquarry.operators import gate
-from ironquarry.operators.balance import use_all_cores
 from ironquarry.reports import lengths
 from ironquarry.sources.tables import Tables
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return use_all_cores(Tables(spark, folder).read("plain_files"))
+    return Tables(spark, folder).read("plain_files")
 
 
 def count_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +38,7 @@ def count_model_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_missing_content(spark: SparkSession, folder: str) -> DataFrame:
     """The files that have any content."""
-    return gate.drop_missing_content(Tables(spark, folder).read("plain_files"))
+    return gate.drop_missing_content(_files(spark, folder))
 
 
 def filter_line_bounds(spark: SparkSession, folder: str) -> DataFrame:

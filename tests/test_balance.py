@@ -57,12 +57,11 @@ def test_keys_are_broadcast_only_up_to_a_limit(spark):
     assert prune_to_keys(table, wanted, "id", balance.MAX_BROADCAST_KEYS + 1) is table
 
 
-def test_only_small_inputs_are_dealt_out(spark):
-    tiny, small, large = (spark.range(0, rows, 1, 1) for rows in (10, 10**5, 10**10))
-    assert use_all_cores(tiny) is tiny
-    assert use_all_cores(large) is large
-    if spark.sparkContext.defaultParallelism > 1:
-        assert "RoundRobinPartitioning" in plan_of(use_all_cores(small))
+def test_rows_are_dealt_out_only_for_enough_text(spark):
+    rows = spark.range(0, 10, 1, 1)
+    assert use_all_cores(rows, texts=spark.range(10)) is rows
+    dealt = use_all_cores(rows, texts=spark.range(10**6))
+    assert dealt.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
 @pytest.mark.parametrize("leftover_edges", [0, 30, 1_000])
