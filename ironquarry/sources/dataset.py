@@ -42,7 +42,7 @@ class Manifest:
         if batch is None or batch.stream not in self.batches:
             return False
         if batch.number < self.batches[batch.stream]:
-            raise RuntimeError(f"the checkpoint {batch.stream} is older than the dataset")
+            raise RuntimeError(f"the checkpoint of stream {batch.stream} is older than the dataset")
         return batch.number == self.batches[batch.stream]
 
 

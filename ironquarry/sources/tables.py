@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ironquarry.functions.languages import Languages, language_list
 from ironquarry.functions.licenses import DEFAULT_POLICY, LicensePolicy, parse_license_keys
 from ironquarry.functions.tokens import MergeTokenizer, ModelTokenizer
-from ironquarry.operators.frames import empty_frame
+from ironquarry.operators.frames import empty_frame, union_sources
 from ironquarry.schemas import ARCHIVE_META, TABLE_SCHEMAS
 from ironquarry.sources import storage
 from ironquarry.sources.blob_store import BlobStore, BlobTable
@@ -86,13 +86,18 @@ def write_language_partitions(listing: DataFrame, root: str) -> None:
 
 
 def scan_language_partitions(spark: SparkSession, root: str, languages: Languages) -> DataFrame:
-    """The listing of the given languages. The folders of the others are not even listed."""
+    """The listing of the given languages. The folders of the others are not even listed.
+
+    A folder is named `language=<name>`, as `write_language_partitions` does it, or just `<name>`.
+    It gives its rows their language.
+    """
     if not storage.exists(spark, root):
         raise FileNotFoundError(root)
-    names = language_list(languages)
-    folders = (storage.partition_folder(root, "language", name) for name in names)
-    present = [storage.literal_path(path) for path in folders if storage.exists(spark, path)]
-    if not present:
-        return empty_frame(spark, ARCHIVE_META)
-    reader = spark.read.schema(ARCHIVE_META).option("basePath", root)
-    return reader.parquet(*present).select(*ARCHIVE_META.names)
+    reader = spark.read.schema(ARCHIVE_META)
+    scans = [
+        reader.parquet(storage.literal_path(folder)).withColumn("language", F.lit(name))
+        for name in language_list(languages)
+        for folder in (storage.partition_folder(root, "language", name), f"{root}/{name}")
+        if storage.exists(spark, folder)
+    ]
+    return union_sources(scans or [empty_frame(spark, ARCHIVE_META)])

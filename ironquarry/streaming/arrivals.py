@@ -4,11 +4,15 @@ Every streaming job here takes such a stream and returns a `DataStreamWriter`, s
 the trigger and starts it. Started again with the same checkpoint, a job carries on where it was.
 """
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from ironquarry.schemas import TABLE_SCHEMAS
-from ironquarry.sources.storage import literal_path
+from ironquarry.sources.dataset import StreamBatch
+from ironquarry.sources.storage import literal_path, read_text
 
 
 def read_arrivals(
@@ -21,6 +25,22 @@ def read_arrivals(
     return reader.parquet(literal_path(landing))
 
 
+def for_each_batch(
+    stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, StreamBatch], None]
+) -> DataStreamWriter:
+    """A job that calls `store` with each batch and a name that stays the same if it is replayed.
+
+    The name uses the id that Spark keeps in the checkpoint, so it does not depend on how the path
+    is spelled, and the batches of a new checkpoint are not mistaken for replays.
+    """
+
+    def store_batch(rows: DataFrame, number: int) -> None:
+        stream_id = json.loads(read_text(rows.sparkSession, f"{checkpoint}/metadata"))["id"]
+        store(rows, StreamBatch(stream_id, number))
+
+    return stream.writeStream.foreachBatch(store_batch).option("checkpointLocation", checkpoint)
+
+
 def catch_up(job: DataStreamWriter) -> None:
     """Run a streaming job until it has dealt with everything that has arrived, then stop it."""
     query = job.trigger(availableNow=True).start()

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ironquarry.operators import uploads
 from ironquarry.schemas import TABLE_SCHEMAS
 from ironquarry.sources.dataset import Dataset, StreamBatch
+from ironquarry.streaming.arrivals import for_each_batch
 
 QUARANTINED_LINE = StructType([*TABLE_SCHEMAS["upload_lines"], StructField("reason", StringType())])
 
@@ -24,10 +25,9 @@ def stream_publish_lines(
     published = Dataset(lines.sparkSession, dataset)
     set_aside = Dataset(lines.sparkSession, quarantine, QUARANTINED_LINE)
 
-    def publish_batch(rows: DataFrame, number: int) -> None:
-        batch = StreamBatch(checkpoint, number)
+    def publish_batch(rows: DataFrame, batch: StreamBatch) -> None:
         good = uploads.assess_lines(rows).where(F.col("reason").isNull())
         published.append(uploads.as_records(good), batch)
         set_aside.append(uploads.rejected_lines(rows), batch)
 
-    return lines.writeStream.foreachBatch(publish_batch).option("checkpointLocation", checkpoint)
+    return for_each_batch(lines, checkpoint, publish_batch)

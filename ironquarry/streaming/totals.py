@@ -14,6 +14,7 @@ from ironquarry.reports.archive import daily_archive_counts
 from ironquarry.sources.blob_store import BlobStore
 from ironquarry.sources.dataset import Dataset, StreamBatch, Transform
 from ironquarry.sources.tables import Archive
+from ironquarry.streaming.arrivals import for_each_batch
 
 
 class KeyedTable:
@@ -46,15 +47,6 @@ class KeyedTable:
         rows = self.dataset.read(manifest.version)
         return self.fold(rows) if len(manifest.folders) > 1 else rows
 
-    def follow(self, stream: DataFrame, changes_of: Transform, checkpoint: str) -> DataStreamWriter:
-        """A job that upserts `changes_of` each batch of the stream."""
-
-        def upsert_batch(rows: DataFrame, number: int) -> None:
-            self.upsert(changes_of(rows), StreamBatch(checkpoint, number))
-
-        writer = stream.writeStream.foreachBatch(upsert_batch)
-        return writer.option("checkpointLocation", checkpoint)
-
 
 def _best_places(places: DataFrame) -> DataFrame:
     copies = F.sum("copies").alias("copies")
@@ -72,7 +64,7 @@ def winners_table(spark: SparkSession, root: str) -> KeyedTable:
 def stream_dedup_winners(files: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
     """Keep the best place and the number of copies of every content id of an arriving listing."""
     places = files.where(F.col("id").isNotNull()).withColumn("copies", F.lit(1).cast("long"))
-    return winners_table(files.sparkSession, table).follow(places, lambda rows: rows, checkpoint)
+    return for_each_batch(places, checkpoint, winners_table(files.sparkSession, table).upsert)
 
 
 def _add_up_days(counts: DataFrame) -> DataFrame:
@@ -97,9 +89,9 @@ def stream_daily_archive_counts(
     gate: Gate = DEFAULT_GATE,
 ) -> DataStreamWriter:
     """Keep count of the files that a running crawl lists, loses and keeps, by day and language."""
-    languages = language_list(languages)
+    languages, counts = language_list(languages), daily_counts_table(listing.sparkSession, table)
 
-    def count_batch(rows: DataFrame) -> DataFrame:
-        return daily_archive_counts(Archive(rows, blobs), languages, gate)
+    def count_batch(rows: DataFrame, batch: StreamBatch) -> None:
+        counts.upsert(daily_archive_counts(Archive(rows, blobs), languages, gate), batch)
 
-    return daily_counts_table(listing.sparkSession, table).follow(listing, count_batch, checkpoint)
+    return for_each_batch(listing, checkpoint, count_batch)

@@ -16,7 +16,7 @@ from ironquarry.sources.tables import (
     write_language_partitions,
 )
 from tests.brute_force import BruteForce
-from tests.support import assert_same_rows, frame, rows_of, values_of
+from tests.support import assert_same_rows, frame, rows_of, values_of, write_table
 
 
 def listing(spark, *blob_ids):
@@ -101,6 +101,8 @@ def test_only_requested_language_folders_are_read(spark, tmp_path):
     root = str(tmp_path / "listing")
     rows = [{"blob_id": "a", "language": name} for name in [*names, "COBOL"]]
     write_language_partitions(frame(spark, rows, "archive_meta"), root)
+    write_table(f"{root}/REXX/train-0.parquet", "archive_meta", [{"blob_id": "b"}])
+    names.append("REXX")
 
     scanned = scan_language_partitions(spark, root, [*names, "absent"])
     assert sorted(values_of(scanned, "language")) == sorted(names)

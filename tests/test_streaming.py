@@ -32,8 +32,8 @@ def deliver(spark, tmp_path):
     def run(table, job):
         rows, landing, checkpoint = odd_tables()[table], tmp_path / "landing", tmp_path / "state"
 
-        def start():
-            catch_up(job(read_arrivals(spark, table, str(landing), 1), str(checkpoint)))
+        def start(scheme=""):
+            catch_up(job(read_arrivals(spark, table, str(landing), 1), f"{scheme}{checkpoint}"))
 
         for number in range(2):
             write_table(landing / f"{number}.parquet", table, rows[number::3])
@@ -41,7 +41,7 @@ def deliver(spark, tmp_path):
         (checkpoint / "commits" / "1").unlink()
         (checkpoint / "commits" / ".1.crc").unlink(missing_ok=True)
         write_table(landing / "2.parquet", table, rows[2::3])
-        start()
+        start("file:")
         start()
 
     return run
