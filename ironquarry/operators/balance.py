@@ -36,7 +36,7 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows pass Spark's own size check, so that joining to them shuffles nothing."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return not rows.isStreaming and _estimated_bytes(rows) <= limit
+    return _estimated_bytes(rows) <= limit
 
 
 def use_all_cores(rows: DataFrame, texts: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def use_all_cores(rows: DataFrame, texts: DataFrame) -> DataFrame:
 
     By their own bytes they would all fit one task, which would then decode and count every text.
     """
-    if rows.isStreaming or _estimated_bytes(texts) < _ONE_TASK_BYTES:
+    if _estimated_bytes(texts) < _ONE_TASK_BYTES:
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 

@@ -8,13 +8,14 @@ from pyspark.sql.types import StructType
 from ironquarry.functions.languages import Languages, language_list
 from ironquarry.functions.licenses import DEFAULT_POLICY, LicensePolicy
 from ironquarry.operators import repos
-from ironquarry.operators.balance import repeat_rows
+from ironquarry.operators.balance import fits_broadcast, prune_to_keys, repeat_rows
 from ironquarry.operators.gate import DEFAULT_GATE, Gate, quality_gate
 from ironquarry.plans.build import build_corpus
 from ironquarry.sources import storage
 from ironquarry.sources.blob_store import BlobStore
-from ironquarry.sources.dataset import Dataset
+from ironquarry.sources.dataset import Dataset, StreamBatch
 from ironquarry.sources.tables import Archive
+from ironquarry.streaming.arrivals import for_each_batch
 
 
 def stream_archive_ingest(
@@ -61,14 +62,20 @@ def stream_repo_ingest(
     gate: Gate = DEFAULT_GATE,
     policy: LicensePolicy = DEFAULT_POLICY,
 ) -> DataStreamWriter:
-    """Append the records of arriving repository contents to a Parquet folder.
+    """Append the records of arriving repository contents to the dataset at `output`.
 
     The listing and the licenses are at rest. They are deduplicated and joined once, at the first
-    start, and kept with the checkpoint, so no batch and no restart repeats that work.
+    start, and kept with the checkpoint. A batch picks its own ids out of that table as it scans it,
+    so the table is not shuffled again and again.
     """
     places = _stored_places(files, licenses, f"{checkpoint}/places")
     most_copies = places.agg(F.max("copies")).first()[0] or 1
-    texts = repos.decode_base64_content(repos.join_file_contents(places, contents))
-    records = repos.normalize_repo_rows(quality_gate(texts, gate), policy, "copies")
-    writer = repeat_rows(records, most_copies).writeStream.format("parquet")
-    return writer.options(path=output, checkpointLocation=checkpoint)
+    target = Dataset(contents.sparkSession, output)
+
+    def ingest_batch(rows: DataFrame, batch: StreamBatch) -> None:
+        own = places if fits_broadcast(places) else prune_to_keys(places, rows, "id", rows.count())
+        texts = repos.decode_base64_content(repos.join_file_contents(own, rows))
+        records = repos.normalize_repo_rows(quality_gate(texts, gate), policy, "copies")
+        target.append(repeat_rows(records, most_copies), batch)
+
+    return for_each_batch(contents, checkpoint, ingest_batch)

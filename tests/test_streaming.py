@@ -67,7 +67,7 @@ def test_repo_ingest(spark, odd_folder, deliver, output, as_if_large):
         return ingest.stream_repo_ingest(contents, repos.files, repos.licenses, output, checkpoint)
 
     deliver("repo_contents", job)
-    assert_matches_sql(spark.read.parquet(output), odd_folder, repos_sql.INGEST_REPOS)
+    assert_matches_sql(read_published(spark, output), odd_folder, repos_sql.INGEST_REPOS)
 
 
 def test_publishing_lines(spark, odd_folder, deliver, output, tmp_path):
