@@ -5,13 +5,14 @@ from datetime import datetime
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from ironquarry.functions.languages import DEFAULT_LANGUAGES
 from ironquarry.queries import archive, files, files_sql, repos, repos_sql
 from ironquarry.reports.forecasts import estimate_archive_yield, fit_token_estimator
 from ironquarry.sources.tables import Archive, Tables
 from tests.brute_force import BruteForce, groups, only, tokens
-from tests.support import assert_same_rows, frame, given_tables, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, given_tables, rows_of, run_sql, write_tables
 
 PLACE = ("blob_id", "repo_name", "path", "language")
 
@@ -85,14 +86,13 @@ def test_sample_depends_on_the_seed_but_not_on_the_layout(spark, odd_folder):
         assert (row["est_records"], row["est_tokens"]) == (len(kept), tokens(kept))
 
 
-def test_no_line_is_fitted_through_equal_lengths(spark, odd_folder):
-    tables = Tables(spark, odd_folder)
-    place = {"src_encoding": "UTF-8", "language": "REXX", "length_bytes": 1}
-    parts = [frame(spark, [place | {"blob_id": f"text-{n}"}] * 49, "archive_meta") for n in (1, 3)]
-    listing = parts[0].coalesce(1).union(parts[1].coalesce(1))
-    fitted = fit_token_estimator(Archive(listing, tables.archive().blobs), tables.tokenizer())
-    no_line = dict.fromkeys(("slope", "intercept", "rmse"))
-    assert rows_of(fitted) == [{"language": "REXX", "files": 98} | no_line]
+def test_no_line_is_fitted_through_equal_lengths(spark, odd_folder, as_if_large):
+    # Divided by most counts and multiplied back, this length does not come out exactly.
+    tables, length = Tables(spark, odd_folder), F.lit(2**53 - 111)
+    whole = tables.archive()
+    level = Archive(whole.listing.withColumn("length_bytes", length), whole.blobs)
+    fitted = fit_token_estimator(level, tables.tokenizer()).select("slope", "intercept", "rmse")
+    assert rows_of(fitted) == [dict.fromkeys(fitted.columns)] * 3
 
 
 def test_every_later_file_gets_a_probability(spark, folder):
