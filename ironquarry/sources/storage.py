@@ -84,7 +84,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def replacing_writer(rows: DataFrame, *outputs: str) -> DataFrameWriter:
-    """A writer in overwrite mode, if the outputs are absent or hold only what Spark writes.
+    """A writer in overwrite mode, if the outputs are absent or were written by a Spark job.
 
     Overwriting empties a folder, and a mistyped path must not cost anybody their files.
     """
