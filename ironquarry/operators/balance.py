@@ -27,7 +27,8 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session is set to shuffle."""
     settings = rows.sparkSession.conf
     initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or settings.get("spark.sql.shuffle.partitions"))
@@ -63,7 +64,7 @@ def _slices_per_key(census: DataFrame, keys: Sequence[str]) -> Column | None:
     )
     if not frequent:
         return None
-    most = 8 * _shuffle_partitions(census)
+    most = 8 * shuffle_partitions(census)
     keys_by_slices = defaultdict(list)
     for row in frequent:
         keys_by_slices[min(most, 2 ** math.ceil(math.log2(row.slices)))].append(row.key)
@@ -103,7 +104,7 @@ def cluster_by_key(rows: DataFrame, key: str, census: DataFrame | None = None) -
     """Bring the rows of each key next to each other, those of a frequent key in several tasks."""
     slices = _slices_per_key(rows if census is None else census, [key])
     sliced = rows.withColumn("_slice", F.lit(0)) if slices is None else _with_slice(rows, slices)
-    spread = sliced.repartition(_shuffle_partitions(rows), key, "_slice")
+    spread = sliced.repartition(shuffle_partitions(rows), key, "_slice")
     return spread.sortWithinPartitions(key).drop("_slice")
 
 
@@ -130,7 +131,7 @@ def repeat_rows(rows: DataFrame, most_copies: int) -> DataFrame:
         rows = (
             rows.withColumn("_start", F.explode(lot_starts))
             .withColumn("copies", F.least(copies - F.col("_start"), F.lit(ROWS_PER_SLICE)))
-            .repartition(_shuffle_partitions(rows))
+            .repartition(shuffle_partitions(rows))
         )
     repeated = rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
     return repeated.drop("_start", "_copy", "copies")

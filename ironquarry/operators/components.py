@@ -6,7 +6,7 @@ a long chain takes a logarithmic number of passes (Boegeholz, Brand and Todor, "
 connected component analysis", ICDE 2020).
 """
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -45,7 +45,7 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 def _unite_leftovers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parents = {}
 
-    def root(node: str) -> str:
+    def root(node: Hashable) -> Hashable:
         while parents.setdefault(node, node) != node:
             parents[node] = parents[parents[node]]
             node = parents[node]
@@ -59,7 +59,7 @@ def _unite_leftovers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the names in (left, right) edges as (node, leader). An edge may be a loop.
+    """Label the names or bigints in (left, right) edges as (node, leader). An edge may be a loop.
 
     Two nodes have the same leader exactly if they are connected.
     """
@@ -69,7 +69,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         levels.append(materialize(_leaders(edges, seed=len(levels)), "leaders"))
         edges = materialize(_contract(edges, levels[-1]), "edges")
 
-    labels = edges.coalesce(1).mapInArrow(_unite_leftovers, "node string, leader string")
+    labels = edges.coalesce(1).mapInArrow(_unite_leftovers, levels[0].schema)
     for level in reversed(levels):
         labels = _relabel(level, "leader", labels, level)
     return labels.select("node", "leader")

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -112,6 +113,11 @@ class FreshFolder:
         self._files.deleteOnExit(self._location)
 
 
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="ironquarry-")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -119,8 +125,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ironquarry-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -137,5 +142,5 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     the planner the true size, so a table that has turned out small is broadcast.
     """
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
