@@ -14,9 +14,11 @@ def byte_lengths(values: pa.Array) -> np.ndarray:
     return pc.binary_length(values).fill_null(0).to_numpy()
 
 
-def split_by_bytes(values: pa.Array, sizes: np.ndarray) -> Iterator[pa.Array]:
+def split_by_bytes(
+    values: pa.Array, sizes: np.ndarray, chunk_bytes: int | None = None
+) -> Iterator[pa.Array]:
     """Consecutive slices of `values` whose `sizes` add up to about one chunk each."""
-    chunk_of_row = np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES
+    chunk_of_row = np.cumsum(sizes, dtype=np.int64) // (chunk_bytes or CHUNK_BYTES)
     starts = np.flatnonzero(np.diff(chunk_of_row, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(values)]):
         yield values[start:end]
