@@ -3,14 +3,16 @@
 Spark can neither gunzip a column nor decode it with a charset that differs by row, so this runs
 in Arrow batches. A text is measured while it is in the worker and only goes back to the JVM if
 the caller wants it and it is within the limits.
+
+A large blob is checked, hashed and counted chunk by chunk. It is held whole only if that shows its
+text to be needed: as a result, or by a subword tokenizer.
 """
 
-import codecs
-import gzip
 import hashlib
 import math
 import zlib
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from typing import Literal, NamedTuple
 
 import pyarrow as pa
@@ -19,7 +21,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ironquarry.functions.batches import CHUNK_BYTES, byte_lengths, split_by_bytes
-from ironquarry.functions.tokens import Tokenizer
+from ironquarry.functions.charsets import decode_chunks, find_codec
+from ironquarry.functions.tokens import WORDS, Tokenizer
 
 OK = "ok"
 MISSING = "missing"
@@ -27,8 +30,7 @@ DAMAGED = "damaged"
 UNKNOWN_CHARSET = "unknown_charset"
 MALFORMED = "malformed"
 
-# Names that Python resolves to a text codec although they name no character set.
-_NOT_CHARSETS = {"charmap", "idna", "punycode", "raw-unicode-escape", "undefined", "unicode-escape"}
+_PACKED_BYTES_AT_ONCE = 64 << 10
 
 # What is returned of a text: all of it, the SHA-256 of its UTF-8 bytes, or nothing.
 TextForm = Literal["content", "sha256"] | None
@@ -36,48 +38,91 @@ TextForm = Literal["content", "sha256"] | None
 
 class _Decoded(NamedTuple):
     status: str
-    text: str | None = None
     valid_utf8: bool | None = None
+    lines: int | None = None
+    words: int | None = None
+    sha256: str | None = None
+    text: str | None = None
 
 
-def _gunzip(data: bytes | None) -> tuple[str, bytes | None]:
-    if data is None:
-        return MISSING, None
-    try:
-        return (OK, gzip.decompress(data)) if data else (DAMAGED, None)
-    except (gzip.BadGzipFile, EOFError, zlib.error):
-        return DAMAGED, None
+def unpack(data: bytes) -> Iterator[bytes]:
+    """The chunks of all gzip members. Raises `zlib.error` unless the data is just such members."""
+    member = zlib.decompressobj(wbits=31)
+    for start in range(0, len(data), _PACKED_BYTES_AT_ONCE):
+        unread = data[start : start + _PACKED_BYTES_AT_ONCE]
+        while unread:
+            if member.eof:
+                member = zlib.decompressobj(wbits=31)
+            yield member.decompress(unread, CHUNK_BYTES)
+            unread = member.unused_data if member.eof else member.unconsumed_tail
+    if not member.eof:
+        raise zlib.error("the data is cut short")
 
 
-def _decode_strictly(raw: bytes, charset: str | None) -> _Decoded:
+def summarize_blob(data: bytes | None) -> tuple[str, int | None, str | None]:
+    """A blob's status, and the length and SHA-256 of what it unpacks to."""
+    if data is None:
+        return MISSING, None, None
+    length, digest = 0, hashlib.sha256()
     try:
-        codec = codecs.lookup(charset or "").name
-        if codec in _NOT_CHARSETS:
-            return _Decoded(UNKNOWN_CHARSET)
-        "".encode(codec)  # Raises for codecs such as hex, which do not give text.
-    except (LookupError, ValueError):
-        return _Decoded(UNKNOWN_CHARSET)
+        for chunk in unpack(data):
+            length += len(chunk)
+            digest.update(chunk)
+    except zlib.error:
+        return DAMAGED, None, None
+    return OK, length, digest.hexdigest()
+
+
+def _measure(pieces: Iterable[str], with_words: bool, with_sha256: bool) -> _Decoded:
+    """Measure a text that comes in pieces. It is kept if it is all in one."""
+    lines, words, digest, last, whole = 0, 0, hashlib.sha256(), "", ""
+    for piece in filter(None, pieces):
+        # The character before joins up a line, a word or a CRLF that two pieces share.
+        joined = last + piece
+        lines += len(joined.splitlines()) - len(last)
+        if with_words:
+            words += len(joined.split()) - len(last.split())
+        if with_sha256:
+            digest.update(piece.encode())
+        last, whole = piece[-1], None if last else piece
+    return _Decoded(OK, None, lines, words, digest.hexdigest(), whole)
+
+
+def _is_utf8(data: bytes) -> bool:
     try:
-        text = raw.decode(codec)
-        if codec == "utf-7":
-            text.encode()  # Raises for the lone surrogates that this one codec lets through.
+        deque(decode_chunks(unpack(data), "utf-8"), maxlen=0)
     except UnicodeError:
-        return _Decoded(MALFORMED)
-    return _Decoded(OK, text)
-
-
-def _decode_blob(data: bytes | None, charset: str | None) -> _Decoded:
-    status, raw = _gunzip(data)
+        return False
+    return True
+
+
+def decode_blob(
+    data: bytes | None,
+    charset: str | None,
+    needs_text: Callable[[_Decoded], bool],
+    with_words: bool = False,
+    with_sha256: bool = False,
+) -> _Decoded:
+    """A blob's status and measures, and its text if `needs_text` says so of these."""
+    codec = find_codec(charset)
+    if data is not None and codec:
+        try:
+            found = _measure(decode_chunks(unpack(data), codec), with_words, with_sha256)
+        except (zlib.error, UnicodeError):
+            pass
+        else:
+            if not needs_text(found):
+                return found._replace(text=None)
+            return found._replace(text=found.text or "".join(decode_chunks(unpack(data), codec)))
+    # Damage anywhere in a blob takes precedence over a fault of its charset.
+    status, _, _ = summarize_blob(data)
     if status != OK:
         return _Decoded(status)
-    decoded = _decode_strictly(raw, charset)
-    if decoded.status == OK:
-        return decoded
-    return _Decoded(decoded.status, valid_utf8=_decode_strictly(raw, "utf-8").status == OK)
+    return _Decoded(MALFORMED if codec else UNKNOWN_CHARSET, _is_utf8(data))
 
 
 def _decode_distinct(
-    blob_ids: pa.Array, blobs: pa.Array, charsets: pa.Array
+    decode: Callable[..., _Decoded], blob_ids: pa.Array, blobs: pa.Array, charsets: pa.Array
 ) -> Iterator[tuple[list[_Decoded], list[int]]]:
     """For one chunk of rows after another: their distinct texts, and which one each row has."""
     places, distinct, picks, size = {}, [], [], 0
@@ -87,28 +132,20 @@ def _decode_distinct(
                 yield distinct, picks
                 places, distinct, picks, size = {}, [], [], 0
             places[key] = len(distinct)
-            distinct.append(_decode_blob(blobs[row].as_py(), key[1]))
+            distinct.append(decode(blobs[row].as_py(), key[1]))
             size += len(distinct[-1].text or "")
         picks.append(places[key])
     if picks:
         yield distinct, picks
 
 
-def _sha256(data: bytes | None) -> str | None:
-    return None if data is None else hashlib.sha256(data).hexdigest()
-
-
 def describe_blob(data: Column) -> Column:
     """A struct of a gzip blob's status and the num_bytes and sha256 of what it unpacks to."""
     shape = pa.struct({"status": pa.string(), "num_bytes": pa.int64(), "sha256": pa.string()})
 
     @F.arrow_udf("status string, num_bytes long, sha256 string")
     def unpack_blobs(blobs: pa.Array) -> pa.Array:
-        rows = [
-            (status, None if raw is None else len(raw), _sha256(raw))
-            for status, raw in (_gunzip(blob.as_py()) for blob in blobs)
-        ]
-        return pa.array(rows, shape)
+        return pa.array([summarize_blob(blob.as_py()) for blob in blobs], shape)
 
     return unpack_blobs(data)
 
@@ -135,18 +172,30 @@ def read_blob_text(
 
     Rows of a batch that share a blob and a charset share the work.
     """
-    count_batch = tokenizer.batch_counter() if tokenizer else None
+    by_words = tokenizer == WORDS
+    count_batch = tokenizer.batch_counter() if tokenizer and not by_words else None
+
+    def lines_fit(found: _Decoded) -> bool:
+        return found.status == OK and min_lines <= found.lines <= max_lines
+
+    def needs_text(found: _Decoded) -> bool:
+        is_result = form == "content" and found.words <= max_tokens
+        return lines_fit(found) and (is_result or count_batch is not None)
+
+    def decode(data: bytes | None, charset: str | None) -> _Decoded:
+        return decode_blob(data, charset, needs_text, by_words, form == "sha256")
 
     def measure(decoded: list[_Decoded]) -> pa.StructArray:
-        statuses, strings, valid_utf8 = zip(*decoded)
-        lines = [None if text is None else len(text.splitlines()) for text in strings]
-        fitting = [n is not None and min_lines <= n <= max_lines for n in lines]
-        texts = pa.array([text if fits else None for text, fits in zip(strings, fitting)], "string")
-        tokens = count_batch(texts) if count_batch else pa.nulls(len(texts), pa.int64())
+        statuses, valid_utf8, lines, words, digests, strings = zip(*decoded)
+        fitting, texts = pa.array(map(lines_fit, decoded)), pa.array(strings, pa.string())
+        if count_batch:
+            tokens = count_batch(texts)
+        else:
+            tokens = pc.if_else(pc.and_(fitting, by_words), pa.array(words, pa.int64()), None)
         if form is None:
             texts = pa.nulls(len(texts), pa.string())
         elif form == "sha256":
-            texts = pa.array(map(_sha256, texts.cast(pa.binary()).to_pylist()), pa.string())
+            texts = pc.if_else(fitting, pa.array(digests, pa.string()), None)
         fields = {
             "status": pa.array(statuses, pa.string()),
             "valid_utf8": pa.array(valid_utf8, pa.bool_()),
@@ -159,7 +208,7 @@ def read_blob_text(
     @F.arrow_udf("status string, valid_utf8 boolean, num_lines long, num_tokens long, text string")
     def decode_blobs(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for batch in batches:
-            for distinct, picks in _decode_distinct(*batch):
+            for distinct, picks in _decode_distinct(decode, *batch):
                 measured = measure(distinct)
                 sizes = byte_lengths(measured.field("text"))[picks]
                 for rows in split_by_bytes(pa.array(picks), sizes):

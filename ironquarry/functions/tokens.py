@@ -23,6 +23,8 @@ MAX_MERGES = 1_000_000
 # Merges apply within a run of one of these kinds, or within a run of all other characters.
 _RUN_KINDS = (string.ascii_letters, string.digits, " ")
 
+_BYTES_PER_CALL = 128 << 10
+
 BatchCounter = Callable[[pa.Array], pa.Array]
 
 
@@ -59,10 +61,10 @@ WORDS = WordTokenizer()
 
 
 def _count_whole_texts(model: tokenizers.Tokenizer, texts: pa.Array) -> np.ndarray:
-    # One text at a time: an encoding takes far more memory than the text that it came from.
-    encode = model.encode_batch_fast
-    counts = (len(encode([text], add_special_tokens=False)[0]) for text in texts.to_pylist())
-    return np.fromiter(counts, np.int64, len(texts))
+    # A little at a time: an encoding takes far more memory than the text that it came from.
+    lots = split_by_bytes(texts, byte_lengths(texts) + 16, _BYTES_PER_CALL)
+    encoded = (model.encode_batch_fast(lot.to_pylist(), add_special_tokens=False) for lot in lots)
+    return np.fromiter((len(each) for lot in encoded for each in lot), np.int64, len(texts))
 
 
 def _count_distinct_runs(model: tokenizers.Tokenizer, texts: pa.Array) -> np.ndarray:
