@@ -26,6 +26,22 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"\A[ \t\r]*+\z")
 
 
+def is_unicode(line: Column) -> Column:
+    """Whether the line is valid UTF-8 and escapes no half of a surrogate pair without the other.
+
+    Such a half stands for no character, and Spark would silently store a question mark for it.
+    """
+    sound_escapes = r"\\\\|\\u[dD][89abAB]\w\w\\u[dD][c-fC-F]\w\w"
+    half = r"\\u[dD][89a-fA-F]"
+    suspect = line.contains("\\ud") | line.contains("\\uD")
+    has_half = suspect & F.regexp_replace(line, sound_escapes, "_").rlike(half)
+    return F.is_valid_utf8(line) & ~has_half
+
+
+def could_be_object(line: Column) -> Column:
+    return line.rlike(r"\A[ \t\r\n]*+\{") & is_unicode(line)
+
+
 def parse_line(line: Column) -> Column:
     """The line as the first element of a variant array, to be unwrapped by `only_object`.
 
@@ -34,7 +50,7 @@ def parse_line(line: Column) -> Column:
     """
     wrapped = F.concat(F.lit("["), line, F.lit(","), F.xxhash64(line).cast("string"), F.lit("]"))
     parsed = F.from_json(wrapped, "variant", STRICT_JSON)
-    return F.when(line.rlike(r"\A[ \t\r\n]*+\{") & F.is_valid_utf8(line), parsed)
+    return F.when(could_be_object(line), parsed)
 
 
 def only_object(line: Column, parsed: Column) -> Column:
@@ -43,6 +59,15 @@ def only_object(line: Column, parsed: Column) -> Column:
     return F.when(consumed, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
+def object_of(members: Column) -> Column:
+    """A variant object from a map of keys to the JSON texts of their values."""
+
+    def parsed(_: Column, text: Column) -> Column:
+        return F.from_json(text, "variant", STRICT_JSON)
+
+    return F.to_variant_object(F.transform_values(members, parsed))
+
+
 def _variant_types(kind: DataType) -> list[str]:
     """How variants describe the values that a column of this type takes without conversion."""
     if isinstance(kind, ArrayType):
@@ -60,15 +85,14 @@ def fits_schema(json_object: Column, schema: StructType) -> Column:
     return reduce(and_, (_field_fits(json_object, field) for field in schema))
 
 
-def json_type(value: Column, line: Column, key: Column) -> Column:
-    """JSON type of the variant `value`, which the line holds under the top-level `key`.
+def json_type(value: Column, as_written: Column) -> Column:
+    """JSON type of a variant.
 
-    A variant cannot tell an integer beyond 64 bits from a float, so such a number is looked up
-    as it was written.
+    A variant cannot tell an integer beyond 64 bits from a float, so only for such a number the
+    text `as_written` is looked at.
     """
     kind = F.substring(F.schema_of_variant(value), 1, 4)
     huge = F.abs(F.try_variant_get(value, "$", "double")) >= 2.0**63
-    as_written = F.try_element_at(F.from_json(line, "map<string, string>"), key)
     return (
         F.when(kind == "STRI", "string")
         .when(kind == "BIGI", "integer")

@@ -7,7 +7,15 @@ uploads are assessed side by side in one job, however many there are.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ironquarry.functions.json_lines import fits_schema, is_blank, only_object, parse_line
+from ironquarry.functions.json_lines import (
+    could_be_object,
+    fits_schema,
+    is_blank,
+    object_of,
+    only_object,
+    parse_line,
+)
+from ironquarry.functions.outsize_json import PARSER_LIMIT, abridged_members
 from ironquarry.operators.balance import lookup_join
 from ironquarry.operators.frames import with_costly_column
 from ironquarry.schemas import RECORD
@@ -34,10 +42,17 @@ def drop_blank_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_objects(lines: DataFrame) -> DataFrame:
-    """Add `object`: the line as a variant if it is exactly one JSON object, else null."""
-    line = F.col("line_text")
+    """Add `object`: the line as a variant if it is exactly one JSON object, else null.
+
+    A long line that Spark's parser rejects gets a second check. If it only exceeded the parser's
+    limits, `object` is made of its `abridged` members, which is null for all other lines.
+    """
+    line, found = F.col("line_text"), F.col("object")
     parsed = lines.withColumn("_parsed", parse_line(line))
-    return with_costly_column(parsed, "object", only_object(line, F.col("_parsed"))).drop("_parsed")
+    first = with_costly_column(parsed, "object", only_object(line, F.col("_parsed")))
+    in_doubt = found.isNull() & (F.octet_length(line) > PARSER_LIMIT) & could_be_object(line)
+    second = first.drop("_parsed").withColumn("abridged", abridged_members(F.when(in_doubt, line)))
+    return with_costly_column(second, "object", F.coalesce(found, object_of(F.col("abridged"))))
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -47,7 +62,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(fits_schema(F.col("object"), RECORD), OK)
         .otherwise(WRONG_TYPE)
     )
-    return with_costly_column(parse_objects(lines), "status", status)
+    return with_costly_column(parse_objects(lines).drop("abridged"), "status", status)
 
 
 def as_records(objects: DataFrame, *extra: str) -> DataFrame:

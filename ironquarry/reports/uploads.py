@@ -12,8 +12,9 @@ def infer_upload_schema(lines: DataFrame) -> DataFrame:
     """How often each upload has each top-level key with each JSON type, and if it is declared."""
     name = F.col("field_name")
     entries = F.explode(F.col("object").cast("map<string, variant>")).alias("field_name", "value")
-    fields = parse_objects(lines).select("upload_id", "line_text", entries)
-    kind = json_type(F.col("value"), F.col("line_text"), name).alias("json_type")
+    fields = parse_objects(lines).select("upload_id", "line_text", "abridged", entries)
+    texts = F.coalesce("abridged", F.from_json("line_text", "map<string, string>"))
+    kind = json_type(F.col("value"), F.try_element_at(texts, name)).alias("json_type")
     return fields.groupBy("upload_id", name, kind).agg(
         F.count("*").alias("occurrences"), name.isin(RECORD.names).alias("declared")
     )
