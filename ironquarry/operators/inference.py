@@ -1,12 +1,22 @@
-"""Finds the columns for JSON objects of any shape.
+"""Finds the columns for JSON objects of any shape, so that no value is changed or lost.
 
-Every object takes part; nothing is sampled. Values of mixed or unknown type become text. Keys that
-differ only in case cannot share a Spark table, so the later one gets a numbered column name.
+Every object takes part; nothing is sampled. The kinds of value at each path are gathered in a
+table, of which only a bounded part becomes the schema:
+
+- Values of one kind get its type. Integers beyond 64 bits are decimals, and integers share a column
+  of doubles with floats only if a double holds each of them exactly.
+- Values of mixed or unknown kinds, and very deep ones, are variants.
+- An object with very many keys is a map of variants. Where the lines themselves have too many keys,
+  the rarer ones share the map `_other`.
+- A line that not even a variant can hold is kept as written, in `_line`.
+
+Keys that differ only in case cannot share a Spark table, so the later one gets a numbered name. In
+a typed column, null and a missing key are the same.
 """
 
-import re
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -15,63 +25,205 @@ from pyspark.sql.types import (
     DecimalType,
     DoubleType,
     LongType,
-    NullType,
+    MapType,
     StringType,
     StructField,
     StructType,
+    VariantType,
 )
 
+from ironquarry.operators.frames import with_costly_column
 from ironquarry.schemas import SchemaMismatch
+from ironquarry.sources.storage import materialize
+
+MAX_COLUMNS = 500
+MAX_NESTED_FIELDS = 64
+MAX_DEPTH = 6
+
+# Once a schema has this many fields in all, further objects become maps.
+MAX_FIELDS = 2_000
+
+_MAP = MapType(StringType(), VariantType())
+
+# Each type with the kinds of value that it holds exactly, narrowest first.
+_SCALAR_TYPES = (
+    (StringType(), {"string"}),
+    (BooleanType(), {"boolean"}),
+    (LongType(), {"small", "long"}),
+    (DecimalType(38, 0), {"small", "long", "huge"}),
+    (DoubleType(), {"small", "float"}),
+)
+
+
+@dataclass
+class _Shape:
+    """What was found at one path. `fields` is None where the keys were too many to fetch."""
+
+    kinds: set[str] = field(default_factory=set)
+    fields: dict[str, "_Shape"] | None = None
+    element: "_Shape | None" = None
+
+
+def _with_exact_objects(objects: DataFrame) -> DataFrame:
+    """Sets `object` to null where it is abridged or has a number that a variant would round."""
+    line = F.col("line_text")
+    unquoted = F.regexp_replace(line, r'"(?:[^"\\]++|\\.)*+"', "")
+    numbers = F.regexp_extract_all(unquoted, F.lit(r"\d[\d.eE+-]*+"), 0)
+
+    def is_outsize(number: Column) -> Column:
+        return number.rlike(r"\A\d{39,}\z") | (number.try_cast("double") == float("inf"))
+
+    rounds = line.rlike(r"\d{39}|\d[eE]\+?\d{3}") & F.exists(numbers, is_outsize)
+    exact = F.when(F.col("abridged").isNull() & ~rounds, F.col("object"))
+    return with_costly_column(objects, "object", exact)
+
+
+def _scalar_kind(value: Column) -> Column:
+    described, size = F.schema_of_variant(value), F.abs(F.try_variant_get(value, "$", "double"))
+    return (
+        F.when(described.isin("STRING", "BOOLEAN"), F.lower(described))
+        .when(described == "BIGINT", F.when(size < 2.0**53, "small").otherwise("long"))
+        .when(described.endswith(",0)") & (size >= 2.0**63), "huge")
+        .when(described != "VOID", "float")
+    )
+
+
+def _one_level_deeper(nodes: DataFrame, descend: bool) -> DataFrame:
+    """Turns each (path, value) into its (path, kind), and adds the values inside it."""
+    path, value = F.col("path"), F.col("value")
+    members, elements = F.col("members"), F.col("elements")
+
+    def node(at: Column, inner: Column, kind: Column) -> Column:
+        return F.struct(at.alias("path"), inner.alias("value"), kind.cast("string").alias("kind"))
+
+    def child(key: Column, inner: Column) -> Column:
+        return node(F.array_append(path, key.cast("string")), inner, F.lit(None))
+
+    kind = F.when(members.isNotNull(), "object").when(elements.isNotNull(), "array")
+    kind = F.coalesce("kind", kind.otherwise(_scalar_kind(value)))
+    found = F.array(node(path, F.lit(None).cast("variant"), kind))
+    if descend:
+        in_object = F.transform(F.map_entries(members), lambda each: child(each.key, each.value))
+        in_array = F.transform(elements, lambda each: child(F.lit(None), each))
+        found = F.concat(found, F.coalesce(in_object, in_array, F.array()))
+    opened = {
+        "members": F.try_variant_get(value, "$", "map<string, variant>"),
+        "elements": F.try_variant_get(value, "$", "array<variant>"),
+    }
+    return nodes.withColumns(opened).select(F.inline(found))
+
+
+def _kinds_by_path(objects: DataFrame) -> DataFrame:
+    """A path is a list of keys, with null for the elements of an array."""
+    nodes = _with_exact_objects(objects).select(
+        F.array().cast("array<string>").alias("path"),
+        F.col("object").alias("value"),
+        F.when(F.col("object").isNull(), "verbatim").alias("kind"),
+    )
+    for depth in range(MAX_DEPTH + 1):
+        nodes = _one_level_deeper(nodes, descend=depth < MAX_DEPTH)
+    paths = nodes.groupBy("path").agg(F.collect_set("kind").alias("kinds"), F.count("*").alias("n"))
+    depth = F.size("path")
+    parent = F.when(depth > 0, F.to_json(F.slice("path", 1, depth - 1))).otherwise("")
+    names = {"name": F.to_json("path"), "parent": parent, "key": F.get("path", depth - 1)}
+    return materialize(paths.withColumns(names).drop("path"), "json-paths")
+
+
+def _fetch_shape(paths: DataFrame) -> _Shape:
+    """The tree of paths, level by level, with no more keys of an object than can become fields."""
+    top, room = _Shape(), MAX_FIELDS
+    level = {"": top}
+    commonest = Window.partitionBy("parent").orderBy(F.col("key").isNotNull(), F.desc("n"), "key")
+    for most in [0, MAX_COLUMNS, *[MAX_NESTED_FIELDS] * (MAX_DEPTH - 1)]:
+        below = paths.where(F.col("parent").isin(list(level)))
+        ranked = below.withColumn("rank", F.row_number().over(commonest))
+        children, deeper = {name: [] for name in level}, {}
+        for row in sorted(ranked.where(F.col("rank") <= most + 2).collect(), key=lambda r: r.rank):
+            children[row.parent].append(row)
+        for name, shape in level.items():
+            keys = sum(row.key is not None for row in children[name])
+            if name == "[]" or keys <= min(most, room):
+                shape.fields, room = {}, room - keys
+            for row in children[name]:
+                if row.key is None:
+                    shape.element = deeper[row.name] = _Shape(set(row.kinds))
+                elif shape.fields is not None:
+                    shape.fields[row.key] = deeper[row.name] = _Shape(set(row.kinds))
+        level = {name: each for name, each in deeper.items() if each.kinds & {"object", "array"}}
+        if not level:
+            break
+    return top.element or _Shape()
 
 
 def _json_key(column: StructField) -> str:
     return column.metadata.get("json_key", column.name)
 
 
-def _new_column(key: str, kind: DataType, taken: set[str]) -> StructField:
-    name, number = key, 1
+def _role(column: StructField) -> str | None:
+    return column.metadata.get("json_role")
+
+
+def _unused_name(key: str, columns: list[StructField]) -> str:
+    name, number, taken = key, 1, {column.name.lower() for column in columns}
     while not name or name.lower() in taken:
         number += 1
         name = f"{key}_{number}"
-    return StructField(name, kind, metadata={} if name == key else {"json_key": key})
+    return name
 
 
-def _extend(stored: StructType, found: StructType, where: str) -> StructType:
-    columns = {_json_key(column): column for column in stored}
-    for field in found:
-        key, old = field.name, columns.get(field.name)
-        kind = _fit(old and old.dataType, field.dataType, f"{where}.{key}")
-        if old:
-            columns[key] = StructField(old.name, kind, metadata=old.metadata)
+def _extend(stored: StructType, found: dict[str, _Shape], where: str) -> StructType:
+    columns = list(stored)
+    places = {_json_key(column): at for at, column in enumerate(columns) if not _role(column)}
+    for key, shape in sorted(found.items()):
+        if key in places:
+            old = columns[places[key]]
+            kind = _fit(old.dataType, shape, f"{where}.{key}")
+            columns[places[key]] = StructField(old.name, kind, metadata=old.metadata)
         else:
-            columns[key] = _new_column(key, kind, {c.name.lower() for c in columns.values()})
-    return StructType(list(columns.values()))
-
-
-def _fit(stored: DataType | None, found: DataType, where: str) -> DataType:
-    """The column type for values of the `found` type, given the one it is stored with, if any."""
-    if isinstance(found, ArrayType) and isinstance(stored, ArrayType | None):
-        return ArrayType(_fit(stored and stored.elementType, found.elementType, f"{where}[]"))
-    if isinstance(found, StructType) and isinstance(stored, StructType | None):
-        # Parquet has no empty struct.
-        return _extend(stored or StructType(), found, where) or StringType()
-    if isinstance(found, DecimalType):
-        found = DoubleType()
+            name = _unused_name(key, columns)
+            metadata = {} if name == key else {"json_key": key}
+            columns.append(StructField(name, _fit(None, shape, where), metadata=metadata))
+    return StructType(columns)
+
+
+def _fit(stored: DataType | None, found: _Shape, where: str) -> DataType:
+    """The column type for what was `found`, given the one that it is stored with, if any."""
+    if stored == VariantType() or not found.kinds:
+        return stored or VariantType()
+    if found.kinds == {"array"} and isinstance(stored, ArrayType | None):
+        inner = _fit(stored and stored.elementType, found.element or _Shape(), f"{where}[]")
+        return ArrayType(inner)
+    if found.kinds == {"object"}:
+        if stored == _MAP or (stored is None and not found.fields):
+            return _MAP
+        if isinstance(stored, StructType | None) and found.fields is not None:
+            extended = _extend(stored or StructType(), found.fields, where)
+            if len(extended) <= MAX_NESTED_FIELDS:
+                return extended
+    for kind, held in _SCALAR_TYPES:
+        if found.kinds <= held and stored in (None, kind):
+            return kind
     if stored is None:
-        return found if isinstance(found, BooleanType | LongType | DoubleType) else StringType()
-    widens = (stored, found) == (DoubleType(), LongType())
-    if stored in (found, StringType()) or found == NullType() or widens:
-        return stored
-    raise SchemaMismatch(f"{where} holds {stored.simpleString()}, not {found.simpleString()}")
+        return VariantType()
+    raise SchemaMismatch(f"{where} is {stored.simpleString()}, which cannot hold the new values")
 
 
 def infer_schema(objects: DataFrame, stored: StructType) -> StructType:
-    """The stored schema, extended by what the variants in the `object` column hold beyond it."""
-    description = objects.agg(F.schema_of_variant_agg("object")).first()[0]
-    if description == "VOID":
-        return stored
-    ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", description)
-    return _extend(stored, DataType.fromDDL(ddl), "$")
+    """The stored schema, extended by what the lines from `parse_objects` hold beyond it."""
+    found = _fetch_shape(_kinds_by_path(objects))
+    keys, known = found.fields or {}, {_json_key(column) for column in stored if not _role(column)}
+    if known - keys.keys() and len(keys) > MAX_COLUMNS:
+        raise SchemaMismatch("the lines have too many keys to be added to existing columns")
+    admitted = [key for key in keys if key not in known][: max(MAX_COLUMNS - len(known), 0)]
+    typed = {key: shape for key, shape in keys.items() if key in known or key in admitted}
+    columns = list(_extend(stored, typed, "$"))
+
+    needed = {"_other": len(typed) < len(keys), "_line": "verbatim" in found.kinds}
+    for role, kind in (("_other", _MAP), ("_line", StringType())):
+        if needed[role] and role not in map(_role, columns):
+            name = _unused_name(role, columns)
+            columns.append(StructField(name, kind, metadata={"json_role": role}))
+    return StructType(columns)
 
 
 def _keyed_ddl(kind: DataType) -> str:
@@ -85,6 +237,13 @@ def _keyed_ddl(kind: DataType) -> str:
 
 
 def as_rows(objects: DataFrame, schema: StructType) -> DataFrame:
-    """Each `object` as a row of a schema from `infer_schema`."""
-    row = F.variant_get("object", "$", _keyed_ddl(schema)).cast(schema)
-    return objects.select(row.alias("row")).select("row.*")
+    """Each line from `parse_objects` as a row of a schema from `infer_schema`."""
+    typed = StructType([column for column in schema if not _role(column)])
+    row = F.variant_get("object", "$", _keyed_ddl(typed)).cast(typed)
+    keys = list(map(_json_key, typed))
+    by_role = {
+        "_other": F.map_filter(F.col("object").cast(_MAP), lambda key, _: ~key.isin(keys)),
+        "_line": F.when(F.col("object").isNull(), F.col("line_text")),
+    }
+    rest = (by_role[_role(column)].alias(column.name) for column in schema if _role(column))
+    return _with_exact_objects(objects).withColumn("row", row).select("row.*", *rest)
