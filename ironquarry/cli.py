@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from ironquarry.functions.languages import DEFAULT_LANGUAGES
+from ironquarry.functions.languages import ARCHIVE_EXTENSIONS, DEFAULT_LANGUAGES, REPO_EXTENSIONS
 from ironquarry.functions.licenses import LicensePolicy
 from ironquarry.functions.tokens import WORDS, MergeTokenizer
 from ironquarry.operators.gate import DEFAULT_GATE, Gate
@@ -22,7 +22,7 @@ from ironquarry.queries.catalog import QUERIES
 from ironquarry.session import create_session
 from ironquarry.sources import jsonl, tables
 from ironquarry.sources.blob_store import BlobFolder, BlobStore, BlobTable
-from ironquarry.sources.tables import Archive, Tables
+from ironquarry.sources.tables import DEFAULT_REPO_RULES, Archive, RepoRules, Tables
 from ironquarry.streaming import totals
 from ironquarry.streaming.arrivals import catch_up, read_arrivals
 from ironquarry.streaming.ingest import stream_archive_ingest, stream_repo_ingest
@@ -41,12 +41,20 @@ _ARRIVING_TABLE = {
 
 
 def _gate(spark: SparkSession, args: Arguments) -> Gate:
-    tokenizer = WORDS
     if args.tokenizer:
         tokenizer = tables.read_tokenizer(spark, args.tokenizer)
     elif args.merges:
         tokenizer = MergeTokenizer(spark.read.parquet(args.merges))
-    return Gate(args.min_lines, args.max_lines, args.max_tokens, tokenizer)
+    elif args.words:
+        tokenizer = WORDS
+    else:
+        raise ValueError("say how to count tokens: --tokenizer, --merges or --words")
+    return Gate(args.min_lines, args.max_lines, args.max_tokens, tokenizer=tokenizer)
+
+
+def _repo_rules(args: Arguments) -> RepoRules:
+    extensions = REPO_EXTENSIONS | dict(args.repo_suffixes)
+    return RepoRules(extensions, args.max_bytes, args.content_encoding, args.charset)
 
 
 def _blobs(inputs: Tables, args: Arguments) -> BlobStore:
@@ -59,7 +67,7 @@ def _archive(spark: SparkSession, args: Arguments) -> Archive:
         listing = tables.scan_language_partitions(spark, args.listing, args.languages)
     else:
         listing = inputs.read("archive_meta")
-    return Archive(listing, _blobs(inputs, args))
+    return Archive(listing, _blobs(inputs, args), ARCHIVE_EXTENSIONS | dict(args.extensions))
 
 
 def _policy(spark: SparkSession, args: Arguments) -> LicensePolicy:
@@ -71,19 +79,22 @@ def _policy(spark: SparkSession, args: Arguments) -> LicensePolicy:
 def build(spark: SparkSession, args: Arguments) -> None:
     """Build the corpus as JSON Lines, replacing what the output held."""
     archive = _archive(spark, args) if args.languages else None
-    repos = Tables(spark, args.tables).repos() if args.include_repos else None
-    recipe = archive, args.languages, repos, _gate(spark, args), _policy(spark, args)
+    recipe = {"archive": archive, "languages": args.languages, "gate": _gate(spark, args)}
+    if args.include_repos:
+        repos = Tables(spark, args.tables).repos(_repo_rules(args))
+        recipe |= {"repos": repos, "policy": _policy(spark, args)}
     if args.resumable:
-        written = ResumableBuild(spark, args.output).run(build_units(spark, *recipe))
+        written = ResumableBuild(spark, args.output).run(build_units(spark, **recipe))
         print(f"units written: {', '.join(written) or 'none'}")
     else:
-        print(build_corpus(spark, args.output, *recipe))
+        print(build_corpus(spark, args.output, **recipe))
 
 
 def export(spark: SparkSession, args: Arguments) -> None:
     """Write one JSON Lines output per archive language, whatever the files' extensions."""
     archive, gate = _archive(spark, args), _gate(spark, args)
-    for name, rows in export_language_splits(archive, args.output, args.languages, gate).items():
+    counts = export_language_splits(archive, args.output, args.languages, gate=gate)
+    for name, rows in counts.items():
         print(f"{name}: {rows:,} rows in {jsonl.language_output(args.output, name)}")
 
 
@@ -122,6 +133,12 @@ def recount(spark: SparkSession, args: Arguments) -> None:
     print(f"{upkeep.recount_published(spark, args.dataset, _gate(spark, args)):,} rows remain")
 
 
+def relabel(spark: SparkSession, args: Arguments) -> None:
+    """Label a dataset's repository records by another list of permissive licenses."""
+    policy = tables.read_license_policy(spark, args.permissive_licenses)
+    print(f"{upkeep.relabel_published(spark, args.dataset, policy):,} rows rewritten")
+
+
 def _streaming_job(spark: SparkSession, args: Arguments) -> DataStreamWriter:
     rows = read_arrivals(spark, _ARRIVING_TABLE[args.job], args.landing, args.max_files)
     if args.job == "dedup-winners":
@@ -135,11 +152,13 @@ def _streaming_job(spark: SparkSession, args: Arguments) -> DataStreamWriter:
     inputs, target = Tables(spark, args.tables), (args.output, args.checkpoint)
     if args.job == "repo-ingest":
         at_rest = inputs.read("repo_files"), inputs.read("repo_licenses")
-        rules = _gate(spark, args), inputs.license_policy()
+        rules = _policy(spark, args), _gate(spark, args), _repo_rules(args)
         return stream_repo_ingest(rows, *at_rest, *target, *rules)
+    blobs, gate = _blobs(inputs, args), _gate(spark, args)
+    extensions = ARCHIVE_EXTENSIONS | dict(args.extensions)
     counting = args.job == "daily-counts"
     job = totals.stream_daily_archive_counts if counting else stream_archive_ingest
-    return job(rows, _blobs(inputs, args), *target, gate=_gate(spark, args))
+    return job(rows, blobs, *target, gate=gate, extensions=extensions)
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
@@ -160,6 +179,35 @@ def query(spark: SparkSession, args: Arguments) -> None:
         result.show(args.rows, truncate=60)
 
 
+def _extension_list(text: str) -> tuple[str, list[str]]:
+    language, equals, names = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text} is not of the form LANGUAGE=ext,ext")
+    return language.upper(), [name.lstrip(".") for name in names.split(",") if name]
+
+
+def _add_extension_lists(command: argparse.ArgumentParser, flag: str, about: str) -> None:
+    shape = {"type": _extension_list, "action": "append", "metavar": "LANGUAGE=ext,ext"}
+    command.add_argument(flag, **shape, default=[], help=f"replace a language's {about}")
+
+
+def _add_blob_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--blobs", help="folder of gzip objects, instead of archive_blobs")
+    _add_extension_lists(command, "--extensions", "allowed archive extensions")
+
+
+def _add_repo_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--permissive-licenses", help="text file of permissive license names")
+    _add_extension_lists(command, "--repo-suffixes", "selecting repository suffixes")
+    for rule, about in [
+        ("max_bytes", "a repository file must be smaller"),
+        ("content_encoding", "base64 or plain"),
+        ("charset", "of base64 contents"),
+    ]:
+        flag, usual = "--" + rule.replace("_", "-"), getattr(DEFAULT_REPO_RULES, rule)
+        command.add_argument(flag, type=type(usual), default=usual, help=f"{about} ({usual})")
+
+
 def _add_archive_options(command: argparse.ArgumentParser, languages: Sequence[str]) -> None:
     command.add_argument("tables", help="folder of the input tables")
     command.add_argument("output", help="folder to write to")
@@ -167,7 +215,7 @@ def _add_archive_options(command: argparse.ArgumentParser, languages: Sequence[s
         "--languages", nargs="*", default=languages, help=f"default: {' '.join(languages)}"
     )
     command.add_argument("--listing", help="listing stored by language, instead of archive_meta")
-    command.add_argument("--blobs", help="folder of gzip objects, instead of archive_blobs")
+    _add_blob_options(command)
 
 
 def _add_gate_options(command: argparse.ArgumentParser) -> None:
@@ -175,8 +223,9 @@ def _add_gate_options(command: argparse.ArgumentParser) -> None:
         flag, default = "--" + limit.replace("_", "-"), getattr(DEFAULT_GATE, limit)
         command.add_argument(flag, type=int, default=default, help=f"default: {default}")
     counting = command.add_mutually_exclusive_group()
-    counting.add_argument("--tokenizer", help="count with this tokenizer.json instead of words")
-    counting.add_argument("--merges", help="count with this Parquet merge table instead of words")
+    counting.add_argument("--tokenizer", help="count with this tokenizer.json")
+    counting.add_argument("--merges", help="count with this Parquet merge table")
+    counting.add_argument("--words", action="store_true", help="count words as tokens")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -194,7 +243,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_archive_options(command, DEFAULT_LANGUAGES)
     _add_gate_options(command)
     command.add_argument("--include-repos", action="store_true", help="add the repository tables")
-    command.add_argument("--permissive-licenses", help="text file of permissive license names")
+    _add_repo_options(command)
     command.add_argument("--resumable", action="store_true", help="skip the finished sources")
 
     command = add(export)
@@ -219,13 +268,18 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("dataset", help="folder of the dataset")
     _add_gate_options(command)
 
+    command = add(relabel)
+    command.add_argument("dataset", help="folder of the dataset")
+    command.add_argument("permissive_licenses", help="text file of permissive license names")
+
     command = add(stream)
     command.add_argument("job", choices=_ARRIVING_TABLE)
     command.add_argument("landing", help="folder in which the files arrive")
     command.add_argument("output", help="folder to write to; bad lines go to OUTPUT-quarantine")
     command.add_argument("checkpoint", help="folder that records how far the job has come")
     command.add_argument("--tables", help="folder of the input tables that are at rest")
-    command.add_argument("--blobs", help="folder of gzip objects, instead of archive_blobs")
+    _add_blob_options(command)
+    _add_repo_options(command)
     command.add_argument("--max-files", type=int, help="most files in one batch")
     command.add_argument("--every", type=int, metavar="SECONDS", help="keep running, at this pace")
     _add_gate_options(command)

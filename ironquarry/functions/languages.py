@@ -1,6 +1,6 @@
 """Which file extensions belong to which mainframe language."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -29,6 +29,7 @@ DEFAULT_LANGUAGES = tuple(ARCHIVE_EXTENSIONS)
 SELECTED_EXTENSIONS = tuple(name for names in REPO_EXTENSIONS.values() for name in names)
 
 Languages = str | Iterable[str] | None
+Extensions = Mapping[str, Sequence[str]]
 
 
 def language_list(languages: Languages) -> list[str]:
@@ -48,20 +49,24 @@ def normalize_extension(extension: Column) -> Column:
     return F.coalesce(F.ltrim(F.lower(extension), F.lit(".")), F.lit(""))
 
 
-def infer_language(extension: Column) -> Column:
+def _is_one_of(extension: Column, names: Sequence[str]) -> Column:
+    return extension.isin([name.lower() for name in names])
+
+
+def infer_language(extension: Column, lists: Extensions = REPO_EXTENSIONS) -> Column:
     """Language of a repository file by its normalized extension, or UNKNOWN."""
-    language = F.when(extension == "asm", "HLASM")
-    for name, extensions in REPO_EXTENSIONS.items():
-        language = language.when(extension.isin(*extensions), name)
-    return language.otherwise("UNKNOWN")
+    listed = (F.when(_is_one_of(extension, names), language) for language, names in lists.items())
+    return F.coalesce(*listed, F.when(extension == "asm", "HLASM"), F.lit("UNKNOWN"))
 
 
-def extension_fits_language(language: Column, extension: Column) -> Column:
+def extension_fits_language(
+    language: Column, extension: Column, lists: Extensions = ARCHIVE_EXTENSIONS
+) -> Column:
     """Whether an archive file's extension is allowed for its language, ignoring case."""
     language, extension = F.upper(language), normalize_extension(extension)
     verdicts = [
-        F.when(language == name, extension.isin(*extensions))
-        for name, extensions in ARCHIVE_EXTENSIONS.items()
+        F.when(language == name.upper(), _is_one_of(extension, names))
+        for name, names in lists.items()
     ]
     return F.coalesce(*verdicts, F.lit(True))
 
@@ -71,7 +76,7 @@ def is_known_extension(extension: Column) -> Column:
     return extension.isin(*SELECTED_EXTENSIONS)
 
 
-def has_selected_suffix(path: Column) -> Column:
+def has_selected_suffix(path: Column, lists: Extensions = REPO_EXTENSIONS) -> Column:
     """Whether the path ends, case-sensitively, in a selecting extension. Never null."""
-    endings = (path.endswith(f".{name}") for name in SELECTED_EXTENSIONS)
-    return path.isNotNull() & reduce(or_, endings)
+    endings = (path.endswith(f".{name}") for names in lists.values() for name in names)
+    return path.isNotNull() & reduce(or_, endings, F.lit(False))

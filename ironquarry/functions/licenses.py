@@ -14,21 +14,6 @@ from ironquarry.functions.text import is_absent, strip
 PERMISSIVE = "permissive"
 NO_LICENSE = "no_license"
 
-# Lower-cased SPDX identifiers and everyday names of the permissive licenses in wide use.
-# A longer list is given to `LicensePolicy` as a parameter.
-COMMON_PERMISSIVE_LICENSES = """
-0bsd, afl-1.1, afl-1.2, afl-2.0, afl-2.1, afl-3.0, apache 2.0, apache-1.0, apache-1.1, apache-2.0,
-apache2, artistic-1.0, artistic-1.0-perl, artistic-2.0, beerware, blueoak-1.0.0, bsd, bsd-1-clause,
-bsd-2-clause, bsd-2-clause-patent, bsd-2-clause-views, bsd-3-clause, bsd-3-clause-clear,
-bsd-4-clause, bsl-1.0, bzip2-1.0.6, cc-by-1.0, cc-by-2.0, cc-by-2.5, cc-by-3.0, cc-by-4.0, cc-pddc,
-cc0, cc0-1.0, cdla-permissive-1.0, cdla-permissive-2.0, cecill-b, cern-ohl-p-2.0, curl, ecl-1.0,
-ecl-2.0, efl-2.0, fsfap, fsful, fsfullr, ftl, hpnd, icu, ijg, imagemagick, info-zip, isc, json,
-libpng, libpng-2.0, libtiff, lppl-1.3c, mit, mit-0, ms-pl, mulanpsl-1.0, mulanpsl-2.0, ncsa, ntp,
-odc-by-1.0, ogl-uk-3.0, oldap-2.8, openssl, pddl-1.0, php-3.0, php-3.01, postgresql, psf-2.0,
-public domain, public-domain, python-2.0, ruby, tcl, unicode-dfs-2016, unlicense, upl-1.0, vim,
-w3c, wtfpl, x11, zend-2.0, zlib, zpl-2.0, zpl-2.1
-"""
-
 
 def parse_license_keys(text: str) -> tuple[str, ...]:
     """Keys from a list of license names that commas or line ends separate."""
@@ -43,16 +28,18 @@ def license_key(name: Column) -> Column:
 
 @dataclass(frozen=True)
 class LicensePolicy:
-    """What counts as permissive: whole keys, parts of a key and beginnings of a key."""
+    """What counts as permissive: whole keys, parts of a key and beginnings of a key.
 
-    keys: tuple[str, ...] = parse_license_keys(COMMON_PERMISSIVE_LICENSES)
+    Which licenses a corpus accepts is its owner's decision, so the keys have no default.
+    """
+
+    keys: tuple[str, ...]
     substrings: tuple[str, ...] = ("mit", "apache")
     prefixes: tuple[str, ...] = ("bsd",)
 
     def matched_by(self, key: Column) -> Column:
         """The first rule that applies to a license key: absent, key, substring, prefix or none."""
-        listed = F.array_contains(F.split(F.lit("\n".join(self.keys)), "\n"), key)
-        rule = F.when(key == "", "absent").when(listed, "key")
+        rule = F.when(key == "", "absent").when(key.isin(*self.keys), "key")
         for substring in self.substrings:
             rule = rule.when(key.contains(substring), "substring")
         for prefix in self.prefixes:
@@ -63,11 +50,13 @@ class LicensePolicy:
         """Whether a license name, as declared, is permissive. Never null."""
         return ~self.matched_by(license_key(name)).isin("absent", "none")
 
-
-DEFAULT_POLICY = LicensePolicy()
+    def permits_all(self, names: Column) -> Column:
+        """Whether a list has at least one name, and only permissive ones. Never null."""
+        every = F.forall(names, lambda name: self.permits(name))
+        return F.coalesce((F.size(names) > 0) & every, F.lit(False))
 
 
-def classify_license(name: Column, policy: LicensePolicy = DEFAULT_POLICY) -> Column:
+def classify_license(name: Column, policy: LicensePolicy) -> Column:
     """The label of a license name: permissive or no_license."""
     return F.when(policy.permits(name), PERMISSIVE).otherwise(NO_LICENSE)
 

@@ -19,6 +19,7 @@ from ironquarry.operators.gate import (
     FAILED_GATE,
     KEPT,
     NO_CONTENT,
+    SKIPPED_EXTENSION,
     Gate,
 )
 from ironquarry.schemas import ARCHIVE_SOURCE, EXPORT_RECORD, HOST_URL, RECORD
@@ -28,17 +29,12 @@ from ironquarry.sources.tables import Archive
 TEXT_KEY = ("blob_id", "src_encoding")
 
 
-def extension_allowed() -> Column:
-    """Whether a listing row's extension fits its language."""
-    return extension_fits_language(F.col("language"), F.col("extension"))
-
-
 def filter_language_extensions(listing: DataFrame) -> DataFrame:
     """Keep the rows whose extension fits their language. A language without a list keeps all."""
-    return listing.where(extension_allowed())
+    return listing.where(extension_fits_language(F.col("language"), F.col("extension")))
 
 
-def project_archive_metadata(listing: DataFrame) -> DataFrame:
+def project_archive_metadata(listing: DataFrame, *extra: Column) -> DataFrame:
     """The listing under its corpus column names, with what is needed to fetch each text."""
     return listing.select(
         *TEXT_KEY,
@@ -52,6 +48,7 @@ def project_archive_metadata(listing: DataFrame) -> DataFrame:
         F.col("branch_name").alias("branch"),
         "revision_id",
         format_commit_date(F.col("committer_date")).alias("commit_date"),
+        *extra,
     )
 
 
@@ -114,7 +111,8 @@ def normalize_archive_rows(files: DataFrame, *extra: Column) -> DataFrame:
 
 def read_files(archive: Archive, gate: Gate) -> DataFrame:
     """Every listed file under its corpus column names, with its content if it passes the gate."""
-    return read_texts(archive, project_archive_metadata(archive.listing), gate, "content")
+    rows = project_archive_metadata(archive.listing, archive.filed_under().alias("origin"))
+    return read_texts(archive, rows, gate, "content")
 
 
 def export_records(archive: Archive, languages: Languages, gate: Gate = DEFAULT_GATE) -> DataFrame:
@@ -130,7 +128,7 @@ def ingest_archive(
 
     A missing, damaged or undecodable blob drops its rows and nothing else. Repeated rows stay.
     """
-    allowed = archive.where(extension_allowed())
+    allowed = archive.where(archive.extension_allowed())
     return normalize_archive_rows(export_records(allowed, languages, gate))
 
 
@@ -142,13 +140,13 @@ def screen_archive(
     A file with a bad extension is never fetched, so that is its outcome even if its blob is
     unreadable too.
     """
-    listed, origin = archive.of_languages(languages), F.col("language").alias("origin")
-    files = read_files(listed.where(extension_allowed()), gate)
+    listed, origin = archive.of_languages(languages), archive.filed_under().alias("origin")
+    files = read_files(listed.where(archive.extension_allowed()), gate)
     outcome = archive_outcome(gate, allowed=F.lit(True)).alias("outcome")
-    skipped = listed.listing.where(~extension_allowed())
+    skipped = listed.listing.where(~archive.extension_allowed())
     return union_sources(
         [
-            normalize_archive_rows(files, origin, outcome),
-            skipped.select(origin, F.lit(BAD_EXTENSION).alias("outcome")),
+            normalize_archive_rows(files, F.col("origin"), outcome),
+            skipped.select(origin, F.lit(SKIPPED_EXTENSION).alias("outcome")),
         ]
     )

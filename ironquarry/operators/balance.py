@@ -16,8 +16,8 @@ ROWS_PER_SLICE = 2_000
 MAX_HOT_KEYS = 1_000
 CENSUS_RATE = 0.01
 
-# Keys are broadcast as 8-byte hashes, and a hash table of this many takes some 50 MB.
-MAX_BROADCAST_KEYS = 1_000_000
+# A key filter has at most this many 64-bit words. Broadcast as a hash table, they take some 80 MB.
+FILTER_WORDS = 1 << 21
 
 # Less compressed text than this is not worth a second task.
 _ONE_TASK_BYTES = 512 << 10
@@ -108,25 +108,62 @@ def cluster_by_key(rows: DataFrame, key: str, census: DataFrame | None = None) -
     return spread.sortWithinPartitions(key).drop("_slice")
 
 
-def prune_to_keys(table: DataFrame, wanted: DataFrame, key: str, wanted_rows: int) -> DataFrame:
-    """Drop rows that a later join to `wanted` would drop, before they are shuffled for it.
+def _filter_word(key: Column | str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS))
 
-    The hashes of the wanted keys are broadcast if `wanted_rows`, their counted number, allows it.
-    Otherwise the table is left whole for the join.
+
+def _filter_bits(key: Column | str) -> Column:
+    places = (F.shiftrightunsigned(F.xxhash64(key), shift).cast("int") for shift in (52, 58))
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places)
+    return first.bitwiseOR(second)
+
+
+def prune_to_keys(table: DataFrame, wanted: DataFrame, key: Column | str) -> DataFrame:
+    """Drop most rows that a later join to `wanted` would drop, before they are shuffled for it.
+
+    The wanted keys are folded into a Bloom filter of a fixed greatest size, which is broadcast. It
+    never drops a wanted row. Of the others it lets 2% through at ten million distinct wanted keys,
+    and gradually more beyond that.
+    """
+    bits = _filter_bits(key)
+    words = wanted.groupBy(_filter_word(key).alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    might_match = (_filter_word(key) == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return table.join(F.broadcast(words), might_match, "left_semi")
+
+
+def is_too_many(copies: int) -> bool:
+    """Whether one task should not have to make so many copies of a row."""
+    return copies > ROWS_PER_SLICE
+
+
+def join_in_lots(rows: DataFrame, payloads: DataFrame, key: str) -> DataFrame:
+    """Join rows that are going to be repeated `copies` times to the one payload of their key.
+
+    A row with very many copies is cut into lots that go to different tasks, and only its payload is
+    sent to several. Which payloads those are is broadcast in at most `FILTER_WORDS` rows.
     """
-    if wanted_rows > MAX_BROADCAST_KEYS:
-        return table
-    hashes = wanted.select(F.xxhash64(key).alias("_wanted"))
-    return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")
+    copies, lot = F.col("copies"), F.col("_lot")
+    lots = F.least(F.ceil(copies / ROWS_PER_SLICE), F.lit(8 * shuffle_partitions(rows)))
+    word = _filter_word(key)
+    cut = rows.where(lots > 1).groupBy(word.alias("_word")).agg(F.max(lots).alias("_n"))
+    sent = payloads.join(F.broadcast(cut), word == F.col("_word"), "left")
+
+    def numbered(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), count - 1)).alias("_lot")
+
+    sent = sent.select(*payloads.columns, numbered(F.coalesce("_n", F.lit(1))))
+    dealt = rows.select("*", numbered(lots)).withColumn("copies", F.floor((copies + lot) / lots))
+    return dealt.join(sent.hint("shuffle_merge"), [key, "_lot"]).drop("_lot")
 
 
-def repeat_rows(rows: DataFrame, most_copies: int) -> DataFrame:
-    """Give each row as often as its `copies` column says, of which `most_copies` is the greatest.
+def repeat_rows(rows: DataFrame, most_copies: int = 1) -> DataFrame:
+    """Give each row as often as its `copies` column says.
 
-    If some row has very many copies, they are dealt out in lots so that no task makes them all.
+    If `most_copies` is very large, the rows are first dealt out in lots so that no task makes them
+    all. That shuffles every row, so rows with a text come through `join_in_lots` instead.
     """
     copies = F.col("copies")
-    if most_copies > ROWS_PER_SLICE:
+    if is_too_many(most_copies):
         lot_starts = F.sequence(F.lit(0), copies - 1, F.lit(ROWS_PER_SLICE))
         rows = (
             rows.withColumn("_start", F.explode(lot_starts))

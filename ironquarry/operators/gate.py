@@ -1,7 +1,7 @@
 """The quality gate: which files are neither too short nor too long to train on."""
 
 import sys
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,20 +17,27 @@ BAD_EXTENSION = "bad_extension"
 FAILED_GATE = "failed_gate"
 OUTCOMES = (NO_CONTENT, BAD_EXTENSION, FAILED_GATE, KEPT)
 
+# A build skips files with a bad extension unfetched, so it cannot tell if they have any content.
+SKIPPED_EXTENSION = "skipped_extension"
+BUILD_OUTCOMES = (SKIPPED_EXTENSION, NO_CONTENT, FAILED_GATE, KEPT)
+
 
 @dataclass(frozen=True)
 class Gate:
-    """Inclusive limits on a file's lines and tokens. A long file is dropped, never shortened."""
+    """Inclusive limits on a file's lines and tokens. A long file is dropped, never shortened.
+
+    The tokenizer decides which files stay, so it has to be named: `WORDS` or a model's.
+    """
 
     min_lines: int = 10
     max_lines: int = 10_000
     max_tokens: int = 128_000
-    tokenizer: Tokenizer = WORDS
+    tokenizer: Tokenizer = field(kw_only=True)
 
     @classmethod
     def without_limits(cls, tokenizer: Tokenizer) -> "Gate":
         """A gate that has every file's tokens counted, however short or long the file is."""
-        return cls(0, sys.maxsize, sys.maxsize, tokenizer)
+        return cls(0, sys.maxsize, sys.maxsize, tokenizer=tokenizer)
 
     def lines_fit(self, num_lines: Column) -> Column:
         """Whether a file is within the line limits. An empty one never is."""
@@ -52,7 +59,7 @@ class Gate:
         )
 
 
-DEFAULT_GATE = Gate()
+DEFAULT_GATE = Gate(tokenizer=WORDS)
 
 
 def _with_lines(files: DataFrame) -> DataFrame:

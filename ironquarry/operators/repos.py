@@ -6,25 +6,22 @@ row with a number of `copies`, which reports add up and only ingestion expands.
 """
 
 import string
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ironquarry.functions.charsets import decode_column
 from ironquarry.functions.languages import (
     extract_extension,
     has_selected_suffix,
     infer_language,
     is_known_extension,
 )
-from ironquarry.functions.licenses import (
-    DEFAULT_POLICY,
-    LicensePolicy,
-    classify_license,
-    wrap_license_array,
-)
+from ironquarry.functions.licenses import LicensePolicy, classify_license, wrap_license_array
 from ironquarry.operators.balance import (
     fits_broadcast,
+    is_too_many,
+    join_in_lots,
     lookup_join,
     prune_to_keys,
     repeat_rows,
@@ -40,21 +37,15 @@ from ironquarry.operators.gate import (
     measure_for_gate,
 )
 from ironquarry.schemas import HOST_URL, RECORD, REPO_SOURCE
-from ironquarry.sources.tables import RepoTables
-
-# A file's recorded size must be below this.
-MAX_FILE_BYTES = 2_000_000
+from ironquarry.sources.tables import DEFAULT_REPO_RULES, RepoRules, RepoTables
 
 # Spelled out because Java tests a class of single characters by table, and ranges one by one.
 _NOT_BASE64 = f"[^{string.ascii_letters}{string.digits}+/=]"
 
-# Pruning ahead of the shuffles pays when at most this share of the listing has a selected suffix.
-RARE_SHARE = 0.02
-
 
-def suffix_selected() -> Column:
+def suffix_selected(rules: RepoRules = DEFAULT_REPO_RULES) -> Column:
     """Whether a row's path has one of the suffixes that select a mainframe file."""
-    return has_selected_suffix(F.col("path"))
+    return has_selected_suffix(F.col("path"), rules.extensions)
 
 
 def dedup_by_content_id(files: DataFrame) -> DataFrame:
@@ -67,9 +58,9 @@ def dedup_by_content_id(files: DataFrame) -> DataFrame:
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
-def filter_path_suffix(files: DataFrame) -> DataFrame:
+def filter_path_suffix(files: DataFrame, rules: RepoRules = DEFAULT_REPO_RULES) -> DataFrame:
     """Keep the paths that end, case-sensitively, in a selecting extension."""
-    return files.where(suffix_selected())
+    return files.where(suffix_selected(rules))
 
 
 def filter_known_extensions(files: DataFrame) -> DataFrame:
@@ -77,10 +68,10 @@ def filter_known_extensions(files: DataFrame) -> DataFrame:
     return files.where(is_known_extension(F.col("extension")))
 
 
-def with_language(files: DataFrame) -> DataFrame:
+def with_language(files: DataFrame, rules: RepoRules = DEFAULT_REPO_RULES) -> DataFrame:
     """Add the extension of each path and the language that it stands for."""
     extended = files.withColumn("extension", extract_extension(F.col("path")))
-    return extended.withColumn("language", infer_language(F.col("extension")))
+    return extended.withColumn("language", infer_language(F.col("extension"), rules.extensions))
 
 
 def drop_binary_files(contents: DataFrame) -> DataFrame:
@@ -88,19 +79,34 @@ def drop_binary_files(contents: DataFrame) -> DataFrame:
     return contents.where(~F.col("binary"))
 
 
-def filter_file_size(contents: DataFrame, max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
+def filter_file_size(contents: DataFrame, rules: RepoRules = DEFAULT_REPO_RULES) -> DataFrame:
     """Keep the contents whose recorded size is known and below the limit."""
-    return contents.where(F.col("size") < max_bytes)
+    return contents.where(F.col("size") < rules.max_bytes)
+
+
+def _eligible(contents: DataFrame, rules: RepoRules) -> DataFrame:
+    return filter_file_size(drop_binary_files(contents), rules).select("id", "content")
 
 
-def join_file_contents(files: DataFrame, contents: DataFrame, how: str = "inner") -> DataFrame:
+def join_file_contents(
+    files: DataFrame, contents: DataFrame, rules: RepoRules = DEFAULT_REPO_RULES, how: str = "inner"
+) -> DataFrame:
     """Give deduplicated files their encoded content, if it is text of an acceptable size."""
-    eligible = filter_file_size(drop_binary_files(contents)).select("id", "content")
+    eligible = _eligible(contents, rules)
     if fits_broadcast(eligible):
         files = use_all_cores(files, texts=eligible)
     return files.join(eligible, "id", how)
 
 
+def join_place_contents(
+    places: DataFrame, contents: DataFrame, rules: RepoRules, most_copies: int
+) -> DataFrame:
+    """`join_file_contents` for rows whose `copies` are then expanded where the contents are."""
+    if is_too_many(most_copies):
+        return join_in_lots(places, _eligible(contents, rules), "id")
+    return join_file_contents(places, contents, rules)
+
+
 def declared_licenses(licenses: DataFrame) -> DataFrame:
     """The distinct license rows, each with its number of `copies`."""
     return licenses.groupBy("repo_name", "license").agg(F.count("*").alias("copies"))
@@ -114,10 +120,14 @@ def join_repo_licenses(
     return joined.withColumn("copies", F.coalesce("copies", F.lit(1)))
 
 
+def most_license_copies(licenses: DataFrame) -> int:
+    """How often the most repeated license row occurs."""
+    return declared_licenses(licenses).agg(F.max("copies")).first()[0] or 1
+
+
 def one_row_per_license_row(rows: DataFrame, licenses: DataFrame) -> DataFrame:
-    """Expand the `copies` that `join_repo_licenses` gave."""
-    most_copies = declared_licenses(licenses).agg(F.max("copies")).first()[0]
-    return repeat_rows(rows, most_copies or 1)
+    """Expand the `copies` that `join_repo_licenses` gave to rows without a text."""
+    return repeat_rows(rows, most_license_copies(licenses))
 
 
 def with_decoded_bytes(rows: DataFrame) -> DataFrame:
@@ -134,70 +144,80 @@ def with_decoded_bytes(rows: DataFrame) -> DataFrame:
     return with_costly_column(rows, "bytes", decoded).drop("content", "_cleaned")
 
 
-def _with_decoded_content(rows: DataFrame) -> DataFrame:
-    decoded = with_decoded_bytes(rows)
-    return decoded.withColumn("content", F.decode("bytes", "ISO-8859-1"))
+def _with_decoded_content(rows: DataFrame, rules: RepoRules) -> DataFrame:
+    if rules.content_encoding == "plain":
+        return rows.withColumn("content", F.try_validate_utf8("content"))
+    text = decode_column(F.col("bytes"), rules.charset)
+    return with_costly_column(with_decoded_bytes(rows), "content", text).drop("bytes")
 
 
-def decode_base64_content(rows: DataFrame) -> DataFrame:
-    """Decode `content` to Latin-1 text, one character per byte, and drop the rows that fail."""
-    return _with_decoded_content(rows).where(F.col("bytes").isNotNull()).drop("bytes")
+def decode_base64_content(rows: DataFrame, rules: RepoRules = DEFAULT_REPO_RULES) -> DataFrame:
+    """Decode `content` to text, by default one character per byte, and drop the rows that fail."""
+    return _with_decoded_content(rows, rules).where(F.col("content").isNotNull())
 
 
-def assess_contents(rows: DataFrame, gate: Gate = DEFAULT_GATE) -> DataFrame:
-    """Decode `content` and add its num_tokens and `outcome`. No row is dropped."""
-    measured = measure_for_gate(_with_decoded_content(rows).drop("bytes"), gate)
+def assess_contents(
+    rows: DataFrame, gate: Gate = DEFAULT_GATE, rules: RepoRules = DEFAULT_REPO_RULES
+) -> DataFrame:
+    """Decode `content` and add its num_lines, num_tokens and `outcome`. No row is dropped."""
     outcome = (
         F.when(gate.passes(), KEPT)
         .when(F.col("num_lines").isNull(), NO_CONTENT)
         .otherwise(FAILED_GATE)
     )
-    return measured.withColumn("outcome", outcome).drop("num_lines")
+    return measure_for_gate(_with_decoded_content(rows, rules), gate).withColumn("outcome", outcome)
 
 
-def narrow_to_selected(files: DataFrame, contents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Where mainframe files are rare, drop the other ids before anything is shuffled.
+def narrow_to_ids(
+    files: DataFrame, contents: DataFrame, wanted: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Drop most of the ids that no `wanted` listing row has, before anything is shuffled.
 
     An id stays with all its rows, so a copy under a foreign suffix can still win deduplication.
     """
     if fits_broadcast(contents):
         return files, contents
-    listed, selected = files.agg(F.count("*"), F.count_if(suffix_selected())).first()
-    if selected > RARE_SHARE * listed:
-        return files, contents
-    prune = partial(prune_to_keys, wanted=filter_path_suffix(files), key="id", wanted_rows=selected)
-    return prune(files), prune(contents)
+    ids = files.where(wanted).select("id")
+    return prune_to_keys(files, ids, "id"), prune_to_keys(contents, ids, "id")
 
 
 def choose_places(
-    files: DataFrame, licenses: DataFrame, census: DataFrame | None = None
+    files: DataFrame, licenses: DataFrame, rules: RepoRules, census: DataFrame | None = None
 ) -> DataFrame:
     """The (id, repo_name, path, license, copies) under which contents enter the corpus.
 
     The suffix is checked after deduplication: if a copy named `z.txt` wins, the content is lost.
     """
-    chosen = filter_path_suffix(dedup_by_content_id(files.select("id", "repo_name", "path")))
+    chosen = filter_path_suffix(dedup_by_content_id(files.select("id", "repo_name", "path")), rules)
     return join_repo_licenses(chosen, licenses, files if census is None else census)
 
 
-def _candidates(repos: RepoTables) -> DataFrame:
-    files, contents = narrow_to_selected(repos.files, repos.contents)
-    return join_file_contents(choose_places(files, repos.licenses, census=repos.files), contents)
+def tally_encoded(repos: RepoTables, most_copies: int = 1) -> DataFrame:
+    """The candidates with their stored content, each row standing for `copies` of them.
+
+    A caller that is going to expand the copies passes `most_license_copies`.
+    """
+    files, contents = narrow_to_ids(repos.files, repos.contents, suffix_selected(repos.rules))
+    places = choose_places(files, repos.licenses, repos.rules, census=repos.files)
+    return join_place_contents(places, contents, repos.rules, most_copies)
 
 
 def select_repo_candidates(repos: RepoTables) -> DataFrame:
     """The chosen mainframe files, still encoded, once per license row of their repository."""
-    candidates = one_row_per_license_row(_candidates(repos), repos.licenses)
+    candidates = repeat_rows(tally_encoded(repos, most_license_copies(repos.licenses)))
     return candidates.select("id", "repo_name", "path", "content", "license")
 
 
 def tally_candidates(repos: RepoTables, gate: Gate = DEFAULT_GATE) -> DataFrame:
     """The candidates, decoded and assessed, each row standing for `copies` of them."""
-    return assess_contents(_candidates(repos), gate)
+    return assess_contents(tally_encoded(repos), gate, repos.rules)
 
 
 def normalize_repo_rows(
-    files: DataFrame, policy: LicensePolicy = DEFAULT_POLICY, *extra: str | Column
+    files: DataFrame,
+    policy: LicensePolicy,
+    *extra: str | Column,
+    rules: RepoRules = DEFAULT_REPO_RULES,
 ) -> DataFrame:
     """Rows of (repo_name, path, license, content, num_tokens) as corpus records.
 
@@ -211,20 +231,17 @@ def normalize_repo_rows(
         "source": F.lit(REPO_SOURCE),
         **dict.fromkeys(("revision_id", "commit_date", "branch"), F.lit("")),
     }
-    return with_language(files).withColumns(filled).select(*RECORD.names, *extra)
+    return with_language(files, rules).withColumns(filled).select(*RECORD.names, *extra)
 
 
-def screen_repos(
-    repos: RepoTables, gate: Gate = DEFAULT_GATE, policy: LicensePolicy = DEFAULT_POLICY
-) -> DataFrame:
+def screen_repos(repos: RepoTables, policy: LicensePolicy, gate: Gate = DEFAULT_GATE) -> DataFrame:
     """Like `ingest_repos`, but with every candidate and its `origin` and `outcome`."""
     extra = F.lit(REPO_SOURCE).alias("origin"), "outcome", "copies"
-    assessed = normalize_repo_rows(tally_candidates(repos, gate), policy, *extra)
-    return one_row_per_license_row(assessed, repos.licenses)
+    candidates = tally_encoded(repos, most_license_copies(repos.licenses))
+    assessed = assess_contents(candidates, gate, repos.rules)
+    return repeat_rows(normalize_repo_rows(assessed, policy, *extra, rules=repos.rules))
 
 
-def ingest_repos(
-    repos: RepoTables, gate: Gate = DEFAULT_GATE, policy: LicensePolicy = DEFAULT_POLICY
-) -> DataFrame:
+def ingest_repos(repos: RepoTables, policy: LicensePolicy, gate: Gate = DEFAULT_GATE) -> DataFrame:
     """One record per candidate whose content decodes and passes the gate, whatever its license."""
-    return screen_repos(repos, gate, policy).where(F.col("outcome") == KEPT).select(*RECORD.names)
+    return screen_repos(repos, policy, gate).where(F.col("outcome") == KEPT).select(*RECORD.names)

@@ -4,18 +4,18 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ironquarry.functions.languages import Languages, language_list
-from ironquarry.functions.licenses import DEFAULT_POLICY, LicensePolicy
+from ironquarry.functions.licenses import LicensePolicy
 from ironquarry.operators.archive import export_records, screen_archive
 from ironquarry.operators.frames import empty_frame, union_sources
-from ironquarry.operators.gate import DEFAULT_GATE, KEPT, OUTCOMES, Gate
+from ironquarry.operators.gate import BUILD_OUTCOMES, KEPT, Gate
 from ironquarry.operators.repos import screen_repos
 from ironquarry.schemas import RECORD, REPO_SOURCE
 from ironquarry.sources.jsonl import write_jsonl, write_jsonl_by_language
-from ironquarry.sources.storage import replacing_writer
+from ironquarry.sources.storage import replace_output
 from ironquarry.sources.tables import Archive, RepoTables
 
 log = logging.getLogger(__name__)
@@ -48,13 +48,13 @@ class BuildReport:
 
 def write_parquet(records: DataFrame, path: str) -> None:
     """A writer for builds that only Spark will read: replaces the output by Parquet files."""
-    replacing_writer(records, path).parquet(path)
+    replace_output(records, path, DataFrameWriter.parquet)
 
 
 def _write_kept(screened: DataFrame, origins: list[str], output: str, write: Writer) -> BuildReport:
     """Write the kept records. The outcomes are counted on the way, so the report needs no pass."""
     cell = F.concat_ws(":", "outcome", "origin")
-    cells = [f"{outcome}:{origin}" for origin in origins for outcome in OUTCOMES]
+    cells = [f"{outcome}:{origin}" for origin in origins for outcome in BUILD_OUTCOMES]
     seen = Observation()
     counted = screened.withColumn("cell", cell).observe(
         seen, *(F.count_if(F.col("cell") == name).alias(name) for name in cells)
@@ -62,7 +62,7 @@ def _write_kept(screened: DataFrame, origins: list[str], output: str, write: Wri
     write(counted.where(F.col("outcome") == KEPT).select(*RECORD.names), output)
     counts = seen.get
     return BuildReport(
-        {origin: {name: counts[f"{name}:{origin}"] for name in OUTCOMES} for origin in origins}
+        {each: {name: counts[f"{name}:{each}"] for name in BUILD_OUTCOMES} for each in origins}
     )
 
 
@@ -72,21 +72,25 @@ def build_corpus(
     archive: Archive | None,
     languages: Languages = None,
     repos: RepoTables | None = None,
-    gate: Gate = DEFAULT_GATE,
-    policy: LicensePolicy = DEFAULT_POLICY,
+    *,
+    gate: Gate,
+    policy: LicensePolicy | None = None,
     write: Writer = write_jsonl,
 ) -> BuildReport:
     """Replace `output` by the corpus, as JSON Lines unless another writer is given.
 
     The corpus has the archive's files of `languages` (COBOL, REXX and RPGLE by default, none for
     an empty list) and, if `repos` is given, the mainframe files of the repository tables. Repeats
-    within and between the sources stay. A build without records leaves an empty output.
+    within and between the sources stay. A build without records leaves an empty output, and one
+    that fails leaves the earlier output. Repository files need a `policy` to label them by.
     """
+    if repos is not None and policy is None:
+        raise ValueError("repository files need a license policy")
     origins, sources = language_list(languages), []
     if origins:
         sources.append(screen_archive(archive, origins, gate))
     if repos is not None:
-        sources.append(screen_repos(repos, gate, policy))
+        sources.append(screen_repos(repos, policy, gate))
         origins.append(REPO_SOURCE)
 
     if sources:
@@ -99,7 +103,7 @@ def build_corpus(
 
 
 def export_language_splits(
-    archive: Archive, root: str, languages: Languages = "REXX", gate: Gate = DEFAULT_GATE
+    archive: Archive, root: str, languages: Languages = "REXX", *, gate: Gate
 ) -> dict[str, int]:
     """Give each language its own JSON Lines output under `root`, and return the rows of each.
 

@@ -107,13 +107,15 @@ def publish_new_only(dataset: str, records: DataFrame) -> int:
     """Append each record once, unless the dataset has it, so that repeating is harmless.
 
     Only the stored records under an offered path are compared, and by fingerprint, so no text of
-    the dataset is shuffled.
+    the dataset is shuffled, and of the offered texts only the new ones.
     """
     target = Dataset(records.sparkSession, dataset)
     offered = materialize(records.select(_fingerprint(), *RECORD.names), "offered-records")
-    rivals = prune_to_keys(target.read(), offered, "file_path", offered.count())
-    stored = rivals.select(_fingerprint()).distinct()
-    new = offered.dropDuplicates(["fingerprint"]).join(stored, "fingerprint", "left_anti")
+    stored = prune_to_keys(target.read(), offered, "file_path").select(_fingerprint()).distinct()
+    unseen = offered.select("fingerprint").distinct().join(stored, "fingerprint", "left_anti")
+    unseen = materialize(unseen, "new-fingerprints")
+    likely_new = prune_to_keys(offered, unseen, "fingerprint").dropDuplicates(["fingerprint"])
+    new = likely_new.join(unseen, "fingerprint", "left_semi")
     added = target.append(new.drop("fingerprint"))
     log.info("Added %d new records to %s", added, dataset)
     return added
@@ -128,11 +130,13 @@ def upsert_published(dataset: str, records: DataFrame) -> int:
     """
     file = F.struct(*FILE_KEY).alias("file")
     named = records.dropna(subset=["repo_name", "file_path"])
-    offered = materialize(named.distinct(), "offered-records").select(file, "*")
+    offered = materialize(named, "offered-records").select(file, "*")
     latest = materialize(
         offered.groupBy("file").agg(F.max("upload_id").alias("upload_id")), "latest-uploads"
     )
-    newest = lookup_join(offered, latest, ["file", "upload_id"], "left_semi")
+    likely_newest = prune_to_keys(offered, latest, F.struct("file", "upload_id"))
+    newest = lookup_join(likely_newest, latest, ["file", "upload_id"], "left_semi", offered)
+    newest = newest.distinct()
 
     def against_uploads(stored: DataFrame, how: str) -> DataFrame:
         return lookup_join(stored.select(file, "*"), latest.select("file"), ["file"], how)

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ironquarry.functions.languages import Languages, language_list
-from ironquarry.functions.licenses import DEFAULT_POLICY, LicensePolicy
+from ironquarry.functions.licenses import LicensePolicy
 from ironquarry.operators.frames import empty_frame, union_sources
-from ironquarry.operators.gate import DEFAULT_GATE, Gate
+from ironquarry.operators.gate import Gate
 from ironquarry.plans.build import BuildReport, build_corpus
 from ironquarry.schemas import ARCHIVE_SOURCE, RECORD, REPO_SOURCE
 from ironquarry.sources import storage
@@ -42,18 +42,20 @@ def build_units(
     archive: Archive | None,
     languages: Languages = None,
     repos: RepoTables | None = None,
-    gate: Gate = DEFAULT_GATE,
-    policy: LicensePolicy = DEFAULT_POLICY,
+    *,
+    gate: Gate,
+    policy: LicensePolicy | None = None,
 ) -> list[BuildUnit]:
     """The units of the corpus that `build_corpus` gives for the same arguments."""
     build = partial(build_corpus, spark, archive=archive, gate=gate, policy=policy)
     limits = {**vars(gate), "tokenizer": gate.tokenizer.name}
-    units = [
-        BuildUnit(f"{ARCHIVE_SOURCE}-{name}", limits, partial(build, languages=[name]))
-        for name in language_list(languages)
-    ]
+    units = []
+    for name in language_list(languages):
+        settings = {**limits, "extensions": dict(archive.extensions)}
+        write = partial(build, languages=[name])
+        units.append(BuildUnit(f"{ARCHIVE_SOURCE}-{name}", settings, write))
     if repos is not None:
-        settings = {**limits, **{rule: sorted(names) for rule, names in vars(policy).items()}}
+        settings = {**limits, **vars(repos.rules), "licenses": policy and vars(policy)}
         units.append(BuildUnit(REPO_SOURCE, settings, partial(build, languages=[], repos=repos)))
     return units
 
@@ -79,7 +81,8 @@ class ResumableBuild:
         """Write the units that are not finished yet, and return their names."""
         finished = self.notes()
         for unit in units:
-            if unit.name in finished and finished[unit.name]["settings"] != unit.settings:
+            as_noted = json.loads(json.dumps(unit.settings))
+            if unit.name in finished and finished[unit.name]["settings"] != as_noted:
                 raise ValueError(f"{unit.name} was finished under other settings in {self.root}")
 
         run_no = 1 + max((note["run_no"] for note in finished.values()), default=0)

@@ -1,11 +1,12 @@
 """Stand-ins in scratch space, to see what a job does without touching anything that is in use."""
 
+from ironquarry.functions.languages import ARCHIVE_EXTENSIONS, Extensions
 from ironquarry.operators.gate import DEFAULT_GATE, Gate
 from ironquarry.plans.build import build_corpus
 from ironquarry.sources.dataset import write_published
 from ironquarry.sources.jsonl import SUFFIX
 from ironquarry.sources.storage import scratch_folder
-from ironquarry.sources.tables import Tables
+from ironquarry.sources.tables import DEFAULT_REPO_RULES, RepoRules, Tables
 
 
 def trial_output(tables: Tables) -> str:
@@ -13,10 +14,16 @@ def trial_output(tables: Tables) -> str:
     return scratch_folder(tables.spark, "build") + "/corpus" + SUFFIX
 
 
-def trial_build(tables: Tables, gate: Gate = DEFAULT_GATE) -> str:
+def trial_build(
+    tables: Tables,
+    gate: Gate = DEFAULT_GATE,
+    archive_extensions: Extensions = ARCHIVE_EXTENSIONS,
+    repo_rules: RepoRules = DEFAULT_REPO_RULES,
+) -> str:
     """Build the corpus from both sources, and return the path of the output."""
     output, policy = trial_output(tables), tables.license_policy()
-    build_corpus(tables.spark, output, tables.archive(), None, tables.repos(), gate, policy)
+    archive, repos = tables.archive(archive_extensions), tables.repos(repo_rules)
+    build_corpus(tables.spark, output, archive, repos=repos, gate=gate, policy=policy)
     return output
 
 

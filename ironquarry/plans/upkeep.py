@@ -3,8 +3,11 @@
 import logging
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from ironquarry.functions.licenses import NO_LICENSE, PERMISSIVE, LicensePolicy
 from ironquarry.operators.gate import Gate, quality_gate
+from ironquarry.schemas import REPO_SOURCE
 from ironquarry.sources.dataset import Dataset, Transform
 
 log = logging.getLogger(__name__)
@@ -31,3 +34,14 @@ def recount_published(spark: SparkSession, dataset: str, gate: Gate) -> int:
     Returns how many remain.
     """
     return _rewrite(spark, dataset, lambda records: quality_gate(records, gate))
+
+
+def relabel_published(spark: SparkSession, dataset: str, policy: LicensePolicy) -> int:
+    """Label the repository records anew from their `licenses`, and return the number of rows.
+
+    Such a record is permissive if it has licenses and the policy permits them all. Other records
+    keep the label that the archive gave them. No row is dropped.
+    """
+    anew = F.when(policy.permits_all(F.col("licenses")), PERMISSIVE).otherwise(NO_LICENSE)
+    label = F.when(F.col("source") == REPO_SOURCE, anew).otherwise(F.col("license_type"))
+    return _rewrite(spark, dataset, lambda records: records.withColumn("license_type", label))

@@ -1,5 +1,6 @@
 """Queries over the archive: `archive_meta` and `archive_blobs`."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from ironquarry.functions import dates, languages
 from ironquarry.functions.blobs import OK
 from ironquarry.functions.tokens import WORDS
 from ironquarry.operators import archive
-from ironquarry.operators.gate import Gate
+from ironquarry.operators.gate import DEFAULT_GATE, Gate
 from ironquarry.plans.build import build_corpus, write_parquet
 from ironquarry.reports import archive as reports
 from ironquarry.reports import forecasts, licenses
@@ -25,11 +26,21 @@ def _listing(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Corpus records of the default languages. Logs the files kept and skipped per language."""
-    output = scratch_folder(spark, "archive-records")
-    build_corpus(spark, output, Tables(spark, folder).archive(), write=write_parquet)
+    source, output = Tables(spark, folder).archive(), scratch_folder(spark, "archive-records")
+    build_corpus(spark, output, source, gate=DEFAULT_GATE, write=write_parquet)
     return spark.read.schema(RECORD).parquet(output)
 
 
+def ingest_archive_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the listing in plain language folders, and ingest the default ones and JCL."""
+    work, wanted = scratch_folder(spark, "archive"), [*languages.DEFAULT_LANGUAGES, "JCL"]
+    stored.write_language_folders(_listing(spark, folder), f"{work}/data")
+    listing = stored.scan_language_partitions(spark, f"{work}/data", wanted)
+    source = replace(Tables(spark, folder).archive(), listing=listing)
+    build_corpus(spark, f"{work}/records", source, wanted, gate=DEFAULT_GATE, write=write_parquet)
+    return spark.read.schema(RECORD).parquet(f"{work}/records")
+
+
 def scan_language_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Store the listing by language, and list COBOL, REXX and PL/I from their folders alone."""
     root = scratch_folder(spark, "listing") + "/by-language"

@@ -1,11 +1,14 @@
 """Trial builds and exports, and reports on a build from both sources."""
 
+import os
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ironquarry.functions.languages import DEFAULT_LANGUAGES, REPO_EXTENSIONS
+from ironquarry.functions.languages import ARCHIVE_EXTENSIONS, DEFAULT_LANGUAGES, REPO_EXTENSIONS
 from ironquarry.operators import frames
 from ironquarry.operators.archive import ingest_archive
-from ironquarry.operators.gate import Gate
+from ironquarry.operators.gate import DEFAULT_GATE, Gate
 from ironquarry.operators.repos import ingest_repos
 from ironquarry.plans import build
 from ironquarry.plans.trials import trial_build, trial_output
@@ -13,7 +16,26 @@ from ironquarry.reports import corpus
 from ironquarry.schemas import EXPORT_RECORD
 from ironquarry.sources import jsonl
 from ironquarry.sources.storage import scratch_folder
-from ironquarry.sources.tables import Tables
+from ironquarry.sources.tables import RepoRules, Tables, read_tokenizer
+
+PRETRAINED_TOKENIZER = "byte_bpe_50k.json"
+
+# Rules that take in what `unlisted_extension_yield`, `missed_suffix_yield` and
+# `latin1_misread_audit` show the default ones to miss or garble.
+WIDER_ARCHIVE_EXTENSIONS = ARCHIVE_EXTENSIONS | {
+    "COBOL": (*ARCHIVE_EXTENSIONS["COBOL"], "copy", "sqb"),
+    "RPGLE": ("rpgle", "sqlrpgle", "rpgleinc"),
+}
+WIDER_REPO_RULES = RepoRules(
+    extensions={
+        "JCL": ("jcl", "proc", "cntl"),
+        "PL/I": ("pli", "pl1", "plinc", "plc"),
+        "HLASM": ("asm", "mac", "mlc", "cpy"),
+        "BMS": ("bms", "map"),
+    },
+    max_bytes=5_000_000,
+    charset="utf-8",
+)
 
 
 def union_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,8 +53,8 @@ def build_corpus(spark: SparkSession, folder: str) -> DataFrame:
 def build_corpus_archive_only(spark: SparkSession, folder: str) -> DataFrame:
     """A corpus of the archive's COBOL, JCL, PL/I and HLASM alone, written and read back."""
     tables = Tables(spark, folder)
-    output = trial_output(tables)
-    build.build_corpus(spark, output, tables.archive(), ["COBOL", "JCL", "PL/I", "HLASM"])
+    output, languages = trial_output(tables), ["COBOL", "JCL", "PL/I", "HLASM"]
+    build.build_corpus(spark, output, tables.archive(), languages, gate=DEFAULT_GATE)
     return jsonl.read_output(spark, output)
 
 
@@ -42,19 +64,35 @@ def build_corpus_model_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return jsonl.read_output(spark, trial_build(tables, Gate(tokenizer=tables.tokenizer())))
 
 
+def build_corpus_pretrained_tokenizer(
+    spark: SparkSession, folder: str, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """The whole corpus under a pretrained model's tokenizer, by default from TOKENIZER_DIR."""
+    models = tokenizer_folder or "file:" + os.path.abspath(os.environ["TOKENIZER_DIR"])
+    gate = Gate(tokenizer=read_tokenizer(spark, f"{models}/{PRETRAINED_TOKENIZER}"))
+    return jsonl.read_output(spark, trial_build(Tables(spark, folder), gate))
+
+
+def build_corpus_custom_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole corpus with other extensions, larger files and repository contents in UTF-8."""
+    rules = DEFAULT_GATE, WIDER_ARCHIVE_EXTENSIONS, WIDER_REPO_RULES
+    return jsonl.read_output(spark, trial_build(Tables(spark, folder), *rules))
+
+
 def export_language_splits(spark: SparkSession, folder: str) -> DataFrame:
     """One export per default language, whatever the extensions, written and read back."""
-    root = scratch_folder(spark, "exports")
-    build.export_language_splits(Tables(spark, folder).archive(), root, DEFAULT_LANGUAGES)
+    archive, root = Tables(spark, folder).archive(), scratch_folder(spark, "exports")
+    build.export_language_splits(archive, root, DEFAULT_LANGUAGES, gate=DEFAULT_GATE)
     return jsonl.read_output(spark, root, EXPORT_RECORD)
 
 
 def refresh_language_splits(spark: SparkSession, folder: str) -> DataFrame:
     """Four exports, of which two are then made stricter and one so strict that it ends up empty."""
     archive, root = Tables(spark, folder).archive(), scratch_folder(spark, "exports")
-    build.export_language_splits(archive, root, [*DEFAULT_LANGUAGES, "PL/I"])
-    build.export_language_splits(archive, root, ["REXX", "PL/I"], Gate(min_lines=20))
-    build.export_language_splits(archive, root, "RPGLE", Gate(min_lines=10_001))
+    runs = [([*DEFAULT_LANGUAGES, "PL/I"], 10), (["REXX", "PL/I"], 20), ("RPGLE", 10_001)]
+    for languages, min_lines in runs:
+        gate = replace(DEFAULT_GATE, min_lines=min_lines)
+        build.export_language_splits(archive, root, languages, gate=gate)
     return jsonl.read_output(spark, root, EXPORT_RECORD)
 
 

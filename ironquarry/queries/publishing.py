@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ironquarry.functions.languages import DEFAULT_LANGUAGES
 from ironquarry.operators import frames, uploads
-from ironquarry.operators.gate import Gate
+from ironquarry.operators.gate import DEFAULT_GATE, Gate
 from ironquarry.plans import publish, upkeep
 from ironquarry.plans.build import export_language_splits
 from ironquarry.plans.trials import trial_build, trial_dataset
@@ -76,11 +76,19 @@ def publish_inferred_schema(spark: SparkSession, folder: str) -> DataFrame:
     return dataset.read_published(spark, root)
 
 
+def publish_freeform_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """A new dataset of the objects in `freeform_lines`: nested, mixed and map-like ones too."""
+    root = scratch_folder(spark, "dataset")
+    publish.publish_inferred_uploads(root, Tables(spark, folder).read("freeform_lines"))
+    return dataset.read_published(spark, root)
+
+
 def publish_language_exports(spark: SparkSession, folder: str) -> DataFrame:
     """A dataset that the COBOL export creates and the REXX and RPGLE exports then extend."""
     work = scratch_folder(spark, "release")
     exports, root = f"{work}/exports", f"{work}/dataset"
-    export_language_splits(Tables(spark, folder).archive(), exports, DEFAULT_LANGUAGES)
+    archive = Tables(spark, folder).archive()
+    export_language_splits(archive, exports, DEFAULT_LANGUAGES, gate=DEFAULT_GATE)
     first, *others = (language_output(exports, language) for language in DEFAULT_LANGUAGES)
     publish.publish_files(spark, root, first)
     publish.publish_files(spark, root, others)
@@ -124,6 +132,13 @@ def recount_published(spark: SparkSession, folder: str) -> DataFrame:
     return dataset.read_published(spark, root)
 
 
+def relabel_published(spark: SparkSession, folder: str) -> DataFrame:
+    """The dataset with its repository records labelled by today's list of permissive licenses."""
+    root = trial_dataset(Tables(spark, folder))
+    upkeep.relabel_published(spark, root, Tables(spark, folder).license_policy())
+    return dataset.read_published(spark, root)
+
+
 def validate_published(spark: SparkSession, folder: str) -> DataFrame:
     """How many published records break each rule that a sound record meets."""
     return corpus.validate_published(_published(spark, folder))

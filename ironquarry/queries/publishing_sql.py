@@ -1,6 +1,6 @@
 """The results of the upload and publishing queries, in DuckDB's SQL."""
 
-from ironquarry.queries.shared_sql import RECORD_COLUMNS, lines, quoted
+from ironquarry.queries.shared_sql import RECORD_COLUMNS, lines, permissive, quoted
 from ironquarry.schemas import RECORD
 
 _SQL_TYPES = {name: "VARCHAR" for name in RECORD.names} | {
@@ -123,3 +123,11 @@ SELECT host_url, repo_name, count(*) AS records, count(DISTINCT file_path) AS fi
     list_sort(list_distinct(list(language))) AS languages
 FROM published_corpus GROUP BY host_url, repo_name
 """
+
+RELABEL_PUBLISHED = f"""
+SELECT * REPLACE (
+    CASE WHEN source IS DISTINCT FROM 'bigquery' THEN license_type
+        WHEN list_bool_and([{permissive("name")} FOR name IN licenses]) THEN 'permissive'
+        ELSE 'no_license' END AS license_type
+) FROM published_corpus
+"""

@@ -8,6 +8,7 @@ from ironquarry.functions.languages import is_known_extension
 from ironquarry.functions.tokens import count_tokens
 from ironquarry.operators import repos
 from ironquarry.operators.frames import union_sources
+from ironquarry.operators.gate import DEFAULT_GATE
 from ironquarry.plans.build import build_corpus, write_parquet
 from ironquarry.reports import licenses as license_reports
 from ironquarry.reports import repos as reports
@@ -31,8 +32,8 @@ def _licenses(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_repos(spark: SparkSession, folder: str) -> DataFrame:
     """Corpus records of the repository tables. Logs the candidates kept and skipped."""
     tables, output = Tables(spark, folder), scratch_folder(spark, "repo-records")
-    policy = tables.license_policy()
-    build_corpus(spark, output, None, [], tables.repos(), policy=policy, write=write_parquet)
+    rules = {"gate": DEFAULT_GATE, "policy": tables.license_policy()}
+    build_corpus(spark, output, None, [], tables.repos(), **rules, write=write_parquet)
     return spark.read.schema(RECORD).parquet(output)
 
 
@@ -134,6 +135,11 @@ def repo_ingest_stats(spark: SparkSession, folder: str) -> DataFrame:
     return reports.repo_ingest_stats(Tables(spark, folder).repos())
 
 
+def repo_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every candidate file that ingestion drops, with the first check that it fails."""
+    return reports.repo_rejects(Tables(spark, folder).repos())
+
+
 def repo_filter_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Files that remain after each stage from the listing to the records."""
     return reports.repo_filter_funnel(Tables(spark, folder).repos())

@@ -227,3 +227,11 @@ SELECT id, repo_name, path AS file_path, num_tokens,
     num_tokens * (count(*) - 1) AS surplus_tokens
 FROM candidates WHERE passes GROUP BY id, repo_name, path, num_tokens
 """
+
+REPO_REJECTS = f"""{_STAGES}
+SELECT id, repo_name, path, license,
+    CASE WHEN content IS NULL THEN 'no_content' WHEN bytes IS NULL THEN 'undecodable'
+        WHEN latin1 = '' THEN 'empty' WHEN {lines("latin1")} < 10 THEN 'too_few_lines'
+        WHEN {lines("latin1")} > 10000 THEN 'too_many_lines' ELSE 'too_many_tokens' END AS reason
+FROM candidates WHERE NOT passes
+"""

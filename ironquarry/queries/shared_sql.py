@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable
 
-from ironquarry.functions.licenses import DEFAULT_POLICY
 from ironquarry.schemas import RECORD
 
 _LINE_END = r"\n-\r\x1c-\x1e\x{85}\x{2028}\x{2029}"
@@ -15,6 +14,11 @@ def quoted(values: Iterable[str]) -> str:
     return ", ".join(f"'{value}'" for value in values)
 
 
+def with_license_keys(statement: str, keys: Iterable[str]) -> str:
+    """The statement with its parameter `$permissive_licenses`, if it has that, filled in."""
+    return statement.replace("$permissive_licenses", quoted(keys))
+
+
 def lines(text: str) -> str:
     line = rf"[^{_LINE_END}]*(?:\r\n|[{_LINE_END}])|[^{_LINE_END}]+"
     return f"len(regexp_extract_all({text}, '{line}'))"
@@ -34,7 +38,7 @@ def license_key(name: str) -> str:
 
 def matched_by(key: str) -> str:
     return f"""CASE WHEN {key} = '' THEN 'absent'
-        WHEN {key} IN ({quoted(DEFAULT_POLICY.keys)}) THEN 'key'
+        WHEN {key} IN ($permissive_licenses) THEN 'key'
         WHEN regexp_matches({key}, 'mit|apache') THEN 'substring'
         WHEN starts_with({key}, 'bsd') THEN 'prefix' ELSE 'none' END"""
 

@@ -15,7 +15,7 @@ from ironquarry.functions.blobs import (
     describe_blob,
 )
 from ironquarry.functions.languages import Languages, language_list, normalize_extension
-from ironquarry.operators.archive import TEXT_KEY, archive_outcome, extension_allowed, tally_texts
+from ironquarry.operators.archive import TEXT_KEY, archive_outcome, tally_texts
 from ironquarry.operators.balance import lookup_join
 from ironquarry.operators.frames import total, with_groups
 from ironquarry.operators.gate import BAD_EXTENSION, DEFAULT_GATE, KEPT, NO_CONTENT, OUTCOMES, Gate
@@ -27,7 +27,7 @@ def _tokens() -> Column:
 
 
 def _tally_outcomes(archive: Archive, by: list[str | Column], gate: Gate) -> DataFrame:
-    texts = tally_texts(archive, [*by, extension_allowed().alias("allowed")], gate)
+    texts = tally_texts(archive, [*by, archive.extension_allowed().alias("allowed")], gate)
     return texts.withColumn("outcome", archive_outcome(gate, F.col("allowed")))
 
 
@@ -68,7 +68,7 @@ def archive_rejects(
     place = ["blob_id", "repo_name", "path", "language"]
     measured = tally_texts(listed, gate=gate)
     verdicts = measured.select(text, "status", gate.failure().alias("failure"))
-    files = listed.listing.select(text, *place, extension_allowed().alias("allowed"))
+    files = listed.listing.select(text, *place, archive.extension_allowed().alias("allowed"))
     reason = (
         F.when(F.col("status") != OK, F.col("status"))
         .when(~F.col("allowed"), BAD_EXTENSION)
@@ -82,7 +82,7 @@ def unlisted_extension_yield(
     archive: Archive, languages: Languages = None, gate: Gate = DEFAULT_GATE
 ) -> DataFrame:
     """What each extension that the allow-lists reject would add to the corpus."""
-    rejected = archive.of_languages(languages).where(~extension_allowed())
+    rejected = archive.of_languages(languages).where(~archive.extension_allowed())
     extension = normalize_extension(F.col("extension")).alias("normalized_extension")
     files = tally_texts(rejected, ["language", extension], gate)
     return files.groupBy("language", "normalized_extension").agg(
@@ -112,7 +112,7 @@ def commit_year_profile(
     archive: Archive, languages: Languages = None, gate: Gate = DEFAULT_GATE
 ) -> DataFrame:
     """Records and tokens by language and commit year, with a running sum over the known years."""
-    allowed = archive.of_languages(languages).where(extension_allowed())
+    allowed = archive.of_languages(languages).where(archive.extension_allowed())
     by = ["language", F.year("committer_date").alias("commit_year")]
     years = (
         tally_texts(allowed, by, gate)

@@ -10,7 +10,7 @@ from ironquarry.functions.dates import is_commit_date
 from ironquarry.functions.languages import Languages, language_list
 from ironquarry.functions.licenses import NO_LICENSE, PERMISSIVE
 from ironquarry.functions.text import count_lines, is_absent
-from ironquarry.operators.archive import extension_allowed, tally_texts
+from ironquarry.operators.archive import tally_texts
 from ironquarry.operators.frames import count_violations, total, union_sources, with_groups
 from ironquarry.operators.gate import DEFAULT_GATE, KEPT, Gate
 from ironquarry.operators.repos import tally_candidates, with_language
@@ -27,7 +27,7 @@ def _tally_build(
     with_sha256: bool = False,
 ) -> DataFrame:
     """A build's records without their texts: source, the `by` columns, num_tokens and copies."""
-    allowed = archive.of_languages(languages).where(extension_allowed())
+    allowed = archive.of_languages(languages).where(archive.extension_allowed())
     archive_files = tally_texts(allowed, by, gate, "sha256" if with_sha256 else None)
     repo_files = with_language(tally_candidates(repos, gate).where(F.col("outcome") == KEPT))
     sources = {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ironquarry.functions.blobs import OK
 from ironquarry.functions.languages import Languages, language_list
 from ironquarry.functions.tokens import Tokenizer
-from ironquarry.operators.archive import TEXT_KEY, extension_allowed, read_texts, tally_texts
+from ironquarry.operators.archive import TEXT_KEY, read_texts, tally_texts
 from ironquarry.operators.balance import lookup_join
 from ironquarry.operators.frames import total, union_sources, with_groups
 from ironquarry.operators.gate import DEFAULT_GATE, Gate
@@ -35,7 +35,8 @@ def estimate_archive_yield(
     if not 0 < rate <= 1:
         raise ValueError("the sampling rate must be above 0 and at most 1")
     languages = language_list(languages)
-    listing = archive.of_languages(languages).listing.withColumn("allowed", extension_allowed())
+    listing = archive.of_languages(languages).listing
+    listing = listing.withColumn("allowed", archive.extension_allowed())
     stratum = [*TEXT_KEY, "language", "allowed"]
     start = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *stratum), 11) / 2.0**53
     sizes = F.count("*").alias("listed"), F.floor(F.count("*") * rate + start).alias("sampled")
@@ -122,7 +123,7 @@ def predict_fetch_yield(
     """
     listed = archive.of_languages(languages)
     earlier = F.coalesce(F.col("visit_date").cast("date") < F.lit(crawled_before), F.lit(False))
-    training = listed.where(earlier & extension_allowed())
+    training = listed.where(earlier & archive.extension_allowed())
     past = tally_texts(training, ["language", _length_band()], gate)
     outcomes = past.groupBy(_charset(), "language", "band").agg(
         total("copies").alias("files"),
@@ -132,7 +133,7 @@ def predict_fetch_yield(
     history = materialize(outcomes, "fetch-history")
 
     place = ["blob_id", "repo_name", "path", "language"]
-    allowed = extension_allowed().cast("double").alias("keep_probability")
+    allowed = archive.extension_allowed().cast("double").alias("keep_probability")
     files = listed.listing.where(~earlier).select(*place, _charset(), _length_band(), allowed)
     files = _with_rate(files, history, ["charset"], "decoded", "files")
     files = _with_rate(files, history, ["language", "band"], "kept", "decoded")

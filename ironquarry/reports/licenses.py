@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ironquarry.functions.licenses import DEFAULT_POLICY, LicensePolicy, license_key
+from ironquarry.functions.licenses import LicensePolicy, license_key
 from ironquarry.operators.balance import lookup_join
 from ironquarry.operators.frames import total
 from ironquarry.operators.gate import DEFAULT_GATE, KEPT, Gate, quality_gate
@@ -12,10 +12,11 @@ from ironquarry.operators.repos import (
     dedup_by_content_id,
     filter_path_suffix,
     join_file_contents,
-    narrow_to_selected,
+    narrow_to_ids,
+    suffix_selected,
     tally_candidates,
 )
-from ironquarry.sources.tables import RepoTables
+from ironquarry.sources.tables import RepoRules, RepoTables
 
 
 def _distinct_names(name: str) -> Column:
@@ -23,16 +24,18 @@ def _distinct_names(name: str) -> Column:
     return F.sort_array(F.collect_set(F.nullif(name, F.lit(""))))
 
 
-def _chosen_contents(files: DataFrame, contents: DataFrame) -> DataFrame:
-    return join_file_contents(filter_path_suffix(dedup_by_content_id(files)), contents)
+def _chosen_contents(files: DataFrame, contents: DataFrame, rules: RepoRules) -> DataFrame:
+    chosen = filter_path_suffix(dedup_by_content_id(files), rules)
+    return join_file_contents(chosen, contents, rules)
 
 
 def license_rule_audit(
-    repos: RepoTables, gate: Gate = DEFAULT_GATE, policy: LicensePolicy = DEFAULT_POLICY
+    repos: RepoTables, policy: LicensePolicy, gate: Gate = DEFAULT_GATE
 ) -> DataFrame:
     """For each license key: the rule that labels it, its repositories and its records."""
-    chosen = _chosen_contents(*narrow_to_selected(repos.files, repos.contents))
-    kept = quality_gate(decode_base64_content(chosen), gate)
+    files, contents = narrow_to_ids(repos.files, repos.contents, suffix_selected(repos.rules))
+    chosen = _chosen_contents(files, contents, repos.rules)
+    kept = quality_gate(decode_base64_content(chosen, repos.rules), gate)
     kept_per_repo = kept.groupBy("repo_name").agg(F.count("*").alias("files"))
     key = license_key(F.col("license")).alias("license_key")
     declared = repos.licenses.groupBy("repo_name", key).agg(F.count("*").alias("copies"))
@@ -47,10 +50,11 @@ def license_rule_audit(
     )
 
 
-def license_conflicts(repos: RepoTables, policy: LicensePolicy = DEFAULT_POLICY) -> DataFrame:
+def license_conflicts(repos: RepoTables, policy: LicensePolicy) -> DataFrame:
     """Candidates that both permissive and other repositories hold, so that the winner decides."""
-    files, contents = narrow_to_selected(repos.files, repos.contents)
-    chosen = _chosen_contents(files, contents).select("id", F.col("repo_name").alias("chosen_repo"))
+    files, contents = narrow_to_ids(repos.files, repos.contents, suffix_selected(repos.rules))
+    chosen = _chosen_contents(files, contents, repos.rules)
+    chosen = chosen.select("id", F.col("repo_name").alias("chosen_repo"))
     permissive_repos = (
         repos.licenses.where(policy.permits(F.col("license")))
         .select("repo_name", F.lit(True).alias("permissive"))
@@ -73,7 +77,7 @@ def license_conflicts(repos: RepoTables, policy: LicensePolicy = DEFAULT_POLICY)
 
 
 def merge_license_rows(
-    repos: RepoTables, gate: Gate = DEFAULT_GATE, policy: LicensePolicy = DEFAULT_POLICY
+    repos: RepoTables, policy: LicensePolicy, gate: Gate = DEFAULT_GATE
 ) -> DataFrame:
     """One row per kept content, with all its licenses and the tokens that their rows repeat."""
     kept = tally_candidates(repos, gate).where(F.col("outcome") == KEPT)
@@ -85,7 +89,7 @@ def merge_license_rows(
     )
 
 
-def archive_license_check(listing: DataFrame, policy: LicensePolicy = DEFAULT_POLICY) -> DataFrame:
+def archive_license_check(listing: DataFrame, policy: LicensePolicy) -> DataFrame:
     """The archive's own labels set against what the policy makes of its detected license names.
 
     Files are counted per list of names first, so each distinct list is assessed only once.
@@ -94,7 +98,7 @@ def archive_license_check(listing: DataFrame, policy: LicensePolicy = DEFAULT_PO
     lists = listing.groupBy("language", "license_type", names).agg(F.count("*").alias("files"))
     verdict = (
         F.when(names.isNull() | (F.size(names) == 0), "no_names")
-        .when(F.forall(names, lambda name: policy.permits(name)), "all_permissive")
+        .when(policy.permits_all(names), "all_permissive")
         .when(F.exists(names, lambda name: policy.permits(name)), "mixed")
         .otherwise("none_permissive")
     )

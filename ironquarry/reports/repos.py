@@ -1,9 +1,13 @@
 """What the repository tables yield, what deduplication and the filters cost, and what is amiss."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ironquarry.functions.languages import SELECTED_EXTENSIONS, UNSELECTED_EXTENSIONS
+from ironquarry.functions.languages import (
+    SELECTED_EXTENSIONS,
+    UNSELECTED_EXTENSIONS,
+    extract_extension,
+)
 from ironquarry.operators.balance import lookup_join
 from ironquarry.operators.components import connected_components, first_at_random
 from ironquarry.operators.frames import count_violations, total, union_sources, with_groups
@@ -17,15 +21,16 @@ from ironquarry.operators.gate import (
     quality_gate,
 )
 from ironquarry.operators.repos import (
-    MAX_FILE_BYTES,
+    assess_contents,
     decode_base64_content,
     dedup_by_content_id,
     filter_path_suffix,
     join_file_contents,
-    assess_contents,
-    narrow_to_selected,
+    narrow_to_ids,
+    one_row_per_license_row,
     suffix_selected,
     tally_candidates,
+    tally_encoded,
     with_decoded_bytes,
     with_language,
 )
@@ -45,51 +50,66 @@ def repo_ingest_stats(repos: RepoTables, gate: Gate = DEFAULT_GATE) -> DataFrame
     )
 
 
-def repo_filter_funnel(repos: RepoTables, gate: Gate = DEFAULT_GATE) -> DataFrame:
-    """How many files remain after each stage from the raw listing to the records."""
-    is_text = ~F.col("binary")
-    fits = is_text & (F.col("size") < MAX_FILE_BYTES)
-    contents = repos.contents.select(
-        "id",
-        F.lit(True).alias("stored"),
-        is_text.alias("is_text"),
-        fits.alias("fits"),
-        F.when(fits, F.col("content")).alias("content"),
-    )
-    license_rows = repos.licenses.groupBy("repo_name").agg(F.count("*").alias("license_rows"))
-    chosen = dedup_by_content_id(repos.files).select(
-        "id", "repo_name", suffix_selected().alias("selected")
-    )
-    selected, kept = F.col("selected"), F.col("outcome") == KEPT
-    files = (
-        lookup_join(chosen, license_rows, ["repo_name"], census=repos.files)
-        .join(contents, "id", "left")
-        .withColumn("content", F.when(selected, F.col("content")))
+def repo_rejects(repos: RepoTables, gate: Gate = DEFAULT_GATE) -> DataFrame:
+    """Every candidate that gives no record, once per license row, with the first check it fails."""
+    candidates = tally_encoded(repos).withColumn("is_absent", F.col("content").isNull())
+    reason = (
+        F.when(F.col("is_absent"), NO_CONTENT)
+        .when(F.col("outcome") == NO_CONTENT, "undecodable")
+        .otherwise(gate.failure())
     )
-    stages = {
-        "listed": repos.files.select(F.count("*")).scalar(),
-        "deduplicated": F.count("*"),
-        "has_contents": F.count("stored"),
-        "not_binary": F.count_if("is_text"),
-        "suffix": F.count_if(F.col("is_text") & selected),
-        "size": F.count_if(F.col("fits") & selected),
-        "decoded": F.count_if(F.col("outcome") != NO_CONTENT),
-        "gated": F.count_if(kept),
-        "licensed": total(F.coalesce("license_rows", F.lit(1)), kept),
-    }
-    counts = assess_contents(files, gate).agg(*(n.alias(name) for name, n in stages.items()))
+    dropped = assess_contents(candidates, gate, repos.rules).where(F.col("outcome") != KEPT)
+    rejects = dropped.select("id", "repo_name", "path", "license", reason.alias("reason"), "copies")
+    return one_row_per_license_row(rejects, repos.licenses)
+
+
+def _funnel_stages(files: DataFrame, first_number: int, **stages: Column) -> DataFrame:
+    counts = files.agg(*(count.alias(name) for name, count in stages.items()))
     rows = (
         F.struct(F.lit(number), F.lit(name), F.col(name).alias("remaining"))
-        for number, name in enumerate(stages, start=1)
+        for number, name in enumerate(stages, start=first_number)
     )
     return counts.select(F.inline(F.array(*rows))).toDF("stage_no", "stage", "remaining")
 
 
+def repo_filter_funnel(repos: RepoTables, gate: Gate = DEFAULT_GATE) -> DataFrame:
+    """How many files remain after each stage from the raw listing to the records.
+
+    The first six stages are counted on narrow columns. Only the files that pass them get a content.
+    """
+    rules, is_text = repos.rules, ~F.col("binary")
+    selected, kept = is_text & suffix_selected(rules), F.col("outcome") == KEPT
+    flags = repos.contents.select("id", "binary", "size", F.lit(True).alias("stored"))
+    by_metadata = _funnel_stages(
+        dedup_by_content_id(repos.files).join(flags, "id", "left"),
+        first_number=1,
+        listed=repos.files.select(F.count("*")).scalar(),
+        deduplicated=F.count("*"),
+        has_contents=F.count("stored"),
+        not_binary=F.count_if(is_text),
+        suffix=F.count_if(selected),
+        size=F.count_if(selected & (F.col("size") < rules.max_bytes)),
+    )
+
+    files, contents = narrow_to_ids(repos.files, repos.contents, suffix_selected(rules))
+    license_rows = repos.licenses.groupBy("repo_name").agg(F.count("*").alias("license_rows"))
+    chosen = filter_path_suffix(dedup_by_content_id(files), rules)
+    licensed = lookup_join(chosen, license_rows, ["repo_name"], census=repos.files)
+    by_content = _funnel_stages(
+        assess_contents(join_file_contents(licensed, contents, rules), gate, rules),
+        first_number=7,
+        decoded=F.count_if(F.col("outcome") != NO_CONTENT),
+        gated=F.count_if(kept),
+        licensed=total(F.coalesce("license_rows", F.lit(1)), kept),
+    )
+    return by_metadata.union(by_content)
+
+
 def dedup_lost_contents(
     files: DataFrame, contents: DataFrame, gate: Gate = DEFAULT_GATE
 ) -> DataFrame:
     """Usable contents that a build loses because a copy under a foreign suffix wins."""
-    files, contents = narrow_to_selected(files, contents)
+    files, contents = narrow_to_ids(files, contents, suffix_selected())
     foreign = files.where(~suffix_selected()).groupBy("id").agg(F.max("path").alias("chosen_path"))
     best_selected = dedup_by_content_id(filter_path_suffix(files))
     lost = best_selected.join(foreign, "id").where(F.col("chosen_path") > F.col("path"))
@@ -101,14 +121,13 @@ def missed_suffix_yield(
     files: DataFrame, contents: DataFrame, gate: Gate = DEFAULT_GATE
 ) -> DataFrame:
     """What suffixes in another case, and the mainframe suffixes that select nothing, would add."""
-    passed_over = with_language(dedup_by_content_id(files).where(~suffix_selected()))
-    missed = passed_over.where(
-        F.col("id").isNotNull()
-        & F.col("extension").isin(*SELECTED_EXTENSIONS, *UNSELECTED_EXTENSIONS)
-    )
+    extension = extract_extension(F.col("path"))
+    is_missed = ~suffix_selected() & extension.isin(*SELECTED_EXTENSIONS, *UNSELECTED_EXTENSIONS)
+    files, contents = narrow_to_ids(files, contents, is_missed)
+    missed = with_language(dedup_by_content_id(files).where(F.col("id").isNotNull() & is_missed))
     usable = F.col("outcome") == KEPT
     return (
-        assess_contents(join_file_contents(missed, contents, "left"), gate)
+        assess_contents(join_file_contents(missed, contents, how="left"), gate)
         .groupBy("extension")
         .agg(
             F.count("*").alias("files"),

@@ -79,6 +79,8 @@ ARCHIVE_META = _schema(
     length_bytes=_NUMBER,
 )
 
+_LINES = _schema(upload_id=_NUMBER, file_name=_TEXT, line_no=_NUMBER, line_text=_TEXT)
+
 TABLE_SCHEMAS = {
     "archive_meta": ARCHIVE_META,
     "archive_blobs": _schema(blob_id=_TEXT, data=BinaryType()),
@@ -87,7 +89,8 @@ TABLE_SCHEMAS = {
     "repo_licenses": _schema(repo_name=_TEXT, license=_TEXT),
     "plain_files": _schema(file_id=_NUMBER, language=_TEXT, content=_TEXT),
     "published_corpus": RECORD,
-    "upload_lines": _schema(upload_id=_NUMBER, file_name=_TEXT, line_no=_NUMBER, line_text=_TEXT),
+    "upload_lines": _LINES,
+    "freeform_lines": _LINES,
     "tokenizer_merges": _schema(merge_rank=_NUMBER, left_piece=_TEXT, right_piece=_TEXT),
 }
 

@@ -9,6 +9,7 @@ from typing import Protocol
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,11 +35,14 @@ class BlobStore(Protocol):
     ) -> DataFrame:
         """Add each row's packed object as `data`, null if the store lacks it.
 
-        `rows` were derived from `listing`, which is cheap to scan and tells how many objects are
+        `rows` were derived from `listing`, which is cheap to scan and tells which objects are
         wanted and which ones very often. With `condense`, `data` is that function of the object,
         worked out where the object lies.
         """
 
+    def narrowed_to(self, listing: DataFrame) -> "BlobStore":
+        """A store that has the objects of a short listing, and reads little else to fetch them."""
+
 
 @dataclass(frozen=True)
 class BlobTable:
@@ -53,11 +57,24 @@ class BlobTable:
         if fits_broadcast(objects):
             rows = use_all_cores(rows, texts=objects)
         else:
-            objects = prune_to_keys(objects, listing, "blob_id", listing.count())
+            objects = prune_to_keys(objects, listing, "blob_id")
         if condense:
             objects = objects.withColumn("data", condense(F.col("data")))
         return lookup_join(rows, objects, ["blob_id"], census=listing)
 
+    def narrowed_to(self, listing: DataFrame) -> "BlobTable":
+        """Only the files that hold a listed object. A scan of the id column alone finds them."""
+        if len(self.table.inputFiles()) < 2:
+            return self
+        try:
+            file = self.table.metadataColumn("_metadata")["file_path"]
+        except AnalysisException:
+            return self
+        ids = self.table.select("blob_id", file.alias("file"))
+        holders = prune_to_keys(ids, listing, "blob_id")
+        paths = [row.file for row in holders.select("file").distinct().collect()]
+        return BlobTable(self.table.where(file.isin(paths)))
+
 
 @dataclass(frozen=True)
 class BlobFolder:
@@ -71,6 +88,9 @@ class BlobFolder:
     root: str
     threads: int = 16
 
+    def narrowed_to(self, listing: DataFrame) -> "BlobFolder":
+        return self
+
     def fetch(
         self, rows: DataFrame, listing: DataFrame, condense: Condense | None = None
     ) -> DataFrame:

@@ -1,9 +1,11 @@
 """JSON Lines outputs. An output is a folder of part files, in no particular order."""
 
+import re
 from collections import Counter
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +17,10 @@ from ironquarry.sources import storage
 
 SUFFIX = ".jsonl"
 
+# What Spark and this library put into an output: files of lines, and notes that hold none.
+_PART_FILE = re.compile(r"part-\d+.*\.json(\.(gz|bz2|deflate|lz4|snappy|zst))?")
+_BOOKKEEPING = re.compile(r"_SUCCESS|_finished|_stream|\..+\.crc|\.(draft|replaced)-.*[0-9a-f]{32}")
+
 Paths = str | Sequence[str]
 
 
@@ -24,7 +30,7 @@ def _path_list(paths: Paths) -> list[str]:
 
 def write_jsonl(rows: DataFrame, path: str) -> None:
     """Replace the output by one object per row, with every key and with nulls as null."""
-    storage.replacing_writer(rows, path).json(path, ignoreNullFields=False)
+    storage.replace_output(rows, path, partial(DataFrameWriter.json, ignoreNullFields=False))
 
 
 def language_output(root: str, language: str) -> str:
@@ -52,7 +58,8 @@ def write_jsonl_by_language(rows: DataFrame, root: str, languages: Sequence[str]
     counts = dict(zip(languages, written.get["rows"]))
     for name in languages:
         if not counts[name]:
-            write_jsonl(empty_frame(rows.sparkSession, rows.schema), language_output(root, name))
+            nothing, path = empty_frame(rows.sparkSession, rows.schema), language_output(root, name)
+            storage.replacing_writer(nothing, path).json(path)
     return counts
 
 
@@ -62,20 +69,41 @@ def read_output(spark: SparkSession, paths: Paths, schema: StructType = RECORD)
     return reader.schema(schema).json([storage.literal_path(path) for path in _path_list(paths)])
 
 
+def _require_visible(path: str) -> None:
+    if path.rpartition("/")[2].startswith(("_", ".")):
+        raise ValueError(f"{path} has a hidden name, so Spark would skip it")
+
+
+def _require_jsonl_inside(spark: SparkSession, folder: str) -> None:
+    for name in storage.list_names(spark, folder):
+        if _BOOKKEEPING.fullmatch(name) or _PART_FILE.fullmatch(name):
+            continue
+        path = f"{folder}/{name}"
+        _require_visible(path)
+        if storage.is_folder(spark, path):
+            _require_jsonl_inside(spark, path)
+        elif not name.endswith(SUFFIX):
+            raise ValueError(f"{path} does not end in {SUFFIX}")
+
+
 def require_jsonl_paths(spark: SparkSession, paths: Paths) -> None:
-    """Raise for the first path that is missing, not named `*.jsonl`, or only partly written."""
+    """Raise for the first path that is missing, not named `*.jsonl`, or only partly written.
+
+    The same goes for every file in a folder, apart from Spark's part files and markers.
+    """
     if not paths:
         raise ValueError("at least one JSON Lines path is needed")
     for path in _path_list(paths):
-        name = path.rstrip("/").rpartition("/")[2]
+        path = path.rstrip("/")
         if not storage.exists(spark, path):
             raise FileNotFoundError(path)
-        if not name.endswith(SUFFIX):
+        if not path.endswith(SUFFIX):
             raise ValueError(f"{path} does not end in {SUFFIX}")
-        if name.startswith(("_", ".")):
-            raise ValueError(f"{path} has a hidden name, so Spark would skip it")
+        _require_visible(path)
         if storage.is_unfinished(spark, path):
             raise ValueError(f"{path} is the output of a job that has not finished")
+        if storage.is_folder(spark, path):
+            _require_jsonl_inside(spark, path)
 
 
 def _scan_lines(spark: SparkSession, paths: Paths) -> DataFrame:

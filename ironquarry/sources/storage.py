@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -18,10 +19,14 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def escape_name(value: str) -> str:
+    """A value as Spark writes it in the name of a folder."""
+    return re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", value)
+
+
 def partition_folder(root: str, column: str, value: str) -> str:
     """The folder in which a write that is partitioned by `column` puts the rows of `value`."""
-    escaped = re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", value)
-    return f"{root}/{column}={escaped}"
+    return f"{root}/{column}={escape_name(value)}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -30,6 +35,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, location = _locate(spark, path)
+    return files.getFileStatus(location).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names in a folder, sorted; none if the folder is absent."""
     files, location = _locate(spark, folder)
@@ -43,13 +53,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    (files, old), (_, new) = _locate(spark, path), _locate(spark, new_path)
+    if files.exists(new) or not files.rename(old, new):
+        raise FileExistsError(f"cannot rename {path} to {new_path}")
+
+
 def is_unfinished(spark: SparkSession, path: str) -> bool:
     """Whether the path is or holds a folder that a Spark job has not finished writing.
 
     A running or killed job leaves a `_temporary` folder, and a failed one leaves nothing at all.
     """
-    files, location = _locate(spark, path)
-    if files.getFileStatus(location).isFile() or exists(spark, f"{path}/_SUCCESS"):
+    if not is_folder(spark, path) or exists(spark, f"{path}/_SUCCESS"):
         return False
     names = list_names(spark, path)
     inner = (f"{path}/{name}" for name in names if not name.startswith(("_", ".", "part-")))
@@ -113,6 +129,29 @@ class FreshFolder:
         self._files.deleteOnExit(self._location)
 
 
+def replace_output(
+    rows: DataFrame, path: str, save: Callable[[DataFrameWriter, str], None]
+) -> None:
+    """Write the rows with `save`, so that a failure leaves an earlier output as it was.
+
+    They are written beside a finished output and then take its place. That output is not deleted
+    but set aside as `.replaced-<name>-<id>`, for a retention policy to expire.
+    """
+    spark, writer = rows.sparkSession, replacing_writer(rows, path)
+    if not exists(spark, path) or is_unfinished(spark, path):
+        return save(writer, path)
+    files, location = _locate(spark, path)
+    parent = files.makeQualified(location).getParent().toString()
+    draft = FreshFolder(spark, parent, ".draft")
+    try:
+        save(writer, draft.path)
+    except Exception:
+        draft.remove()
+        raise
+    rename(spark, path, f"{parent}/.replaced-{location.getName()}-{uuid.uuid4().hex}")
+    rename(spark, draft.path, path)
+
+
 @cache
 def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="ironquarry-")

@@ -1,42 +1,90 @@
 """The input tables, read with their declared schemas."""
 
-from dataclasses import dataclass
+import os
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ironquarry.functions.languages import Languages, language_list
-from ironquarry.functions.licenses import DEFAULT_POLICY, LicensePolicy, parse_license_keys
+from ironquarry.functions.charsets import find_codec
+from ironquarry.functions.languages import (
+    ARCHIVE_EXTENSIONS,
+    REPO_EXTENSIONS,
+    Extensions,
+    Languages,
+    extension_fits_language,
+    language_list,
+)
+from ironquarry.functions.licenses import LicensePolicy, parse_license_keys
 from ironquarry.functions.tokens import MergeTokenizer, ModelTokenizer
 from ironquarry.operators.frames import empty_frame, union_sources
 from ironquarry.schemas import ARCHIVE_META, TABLE_SCHEMAS
 from ironquarry.sources import storage
 from ironquarry.sources.blob_store import BlobStore, BlobTable
 
+# The environment variable that may hold the permissive license names, with commas between them.
+LICENSES_VARIABLE = "IRONQUARRY_PERMISSIVE_LICENSES"
+
 
 @dataclass(frozen=True)
 class Archive:
-    """A code archive: the listing of crawled files and the store that has their bytes."""
+    """A code archive: its listing of files, the store of their bytes, and the extensions to take.
+
+    A row is filed under its `folder` if the listing has that column, and else under its language.
+    """
 
     listing: DataFrame
     blobs: BlobStore
+    extensions: Extensions = field(default_factory=ARCHIVE_EXTENSIONS.copy)
+
+    def filed_under(self) -> Column:
+        """The language by which a listing row is requested and counted."""
+        return F.col("folder" if "folder" in self.listing.columns else "language")
+
+    def extension_allowed(self) -> Column:
+        """Whether a listing row's extension fits the language that it is filed under."""
+        return extension_fits_language(self.filed_under(), F.col("extension"), self.extensions)
 
     def where(self, condition: Column) -> "Archive":
         """The part of the archive whose listing rows meet the condition."""
-        return Archive(self.listing.where(condition), self.blobs)
+        return replace(self, listing=self.listing.where(condition))
 
     def of_languages(self, languages: Languages) -> "Archive":
         """The part of the archive that is filed under these languages, spelled exactly."""
-        return self.where(F.col("language").isin(language_list(languages)))
+        return self.where(self.filed_under().isin(language_list(languages)))
+
+
+@dataclass(frozen=True)
+class RepoRules:
+    """Which repository files to take, and how their contents are stored.
+
+    A recorded size must be below `max_bytes`. `content_encoding` is base64, whose bytes are read
+    strictly in `charset`, or plain for contents that are text already.
+    """
+
+    extensions: Extensions = field(default_factory=REPO_EXTENSIONS.copy)
+    max_bytes: int = 2_000_000
+    content_encoding: str = "base64"
+    charset: str = "latin-1"
+
+    def __post_init__(self):
+        if self.content_encoding not in ("base64", "plain"):
+            raise ValueError(f"contents are base64 or plain, not {self.content_encoding}")
+        if not find_codec(self.charset):
+            raise ValueError(f"{self.charset} is not a charset")
+
+
+DEFAULT_REPO_RULES = RepoRules()
 
 
 @dataclass(frozen=True)
 class RepoTables:
-    """A dump of public repositories: paths, base64 contents by id, and declared licenses."""
+    """A dump of public repositories: paths, contents by id, declared licenses, and its rules."""
 
     files: DataFrame
     contents: DataFrame
     licenses: DataFrame
+    rules: RepoRules = DEFAULT_REPO_RULES
 
 
 @dataclass(frozen=True)
@@ -50,21 +98,23 @@ class Tables:
         path = storage.literal_path(f"{self.root}/{name}.parquet")
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
-    def archive(self) -> Archive:
-        return Archive(self.read("archive_meta"), BlobTable(self.read("archive_blobs")))
+    def archive(self, extensions: Extensions = ARCHIVE_EXTENSIONS) -> Archive:
+        return Archive(self.read("archive_meta"), BlobTable(self.read("archive_blobs")), extensions)
 
-    def repos(self) -> RepoTables:
-        return RepoTables(*map(self.read, ("repo_files", "repo_contents", "repo_licenses")))
+    def repos(self, rules: RepoRules = DEFAULT_REPO_RULES) -> RepoTables:
+        return RepoTables(*map(self.read, ("repo_files", "repo_contents", "repo_licenses")), rules)
 
     def tokenizer(self) -> MergeTokenizer:
         return MergeTokenizer(self.read("tokenizer_merges"))
 
     def license_policy(self) -> LicensePolicy:
-        """The policy in the folder's `permissive_licenses.txt`, or else the default one."""
+        """The policy in the folder's `permissive_licenses.txt`, or else in the environment."""
         path = f"{self.root}/permissive_licenses.txt"
-        if not storage.exists(self.spark, path):
-            return DEFAULT_POLICY
-        return read_license_policy(self.spark, path)
+        if storage.exists(self.spark, path):
+            return read_license_policy(self.spark, path)
+        if LICENSES_VARIABLE in os.environ:
+            return LicensePolicy(parse_license_keys(os.environ[LICENSES_VARIABLE]))
+        raise FileNotFoundError(f"list the permissive licenses in {path} or ${LICENSES_VARIABLE}")
 
 
 def read_license_policy(spark: SparkSession, path: str) -> LicensePolicy:
@@ -85,19 +135,36 @@ def write_language_partitions(listing: DataFrame, root: str) -> None:
     listing.write.partitionBy("language").parquet(root)
 
 
+def write_language_folders(listing: DataFrame, root: str) -> None:
+    """Store an archive listing at a new place the way a downloaded archive lies.
+
+    Each folder is named by an upper-cased language alone, and its rows keep their own spelling.
+    """
+    spark = listing.sparkSession
+    listing.withColumn("folder", F.upper("language")).write.partitionBy("folder").parquet(root)
+    for name in storage.list_names(spark, root):
+        if name.startswith("folder="):
+            storage.rename(spark, f"{root}/{name}", f"{root}/{name.removeprefix('folder=')}")
+
+
 def scan_language_partitions(spark: SparkSession, root: str, languages: Languages) -> DataFrame:
-    """The listing of the given languages. The folders of the others are not even listed.
+    """The listing of the given languages, with each row's `folder`. Others are not even listed.
 
-    A folder is named `language=<name>`, as `write_language_partitions` does it, or just `<name>`.
-    It gives its rows their language.
+    A folder named `language=<name>` gives its rows their language. In a folder named just `<name>`,
+    each row keeps its own.
     """
     if not storage.exists(spark, root):
         raise FileNotFoundError(root)
-    reader = spark.read.schema(ARCHIVE_META)
-    scans = [
-        reader.parquet(storage.literal_path(folder)).withColumn("language", F.lit(name))
-        for name in language_list(languages)
-        for folder in (storage.partition_folder(root, "language", name), f"{root}/{name}")
-        if storage.exists(spark, folder)
-    ]
-    return union_sources(scans or [empty_frame(spark, ARCHIVE_META)])
+    reader, scans = spark.read.schema(ARCHIVE_META), []
+    for name in language_list(languages):
+        language_by_folder = {
+            storage.partition_folder(root, "language", name): F.lit(name),
+            f"{root}/{name}": F.col("language"),
+            f"{root}/{storage.escape_name(name)}": F.col("language"),
+        }
+        for folder, language in language_by_folder.items():
+            if storage.exists(spark, folder):
+                rows = reader.parquet(storage.literal_path(folder))
+                scans.append(rows.withColumns({"language": language, "folder": F.lit(name)}))
+    nothing = empty_frame(spark, ARCHIVE_META).withColumn("folder", F.col("language"))
+    return union_sources(scans or [nothing])

@@ -1,12 +1,12 @@
 """Ingestion of sources while they are being delivered, each record exactly once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from ironquarry.functions.languages import Languages, language_list
-from ironquarry.functions.licenses import DEFAULT_POLICY, LicensePolicy
+from ironquarry.functions.languages import ARCHIVE_EXTENSIONS, Extensions, Languages, language_list
+from ironquarry.functions.licenses import LicensePolicy
 from ironquarry.operators import repos
 from ironquarry.operators.balance import fits_broadcast, prune_to_keys, repeat_rows
 from ironquarry.operators.gate import DEFAULT_GATE, Gate, quality_gate
@@ -14,10 +14,19 @@ from ironquarry.plans.build import build_corpus
 from ironquarry.sources import storage
 from ironquarry.sources.blob_store import BlobStore
 from ironquarry.sources.dataset import Dataset, StreamBatch
-from ironquarry.sources.tables import Archive
+from ironquarry.sources.tables import DEFAULT_REPO_RULES, Archive, RepoRules
 from ironquarry.streaming.arrivals import for_each_batch
 
 
+def _claim_output(spark: SparkSession, output: str, stream: str) -> None:
+    """Mark an empty output as the stream's own, and refuse one that anything else has written."""
+    marker = f"{output}/_stream"
+    if all(name.startswith(".") for name in storage.list_names(spark, output)):
+        storage.create_text(spark, marker, stream)
+    elif not storage.exists(spark, marker) or storage.read_text(spark, marker) != stream:
+        raise RuntimeError(f"{output} was not written under this checkpoint")
+
+
 def stream_archive_ingest(
     listing: DataFrame,
     blobs: BlobStore,
@@ -25,30 +34,35 @@ def stream_archive_ingest(
     checkpoint: str,
     languages: Languages = None,
     gate: Gate = DEFAULT_GATE,
+    extensions: Extensions = ARCHIVE_EXTENSIONS,
 ) -> DataStreamWriter:
     """Append the records of arriving listing rows to a JSON Lines output.
 
     Each batch is a small build into a folder of its own. It fetches only the blobs that it names,
-    and a batch that is replayed after a crash replaces its first attempt.
+    and one that is replayed after a crash is built only if it had not finished. An output belongs
+    to one checkpoint, and a job with any other fails without touching it.
     """
     languages = language_list(languages)
 
     def folder(number: int) -> str:
         return f"{output}/batch-{number:08}"
 
-    def build_batch(rows: DataFrame, number: int) -> None:
-        spark = rows.sparkSession
-        if storage.exists(spark, folder(number + 1)):
+    def build_batch(rows: DataFrame, batch: StreamBatch) -> None:
+        spark, own = rows.sparkSession, folder(batch.number)
+        _claim_output(spark, output, batch.stream)
+        if storage.exists(spark, folder(batch.number + 1)):
             raise RuntimeError(f"the checkpoint {checkpoint} is older than the output")
-        build_corpus(spark, folder(number), Archive(rows, blobs), languages, gate=gate)
+        if not storage.exists(spark, f"{own}/_SUCCESS"):
+            archive = Archive(rows, blobs.narrowed_to(rows), extensions)
+            build_corpus(spark, own, archive, languages, gate=gate)
 
-    return listing.writeStream.foreachBatch(build_batch).option("checkpointLocation", checkpoint)
+    return for_each_batch(listing, checkpoint, build_batch)
 
 
-def _stored_places(files: DataFrame, licenses: DataFrame, root: str) -> DataFrame:
+def _stored_places(files: DataFrame, licenses: DataFrame, rules: RepoRules, root: str) -> DataFrame:
     stored = Dataset(files.sparkSession, root, StructType())
     if not stored.exists():
-        places = repos.choose_places(files, licenses)
+        places = repos.choose_places(files, licenses, rules)
         stored.append(places, extended_schema=places.schema)
     return stored.read()
 
@@ -59,8 +73,9 @@ def stream_repo_ingest(
     licenses: DataFrame,
     output: str,
     checkpoint: str,
+    policy: LicensePolicy,
     gate: Gate = DEFAULT_GATE,
-    policy: LicensePolicy = DEFAULT_POLICY,
+    rules: RepoRules = DEFAULT_REPO_RULES,
 ) -> DataStreamWriter:
     """Append the records of arriving repository contents to the dataset at `output`.
 
@@ -68,14 +83,15 @@ def stream_repo_ingest(
     start, and kept with the checkpoint. A batch picks its own ids out of that table as it scans it,
     so the table is not shuffled again and again.
     """
-    places = _stored_places(files, licenses, f"{checkpoint}/places")
+    places = _stored_places(files, licenses, rules, f"{checkpoint}/places")
     most_copies = places.agg(F.max("copies")).first()[0] or 1
     target = Dataset(contents.sparkSession, output)
 
     def ingest_batch(rows: DataFrame, batch: StreamBatch) -> None:
-        own = places if fits_broadcast(places) else prune_to_keys(places, rows, "id", rows.count())
-        texts = repos.decode_base64_content(repos.join_file_contents(own, rows))
-        records = repos.normalize_repo_rows(quality_gate(texts, gate), policy, "copies")
-        target.append(repeat_rows(records, most_copies), batch)
+        own = places if fits_broadcast(places) else prune_to_keys(places, rows, "id")
+        encoded = repos.join_place_contents(own, rows, rules, most_copies)
+        texts = quality_gate(repos.decode_base64_content(encoded, rules), gate)
+        records = repos.normalize_repo_rows(texts, policy, "copies", rules=rules)
+        target.append(repeat_rows(records), batch)
 
     return for_each_batch(contents, checkpoint, ingest_batch)

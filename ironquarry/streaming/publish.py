@@ -26,8 +26,13 @@ def stream_publish_lines(
     set_aside = Dataset(lines.sparkSession, quarantine, QUARANTINED_LINE)
 
     def publish_batch(rows: DataFrame, batch: StreamBatch) -> None:
-        good = uploads.assess_lines(rows).where(F.col("reason").isNull())
-        published.append(uploads.as_records(good), batch)
-        set_aside.append(uploads.rejected_lines(rows), batch)
+        assessed, is_good = uploads.assess_lines(rows), F.col("reason").isNull()
+        bad_text = F.when(~is_good, F.col("line_text"))
+        assessed = assessed.withColumn("line_text", bad_text).persist()
+        try:
+            published.append(uploads.as_records(assessed.where(is_good)), batch)
+            set_aside.append(assessed.where(~is_good).select(QUARANTINED_LINE.names), batch)
+        finally:
+            assessed.unpersist()
 
     return for_each_batch(lines, checkpoint, publish_batch)

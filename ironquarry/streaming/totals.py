@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from ironquarry.functions.languages import Languages, language_list
+from ironquarry.functions.languages import ARCHIVE_EXTENSIONS, Extensions, Languages, language_list
 from ironquarry.operators.gate import DEFAULT_GATE, Gate
 from ironquarry.reports.archive import daily_archive_counts
 from ironquarry.sources.blob_store import BlobStore
@@ -87,11 +87,13 @@ def stream_daily_archive_counts(
     checkpoint: str,
     languages: Languages = None,
     gate: Gate = DEFAULT_GATE,
+    extensions: Extensions = ARCHIVE_EXTENSIONS,
 ) -> DataStreamWriter:
     """Keep count of the files that a running crawl lists, loses and keeps, by day and language."""
     languages, counts = language_list(languages), daily_counts_table(listing.sparkSession, table)
 
     def count_batch(rows: DataFrame, batch: StreamBatch) -> None:
-        counts.upsert(daily_archive_counts(Archive(rows, blobs), languages, gate), batch)
+        archive = Archive(rows, blobs.narrowed_to(rows), extensions)
+        counts.upsert(daily_archive_counts(archive, languages, gate), batch)
 
     return for_each_batch(listing, checkpoint, count_batch)

@@ -1,7 +1,9 @@
 """Slow and plain versions of the queries that SQL cannot state. A method is named for its query."""
 
+import base64
 import hashlib
 import math
+import os
 import re
 import statistics
 import zlib
@@ -9,6 +11,7 @@ from collections import Counter, defaultdict
 from functools import cache, cached_property
 
 import pyarrow.parquet as pq
+import tokenizers
 
 from ironquarry.functions.languages import ARCHIVE_EXTENSIONS, DEFAULT_LANGUAGES
 from ironquarry.queries import repos_sql
@@ -166,6 +169,54 @@ class BruteForce:
     def ingest_archive(self, languages=DEFAULT_LANGUAGES):
         return [only(file, *RECORD.names) for file in self.kept(languages)]
 
+    def ingest_archive_folders(self):
+        folders = [*DEFAULT_LANGUAGES, "JCL"]
+        spellings = {file["language"] for file in self.files if file["language"].upper() in folders}
+        return self.ingest_archive(spellings)
+
+    def build_corpus_custom_rules(self):
+        allowed = {
+            "COBOL": [*ARCHIVE_EXTENSIONS["COBOL"], "copy", "sqb"],
+            "REXX": ARCHIVE_EXTENSIONS["REXX"],
+            "RPGLE": ["rpgle", "sqlrpgle", "rpgleinc"],
+        }
+        files = [f for f in self.listed() if f["normalized_extension"] in allowed[f["language"]]]
+        records = [only(file, *RECORD.names) for file in [*files, *self.wider_repo_files()]]
+        return [record for record in records if not gate_failure(record["content"] or "")]
+
+    def wider_repo_files(self):
+        suffixes = "jcl proc cntl pli pl1 plinc plc asm mac mlc cpy bms map".split()
+        languages = dict(zip(suffixes, ["JCL"] * 3 + ["PL/I"] * 4 + ["HLASM"] * 4 + ["BMS"] * 2))
+        places = f"""
+        FROM ({repos_sql.DEDUP_BY_CONTENT_ID}) JOIN repo_contents USING (id)
+        LEFT JOIN ({repos_sql.CLASSIFY_LICENSE}) USING (repo_name)
+        WHERE NOT "binary" AND size < 5000000 AND path LIKE '%.%' AND content IS NOT NULL
+        """
+        for row in run_sql(self.folder, places).to_pylist():
+            suffix = row["path"].rpartition(".")[2]
+            symbols = re.sub("[^A-Za-z0-9+/=]", "", row["content"])
+            is_sound = row["content"].isascii() and re.fullmatch("[^=]*={0,2}", symbols)
+            if suffix in languages and is_sound and len(symbols) % 4 == 0:
+                _, text = decode(base64.b64decode(symbols), "utf-8")
+                yield dict.fromkeys(RECORD.names, "") | {
+                    "content": text,
+                    "repo_name": row["repo_name"],
+                    "file_path": row["path"],
+                    "language": languages[suffix],
+                    "extension": suffix,
+                    "license_type": row["license_type"] or "no_license",
+                    "licenses": row["licenses"] or [],
+                    "host_url": "https://github.com",
+                    "source": "bigquery",
+                    "num_tokens": count_words(text or ""),
+                }
+
+    def build_corpus_pretrained_tokenizer(self):
+        model = tokenizers.Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+        twin = BruteForce(self.folder)
+        twin.count_pieces = cache(lambda text: len(model.encode(text, add_special_tokens=False)))
+        return twin.build_corpus_model_tokens()
+
     def archive_ingest_stats(self):
         rows = []
         for language in [*DEFAULT_LANGUAGES, "HLASM"]:

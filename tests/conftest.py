@@ -1,9 +1,15 @@
 import pytest
 
-from ironquarry.operators import balance, components, repos
+from ironquarry.operators import balance, components
 from ironquarry.session import create_session
+from ironquarry.sources.tables import LICENSES_VARIABLE
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import LICENSE_KEYS, write_tables
+
+
+@pytest.fixture(autouse=True)
+def permissive_licenses(monkeypatch):
+    monkeypatch.setenv(LICENSES_VARIABLE, ",".join(LICENSE_KEYS))
 
 
 @pytest.fixture(scope="session")
@@ -46,7 +52,6 @@ def as_if_large(settings, monkeypatch):
     monkeypatch.setattr(balance, "CENSUS_RATE", 1.0)
     monkeypatch.setattr(balance, "ROWS_PER_SLICE", 4)
     monkeypatch.setattr(components, "MAX_LEFTOVER_EDGES", 2)
-    monkeypatch.setattr(repos, "RARE_SHARE", 1.0)
 
 
 @pytest.fixture(scope="session")

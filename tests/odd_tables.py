@@ -73,6 +73,8 @@ def _archive(pick):
         "members": (packed + gzip.compress(b"END\n"), "us-ascii"),
         "cut": (packed[:-6], "UTF-8"),
         "checksum": (packed[:-8] + bytes(4) + packed[-4:], "UTF-8"),
+        "padded": (packed + bytes(3), "UTF-8"),
+        "header": (packed[:3] + b"\x02" + packed[4:10] + b"??" + packed[10:], "UTF-8"),
         "plain": (program().encode(), "UTF-8"),
         "nothing": (b"", "UTF-8"),
     }
@@ -202,6 +204,8 @@ def _uploads():
     def line(**values):
         return json.dumps(record(**values))
 
+    deep = "[" * 1_100 + "]" * 1_100
+    outsize = [f'"deep": {deep}', f'"long": 0.{"1" * 1_100}', f'"{"k" * 50_001}": 1']
     bad_lines = [
         line()[:-9],
         line() + line(),
@@ -223,6 +227,12 @@ def _uploads():
         '{"licenses": "MIT"}',
         '{"licenses": ["MIT", 1]}',
         '{"licenses": [["MIT"]]}',
+        r'{"\ud800": 1, "\ud801": 2}',
+        r'{"content": "a\ud800b"}',
+        r'{"content": "\\ud83d\ude00"}',
+        f'{{"content": {deep}}}',
+        f'{{"num_tokens": 1.{"0" * 1_100}}}',
+        f'{{"extra": {deep[:-1]}}}',
     ]
     uploads = {
         1: {"a.jsonl": [line(), "", line(), " \t\r"], "b c.jsonl": [line(licenses=["x", None])]},
@@ -234,6 +244,8 @@ def _uploads():
         7: {"a.jsonl": [line(source=None, content=TEXTS[8]) + "\r", line(repo_name=None)]},
         8: {"a.jsonl": [' { "\\u0063ontent" : "\\u0000\\/", "num_tokens": -9223372036854775808 }']},
         9: {"a.jsonl": [line(file_path="new.cbl", licenses=names) for names in (None, [], [None])]},
+        10: {"a.jsonl": [f"{line(file_path='big.cbl')[:-1]}, {extra}}}" for extra in outsize]},
+        11: {"a.jsonl": [r'{"content": "\\ud800 \ud83d\uDE00"}']},
     }
     uploads |= {100 + n: {"a.jsonl": [line(), bad]} for n, bad in enumerate(bad_lines)}
     return [

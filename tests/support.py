@@ -11,7 +11,23 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ironquarry.functions.licenses import LicensePolicy
+from ironquarry.functions.tokens import WORDS
+from ironquarry.operators.gate import Gate
+from ironquarry.queries.shared_sql import with_license_keys
 from ironquarry.schemas import RECORD, TABLE_SCHEMAS
+from ironquarry.sources.tables import LICENSES_VARIABLE
+
+# A few real licenses, and enough made-up ones for a list of realistic length.
+LICENSE_KEYS = (
+    *("mit", "apache-2.0", "isc", "unlicense", "zlib", "cc-by-4.0", "public domain"),
+    *(f"house-{number}.0" for number in range(300)),
+)
+POLICY = LicensePolicy(LICENSE_KEYS)
+
+
+def word_gate(**limits):
+    return Gate(**limits, tokenizer=WORDS)
 
 
 def given_tables(scale):
@@ -76,6 +92,7 @@ def values_of(result, column):
 
 
 def run_sql(folder, sql):
+    sql = with_license_keys(sql, map(str.strip, os.environ[LICENSES_VARIABLE].split(",")))
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)

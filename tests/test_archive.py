@@ -1,13 +1,15 @@
 """Blob stores and decoding. The damaged blobs here are made up for the tests."""
 
 import gzip
+import hashlib
+import random
+import tracemalloc
 
 import pytest
 from pyspark.errors import PythonException
 
 from ironquarry.functions import batches, blobs
 from ironquarry.operators.archive import decode_charset, fetch_blobs, ingest_archive
-from ironquarry.operators.gate import Gate
 from ironquarry.sources.blob_store import BlobFolder, BlobTable
 from ironquarry.sources.tables import (
     Archive,
@@ -16,7 +18,7 @@ from ironquarry.sources.tables import (
     write_language_partitions,
 )
 from tests.brute_force import BruteForce
-from tests.support import assert_same_rows, frame, rows_of, values_of, write_table
+from tests.support import assert_same_rows, frame, rows_of, values_of, word_gate, write_table
 
 
 def listing(spark, *blob_ids):
@@ -41,6 +43,7 @@ def test_charsets_decode_strictly(spark):
         (b"", "hex", "unknown_charset", None),
         (b"a", "unicode_escape", "unknown_charset", None),
         (b"a", "utf\x008", "unknown_charset", None),
+        (b"a", "utf-8?", "unknown_charset", None),
         (b"a", "", "unknown_charset", None),
         (b"a", None, "unknown_charset", None),
     ]
@@ -89,10 +92,40 @@ def test_small_chunks_change_nothing(spark, odd_folder, monkeypatch, settings):
     assert_same_rows(records, BruteForce(odd_folder).ingest_archive())
 
 
+def test_huge_blob_is_measured_exactly_in_little_memory():
+    member, members = b"A" * (2**20 - 3) + b" B\n", 200
+    packed, digest = gzip.compress(member * 20) * 10, hashlib.sha256()
+    for _ in range(members):
+        digest.update(member)
+    tracemalloc.start()
+    summary = blobs.summarize_blob(packed)
+    decoded = blobs.decode_blob(packed, "UTF-8", lambda _: False, with_words=True, with_sha256=True)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert summary == ("ok", members << 20, digest.hexdigest())
+    assert decoded == ("ok", None, members, 2 * members, digest.hexdigest(), None)
+    assert peak < 20 << 20
+
+
+@pytest.mark.parametrize("charset", ["UTF-8", "UTF-16", "UTF-16-LE", "UTF-7"])
+def test_chunks_may_end_inside_a_character_a_word_or_a_line_end(charset, monkeypatch):
+    monkeypatch.setattr(blobs, "CHUNK_BYTES", 3)
+    monkeypatch.setattr(blobs, "_PACKED_BYTES_AT_ONCE", 5)
+    draw, stated = random.Random(0), charset.removesuffix("-LE")
+    for length in range(200):
+        text = "".join(draw.choices("ab \r\n\x85\u3000\U0001f600", k=length % 20))
+        raw = text.encode(charset)
+        packed = gzip.compress(raw[:5]) + gzip.compress(raw[5:])
+        found = blobs.decode_blob(packed, stated, lambda _: True, with_words=True)
+        assert found.text == text
+        assert (found.lines, found.words) == (len(text.splitlines()), len(text.split()))
+
+
 def test_empty_file_fails_even_without_a_minimum(spark):
     stored = [("empty", gzip.compress(b"")), ("short", gzip.compress(b"a"))]
     store = BlobTable(frame(spark, stored, "archive_blobs"))
-    records = ingest_archive(Archive(listing(spark, "empty", "short"), store), gate=Gate(0))
+    archive = Archive(listing(spark, "empty", "short"), store)
+    records = ingest_archive(archive, gate=word_gate(min_lines=0))
     assert values_of(records, "content") == ["a"]
 
 
@@ -101,12 +134,12 @@ def test_only_requested_language_folders_are_read(spark, tmp_path):
     root = str(tmp_path / "listing")
     rows = [{"blob_id": "a", "language": name} for name in [*names, "COBOL"]]
     write_language_partitions(frame(spark, rows, "archive_meta"), root)
-    write_table(f"{root}/REXX/train-0.parquet", "archive_meta", [{"blob_id": "b"}])
-    names.append("REXX")
+    write_table(f"{root}/REXX/train-0.parquet", "archive_meta", [{"language": "Rexx"}])
 
-    scanned = scan_language_partitions(spark, root, [*names, "absent"])
-    assert sorted(values_of(scanned, "language")) == sorted(names)
-    assert len(scanned.inputFiles()) == len(names)
+    scanned = scan_language_partitions(spark, root, [*names, "REXX", "absent"])
+    assert sorted(values_of(scanned, "folder")) == sorted([*names, "REXX"])
+    assert sorted(values_of(scanned, "language")) == sorted([*names, "Rexx"])
+    assert len(scanned.inputFiles()) == len(names) + 1
     assert values_of(scan_language_partitions(spark, root, "007"), "language") == ["007"]
     assert rows_of(scan_language_partitions(spark, root, "absent")) == []
     with pytest.raises(FileNotFoundError):

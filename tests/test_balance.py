@@ -51,10 +51,22 @@ def test_many_copies_are_made_by_many_tasks(spark, as_if_large):
     assert largest_share(repeated) < 0.3
 
 
-def test_keys_are_broadcast_only_up_to_a_limit(spark):
-    table, wanted = spark.range(100), spark.range(10)
-    assert prune_to_keys(table, wanted, "id", 10).count() == 10
-    assert prune_to_keys(table, wanted, "id", balance.MAX_BROADCAST_KEYS + 1) is table
+def test_only_the_payload_of_a_much_copied_row_is_sent_to_many_tasks(spark, as_if_large):
+    rows = frame(spark, [("a", 401), ("a", 5), ("b", 1), ("c", 9)], "key string, copies long")
+    payloads = frame(spark, [("a", "A"), ("b", "B")], "key string, text string")
+    repeated = repeat_rows(balance.join_in_lots(rows, payloads, "key")).select("text")
+    assert_same_rows(repeated, [{"text": "A"}] * 406 + [{"text": "B"}])
+    assert largest_share(repeated) < 0.45
+
+
+def test_key_filter_weakens_gradually_and_never_drops_a_wanted_row(spark, monkeypatch):
+    monkeypatch.setattr(balance, "FILTER_WORDS", 256)
+    table, passed = spark.range(200_000), []
+    for wanted in (100, 1_200, 10_000):
+        pruned = prune_to_keys(table, spark.range(wanted), "id")
+        assert pruned.where(F.col("id") < wanted).count() == wanted
+        passed.append((pruned.count() - wanted) / (200_000 - wanted))
+    assert passed[0] < 0.002 and passed[1] < 0.03 and passed[2] < 0.6
 
 
 def test_rows_are_dealt_out_only_for_enough_text(spark):

@@ -1,18 +1,24 @@
 import json
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
-from ironquarry.operators.gate import Gate
-from ironquarry.plans.build import build_corpus, export_language_splits
+from ironquarry.plans import build, resume
 from ironquarry.plans.publish import publish_files
-from ironquarry.plans.resume import ResumableBuild, build_units
+from ironquarry.plans.resume import ResumableBuild
 from ironquarry.schemas import EXPORT_RECORD, RECORD
+from ironquarry.sources.blob_store import BlobFolder
 from ironquarry.sources.jsonl import language_output, read_output
 from ironquarry.sources.tables import Tables
 from tests.brute_force import BruteForce
-from tests.support import assert_same_rows, rows_of, values_of
+from tests.support import POLICY, assert_same_rows, rows_of, values_of, word_gate
+
+build_corpus = partial(build.build_corpus, gate=word_gate(), policy=POLICY)
+build_units = partial(resume.build_units, gate=word_gate(), policy=POLICY)
+export_language_splits = partial(build.export_language_splits, gate=word_gate())
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +53,8 @@ def test_build_replaces_its_output_and_reports(spark, tables, expected, tmp_path
     assert report.records | {"total": report.total} == counts
     cobol = expected.listed(["COBOL"])
     assert sum(report.outcomes["COBOL"].values()) == len(cobol)
-    assert report.outcomes["COBOL"]["bad_extension"] == sum(not file["allowed"] for file in cobol)
+    skipped = sum(not file["allowed"] for file in cobol)
+    assert report.outcomes["COBOL"]["skipped_extension"] == skipped
 
 
 def test_build_leaves_out_the_repositories_by_default(spark, tables, expected, tmp_path):
@@ -64,6 +71,25 @@ def test_build_without_records_leaves_an_empty_output(spark, tables, tmp_path, l
     assert rows_of(read_output(spark, output)) == []
 
 
+def test_failed_build_leaves_the_earlier_output(spark, tables, expected, tmp_path):
+    output = str(tmp_path / "corpus.jsonl")
+    build_corpus(spark, output, tables.archive())
+    unreachable = replace(tables.archive(), blobs=BlobFolder(str(tmp_path / "unmounted")))
+    with pytest.raises(PySparkException, match="unmounted"):
+        build_corpus(spark, output, unreachable)
+    assert_same_rows(read_output(spark, output), expected.ingest_archive())
+    assert [path.name for path in tmp_path.iterdir()] == ["corpus.jsonl"]
+
+    build_corpus(spark, output, tables.archive(), [])
+    [set_aside] = tmp_path.glob(".replaced-corpus.jsonl-*")
+    assert_same_rows(objects_in(set_aside), expected.ingest_archive())
+
+
+def test_repository_files_need_a_license_policy(spark, tables, tmp_path):
+    with pytest.raises(ValueError, match="license policy"):
+        build_corpus(spark, str(tmp_path), None, [], tables.repos(), policy=None)
+
+
 def test_build_does_not_replace_other_files(spark, tables, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     with pytest.raises(FileExistsError):
@@ -82,7 +108,8 @@ def test_export_replaces_only_the_requested_languages(spark, tables, expected, t
     assert all(list(line) == EXPORT_RECORD.names for line in lines)
     assert_same_rows(lines, expected.export_language_splits(["PL/I"]))
 
-    assert export_language_splits(archive, root, "PL/I", Gate(min_lines=10_001)) == {"PL/I": 0}
+    too_strict = word_gate(min_lines=10_001)
+    assert export_language_splits(archive, root, "PL/I", gate=too_strict) == {"PL/I": 0}
     assert rows_of(read_output(spark, language_output(root, "PL/I"), EXPORT_RECORD)) == []
     assert files_in(language_output(root, "REXX")) == untouched
     assert_same_rows(objects_in(root), rexx)
@@ -118,6 +145,9 @@ def test_interrupted_build_is_finished_by_the_next_run(spark, tables, expected,
 def test_build_is_not_resumed_under_other_settings(spark, tables, expected, tmp_path):
     build = ResumableBuild(spark, str(tmp_path))
     build.run(build_units(spark, tables.archive(), "PL/I"))
+    stricter = word_gate(min_lines=20)
+    with pytest.raises(ValueError, match="other settings"):
+        build.run(build_units(spark, tables.archive(), ["JCL", "PL/I"], gate=stricter))
     with pytest.raises(ValueError, match="other settings"):
-        build.run(build_units(spark, tables.archive(), ["JCL", "PL/I"], gate=Gate(min_lines=20)))
+        build.run(build_units(spark, tables.archive({"PL/I": ["pli"]}), "PL/I"))
     assert_same_rows(build.read().drop("run_no"), expected.ingest_archive(["PL/I"]))

@@ -2,15 +2,16 @@ import pytest
 
 from ironquarry.cli import main
 from ironquarry.sources.dataset import read_published
+from ironquarry.sources.jsonl import read_output
 from tests.brute_force import BruteForce
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, write_table
+from tests.support import assert_same_rows, values_of, write_table
 
 
 def test_release_from_the_command_line(spark, odd_folder, tmp_path, capsys):
     corpus, dataset = str(tmp_path / "corpus.jsonl"), str(tmp_path / "dataset")
     records = BruteForce(odd_folder).build_corpus()
-    assert main(["build", odd_folder, corpus, "--include-repos"]) == 0
+    assert main(["build", odd_folder, corpus, "--include-repos", "--words"]) == 0
     assert f"total: {len(records)} records" in capsys.readouterr().out
 
     assert main(["check", corpus]) == 0
@@ -20,10 +21,29 @@ def test_release_from_the_command_line(spark, odd_folder, tmp_path, capsys):
     assert capsys.readouterr().out.endswith("\n0 rows added\n")
     assert main(["compact", dataset]) == 0
     assert read_published(spark, dataset).count() == len(set(map(repr, records)))
-    assert main(["recount", dataset, "--min-lines", "20000"]) == 0
+    (tmp_path / "licenses.txt").write_text("gpl-3.0")
+    assert main(["relabel", dataset, str(tmp_path / "licenses.txt")]) == 0
+    zlib = read_published(spark, dataset).where("source = 'bigquery' AND licenses = array('zlib')")
+    assert set(values_of(zlib, "license_type")) == {"no_license"}
+    assert main(["recount", dataset, "--min-lines", "20000", "--words"]) == 0
     assert read_published(spark, dataset).isEmpty()
 
 
+def test_build_under_the_caller_s_own_rules(spark, odd_folder, tmp_path, capsys):
+    command = ["build", odd_folder, str(tmp_path / "corpus.jsonl"), "--include-repos"]
+    assert main(command) == 1
+    assert "how to count tokens" in capsys.readouterr().err
+
+    rules = """--words --max-bytes 5000000 --charset UTF-8
+        --extensions COBOL=cbl,cob,cobol,cpy,ccp,wks,pco,copy,sqb
+        --extensions RPGLE=rpgle,sqlrpgle,rpgleinc
+        --repo-suffixes JCL=jcl,proc,cntl --repo-suffixes PL/I=pli,pl1,plinc,plc
+        --repo-suffixes HLASM=asm,mac,mlc,cpy --repo-suffixes BMS=bms,map"""
+    assert main([*command, *rules.split()]) == 0
+    expected = BruteForce(odd_folder).build_corpus_custom_rules()
+    assert_same_rows(read_output(spark, command[2]), expected)
+
+
 def test_refusals_are_explained(spark, tmp_path, capsys):
     # The second line is broken on purpose.
     (tmp_path / "rows.jsonl").write_text('{}\n{"content": 5}\n')
@@ -46,7 +66,8 @@ def test_refusals_are_explained(spark, tmp_path, capsys):
 def test_streaming_job_catches_up_and_stops(spark, odd_folder, tmp_path, job, table):
     landing, output, state = (tmp_path / name for name in ("landing", "output", "state"))
     write_table(landing / "0.parquet", table, odd_tables()[table])
-    assert main(["stream", job, str(landing), str(output), str(state), "--tables", odd_folder]) == 0
+    folders = map(str, (landing, output, state))
+    assert main(["stream", job, *folders, "--tables", odd_folder, "--words"]) == 0
     assert any(part.stat().st_size for part in output.rglob("part-*"))
 
 

@@ -8,7 +8,7 @@ from ironquarry.operators.archive import ingest_archive
 from ironquarry.operators.repos import ingest_repos
 from ironquarry.queries.catalog import QUERIES
 from ironquarry.sources.tables import Tables
-from tests.support import plan_of
+from tests.support import POLICY, plan_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -23,7 +23,7 @@ def shuffles_of(result, *columns):
 
 
 def test_repository_ingestion_stays_in_the_jvm_and_does_each_step_once(spark, odd_folder):
-    plan = plan_of(ingest_repos(Tables(spark, odd_folder).repos()))
+    plan = plan_of(ingest_repos(Tables(spark, odd_folder).repos(), POLICY))
     assert "Python" not in plan
     assert plan.count("unbase64") == 1
     assert plan.count("regexp_extract_all") == 2
@@ -31,9 +31,33 @@ def test_repository_ingestion_stays_in_the_jvm_and_does_each_step_once(spark, od
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
-def test_contents_are_shuffled_once(spark, odd_folder, monkeypatch):
-    monkeypatch.setattr("ironquarry.operators.balance.ROWS_PER_SLICE", 2_000)
-    assert shuffles_of(ingest_repos(Tables(spark, odd_folder).repos()), "content", "bytes") == 1
+@pytest.mark.parametrize("rows_per_slice", [4, 2_000], ids=["many-copies", "few-copies"])
+def test_contents_are_shuffled_once(spark, odd_folder, monkeypatch, rows_per_slice):
+    monkeypatch.setattr("ironquarry.operators.balance.ROWS_PER_SLICE", rows_per_slice)
+    records = ingest_repos(Tables(spark, odd_folder).repos(), POLICY)
+    assert shuffles_of(records, "content", "bytes") == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "union_sources",
+        "repo_rejects",
+        "repo_filter_funnel",
+        "missed_suffix_yield",
+        "unlisted_extension_yield",
+    ],
+)
+def test_payloads_are_pruned_before_their_shuffle(spark, odd_folder, name, settings, monkeypatch):
+    settings("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr("ironquarry.operators.balance.FILTER_WORDS", 2)
+    nodes, shuffles = [QUERIES[name](spark, odd_folder)._jdf.queryExecution().executedPlan()], []
+    for node in nodes:
+        nodes += map(node.children().apply, range(node.children().size()))
+        carries_payload = re.search(r"\b(content|data)#", node.output().toString())
+        if node.nodeName() == "Exchange" and carries_payload:
+            shuffles.append(node.toString())
+    assert shuffles and all(re.search("BroadcastHashJoin .* LeftSemi", each) for each in shuffles)
 
 
 def test_archive_ingestion_shuffles_packed_blobs_once_and_no_text(spark, odd_folder):

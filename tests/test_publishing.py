@@ -1,11 +1,15 @@
 """Publishing of JSON Lines. The broken lines here are made up for the tests."""
 
 import json
+import random
 from contextlib import suppress
+from decimal import Decimal
 
 import pytest
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
-from ironquarry.operators.gate import Gate
+from ironquarry.functions.outsize_json import abridge
+from ironquarry.operators import inference
 from ironquarry.operators.uploads import accepted_records, read_jsonl
 from ironquarry.plans import publish, upkeep
 from ironquarry.plans.publish import UploadRefused, publish_files, publish_inferred_files
@@ -26,6 +30,7 @@ from tests.support import (
     rows_of,
     run_sql,
     values_of,
+    word_gate,
     write_tables,
 )
 
@@ -84,6 +89,20 @@ def test_bad_paths_are_refused_before_anything_is_written(spark, dataset, upload
     assert not (tmp_path / "dataset").exists()
 
 
+@pytest.mark.parametrize("stray", ["_b.jsonl", "c.txt", "more/.d.jsonl", "_more/e.jsonl"])
+def test_no_file_of_a_folder_is_skipped_or_slipped_in(spark, dataset, upload, tmp_path, stray):
+    folder = tmp_path / "batch.jsonl"
+    (folder / "more").mkdir(parents=True)
+    for name in ("a.jsonl", "more/a.jsonl"):
+        upload(f"batch.jsonl/{name}", record())
+    assert publish_files(spark, dataset, str(folder)) == 2
+
+    (folder / stray).parent.mkdir(exist_ok=True)
+    upload(f"batch.jsonl/{stray}", record())
+    with pytest.raises(ValueError, match="hidden name|does not end in"):
+        publish_files(spark, dataset, str(folder))
+
+
 @pytest.mark.parametrize("bad", [b'{"num_tokens": "5"}', b'{"content": "cut', b'{"a": "\xff"}'])
 def test_one_bad_line_refuses_the_whole_call(spark, dataset, upload, bad):
     good = upload("good.jsonl", record())
@@ -133,9 +152,41 @@ def test_numbers_are_typed_as_they_are_written(spark):
         "1e30": "float",
         "10000000000000000000.0": "float",
     }
-    line = "{" + ", ".join(f'"{number}": {number}' for number in types) + "}"
-    found = rows_of(infer_upload_schema(lines_of(spark, line)))
-    assert {row["field_name"]: row["json_type"] for row in found} == types
+    for numbers in (types, types | {"1" * 2_000: "integer", "1e" + "0" * 2_000: "float"}):
+        line = "{" + ", ".join(f'"{number}": {number}' for number in numbers) + "}"
+        found = rows_of(infer_upload_schema(lines_of(spark, line)))
+        assert {row["field_name"]: row["json_type"] for row in found} == numbers
+
+
+def strict_object(line):
+    def unrepeated(pairs):
+        if len(dict(pairs)) < len(pairs):
+            raise ValueError("repeated key")
+        return dict(pairs)
+
+    with suppress(ValueError):
+        value = json.loads(line, object_pairs_hook=unrepeated)
+        return value if isinstance(value, dict) else None
+
+
+def test_second_check_agrees_with_the_standard_library():
+    def emptied(value, levels):
+        if isinstance(value, dict):
+            return {key: emptied(inner, levels - 1) for key, inner in value.items() if levels}
+        if isinstance(value, list):
+            return [emptied(inner, levels - 1) for inner in value if levels]
+        return value
+
+    sound = r'{ "a" : [ 1 , [ { "b" : null } ] , { } ] , "b" : { "a" : -0.5e3 , "c" : "\n" } }'
+    draw, spare = random.Random(0), [*sound.split(), r'"\u0061"', "01", '"', "", "", "\t", "\f"]
+    for _ in range(20_000):
+        tokens = sound.split()
+        for at in draw.sample(range(len(tokens) + 1), draw.randint(0, 2)):
+            tokens[at : at + draw.randint(0, 3)] = [draw.choice(spare)]
+        line = " ".join(tokens)
+        members = abridge(line)
+        found = members and {key: json.loads(text) for key, text in members.items()}
+        assert found == emptied(strict_object(line), 2), line
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, upload, settings):
@@ -153,7 +204,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, upload, settings)
         lambda tables, root: publish.publish_new_only(root, uploaded(tables)),
         lambda tables, root: publish.upsert_published(root, uploaded(tables)),
         lambda tables, root: upkeep.compact_published(tables.spark, root),
-        lambda tables, root: upkeep.recount_published(tables.spark, root, Gate()),
+        lambda tables, root: upkeep.recount_published(tables.spark, root, word_gate()),
     ],
     ids=["new_only", "upsert", "compact", "recount"],
 )
@@ -187,17 +238,66 @@ def test_upsert_rewrites_only_the_folders_with_replaced_rows(spark, dataset, upl
     assert_same_rows(read_published(spark, dataset), [newer, *others])
 
 
+def as_json(value, kind):
+    """A stored value as the JSON value that it stands for."""
+    if value is None or not isinstance(kind, VariantType | ArrayType | MapType | StructType):
+        return value
+    if isinstance(kind, VariantType):
+        return value.toPython()
+    if isinstance(kind, ArrayType):
+        return [as_json(inner, kind.elementType) for inner in value]
+    if isinstance(kind, MapType):
+        return {key: as_json(inner, kind.valueType) for key, inner in value.items()}
+    members = {}
+    for column, stored in zip(kind, value):
+        inner, role = as_json(stored, column.dataType), column.metadata.get("json_role")
+        if role is None:
+            members[column.metadata.get("json_key", column.name)] = inner
+        elif inner:
+            members |= json.loads(inner) if role == "_line" else inner
+    return members
+
+
+def canonical(value):
+    """Without null members, with sorted keys, and with whole numbers as exact integers."""
+    if isinstance(value, dict):
+        return {key: canonical(value[key]) for key in sorted(value) if value[key] is not None}
+    if isinstance(value, list):
+        return list(map(canonical, value))
+    if isinstance(value, float | Decimal):
+        return int(value) if value == int(value) else float(value)
+    return value
+
+
+def assert_holds_exactly(published, objects):
+    stored = [canonical(as_json(row, published.schema)) for row in published.collect()]
+    assert sorted(map(repr, stored)) == sorted(repr(canonical(item)) for item in objects)
+
+
 def test_inferred_schema_holds_every_shape(spark, dataset, upload):
-    shapes = upload(
-        "shapes.jsonl",
+    objects = [
         {"n": 1, "x": 1, "mixed": 5, "tags": [], "at": {"a.b": True}, "none": None, "void": {}},
         {"n": 2, "x": 2.5, "mixed": ["a"], "tags": [{"OBJECT<`": 1}], "N": "big", "": 0},
-    )
-    assert publish_inferred_files(spark, dataset, shapes) == 2
-    absent = dict.fromkeys(["_2", "N", "at", "none", "void"])
-    first = {"n_2": 1, "x": 1.0, "mixed": "5", "tags": [], "at": {"a.b": True}, "void": "{}"}
-    second = {"n_2": 2, "x": 2.5, "mixed": '["a"]', "tags": [{"OBJECT<`": 1}], "N": "big", "_2": 0}
-    assert_same_rows(read_published(spark, dataset), [absent | first, absent | second])
+        {"mixed": "5", "huge": 12345678901234567890123, "near": 2**53 + 1},
+        {"huge": 1, "near": 0.5, "deep": json.loads("[" * 40 + "1" + "]" * 40)},
+        {"n": 3, "beyond": 10**40 + 1},
+        {"n": 4, "k" * 50_001: "0" * 50},
+    ]
+    assert publish_inferred_files(spark, dataset, upload("shapes.jsonl", *objects)) == 6
+    published = read_published(spark, dataset)
+    assert_holds_exactly(published, objects)
+    types = {"N": "string", "n_2": "bigint", "x": "double", "huge": "decimal(38,0)"}
+    assert (types | {"mixed": "variant", "near": "variant"}).items() <= set(published.dtypes)
+
+
+def test_keys_that_grow_with_the_data_do_not_become_fields(spark, dataset, upload, monkeypatch):
+    monkeypatch.setattr(inference, "MAX_COLUMNS", 2)
+    objects = [{"id": n, "symbols": {f"s{n}": {"at": n}}, f"own{n}": [n]} for n in range(300)]
+    for _ in range(2):
+        publish_inferred_files(spark, dataset, upload("maps.jsonl", *objects))
+    published, any_keys = read_published(spark, dataset), "map<string,variant>"
+    assert published.dtypes == [("id", "bigint"), ("symbols", any_keys), ("_other", any_keys)]
+    assert_holds_exactly(published, objects * 2)
 
 
 def test_inferred_schema_grows_but_loses_nothing(spark, dataset, upload):
@@ -230,13 +330,25 @@ def test_inferred_publishing_leaves_out_broken_uploads(spark, tmp_path):
     assert_same_rows(publishing.publish_inferred_schema(spark, folder), [{"n": 1}, {"n": None}])
 
 
-def test_inferred_publishing_keeps_every_key_and_text_of_the_given_uploads(spark):
-    folder = given_tables("sf0.01")
-    refused = f"FROM ({publishing_sql.REJECTED_UPLOAD_LINES}) WHERE reason <> 'wrong_type'"
-    lines = run_sql(folder, f"FROM upload_lines ANTI JOIN ({refused}) USING (upload_id)")
-    objects = [json.loads(line) for line in lines["line_text"].to_pylist() if line.strip()]
+@pytest.mark.parametrize(
+    "query, table",
+    [
+        (publishing.publish_inferred_schema, "upload_lines"),
+        (publishing.publish_freeform_uploads, "freeform_lines"),
+    ],
+)
+def test_inferred_publishing_keeps_every_value_of_the_given_uploads(spark, query, table):
+    folder, accepted = given_tables("sf0.01"), []
+    for _, lines in groups(BruteForce(folder).table(table), "upload_id"):
+        objects = [strict_object(line["line_text"]) for line in lines if line["line_text"].strip()]
+        if None not in objects and all(line["file_name"].endswith(".jsonl") for line in lines):
+            accepted += objects
+    assert accepted
+    assert_holds_exactly(query(spark, folder), accepted)
 
-    published = publishing.publish_inferred_schema(spark, folder)
-    assert set(published.columns) == set().union(*objects)
-    texts = [{"content": item.get("content")} for item in objects]
-    assert_same_rows(published.select("content"), texts)
+
+def test_inferred_publishing_survives_the_odd_uploads(spark, odd_folder):
+    refused = f"FROM ({publishing_sql.REJECTED_UPLOAD_LINES}) WHERE reason <> 'wrong_type'"
+    lines = run_sql(odd_folder, f"FROM upload_lines ANTI JOIN ({refused}) USING (upload_id)")
+    objects = sum(bool(line.strip()) for line in lines["line_text"].to_pylist())
+    assert publishing.publish_inferred_schema(spark, odd_folder).count() == objects

@@ -1,5 +1,6 @@
 """Every ready-made query with a fixed result, against its SQL or its brute-force version."""
 
+import base64
 import inspect
 from functools import cache
 
@@ -14,7 +15,15 @@ from ironquarry.queries import (
 )
 from ironquarry.queries.catalog import QUERIES
 from tests.brute_force import BruteForce
-from tests.support import assert_matches_sql, assert_same_rows, given_tables
+from tests.support import (
+    LICENSE_KEYS,
+    assert_matches_sql,
+    assert_same_rows,
+    given_tables,
+    program,
+    values_of,
+    write_tables,
+)
 
 SQL = {
     name.lower(): text
@@ -29,6 +38,7 @@ OPEN_ENDED = {
     "approx_length_quantiles",
     "estimate_archive_yield",
     "predict_fetch_yield",
+    "publish_freeform_uploads",
     "publish_inferred_schema",
 }
 
@@ -57,3 +67,20 @@ def test_on_odd_tables_with_the_plans_for_large_ones(spark, name, odd_folder, as
 @every_query
 def test_on_empty_tables(spark, name, empty_folder):
     check(spark, name, empty_folder)
+
+
+def test_every_supplied_license_key_labels_its_records(spark, tmp_path):
+    content = base64.b64encode(program().encode()).decode()
+    folder = write_tables(
+        tmp_path,
+        repo_files=[(key, key, "a.jcl") for key in LICENSE_KEYS],
+        repo_contents=[(key, content, False, 1) for key in LICENSE_KEYS],
+        repo_licenses=[(key, f" {key.upper()}") for key in LICENSE_KEYS],
+    )
+    expected = [
+        ("classify_license", "license_type", "permissive"),
+        ("build_corpus", "license_type", "permissive"),
+        ("license_rule_audit", "matched_by", "key"),
+    ]
+    for name, column, value in expected:
+        assert values_of(QUERIES[name](spark, folder), column) == [value] * len(LICENSE_KEYS)

@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from ironquarry.queries import publishing_sql, repos_sql
 from ironquarry.queries.shared_sql import RECORD_COLUMNS
+from ironquarry.sources.blob_store import BlobTable
 from ironquarry.sources.dataset import StreamBatch, read_published
 from ironquarry.sources.jsonl import read_output
 from ironquarry.sources.tables import Tables
@@ -12,7 +13,7 @@ from ironquarry.streaming import ingest, publish, totals
 from ironquarry.streaming.arrivals import catch_up, read_arrivals
 from tests.brute_force import BruteForce
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, frame, write_table
+from tests.support import POLICY, assert_matches_sql, assert_same_rows, frame, write_table
 
 WINNERS = f"""
 SELECT * FROM ({repos_sql.DEDUP_BY_CONTENT_ID})
@@ -60,11 +61,38 @@ def test_archive_ingest(spark, odd_folder, deliver, output, tmp_path):
     assert_same_rows(read_output(spark, output), BruteForce(odd_folder).ingest_archive())
 
 
+def test_new_checkpoint_cannot_replace_a_single_batch(spark, odd_folder, output, tmp_path):
+    blobs, listing = Tables(spark, odd_folder).archive().blobs, odd_tables()["archive_meta"]
+
+    def run(name, rows):
+        write_table(tmp_path / name / "0.parquet", "archive_meta", rows)
+        arrivals = read_arrivals(spark, "archive_meta", str(tmp_path / name))
+        catch_up(ingest.stream_archive_ingest(arrivals, blobs, output, f"{tmp_path}/{name}-state"))
+
+    run("first", listing)
+    with pytest.raises(StreamingQueryException, match="not written under this checkpoint"):
+        run("second", listing[:3])
+    assert_same_rows(read_output(spark, output), BruteForce(odd_folder).ingest_archive())
+
+
+def test_small_batch_reads_only_the_files_that_it_names(spark, tmp_path):
+    for part in range(10):
+        blobs = [(f"{part}-{number}", b"") for number in range(20)]
+        write_table(tmp_path / "a store" / f"{part}.parquet", "archive_blobs", blobs)
+    store = BlobTable(spark.read.parquet(str(tmp_path / "a store")))
+    batch = frame(spark, [{"blob_id": name} for name in ("3-1", "7-0", "gone")], "archive_meta")
+    narrowed = store.narrowed_to(batch).table
+    assert {row.blob_id[0] for row in narrowed.collect()} == {"3", "7"}
+    scan = narrowed._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 2
+
+
 def test_repo_ingest(spark, odd_folder, deliver, output, as_if_large):
     repos = Tables(spark, odd_folder).repos()
 
     def job(contents, checkpoint):
-        return ingest.stream_repo_ingest(contents, repos.files, repos.licenses, output, checkpoint)
+        at_rest = repos.files, repos.licenses
+        return ingest.stream_repo_ingest(contents, *at_rest, output, checkpoint, POLICY)
 
     deliver("repo_contents", job)
     assert_matches_sql(read_published(spark, output), odd_folder, repos_sql.INGEST_REPOS)
