@@ -170,7 +170,9 @@ def outline(host: str, html: str) -> tuple[list[tuple], list[tuple[int, str]]]:
     """
     page = _Outliner(_number(host or html))
     page.feed(html)
-    page.close()
+    # A page that was cut off inside a tag or a comment leaves that unread, and it is no text.
+    if not re.match("<[A-Za-z/!?]", page.rawdata):
+        page.close()
     page.end_block()
     branches = [
         (each.node, each.parent, role, _number(" ".join(each.children)), each.link_characters)

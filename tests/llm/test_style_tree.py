@@ -73,6 +73,7 @@ def test_entropies_of_a_small_site(spark):
 def test_single_pages_by_their_markup(spark):
     cases = {
         None: "",
+        "<p>Cut off<div class='x": "Cut off",
         "plain &lt;text&gt; &#x1F642;&eacute;": "plain <text> 🙂é",
         "<title>t</title><script>a='</p>'</script>"
         "<p>a\n\t b<br>c<i>d</i>&nbsp;<p> <p>e": "a b cd\n\ne",
