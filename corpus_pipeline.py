@@ -13,13 +13,15 @@ from ironquarry.llm.exact_dedup import drop_exact_copies
 from ironquarry.llm.mixing import mix_sources, tidiness
 from ironquarry.llm.queries import round_trip_digests
 from ironquarry.llm.simhash import drop_near_duplicates
-from ironquarry.llm.toxicity import drop_toxic
+from ironquarry.llm.toxicity import drop_toxic, train_classifier
 from ironquarry.sources.storage import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what reaches its language's threshold. Without labels of both kinds, all rows stay."""
-    return drop_toxic(docs, corpus.Corpus(spark, sf_dir).training_labels("toxic"))
+    tables = corpus.Corpus(spark, sf_dir)
+    labels = tables.training_labels("toxic")
+    return drop_toxic(docs, labels, train_classifier(tables.documents(), labels))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
