@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ironquarry.llm.texts import whole_text
 from ironquarry.operators.balance import lookup_join
 from ironquarry.operators.components import connected_components
-from ironquarry.operators.frames import with_costly_column
+from ironquarry.operators.frames import union_sources, with_costly_column
 from ironquarry.sources.storage import materialize
 
 # Articles, auxiliaries, pronouns, prepositions and conjunctions of each language.
@@ -110,26 +110,33 @@ def fingerprint(signatures: Column) -> Column:
 
 
 def _postings(sets: DataFrame, spots: SpotSigs) -> DataFrame:
-    """Lists each set under its rarest signatures, of which any similar set shares at least one."""
-    place = spots.partition(F.col("spots"))
-    needed = F.floor(F.size("spots") * (1 - spots.threshold + _SLACK)).cast("int") + 1
-    spot = F.explode("spots").alias("spot")
-    each = sets.select("set", place.alias("place"), needed.alias("n"), spot)
+    """Lists each set under its rarest signatures, of which any similar set shares at least one.
+
+    `extent` has the set's size and the number of its signatures from the listed one on.
+    """
+    place, size = spots.partition(F.col("spots")).alias("place"), F.size("spots").alias("size")
+    each = sets.select("set", place, size, F.explode("spots").alias("spot"))
+    needed = F.floor(F.col("size") * (1 - spots.threshold + _SLACK)).cast("int") + 1
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "spot")))
+    extent = F.struct("size", (F.col("size") - F.col("rank")).alias("rest"))
     return (
         lookup_join(each, each.groupBy("spot").count(), ["spot"])
-        .groupBy("set", "place", "n")
-        .agg(F.slice(by_rarity, 1, F.col("n")).alias("rarest"))
-        .select("set", "place", F.inline("rarest"))
-        .where(F.col("count") > 1)
+        .groupBy("set", "place", "size")
+        .agg(F.slice(by_rarity, 1, needed).alias("rarest"))
+        .select("set", "place", "size", F.posexplode("rarest").alias("rank", "rare"))
+        .where(F.col("rare.count") > 1)
         .withColumn("place", F.explode(F.array("place", F.col("place") + 1)))
-        .select("set", F.xxhash64("place", "spot").alias("list"))
+        .select("set", F.xxhash64("place", "rare.spot").alias("list"), extent.alias("extent"))
     )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, spots: SpotSigs) -> DataFrame:
-    candidates = materialize(pairs.select("left", "right").distinct(), "candidates")
-    compared = candidates
+    """The (left, right) sets that match, out of pairs of postings of the same list."""
+    # Where two sets first meet, they can have no more in common than either has signatures left.
+    left, right = F.col("left.extent"), F.col("right.extent")
+    needed = (left.size + right.size) * (spots.threshold / (1 + spots.threshold) - _SLACK)
+    hopeful = pairs.where(F.least(left.rest, right.rest) >= needed).select("left.set", "right.set")
+    compared = candidates = materialize(hopeful.toDF("left", "right").distinct(), "candidates")
     for side in ("left", "right"):
         named = sets.select(F.col("set").alias(side), F.col("spots").alias(f"{side}_spots"))
         compared = lookup_join(compared, named, [side], census=candidates)
@@ -143,23 +150,39 @@ def _with_leaders(rows: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(led, "led")
 
 
-def _links(sets: DataFrame, spots: SpotSigs) -> DataFrame:
-    """Enough links to connect all similar sets, without pairing up a large group of near copies.
+def _count_unconnected_pairs(members: DataFrame) -> float:
+    size = F.col("count").cast("double")
+    groups = members.groupBy("list", "leader").count()
+    lists = groups.groupBy("list").agg((F.sum(size) ** 2 - F.sum(size**2)).alias("twice"))
+    return (lists.agg(F.sum("twice")).first()[0] or 0) / 2
 
-    First every set is compared with the head of each of its lists. That connects most of such a
-    group, and afterwards only sets that are not connected yet need to be compared.
-    """
-    postings = materialize(_postings(sets, spots), "postings")
-    heads = postings.groupBy("list").agg(F.min("set").alias("head"))
-    tails = lookup_join(postings, heads, ["list"]).where(F.col("set") != F.col("head"))
-    to_heads = _verified(tails.withColumnsRenamed({"head": "left", "set": "right"}), sets, spots)
 
-    members = _with_leaders(tails.drop("head"), to_heads)
+def _unconnected_pairs(members: DataFrame) -> DataFrame:
     groups = members.select("list", F.col("leader").alias("other")).distinct()
     left = members.join(groups, "list").where(F.col("leader") < F.col("other"))
-    right = members.select("list", F.col("leader").alias("other"), F.col("set").alias("right"))
-    apart = left.withColumnRenamed("set", "left").join(right, ["list", "other"])
-    return to_heads.union(_verified(apart, sets, spots))
+    posting = F.struct("set", "extent")
+    right = members.select("list", F.col("leader").alias("other"), posting.alias("right"))
+    return left.withColumn("left", posting).join(right, ["list", "other"])
+
+
+def _links(sets: DataFrame, spots: SpotSigs) -> DataFrame:
+    """Enough links to connect all similar sets, without pairing up a large group of near copies.
+
+    In each pass a random set of every list is compared with the others and leaves the list. That
+    soon connects such a group. Once passes stop paying, the pairs still apart are all compared.
+    """
+    members = materialize(_postings(sets, spots).withColumn("leader", F.col("set")), "postings")
+    posting = F.struct("set", "leader", "extent")
+    head = F.min_by(posting, F.struct(F.xxhash64("list", "set"), "set"))
+    links, apart, before = [], _count_unconnected_pairs(members), math.inf
+    while members.count() < apart < 0.9 * before:
+        heads = members.groupBy("list").agg(head.alias("left"))
+        tails = lookup_join(members, heads, ["list"]).where(F.col("set") != F.col("left.set"))
+        pairs = tails.where(F.col("leader") != F.col("left.leader")).withColumn("right", posting)
+        links.append(_verified(pairs, sets, spots))
+        members = _with_leaders(tails.drop("left", "leader"), union_sources(links))
+        apart, before = _count_unconnected_pairs(members), apart
+    return union_sources([*links, _verified(_unconnected_pairs(members), sets, spots)])
 
 
 def fingerprint_documents(docs: DataFrame, spots: SpotSigs = SpotSigs()) -> DataFrame:
