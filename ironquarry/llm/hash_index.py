@@ -14,7 +14,6 @@ import hashlib
 import json
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, replace
-from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -42,8 +41,11 @@ _CENSUS_BITS = 8
 
 _ENTRY = pa.schema({"key": "int64", "text": "binary", "copies": "int64", "last_id": "int64"})
 _PAGE = _ENTRY.append(pa.field("sha256", "binary")).append(pa.field("bytes", "int64"))
+_BUCKET = pa.field("bucket", "int64")
 _ENTRY_OVERHEAD = 64
 
+_DEPTH_OF_BUCKET = "(length(bin(bucket)) - 1)"
+
 
 def _normalized(texts: pa.Array) -> list[bytes]:
     return pc.ascii_lower(texts).cast(pa.large_binary()).to_pylist()
@@ -98,28 +100,36 @@ class Directory:
         return 1 << depths | keys >> KEY_BITS - depths
 
     def locate(self, entries: DataFrame) -> DataFrame:
-        """The entries with the `bucket` of their `key`, and its `depth`."""
+        """The entries with the `bucket` of their `key`."""
         shared = entries.sparkSession.sparkContext.broadcast(self)
 
         def look_up(keys: pa.Array) -> pa.Array:
             return pa.array(shared.value.buckets_of(keys.to_numpy()))
 
-        located = entries.withColumn("bucket", F.arrow_udf(look_up, "long")("key"))
-        return located.withColumn("depth", F.length(F.bin("bucket")) - 1)
+        return entries.withColumn("bucket", F.arrow_udf(look_up, "long")("key"))
 
 
 def _larger(one: int | None, other: int | None) -> int | None:
     return other if one is None or (other is not None and other > one) else one
 
 
-def _combine(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _offered_entries(docs: DataFrame, layout: Layout, directory: Directory) -> DataFrame:
     """One entry per distinct text of each batch, so a much-copied text is shuffled only rarely."""
-    for batch in batches:
-        seen = {}
-        for text, doc_id in zip(_normalized(batch["text"]), batch["doc_id"].to_pylist()):
-            copies, last_id = seen.get(text, (0, None))
-            seen[text] = copies + 1, _larger(last_id, doc_id)
-        yield from _batches(((layout.key(text), text, *n) for text, n in seen.items()), _ENTRY)
+    shared = docs.sparkSession.sparkContext.broadcast(directory)
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen = {}
+            for text, doc_id in zip(_normalized(batch["text"]), batch["doc_id"].to_pylist()):
+                copies, last_id = seen.get(text, (0, None))
+                seen[text] = copies + 1, _larger(last_id, doc_id)
+            entries = ((layout.key(text), text, *tally) for text, tally in seen.items())
+            for part in _batches(entries, _ENTRY):
+                buckets = shared.value.buckets_of(part["key"].to_numpy())
+                yield part.append_column(_BUCKET, pa.array(buckets))
+
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    return texts.mapInArrow(combine, from_arrow_schema(_ENTRY.append(_BUCKET)))
 
 
 def _merge_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -197,9 +207,8 @@ class HashIndex:
         sizes = addresses.select("key", "bytes").union(stored.select("key", "bytes")).distinct()
         loads = self._split_overfull(directory, touched, sizes)
 
-        texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        offered = texts.mapInArrow(partial(_combine, self.layout), from_arrow_schema(_ENTRY))
-        name = self._write(offered.union(stored.select(_ENTRY.names)), directory, len(loads))
+        offered = _offered_entries(docs, self.layout, directory)
+        name = self._write(offered.union(directory.locate(stored.select(_ENTRY.names))), len(loads))
         pages = {bucket: page for bucket, page in self.pages.items() if bucket not in touched}
         pages |= {bucket: name if load else None for bucket, load in loads.items()}
         return replace(self, generation=self.generation + 1, pages=pages)._saved()
@@ -209,7 +218,8 @@ class HashIndex:
     ) -> dict[int, int]:
         """Split the buckets until they fit, and give the bytes of those that take their place."""
         loads = dict.fromkeys(buckets, 0)
-        ahead = F.expr(f"shiftright(key, {KEY_BITS - _CENSUS_BITS} - depth) % {1 << _CENSUS_BITS}")
+        longer_prefix = F.expr(f"shiftright(key, {KEY_BITS - _CENSUS_BITS} - {_DEPTH_OF_BUCKET})")
+        ahead = longer_prefix % (1 << _CENSUS_BITS)
 
         def is_overfull(bucket: int) -> bool:
             depth_left = min(MAX_DEPTH, self.layout.hash_bits) - bucket.bit_length() + 1
@@ -236,18 +246,17 @@ class HashIndex:
             if not any(map(is_overfull, loads)):
                 return loads
 
-    def _write(self, entries: DataFrame, directory: Directory, buckets: int) -> str:
+    def _write(self, entries: DataFrame, buckets: int) -> str:
         """Have each owner merge the entries in its range of buckets and store their pages."""
         owners = min(buckets, shuffle_partitions(entries))
-        owner = F.expr(f"shiftright(bucket * {owners}, depth) - {owners}").cast("int")
-        schema = _PAGE.append(pa.field("bucket", "int64"))
+        owner = F.expr(f"shiftright(bucket * {owners}, {_DEPTH_OF_BUCKET}) - {owners}").cast("int")
+        schema = _PAGE.append(_BUCKET)
 
         def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _batches(_merge_chains(batches), schema)
 
         pages = (
-            directory.locate(entries)
-            .repartitionById(owners, owner)
+            entries.repartitionById(owners, owner)
             .sortWithinPartitions("key")
             .select("bucket", *_ENTRY.names)
             .mapInArrow(own, from_arrow_schema(schema))
