@@ -248,7 +248,8 @@ class HashIndex:
 
     def _write(self, entries: DataFrame, buckets: int) -> str:
         """Have each owner merge the entries in its range of buckets and store their pages."""
-        owners = min(buckets, shuffle_partitions(entries))
+        # With a power of two, the ranges end where buckets do, and all owners get as many keys.
+        owners = 1 << (min(buckets, shuffle_partitions(entries)) - 1).bit_length()
         owner = F.expr(f"shiftright(bucket * {owners}, {_DEPTH_OF_BUCKET}) - {owners}").cast("int")
         schema = _PAGE.append(_BUCKET)
 
