@@ -12,6 +12,7 @@ is therefore also weighted by what a page's markup declares about each branch.
 The tree is a table of nodes that is merged by aggregation, so no task holds a whole site.
 """
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -68,7 +69,7 @@ def outline_pages(pages: DataFrame) -> DataFrame:
 
 
 def site_style_tree(outlined: DataFrame) -> DataFrame:
-    """One (node, pages, presentation, content, link_share, importance) per node of every site.
+    """The (node, pages, presentation, content, length, link_share, importance) of all sites.
 
     Both entropies are to the base of the node's pages: 0 if all pages agree, 1 if no two do.
     """
@@ -108,6 +109,7 @@ def site_style_tree(outlined: DataFrame) -> DataFrame:
         "pages",
         presentation.alias("presentation"),
         content.alias("content"),
+        (F.coalesce("size", F.lit(0)) / pages).alias("length"),
         F.least(F.try_divide("linked", "size"), F.lit(1.0)).alias("link_share"),
         F.when(F.col("size") > 0, (seen * (pages - 1) + _UNSEEN_IMPORTANCE) / pages)
         .otherwise(0.0)
@@ -115,14 +117,21 @@ def site_style_tree(outlined: DataFrame) -> DataFrame:
     )
 
 
+def _weighted_importances(branches: list[dict]) -> Iterator[float]:
+    top = max(branch["importance"] for branch in branches)
+    longest = max(branch["length"] for branch in branches)
+    for branch in branches:
+        importance = branch["importance"]
+        if importance and branch["role"] not in ("article", "inside"):
+            # A short branch must vary as much as the best: titles do, rotating adverts do not.
+            importance = top * (importance / top) ** (1 + math.log2(longest / branch["length"]))
+            importance *= 1 - branch["link_share"]
+        yield importance * ROLE_WEIGHTS[branch["role"]]
+
+
 def _kept_branches(branches: list[dict], threshold: float) -> list[bool]:
     """A branch stays if it or one below it has `threshold` times the page's greatest importance."""
-    weighted = [
-        branch["importance"]
-        * ROLE_WEIGHTS[branch["role"]]
-        * (1 if branch["role"] in ("article", "inside") else 1 - branch["link_share"])
-        for branch in branches
-    ]
+    weighted = list(_weighted_importances(branches))
     articles = [branch["role"] == "article" for branch in branches]
     for number in range(len(branches) - 1, 0, -1):
         parent = branches[number]["parent"]
@@ -142,7 +151,7 @@ def _pruned_layouts(outlined: DataFrame, tree: DataFrame, threshold: float) -> D
         .select("layout", "number", "branch.node", "branch.parent", "branch.role")
         .distinct()
     )
-    described = F.struct("number", "parent", "role", "importance", "link_share")
+    described = F.struct("number", "parent", "role", "importance", "length", "link_share")
 
     def prune(layouts: pa.Array) -> pa.Array:
         kept = [_kept_branches(layout.as_py(), threshold) for layout in layouts]

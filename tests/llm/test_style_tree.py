@@ -37,10 +37,10 @@ def unmarked_page(n):
     """Nothing in the markup tells the template from the story."""
     story = [prose(10 * n + part, 20) for part in range(1 + n % 4)] + ["Thanks for reading."]
     page = (
-        f"<div>Welcome to our site</div><div><div>Offer number {n % 2}</div>"
+        f"<div>Welcome to our site</div><div><div>Offer number {n % 8}</div><div>Story {n}</div>"
         f"<div><p>{'<p>'.join(story)}</div></div><table><tr><td>All rights reserved</table>"
     )
-    return page, "\n\n".join(story)
+    return page, "\n\n".join([f"Story {n}", *story])
 
 
 def test_entropy_alone_finds_an_unmarked_template(spark):
