@@ -32,9 +32,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_IDS = 1_000_000
 
 # The more text is encoded at once, the more of its words are repeats that cost nothing.
-_ENCODE_BYTES = 8 << 20
+_ENCODE_BYTES = 4 << 20
 _WORDS_PER_CALL = 2_048
 
+_ENCODING = "ids: array<int>, starts: array<int>, ends: array<int>"
+
 
 def characters_of_bytes() -> list[str]:
     """The character for each byte: itself if it is visible in Latin-1, else one from U+0100 on."""
@@ -167,6 +169,13 @@ def _as_pieces(token_lists: pa.Array) -> pa.Array:
     return pa.array([pieces(tokens.as_py()) for tokens in token_lists], pa.list_(pa.utf8()))
 
 
+def _round_trip(tokenizer: Broadcast, tokens: Broadcast, texts: pa.Array) -> pa.Array:
+    encoded = _encode(tokenizer, tokens, texts)
+    decoded = _as_bytes(_token_bytes(tokens.value, encoded.field("ids")))
+    fields = [*encoded.flatten(), decoded]
+    return pa.StructArray.from_arrays(fields, [*encoded.type.names, "decoded"])
+
+
 class ByteBPE:
     """Column functions for one vocabulary, which each worker loads once.
 
@@ -185,9 +194,13 @@ class ByteBPE:
 
         Tokens that share the bytes of one character each span that whole character.
         """
-        fields = "struct<ids: array<int>, starts: array<int>, ends: array<int>>"
         encode = partial(_encode, self._tokenizer, self._tokens)
-        return map_texts(text, encode, fields, _ENCODE_BYTES)
+        return map_texts(text, encode, f"struct<{_ENCODING}>", _ENCODE_BYTES)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """`encode` with the bytes `decoded` from the ids. Unlike two calls, it takes one worker."""
+        both = partial(_round_trip, self._tokenizer, self._tokens)
+        return map_texts(text, both, f"struct<{_ENCODING}, decoded: binary>", _ENCODE_BYTES)
 
     def decode_bytes(self, ids: Column | str) -> Column:
         """The exact bytes of the tokens, even if they begin or end inside a character."""
@@ -215,13 +228,14 @@ class ByteBPE:
         return F.arrow_udf(decode_ids, result_type)(ids)
 
 
-def encode_documents(docs: DataFrame, vocabulary: ByteBPE) -> DataFrame:
-    """Every row with the `ids`, `starts` and `ends` of its text; see `ByteBPE.encode`.
+def encode_documents(docs: DataFrame, vocabulary: ByteBPE, decode: bool = False) -> DataFrame:
+    """Every row with the `ids`, `starts` and `ends` of its text, and if asked with `decoded`.
 
-    Columns of these three names are replaced. Repeated rows are each encoded, and no rows give no
-    rows. Nothing is shuffled.
+    See `ByteBPE.encode`. Columns of these names are replaced. Repeated rows are each encoded, and
+    no rows give no rows. Nothing is shuffled.
     """
     encoding = unused_name(docs, "encoding")
-    encoded = docs.withColumn(encoding, vocabulary.encode("text"))
-    fields = {name: F.col(encoding)[name] for name in ("ids", "starts", "ends")}
+    encode = vocabulary.round_trip if decode else vocabulary.encode
+    encoded = docs.withColumn(encoding, encode("text"))
+    fields = {name: F.col(encoding)[name] for name in encoded.schema[encoding].dataType.names}
     return encoded.withColumns(fields).drop(encoding)

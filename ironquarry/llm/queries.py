@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ironquarry.llm import corpus, mixing, quality, secret_scan
-from ironquarry.llm.byte_bpe import ByteBPE, encode_documents
+from ironquarry.llm.byte_bpe import encode_documents
 from ironquarry.llm.corpus import Corpus
 from ironquarry.llm.exact_dedup import exact_copy_groups
 from ironquarry.llm.labelled import is_held_out
@@ -68,21 +68,21 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def round_trip_digests(vocabulary: ByteBPE) -> list[Column]:
+def round_trip_digests() -> list[Column]:
     """The number of a row's `ids`, their digest, and that of the bytes that they decode to."""
     return [
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(vocabulary.decode_bytes("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     ]
 
 
 def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Each document encoded and decoded again, with the code points that its tokens cover."""
     vocabulary = corpus.training_vocabulary(spark)
-    encoded = encode_documents(Corpus(spark, folder).documents(), vocabulary)
+    encoded = encode_documents(Corpus(spark, folder).documents(), vocabulary, decode=True)
     covered = F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).cast("long")
-    return encoded.select("doc_id", *round_trip_digests(vocabulary), covered.alias("n_chars"))
+    return encoded.select("doc_id", *round_trip_digests(), covered.alias("n_chars"))
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
