@@ -42,8 +42,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each row, repeats too, with digests that show them to decode to its text."""
     vocabulary = corpus.training_vocabulary(spark)
-    encoded = encode_documents(docs, vocabulary)
-    return encoded.select("doc_id", "lang", "source", "ids", *round_trip_digests(vocabulary))
+    encoded = encode_documents(docs, vocabulary, decode=True)
+    return encoded.select("doc_id", "lang", "source", "ids", *round_trip_digests())
 
 
 STAGES = [
