@@ -8,6 +8,8 @@ the ids are those that tiktoken gives for the same ranks.
 import base64
 import codecs
 import os
+import re
+import string
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
@@ -33,7 +35,12 @@ MAX_IDS = 1_000_000
 
 # The more text is encoded at once, the more of its words are repeats that cost nothing.
 _ENCODE_BYTES = 4 << 20
-_WORDS_PER_CALL = 2_048
+
+# The library needs over a hundred times the memory of what it is given in one call.
+_BYTES_PER_CALL = 16 << 10
+
+# A stretch of a very long word, up to where a letter or digit meets a mark and a match must end.
+_STRETCH = re.compile(rf"(?s).{{1000,}}?(?:[^\W_](?=[{re.escape(string.punctuation)}、。，])|\Z)")
 
 _ENCODING = "ids: array<int>, starts: array<int>, ends: array<int>"
 
@@ -110,11 +117,20 @@ def _word_edges(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def _with_long_words_cut(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """More cuts for text without blanks, such as Chinese or minified code."""
+    cuts = []
+    for word in np.flatnonzero(np.diff(edges) > _BYTES_PER_CALL):
+        stretches = _STRETCH.findall(data[edges[word] : edges[word + 1]].tobytes().decode())
+        cuts.append(edges[word] + np.cumsum([len(stretch.encode()) for stretch in stretches]))
+    return np.unique(np.concatenate([edges, *cuts])) if cuts else edges
+
+
 def _encode_words(tokenizer: tokenizers.Tokenizer, words: pa.Array, sizes: np.ndarray) -> pa.Array:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encode = partial(tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
-    lots = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
+    lots = split_by_bytes(words, byte_lengths(words), _BYTES_PER_CALL)
     encoded = (np.array(encode([lot.to_pylist()])[0].ids, np.int32) for lot in lots)
     ids = np.concatenate([np.empty(0, np.int32), *encoded])
     firsts = np.searchsorted(edges_of(sizes[ids]), edges_of(byte_lengths(words)))
@@ -130,7 +146,7 @@ def _character_offsets(text: np.ndarray, token_sizes: np.ndarray) -> tuple[np.nd
 def _encode(tokenizer: Broadcast, tokens: Broadcast, texts: pa.Array) -> pa.Array:
     sizes = byte_lengths(tokens.value)
     data, text_edges = flat_bytes(texts)
-    word_edges = _word_edges(data, text_edges)
+    word_edges = _with_long_words_cut(data, _word_edges(data, text_edges))
     words = cut_at(data, word_edges).dictionary_encode()
     by_word = _encode_words(tokenizer.value, words.dictionary, sizes).take(words.indices)
     ids = by_word.flatten().to_numpy()

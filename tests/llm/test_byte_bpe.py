@@ -46,6 +46,7 @@ def test_awkward_texts_get_exact_ids_offsets_and_pieces(spark, ranks, vocabulary
     parts = [*"    \n\n\r\t\x1c\x85\xa0 　aàéß1'.\0語🙂́", "'s", "the", "<|endoftext|>"]
     draw, whole = random.Random(3), byte_bpe.build_tokenizer(ranks)
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 25))) for _ in range(5_000)]
+    texts += ["".join(draw.choices([*"語、。é²1_.(\t\u0301", "'s", "'", "ll"], k=60_000))]
     encoded = byte_bpe.encode_documents(frame(spark, zip(texts), "text string"), vocabulary)
     decoded = {"decoded": vocabulary.decode("ids"), "pieces": vocabulary.decode_pieces("ids")}
     for row in rows_of(encoded.withColumns(decoded)):
