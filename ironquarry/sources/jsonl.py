@@ -52,14 +52,20 @@ def write_jsonl_by_language(rows: DataFrame, root: str, languages: Sequence[str]
         .observe(written, per_language.alias("rows"))
         .withColumn("split", F.concat(language, F.lit(SUFFIX)))
     )
-    writer = storage.replacing_writer(splits, *(language_output(root, name) for name in languages))
-    writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("split")
-    writer.json(root, ignoreNullFields=False)
-    counts = dict(zip(languages, written.get["rows"]))
+    spark = rows.sparkSession
     for name in languages:
-        if not counts[name]:
-            nothing, path = empty_frame(rows.sparkSession, rows.schema), language_output(root, name)
-            storage.replacing_writer(nothing, path).json(path)
+        storage.require_replaceable(spark, language_output(root, name))
+    draft, attic = storage.FreshFolder(spark, root, ".draft"), storage.parent_of(spark, root)
+    try:
+        splits.write.partitionBy("split").json(draft.path, "append", ignoreNullFields=False)
+        counts = dict(zip(languages, written.get["rows"]))
+        for name, count in counts.items():
+            drafted = language_output(draft.path, name)
+            if not count:
+                write_jsonl(empty_frame(spark, rows.schema), drafted)
+            storage.swap_in(spark, drafted, language_output(root, name), attic)
+    finally:
+        draft.remove()
     return counts
 
 

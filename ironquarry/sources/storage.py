@@ -100,17 +100,28 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def replacing_writer(rows: DataFrame, *outputs: str) -> DataFrameWriter:
-    """A writer in overwrite mode, if the outputs are absent or were written by a Spark job.
+def require_replaceable(spark: SparkSession, output: str) -> None:
+    """Raise unless the output is absent or a Spark job wrote it: the path may be mistyped."""
+    names = [] if exists(spark, f"{output}/_SUCCESS") else list_names(spark, output)
+    if not all(name.startswith(("part-", "_temporary")) for name in names):
+        raise FileExistsError(f"{output} holds something other than an earlier output")
 
-    Overwriting empties a folder, and a mistyped path must not cost anybody their files.
+
+def parent_of(spark: SparkSession, path: str) -> str:
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).getParent().toString()
+
+
+def swap_in(spark: SparkSession, draft: str, output: str, attic: str) -> None:
+    """Move a finished draft to the output's place.
+
+    An earlier output is not deleted. It is kept in `attic` as `.replaced-<name>-<id>`, for a
+    retention policy to expire.
     """
-    spark = rows.sparkSession
-    for output in outputs:
-        names = [] if exists(spark, f"{output}/_SUCCESS") else list_names(spark, output)
-        if not all(name.startswith(("part-", "_temporary")) for name in names):
-            raise FileExistsError(f"{output} holds something other than an earlier output")
-    return rows.write.mode("overwrite")
+    files, location = _locate(spark, output)
+    if files.exists(location):
+        rename(spark, output, f"{attic}/.replaced-{location.getName()}-{uuid.uuid4().hex}")
+    rename(spark, draft, output)
 
 
 class FreshFolder:
@@ -132,24 +143,17 @@ class FreshFolder:
 def replace_output(
     rows: DataFrame, path: str, save: Callable[[DataFrameWriter, str], None]
 ) -> None:
-    """Write the rows with `save`, so that a failure leaves an earlier output as it was.
-
-    They are written beside a finished output and then take its place. That output is not deleted
-    but set aside as `.replaced-<name>-<id>`, for a retention policy to expire.
-    """
-    spark, writer = rows.sparkSession, replacing_writer(rows, path)
-    if not exists(spark, path) or is_unfinished(spark, path):
+    """Write the rows with `save`: beside an earlier output, which they replace only on success."""
+    spark, writer = rows.sparkSession, rows.write.mode("append")
+    if not list_names(spark, path):
         return save(writer, path)
-    files, location = _locate(spark, path)
-    parent = files.makeQualified(location).getParent().toString()
-    draft = FreshFolder(spark, parent, ".draft")
+    require_replaceable(spark, path)
+    draft = FreshFolder(spark, parent_of(spark, path), ".draft")
     try:
         save(writer, draft.path)
-    except Exception:
+        swap_in(spark, draft.path, path, attic=parent_of(spark, path))
+    finally:
         draft.remove()
-        raise
-    rename(spark, path, f"{parent}/.replaced-{location.getName()}-{uuid.uuid4().hex}")
-    rename(spark, draft.path, path)
 
 
 @cache
