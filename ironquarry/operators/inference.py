@@ -245,5 +245,12 @@ def as_rows(objects: DataFrame, schema: StructType) -> DataFrame:
         "_other": F.map_filter(F.col("object").cast(_MAP), lambda key, _: ~key.isin(keys)),
         "_line": F.when(F.col("object").isNull(), F.col("line_text")),
     }
-    rest = (by_role[_role(column)].alias(column.name) for column in schema if _role(column))
-    return _with_exact_objects(objects).withColumn("row", row).select("row.*", *rest)
+
+    def value_of(column: StructField) -> Column:
+        value = by_role[_role(column)] if _role(column) else F.col("row")[column.name]
+        # Spark cannot hand a variant column with SQL nulls to Arrow, but it can a JSON null.
+        is_variant = column.dataType == VariantType()
+        return F.coalesce(value, F.parse_json(F.lit("null"))) if is_variant else value
+
+    columns = (value_of(column).alias(column.name) for column in schema)
+    return _with_exact_objects(objects).withColumn("row", row).select(*columns)

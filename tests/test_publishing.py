@@ -344,7 +344,9 @@ def test_inferred_publishing_keeps_every_value_of_the_given_uploads(spark, query
         if None not in objects and all(line["file_name"].endswith(".jsonl") for line in lines):
             accepted += objects
     assert accepted
-    assert_holds_exactly(query(spark, folder), accepted)
+    published = query(spark, folder)
+    assert_holds_exactly(published, accepted)
+    assert len(published.toArrow()) == len(accepted)
 
 
 def test_inferred_publishing_survives_the_odd_uploads(spark, odd_folder):
