@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,9 @@ _GROUP_OF_BYTE = np.array([[byte in group for byte in range(0x100)] for group in
 _RIDGE = 1.0
 _NEWTON_STEPS = 25
 
+# No site is good enough to make up for a text without a word.
+_BLANK_EVIDENCE = -20.0
+
 # The least variance that a level is taken to have, and the least distance of a prior from 0 and 1.
 _MIN_VARIANCE = 1e-9
 _MIN_PRIOR = 1e-3
@@ -79,7 +83,9 @@ class QualityClassifier:
         """The log of how much likelier the text is from a good document than from a bad one."""
 
         def log_ratios(texts: pa.Array) -> pa.Array:
-            return pa.array(np.array(_feature_rows(texts)) @ self.weights + self.bias)
+            by_features = np.array(_feature_rows(texts)) @ self.weights + self.bias
+            has_word = pc.match_substring_regex(texts, r"[^\s\v]")
+            return pc.if_else(has_word, by_features, _BLANK_EVIDENCE)
 
         return map_texts(text, log_ratios, "double")
 
@@ -106,7 +112,7 @@ def train_classifier(
     """Fit to a sample of the documents that have a (doc_id, label), 1 being good.
 
     The sample has at most `max_documents` whole texts of `max_bytes` in all, and only their
-    features leave the executors. Without labels of both kinds no text gives any evidence.
+    features leave the executors. Without labels of both kinds no feature gives any evidence.
     """
     sample, good_share = labelled_sample(docs, labels, max_documents, max_bytes)
     measured = map_texts("text", lambda texts: pa.array(_feature_rows(texts)), "array<double>")
@@ -221,8 +227,8 @@ def judge_quality(
     """One row per input row: doc_id, host, path, the columns of `shrink_by_site`, and `keep`.
 
     For crawled documents, `host` and `path` come from `urls.host_of` and `urls.section_of`. Null is
-    a host or path of its own, and a null text is judged like ''. Repeated rows each count towards
-    their site. A score equal to the threshold is kept. Texts are read once and never shuffled.
+    a host or path of its own, and a null, empty or blank text scores about 0. Repeated rows each
+    count towards their site. A score equal to the threshold is kept. No text is shuffled.
     """
     evidence = classifier.evidence("text").alias("evidence")
     read = docs.select("doc_id", host.alias("host"), path.alias("path"), evidence)

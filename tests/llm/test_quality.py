@@ -24,7 +24,7 @@ def test_every_row_gets_a_score(spark, request, name):
     rows = rows_of(queries.quality_scores(spark, folder))
     assert len(rows) == len(stored("documents", folder))
     assert all(0 <= row[name] <= 1 for row in rows for name in ("score", "path_posterior"))
-    assert len({row["evidence"] for row in rows if row["doc_id"] in (1, 2)}) <= 1
+    assert all(row["score"] < 1e-3 for row in rows if row["doc_id"] in (1, 2, 3))
 
 
 def test_prior_strengths_are_recovered_from_simulated_sites(spark):
