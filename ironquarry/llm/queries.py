@@ -13,6 +13,7 @@ from ironquarry.llm.corpus import Corpus
 from ironquarry.llm.exact_dedup import exact_copy_groups
 from ironquarry.llm.labelled import is_held_out
 from ironquarry.llm.simhash import near_duplicate_groups
+from ironquarry.llm.spotsigs import similar_document_classes
 from ironquarry.llm.style_tree import extract_main_text
 from ironquarry.llm.toxicity import DEFAULT_THRESHOLD, judge_toxicity
 from ironquarry.llm.url_filter import judge_urls
@@ -93,6 +94,11 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def signature_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the least id among those with similar spot signatures."""
+    return similar_document_classes(Corpus(spark, folder).documents())
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of exact copies, and whether it is the one that stays."""
     return exact_copy_groups(Corpus(spark, folder).documents())
