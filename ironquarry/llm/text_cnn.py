@@ -61,15 +61,6 @@ def hash_words(texts: pa.Array) -> list[np.ndarray]:
     return np.split(rows, edges_of(pc.list_value_length(words).to_numpy())[1:-1])
 
 
-def pack_words(texts: pa.Array) -> pa.Array:
-    """`hash_words` as one binary value per text."""
-    return pa.array([rows.tobytes() for rows in hash_words(texts)], pa.binary())
-
-
-def unpack_words(packed: pa.BinaryScalar) -> np.ndarray:
-    return np.frombuffer(packed.as_buffer(), np.int32).reshape(-1, len(_VIEWS))
-
-
 @dataclass
 class TextCNN:
     """The weights. `kernels[n]` meets the nth word of a window and is zero for narrower filters."""

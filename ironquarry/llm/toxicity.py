@@ -1,10 +1,12 @@
 """Scores whole documents for toxicity and rejects them by a threshold for each language."""
 
-import numpy as np
+from itertools import chain
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ironquarry.functions.batches import byte_lengths, split_by_bytes
 from ironquarry.llm import text_cnn
 from ironquarry.llm.labelled import binary_labels, labelled_sample
 from ironquarry.llm.rows import row_key, without_rows
@@ -27,15 +29,14 @@ def train_classifier(
 ) -> text_cnn.TextCNN:
     """Fit the network to a sample of the documents that have a (doc_id, label), 1 being toxic.
 
-    The sample has at most `max_documents` whole texts of `max_bytes` in all. Executors hash their
-    words. Without labels of both kinds the result calls nothing toxic.
+    The sample has at most `max_documents` whole texts of `max_bytes` in all. Without labels of
+    both kinds the result calls nothing toxic.
     """
     sample, share = labelled_sample(docs, labels, max_documents, max_bytes)
-    words = map_texts("text", text_cnn.pack_words, "binary").alias("words")
-    examples = sample.select(F.xxhash64("text", "label").alias("order"), words, "label").toArrow()
-    order = np.argsort(examples["order"].to_numpy())
-    texts = [text_cnn.unpack_words(examples["words"][number]) for number in order]
-    return text_cnn.train(texts, examples["label"].to_numpy()[order], share)
+    examples = sample.toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
+    texts = examples["text"].combine_chunks()
+    hashed = map(text_cnn.hash_words, split_by_bytes(texts, byte_lengths(texts)))
+    return text_cnn.train([*chain.from_iterable(hashed)], examples["label"].to_numpy(), share)
 
 
 def toxicity_score(spark: SparkSession, model: text_cnn.TextCNN, text: Column | str) -> Column:
