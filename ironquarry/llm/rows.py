@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 def row_key() -> Column:
     """Names a document even if its `doc_id` is null or is shared with another text."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # Nullable like the stored keys. Joining keys of different types would take another shuffle.
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    return F.struct("doc_id", text_hash.alias("text_hash"))
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -13,6 +13,7 @@ from ironquarry.sources.storage import materialize
 from tests.llm.support import CLASHING_NAMES, least_reachable, sha256, stored, table
 from tests.llm.test_simhash import distance, plain_fingerprint
 from tests.support import frame, given_tables, rows_of, values_of
+from tests.test_plans import shuffles_of
 
 
 def with_clashing_columns(rows):
@@ -61,6 +62,12 @@ def test_stage_takes_odd_rows_with_clashing_columns(spark, odd_corpus, name):
         assert after and all(row in before for row in after)
 
 
+@pytest.mark.parametrize("name", ["toxicity", "exact_dedup", "simhash_near_dedup"])
+def test_filter_shuffles_the_documents_once(spark, odd_corpus, name, as_if_large):
+    docs = corpus.Corpus(spark, odd_corpus).documents()
+    assert shuffles_of(dict(corpus_pipeline.STAGES)[name](spark, docs, odd_corpus), "text") == 1
+
+
 def test_other_operators_take_clashing_columns(spark):
     docs = with_clashing_columns(table(spark, "documents", [(1, "the made-up text")]))
     pages = with_clashing_columns(table(spark, "pages", [(1, "http://a.org/", "<p>text")]))
