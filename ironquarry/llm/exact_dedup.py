@@ -1,6 +1,6 @@
 """Exact copies: texts that are identical once A to Z are lower-cased. The largest id stays."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ironquarry.llm.hash_index import HashIndex
@@ -9,15 +9,13 @@ from ironquarry.operators.balance import lookup_join
 from ironquarry.sources.storage import materialize, scratch_folder
 
 
-def _with_entries(docs: DataFrame, index: HashIndex | None) -> DataFrame:
-    """Add the documents to the index, and give each one's `row` key with its entry."""
+def _indexed(docs: DataFrame, index: HashIndex | None) -> tuple[DataFrame, DataFrame]:
+    """Add the documents to the index. Gives their `row` keys and its entries, both by `sha256`."""
     spark = docs.sparkSession
     index = index or HashIndex.open(spark, scratch_folder(spark, "index"))
     addressed = docs.select(row_key().alias("row"), index.layout.address("text").alias("address"))
     addresses = materialize(addressed.select("row", "address.*"), "addresses")
-    entries = index.add(docs, addresses).entries().select("sha256", "copies", "last_id")
-    kept = F.col("row.doc_id").eqNullSafe(F.col("last_id"))
-    return lookup_join(addresses, entries, ["sha256"]).withColumn("kept", kept)
+    return addresses, index.add(docs, addresses).entries().select("sha256", "copies", "last_id")
 
 
 def exact_copy_groups(docs: DataFrame, index: HashIndex | None = None) -> DataFrame:
@@ -29,16 +27,23 @@ def exact_copy_groups(docs: DataFrame, index: HashIndex | None = None) -> DataFr
     A null text equals ''. Repeated rows each count towards `group_size` and share their verdict. A
     null id is less than any other. The digest is that of the lower-cased text in UTF-8.
     """
-    return _with_entries(docs, index).select(
+    return lookup_join(*_indexed(docs, index), ["sha256"]).select(
         "row.doc_id",
         F.col("last_id").alias("keep_id"),
         F.col("copies").alias("group_size"),
-        "kept",
+        F.col("row.doc_id").eqNullSafe(F.col("last_id")).alias("kept"),
         F.lower(F.hex("sha256")).alias("text_sha256"),
     )
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """Exactly one row of each of the `exact_copy_groups`: one with the largest id."""
-    kept = _with_entries(docs, None).where("kept")
+    addresses, entries = _indexed(docs, None)
+
+    def holder(doc_id: str) -> Column:
+        """With the id in the key, the many copies of a text do not meet in one task."""
+        return F.struct("sha256", F.col(doc_id).cast("long").alias("doc_id")).alias("holder")
+
+    candidates = addresses.select("row", "sha256", holder("row.doc_id"))
+    kept = lookup_join(candidates, entries.select(holder("last_id")), ["holder"], "left_semi")
     return one_of_each(docs, kept.groupBy("sha256").agg(F.min("row").alias("row")))
