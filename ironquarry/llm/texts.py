@@ -26,6 +26,8 @@ def map_texts(
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(work, split_by_bytes(texts, byte_lengths(texts), chunk_bytes))
+            # A worker outlives its task, and should not keep one operator's memory from the next.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(in_chunks, result_type)(whole_text(text))
 
