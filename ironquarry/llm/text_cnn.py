@@ -1,10 +1,12 @@
 """A small convolutional text classifier over hashed word embeddings, in NumPy.
 
-Filters of several widths slide over the embedded words, the greatest response of each is pooled,
+Filters of several widths slide over the embedded words, the greatest responses of each are pooled,
 and a logistic unit reads the pooled values (Kim, "Convolutional neural networks for sentence
 classification", 2014). One offending phrase therefore weighs the same in a text of any length.
+Pooling keeps the runners-up beside the maximum (k-max pooling; Kalchbrenner, Grefenstette and
+Blunsom, 2014), so the network can tell one ambiguous word from several that bear each other out.
 
-Max pooling sends gradients to a single window per filter, so from a random start training hardly
+Max pooling sends gradients to only two windows per filter, so from a random start training hardly
 ever finds three telling words among thousands. The first coordinate of each embedding is for that
 reason fixed to the word's smoothed log odds in the training texts; the others are learned.
 """
@@ -23,6 +25,7 @@ TABLE_ROWS = 1 << 20
 ROW_SIZE = 3
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 6
+MAXIMA_PER_FILTER = 2
 
 # A word is embedded by its first so many characters, for each of these numbers. Two rows for the
 # whole word make a collision harmless, and the stems cover inflections that training never saw.
@@ -39,6 +42,9 @@ _LEARNING_RATE = 0.05
 _EMBEDDING_RATE = 0.05
 _WEIGHT_DECAY = 1e-3
 
+# This share of the training texts is judged by the maxima alone, so one plain insult stays enough.
+_RUNNER_UP_DROPOUT = 0.2
+
 
 def sigmoid(logit: np.ndarray | float) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * np.asarray(logit, np.float64))
@@ -61,9 +67,25 @@ def hash_words(texts: pa.Array) -> list[np.ndarray]:
     return np.split(rows, edges_of(pc.list_value_length(words).to_numpy())[1:-1])
 
 
+def max_pool(responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Take the greatest responses out of each filter's row. Gives them and their windows by rank.
+
+    Where a text has too few windows, the last ranks are minus infinity.
+    """
+    filters, maxima, windows = np.arange(len(responses)), [], []
+    for _ in range(MAXIMA_PER_FILTER):
+        windows.append(responses.argmax(axis=1))
+        maxima.append(responses[filters, windows[-1]])
+        responses[filters, windows[-1]] = -np.inf
+    return np.array(maxima), np.array(windows)
+
+
 @dataclass
 class TextCNN:
-    """The weights. `kernels[n]` meets the nth word of a window and is zero for narrower filters."""
+    """The weights. `kernels[n]` meets the nth word of a window and is zero for narrower filters.
+
+    `filter_bias` and `readout` have a row for each rank of the pooled responses.
+    """
 
     table: np.ndarray
     kernels: np.ndarray
@@ -84,11 +106,12 @@ class TextCNN:
 
     def logit(self, rows: np.ndarray) -> float:
         """The log odds of a whole text. A long one is read in overlapping stretches."""
-        pooled = np.full(_FILTERS, -np.inf)
+        pooled = np.full(self.readout.shape, -np.inf)
         for start in range(0, len(rows), _WORDS_AT_ONCE):
             stretch = self.embed(rows[start : start + _WORDS_AT_ONCE + _REACH - 1])
-            pooled = np.maximum(pooled, self.responses(stretch)[:, :_WORDS_AT_ONCE].max(axis=1))
-        return float(np.maximum(pooled + self.filter_bias, 0) @ self.readout + self.bias)
+            maxima, _ = max_pool(self.responses(stretch)[:, :_WORDS_AT_ONCE])
+            pooled = max_pool(np.vstack([pooled, maxima]).T)[0] if start else maxima
+        return float(np.vdot(np.maximum(pooled + self.filter_bias, 0), self.readout) + self.bias)
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The probability of label 1 for each text."""
@@ -148,20 +171,23 @@ class _Adam:
 
 
 def loss_gradients(
-    model: TextCNN, vectors: np.ndarray, label: int
+    model: TextCNN, vectors: np.ndarray, label: int, drop_runners_up: bool = False
 ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """Gradients of one text's log loss.
 
     They are those of (kernels, filter_bias, readout, bias), then the places of the words that
     pooling picked and the gradients of their vectors.
     """
-    responses = model.responses(vectors)
-    places = responses.argmax(axis=1) + np.arange(_REACH)[:, None]
-    hidden = np.maximum(responses.max(axis=1) + model.filter_bias, 0)
-    error = sigmoid(hidden @ model.readout + model.bias) - label
+    pooled, windows = max_pool(model.responses(vectors))
+    places = windows[:, None] + np.arange(_REACH)[:, None]
+    hidden = np.maximum(pooled + model.filter_bias, 0)
+    if drop_runners_up:
+        hidden[1:] = 0
+    error = sigmoid(np.vdot(hidden, model.readout) + model.bias) - label
     to_filters = error * model.readout * (hidden > 0)
-    to_kernels = to_filters[:, None] * vectors[places] * (model.kernels != 0)
-    to_vectors = to_filters[:, None] * model.kernels
+    to_windows = to_filters[:, None, :, None]
+    to_kernels = (to_windows * vectors[places]).sum(axis=0) * (model.kernels != 0)
+    to_vectors = to_windows * model.kernels
     return [to_kernels, to_filters, error * hidden, error], places, to_vectors
 
 
@@ -171,8 +197,9 @@ def _untrained(random: np.random.Generator) -> TextCNN:
     kernels[np.arange(_REACH)[:, None] >= np.repeat(WIDTHS, FILTERS_PER_WIDTH)] = 0
     table = np.zeros((TABLE_ROWS, ROW_SIZE), np.float32)
     # The filters of a width start out firing at ever more telling words.
-    filter_bias = -np.tile(np.linspace(0.5, 2.5, FILTERS_PER_WIDTH), len(WIDTHS))
-    return TextCNN(table, kernels, filter_bias, np.full(_FILTERS, 0.5), np.array(-4.0))
+    bars = np.tile(np.linspace(0.5, 4.5, FILTERS_PER_WIDTH), (MAXIMA_PER_FILTER, len(WIDTHS)))
+    readout = np.full(bars.shape, 0.5 / MAXIMA_PER_FILTER)
+    return TextCNN(table, kernels, -bars, readout, np.array(-4.0))
 
 
 def train(texts: Sequence[np.ndarray], labels: np.ndarray, share: float, seed: int = 0) -> TextCNN:
@@ -198,7 +225,8 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, share: float, seed: i
             vectors = model.embed(rows)
             own_odds = odds.without_own_vote(rows, label, odds.votes[number])
             vectors[: len(rows), ::ROW_SIZE] = own_odds
-            to_weights, places, to_vectors = loss_gradients(model, vectors, label)
+            dropout = random.random() < _RUNNER_UP_DROPOUT
+            to_weights, places, to_vectors = loss_gradients(model, vectors, label, dropout)
             gradients.append([class_weights[label] * gradient for gradient in to_weights])
 
             is_word = places < len(rows)
