@@ -58,18 +58,22 @@ def _unite_leftovers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"node": list(parents), "leader": [root(node) for node in parents]})
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, contract_fully: bool = False) -> DataFrame:
     """Label the names or bigints in (left, right) edges as (node, leader). An edge may be a loop.
 
-    Two nodes have the same leader exactly if they are connected.
+    Two nodes have the same leader exactly if they are connected. The last few edges are united in
+    one Python task, unless `contract_fully` spends more passes to stay within built-in functions.
     """
-    levels = []
+    levels, leftover_edges = [], 0 if contract_fully else MAX_LEFTOVER_EDGES
     edges = materialize(edges, "edges")
-    while not levels or edges.count() > MAX_LEFTOVER_EDGES:
+    while not levels or edges.count() > leftover_edges:
         levels.append(materialize(_leaders(edges, seed=len(levels)), "leaders"))
         edges = materialize(_contract(edges, levels[-1]), "edges")
 
-    labels = edges.coalesce(1).mapInArrow(_unite_leftovers, levels[0].schema)
+    if leftover_edges:
+        labels = edges.coalesce(1).mapInArrow(_unite_leftovers, levels[0].schema)
+    else:
+        labels = levels.pop()
     for level in reversed(levels):
         labels = _relabel(level, "leader", labels, level)
     return labels.select("node", "leader")
