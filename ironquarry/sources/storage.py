@@ -100,6 +100,14 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def claim_folder(spark: SparkSession, folder: str, marker_name: str, owner: str) -> bool:
+    """Whether the folder is the owner's. An absent or empty one is marked as such first."""
+    marker = f"{folder}/{marker_name}"
+    if all(name.startswith(".") for name in list_names(spark, folder)):
+        create_text(spark, marker, owner)
+    return exists(spark, marker) and read_text(spark, marker) == owner
+
+
 def require_replaceable(spark: SparkSession, output: str) -> None:
     """Raise unless the output is absent or a Spark job wrote it: the path may be mistyped."""
     names = [] if exists(spark, f"{output}/_SUCCESS") else list_names(spark, output)
