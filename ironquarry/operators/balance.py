@@ -136,23 +136,38 @@ def is_too_many(copies: int) -> bool:
     return copies > ROWS_PER_SLICE
 
 
-def join_in_lots(rows: DataFrame, payloads: DataFrame, key: str) -> DataFrame:
-    """Join rows that are going to be repeated `copies` times to the one payload of their key.
+def cut_into_lots(rows: DataFrame, partners: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Give both sides a `_lot` to join on besides the key, where `rows` stand for their `copies`.
 
-    A row with very many copies is cut into lots that go to different tasks, and only its payload is
-    sent to several. Which payloads those are is broadcast in at most `FILTER_WORDS` rows.
+    A key with very many copies, of one row or of many different ones, is dealt out over several
+    lots, and only its partners are sent to more than one. Which keys those are is broadcast in at
+    most `FILTER_WORDS` rows.
     """
-    copies, lot = F.col("copies"), F.col("_lot")
-    lots = F.least(F.ceil(copies / ROWS_PER_SLICE), F.lit(8 * shuffle_partitions(rows)))
-    word = _filter_word(key)
-    cut = rows.where(lots > 1).groupBy(word.alias("_word")).agg(F.max(lots).alias("_n"))
-    sent = payloads.join(F.broadcast(cut), word == F.col("_word"), "left")
+    copies, lot, lots, word = F.col("copies"), F.col("_lot"), F.col("_lots"), _filter_word(key)
+
+    def lots_for(count: Column) -> Column:
+        return F.least(F.ceil(count / ROWS_PER_SLICE), F.lit(8 * shuffle_partitions(rows)))
 
     def numbered(count: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), count - 1)).alias("_lot")
+        return F.explode(F.sequence(F.lit(0), count - 1))
+
+    large = rows.groupBy(key).agg(lots_for(F.sum(copies)).alias("_lots")).where(lots > 1)
+    large = F.broadcast(large.groupBy(word.alias("_word")).agg(F.max(lots).alias("_lots")))
+
+    def with_lots(side: DataFrame) -> DataFrame:
+        return side.join(large, word == F.col("_word"), "left").fillna({"_lots": 1}).drop("_word")
 
-    sent = sent.select(*payloads.columns, numbered(F.coalesce("_n", F.lit(1))))
-    dealt = rows.select("*", numbered(lots)).withColumn("copies", F.floor((copies + lot) / lots))
+    shares = {
+        "copies": F.floor((copies + lot) / lots_for(copies)),
+        "_lot": F.pmod(F.hash(*rows.columns) + lot, lots),
+    }
+    dealt = with_lots(rows).withColumn("_lot", numbered(lots_for(copies))).withColumns(shares)
+    return dealt.drop("_lots"), with_lots(partners).withColumn("_lot", numbered(lots)).drop("_lots")
+
+
+def join_in_lots(rows: DataFrame, payloads: DataFrame, key: str) -> DataFrame:
+    """Join rows that stand for `copies` to the one payload of their key, a large key in lots."""
+    dealt, sent = cut_into_lots(rows, payloads, key)
     return dealt.join(sent.hint("shuffle_merge"), [key, "_lot"]).drop("_lot")
 
 

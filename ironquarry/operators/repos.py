@@ -19,6 +19,7 @@ from ironquarry.functions.languages import (
 )
 from ironquarry.functions.licenses import LicensePolicy, classify_license, wrap_license_array
 from ironquarry.operators.balance import (
+    cut_into_lots,
     fits_broadcast,
     is_too_many,
     join_in_lots,
@@ -99,10 +100,10 @@ def join_file_contents(
 
 
 def join_place_contents(
-    places: DataFrame, contents: DataFrame, rules: RepoRules, most_copies: int
+    places: DataFrame, contents: DataFrame, rules: RepoRules, most_rows: int
 ) -> DataFrame:
-    """`join_file_contents` for rows whose `copies` are then expanded where the contents are."""
-    if is_too_many(most_copies):
+    """`join_file_contents` for licensed places, of which one file may have `most_rows`."""
+    if is_too_many(most_rows):
         return join_in_lots(places, _eligible(contents, rules), "id")
     return join_file_contents(places, contents, rules)
 
@@ -112,22 +113,26 @@ def declared_licenses(licenses: DataFrame) -> DataFrame:
     return licenses.groupBy("repo_name", "license").agg(F.count("*").alias("copies"))
 
 
-def join_repo_licenses(
-    files: DataFrame, licenses: DataFrame, census: DataFrame | None = None
-) -> DataFrame:
-    """One row per file and distinct license of its repository, or one with a null license."""
-    joined = lookup_join(files, declared_licenses(licenses), ["repo_name"], census=census)
-    return joined.withColumn("copies", F.coalesce("copies", F.lit(1)))
+def most_license_rows(licenses: DataFrame) -> int:
+    """How many license rows, equal or not, the repository with the most has."""
+    return licenses.groupBy("repo_name").count().agg(F.max("count")).first()[0] or 1
 
 
-def most_license_copies(licenses: DataFrame) -> int:
-    """How often the most repeated license row occurs."""
-    return declared_licenses(licenses).agg(F.max("copies")).first()[0] or 1
-
+def join_repo_licenses(
+    files: DataFrame, licenses: DataFrame, most_rows: int, census: DataFrame | None = None
+) -> DataFrame:
+    """Each file with the `copies` of each license of its repository, or once with a null license.
 
-def one_row_per_license_row(rows: DataFrame, licenses: DataFrame) -> DataFrame:
-    """Expand the `copies` that `join_repo_licenses` gave to rows without a text."""
-    return repeat_rows(rows, most_license_copies(licenses))
+    `most_rows` is the `most_license_rows`. It decides whether the licenses are split as well as the
+    files, and the copies of one license may then come in several rows.
+    """
+    declared = declared_licenses(licenses)
+    if is_too_many(most_rows):
+        dealt, sent = cut_into_lots(declared, files, "repo_name")
+        joined = lookup_join(sent, dealt, ["repo_name", "_lot"]).drop("_lot")
+    else:
+        joined = lookup_join(files, declared, ["repo_name"], census=census)
+    return joined.withColumn("copies", F.coalesce("copies", F.lit(1)))
 
 
 def with_decoded_bytes(rows: DataFrame) -> DataFrame:
@@ -182,29 +187,34 @@ def narrow_to_ids(
 
 
 def choose_places(
-    files: DataFrame, licenses: DataFrame, rules: RepoRules, census: DataFrame | None = None
+    files: DataFrame,
+    licenses: DataFrame,
+    rules: RepoRules,
+    most_rows: int,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """The (id, repo_name, path, license, copies) under which contents enter the corpus.
 
     The suffix is checked after deduplication: if a copy named `z.txt` wins, the content is lost.
     """
     chosen = filter_path_suffix(dedup_by_content_id(files.select("id", "repo_name", "path")), rules)
-    return join_repo_licenses(chosen, licenses, files if census is None else census)
+    return join_repo_licenses(chosen, licenses, most_rows, files if census is None else census)
 
 
-def tally_encoded(repos: RepoTables, most_copies: int = 1) -> DataFrame:
+def tally_encoded(repos: RepoTables) -> DataFrame:
     """The candidates with their stored content, each row standing for `copies` of them.
 
-    A caller that is going to expand the copies passes `most_license_copies`.
+    A file with very many license rows is spread over tasks, so copies can be expanded in place.
     """
+    most_rows = most_license_rows(repos.licenses)
     files, contents = narrow_to_ids(repos.files, repos.contents, suffix_selected(repos.rules))
-    places = choose_places(files, repos.licenses, repos.rules, census=repos.files)
-    return join_place_contents(places, contents, repos.rules, most_copies)
+    places = choose_places(files, repos.licenses, repos.rules, most_rows, census=repos.files)
+    return join_place_contents(places, contents, repos.rules, most_rows)
 
 
 def select_repo_candidates(repos: RepoTables) -> DataFrame:
     """The chosen mainframe files, still encoded, once per license row of their repository."""
-    candidates = repeat_rows(tally_encoded(repos, most_license_copies(repos.licenses)))
+    candidates = repeat_rows(tally_encoded(repos))
     return candidates.select("id", "repo_name", "path", "content", "license")
 
 
@@ -237,8 +247,7 @@ def normalize_repo_rows(
 def screen_repos(repos: RepoTables, policy: LicensePolicy, gate: Gate = DEFAULT_GATE) -> DataFrame:
     """Like `ingest_repos`, but with every candidate and its `origin` and `outcome`."""
     extra = F.lit(REPO_SOURCE).alias("origin"), "outcome", "copies"
-    candidates = tally_encoded(repos, most_license_copies(repos.licenses))
-    assessed = assess_contents(candidates, gate, repos.rules)
+    assessed = tally_candidates(repos, gate)
     return repeat_rows(normalize_repo_rows(assessed, policy, *extra, rules=repos.rules))
 
 

@@ -8,7 +8,7 @@ from ironquarry.functions.languages import (
     UNSELECTED_EXTENSIONS,
     extract_extension,
 )
-from ironquarry.operators.balance import lookup_join
+from ironquarry.operators.balance import lookup_join, repeat_rows
 from ironquarry.operators.components import connected_components, first_at_random
 from ironquarry.operators.frames import count_violations, total, union_sources, with_groups
 from ironquarry.operators.gate import (
@@ -27,7 +27,6 @@ from ironquarry.operators.repos import (
     filter_path_suffix,
     join_file_contents,
     narrow_to_ids,
-    one_row_per_license_row,
     suffix_selected,
     tally_candidates,
     tally_encoded,
@@ -60,7 +59,7 @@ def repo_rejects(repos: RepoTables, gate: Gate = DEFAULT_GATE) -> DataFrame:
     )
     dropped = assess_contents(candidates, gate, repos.rules).where(F.col("outcome") != KEPT)
     rejects = dropped.select("id", "repo_name", "path", "license", reason.alias("reason"), "copies")
-    return one_row_per_license_row(rejects, repos.licenses)
+    return repeat_rows(rejects)
 
 
 def _funnel_stages(files: DataFrame, first_number: int, **stages: Column) -> DataFrame:

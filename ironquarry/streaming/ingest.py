@@ -1,6 +1,6 @@
 """Ingestion of sources while they are being delivered, each record exactly once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -18,15 +18,6 @@ from ironquarry.sources.tables import DEFAULT_REPO_RULES, Archive, RepoRules
 from ironquarry.streaming.arrivals import for_each_batch
 
 
-def _claim_output(spark: SparkSession, output: str, stream: str) -> None:
-    """Mark an empty output as the stream's own, and refuse one that anything else has written."""
-    marker = f"{output}/_stream"
-    if all(name.startswith(".") for name in storage.list_names(spark, output)):
-        storage.create_text(spark, marker, stream)
-    elif not storage.exists(spark, marker) or storage.read_text(spark, marker) != stream:
-        raise RuntimeError(f"{output} was not written under this checkpoint")
-
-
 def stream_archive_ingest(
     listing: DataFrame,
     blobs: BlobStore,
@@ -49,7 +40,8 @@ def stream_archive_ingest(
 
     def build_batch(rows: DataFrame, batch: StreamBatch) -> None:
         spark, own = rows.sparkSession, folder(batch.number)
-        _claim_output(spark, output, batch.stream)
+        if not storage.claim_folder(spark, output, "_stream", batch.stream):
+            raise RuntimeError(f"{output} was not written under this checkpoint")
         if storage.exists(spark, folder(batch.number + 1)):
             raise RuntimeError(f"the checkpoint {checkpoint} is older than the output")
         if not storage.exists(spark, f"{own}/_SUCCESS"):
@@ -62,7 +54,7 @@ def stream_archive_ingest(
 def _stored_places(files: DataFrame, licenses: DataFrame, rules: RepoRules, root: str) -> DataFrame:
     stored = Dataset(files.sparkSession, root, StructType())
     if not stored.exists():
-        places = repos.choose_places(files, licenses, rules)
+        places = repos.choose_places(files, licenses, rules, repos.most_license_rows(licenses))
         stored.append(places, extended_schema=places.schema)
     return stored.read()
 
@@ -84,12 +76,13 @@ def stream_repo_ingest(
     so the table is not shuffled again and again.
     """
     places = _stored_places(files, licenses, rules, f"{checkpoint}/places")
-    most_copies = places.agg(F.max("copies")).first()[0] or 1
+    rows_per_file = places.groupBy("id").agg(F.sum("copies").alias("rows"))
+    most_rows = rows_per_file.agg(F.max("rows")).first()[0] or 1
     target = Dataset(contents.sparkSession, output)
 
     def ingest_batch(rows: DataFrame, batch: StreamBatch) -> None:
         own = places if fits_broadcast(places) else prune_to_keys(places, rows, "id")
-        encoded = repos.join_place_contents(own, rows, rules, most_copies)
+        encoded = repos.join_place_contents(own, rows, rules, most_rows)
         texts = quality_gate(repos.decode_base64_content(encoded, rules), gate)
         records = repos.normalize_repo_rows(texts, policy, "copies", rules=rules)
         target.append(repeat_rows(records), batch)

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ironquarry.operators import balance, components
+from ironquarry.operators import balance, components, repos
 from ironquarry.operators.balance import lookup_join, prune_to_keys, repeat_rows, use_all_cores
 from tests.support import assert_same_rows, frame, plan_of, rows_of, values_of
 
@@ -59,6 +59,24 @@ def test_only_the_payload_of_a_much_copied_row_is_sent_to_many_tasks(spark, as_i
     assert largest_share(repeated) < 0.45
 
 
+def test_a_file_with_very_many_different_rows_is_joined_by_many_tasks(spark, as_if_large):
+    places = [("a", f"name-{n}", 1) for n in range(400)] + [("a", None, 30), ("b", "name-0", 1)]
+    rows = frame(spark, places, "key string, name string, copies long")
+    payloads = frame(spark, [("a", "A"), ("b", "B"), (None, "C")], "key string, text string")
+    joined = repeat_rows(balance.join_in_lots(rows, payloads, "key"))
+    assert_same_rows(joined, rows_of(repeat_rows(rows.join(payloads, "key"))))
+    assert largest_share(joined) < 0.45
+
+
+def test_a_repository_with_very_many_license_names_is_joined_by_many_tasks(spark, as_if_large):
+    declared = [("many", f"name-{n}") for n in range(400)] + [("many", None), ("one", "mit")] * 9
+    licenses = frame(spark, declared, "repo_licenses")
+    files = frame(spark, [("many",), ("one",), ("none",), (None,)], "repo_name string")
+    joined = repos.join_repo_licenses(files, licenses, repos.most_license_rows(licenses))
+    assert_same_rows(repeat_rows(joined), rows_of(files.join(licenses, "repo_name", "left")))
+    assert largest_share(joined) < 0.45
+
+
 def test_key_filter_weakens_gradually_and_never_drops_a_wanted_row(spark, monkeypatch):
     monkeypatch.setattr(balance, "FILTER_WORDS", 256)
     table, passed = spark.range(200_000), []
@@ -88,3 +106,10 @@ def test_components_of_chains_stars_and_loops(spark, monkeypatch, leftover_edges
     for row in rows_of(components.connected_components(table)):
         members.setdefault(row["leader"], []).append(row["node"])
     assert sorted(map(sorted, members.values())) == [sorted(chain), ["loop"], sorted(star)]
+
+
+def test_full_contraction_needs_no_python(spark):
+    chain = spark.range(20).select(F.col("id").alias("left"), (F.col("id") + 1).alias("right"))
+    labels = components.connected_components(chain, contract_fully=True)
+    assert "Arrow" not in plan_of(labels)
+    assert labels.agg(F.count("node"), F.count_distinct("leader")).first() == (21, 1)
