@@ -8,7 +8,7 @@ Paepcke, "SpotSigs", SIGIR 2008).
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ironquarry.llm.texts import whole_text
 from ironquarry.operators.balance import lookup_join
 from ironquarry.operators.components import connected_components
-from ironquarry.operators.frames import union_sources, with_costly_column
+from ironquarry.operators.frames import with_costly_column
 from ironquarry.sources.storage import materialize
 
 # Articles, auxiliaries, pronouns, prepositions and conjunctions of each language.
@@ -130,23 +130,26 @@ def _postings(sets: DataFrame, spots: SpotSigs) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, spots: SpotSigs) -> DataFrame:
-    """The (left, right) sets that match, out of pairs of postings of the same list."""
+def _merge_matching(pairs: DataFrame, sets: DataFrame, spots: SpotSigs) -> DataFrame:
+    """Compare pairs of postings of one list. Gives each `leader` that the matches have `merged`."""
     # Where two sets first meet, they can have no more in common than either has signatures left.
     left, right = F.col("left.extent"), F.col("right.extent")
     needed = (left.size + right.size) * (spots.threshold / (1 + spots.threshold) - _SLACK)
-    hopeful = pairs.where(F.least(left.rest, right.rest) >= needed).select("left.set", "right.set")
-    compared = candidates = materialize(hopeful.toDF("left", "right").distinct(), "candidates")
+    link = F.struct(F.col("left.leader").alias("left"), F.col("right.leader").alias("right"))
+    hopeful = pairs.where(F.least(left.rest, right.rest) >= needed)
+    named = hopeful.select("left.set", "right.set", link).toDF("left", "right", "link")
+    compared = candidates = materialize(named.distinct(), "candidates")
     for side in ("left", "right"):
-        named = sets.select(F.col("set").alias(side), F.col("spots").alias(f"{side}_spots"))
-        compared = lookup_join(compared, named, [side], census=candidates)
+        own = sets.select(F.col("set").alias(side), F.col("spots").alias(f"{side}_spots"))
+        compared = lookup_join(compared, own, [side], census=candidates)
     alike = compared.where(spots.matches(F.col("left_spots"), F.col("right_spots")))
-    return materialize(alike.select("left", "right"), "links")
+    merged = connected_components(alike.select("link.*"), contract_fully=True)
+    return materialize(merged.toDF("leader", "merged"), "merges")
 
 
-def _with_leaders(rows: DataFrame, links: DataFrame) -> DataFrame:
-    leaders = connected_components(links).withColumnRenamed("node", "set")
-    led = rows.join(leaders, "set", "left").withColumn("leader", F.coalesce("leader", "set"))
+def _follow(rows: DataFrame, merges: DataFrame, census: DataFrame | None = None) -> DataFrame:
+    moved = lookup_join(rows, merges, ["leader"], census=census)
+    led = moved.withColumn("leader", F.coalesce("merged", "leader")).drop("merged")
     return materialize(led, "led")
 
 
@@ -160,29 +163,31 @@ def _count_unconnected_pairs(members: DataFrame) -> float:
 def _unconnected_pairs(members: DataFrame) -> DataFrame:
     groups = members.select("list", F.col("leader").alias("other")).distinct()
     left = members.join(groups, "list").where(F.col("leader") < F.col("other"))
-    posting = F.struct("set", "extent")
+    posting = F.struct("set", "leader", "extent")
     right = members.select("list", F.col("leader").alias("other"), posting.alias("right"))
     return left.withColumn("left", posting).join(right, ["list", "other"])
 
 
-def _links(sets: DataFrame, spots: SpotSigs) -> DataFrame:
-    """Enough links to connect all similar sets, without pairing up a large group of near copies.
+def _merge_passes(sets: DataFrame, spots: SpotSigs) -> Iterator[DataFrame]:
+    """Merges that in turn unite all similar sets, without pairing up a large group of near copies.
 
     In each pass a random set of every list is compared with the others and leaves the list. That
-    soon connects such a group. Once passes stop paying, the pairs still apart are all compared.
+    soon unites such a group. Once passes stop paying, the pairs still apart are all compared. A
+    pass links the leaders of earlier groups, so no link is ever contracted twice.
     """
     members = materialize(_postings(sets, spots).withColumn("leader", F.col("set")), "postings")
     posting = F.struct("set", "leader", "extent")
     head = F.min_by(posting, F.struct(F.xxhash64("list", "set"), "set"))
-    links, apart, before = [], _count_unconnected_pairs(members), math.inf
+    apart, before = _count_unconnected_pairs(members), math.inf
     while members.count() < apart < 0.9 * before:
         heads = members.groupBy("list").agg(head.alias("left"))
         tails = lookup_join(members, heads, ["list"]).where(F.col("set") != F.col("left.set"))
         pairs = tails.where(F.col("leader") != F.col("left.leader")).withColumn("right", posting)
-        links.append(_verified(pairs, sets, spots))
-        members = _with_leaders(tails.drop("left", "leader"), union_sources(links))
+        merges = _merge_matching(pairs, sets, spots)
+        yield merges
+        members = _follow(tails.drop("left"), merges, census=members)
         apart, before = _count_unconnected_pairs(members), apart
-    return union_sources([*links, _verified(_unconnected_pairs(members), sets, spots)])
+    yield _merge_matching(_unconnected_pairs(members), sets, spots)
 
 
 def fingerprint_documents(docs: DataFrame, spots: SpotSigs = SpotSigs()) -> DataFrame:
@@ -207,8 +212,9 @@ def similar_document_classes(docs: DataFrame, spots: SpotSigs = SpotSigs()) -> D
     name = F.unhex(F.md5("fingerprint")).alias("set")
     rows = materialize(signed.select("doc_id", name, F.col("signatures").alias("spots")), "spots")
     sets = materialize(rows.select("set", "spots").distinct(), "sets")
-    owners = rows.groupBy("set").agg(F.min("doc_id").alias("least"))
-    led = _with_leaders(owners, _links(sets, spots))
+    led = rows.groupBy("set").agg(F.min("doc_id").alias("least")).withColumn("leader", F.col("set"))
+    for merges in _merge_passes(sets, spots):
+        led = _follow(led, merges)
     least = led.groupBy("leader").agg(F.min("least").alias("class_id"))
     classes = materialize(lookup_join(led, least, ["leader"]), "classes")
     return lookup_join(rows.select("doc_id", "set"), classes, ["set"]).select("doc_id", "class_id")

@@ -66,7 +66,11 @@ def test_odd_texts_are_fingerprinted_without_python_or_a_shuffle(spark, odd_corp
 
 
 @pytest.mark.parametrize("families", [0, 6])
-def test_classes_match_trying_all_pairs(spark, families):
+def test_classes_match_trying_all_pairs_without_python(spark, families, monkeypatch):
+    def refuse(*_):
+        pytest.fail("a Python function was sent to the executors")
+
+    monkeypatch.setattr("pyspark.sql.udf._wrap_function", refuse)
     docs = [
         document(100 + n, edited(prose(n % families, 100), n, n % 7)) for n in range(40 * families)
     ]
