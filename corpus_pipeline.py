@@ -3,9 +3,13 @@
 Each stage is a function of (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus's
 tables. Its result is stored as Parquet and read back as the next stage's documents. All stages but
 the last keep the columns that they are given. Null texts count as empty, and no rows give no rows.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import argparse
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from ironquarry.llm import corpus
 from ironquarry.llm.byte_bpe import encode_documents
@@ -14,7 +18,8 @@ from ironquarry.llm.mixing import mix_sources, tidiness
 from ironquarry.llm.queries import round_trip_digests
 from ironquarry.llm.simhash import drop_near_duplicates
 from ironquarry.llm.toxicity import drop_toxic, train_classifier
-from ironquarry.sources.storage import materialize
+from ironquarry.session import create_session
+from ironquarry.sources import storage
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,5 +64,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the corpus's documents, storing each result in shared scratch space."""
     docs = corpus.Corpus(spark, sf_dir).documents()
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = storage.materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
+    """Like `run`, but keep each stage's result in `output`/<stage>. Gives the rows of each.
+
+    A run that was stopped goes on at its first unfinished stage, so the tables must not change in
+    between. An output that holds anything but a run over the same folder is refused.
+    """
+    docs, rows = corpus.Corpus(spark, sf_dir).documents(), {}
+    if not storage.claim_folder(spark, output, "_tables", sf_dir):
+        raise FileExistsError(f"{output} holds something other than a run over {sf_dir}")
+    for name, stage in STAGES:
+        folder = f"{output}/{name}"
+        if not storage.exists(spark, f"{folder}/_SUCCESS"):
+            storage.replace_output(stage(spark, docs, sf_dir), folder, DataFrameWriter.parquet)
+        docs = spark.read.parquet(storage.literal_path(folder))
+        rows[name] = docs.count()
+    return rows
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    options = parser.parse_args(arguments)
+    for name, rows in run_into(create_session(), options.tables, options.output).items():
+        print(f"{name}: {rows:,} rows")
+
+
+if __name__ == "__main__":
+    main()
