@@ -51,6 +51,23 @@ def test_empty_corpus_gives_no_rows(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
 
 
+def test_a_stopped_run_goes_on_at_its_first_unfinished_stage(
+    spark, odd_corpus, empty_corpus, tmp_path, monkeypatch
+):
+    def run_with(first, second, tables=odd_corpus):
+        stages = [("first", lambda _, docs, __: docs.where(first))]
+        stages.append(("second", lambda _, docs, __: docs.where(second)))
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run_into(spark, tables, str(tmp_path))
+
+    crash = F.assert_true(F.col("doc_id") < 0, "made-up crash").isNull()
+    with pytest.raises(Exception, match="made-up crash"):
+        run_with("doc_id between 1 and 9", crash)
+    assert run_with(crash, "doc_id > 5") == {"first": 9, "second": 4}
+    with pytest.raises(FileExistsError, match="something other"):
+        run_with("true", "true", empty_corpus)
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_stage_takes_odd_rows_with_clashing_columns(spark, odd_corpus, name):
     docs = with_clashing_columns(corpus.Corpus(spark, odd_corpus).documents())
