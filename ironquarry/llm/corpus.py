@@ -18,6 +18,9 @@ MAX_BIT_DISTANCE = 2
 # Sources take these weights in turn, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# The share of the documents that is drawn for their likeness to the benchmark.
+RESAMPLED_SHARE = 0.05
+
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # (host, path, action)
@@ -31,7 +34,7 @@ URL_RULES = (
 
 @dataclass(frozen=True)
 class Corpus:
-    """A folder with `documents.parquet`, `labels.parquet` and `pages.parquet`."""
+    """A folder with each table as `<name>.parquet`."""
 
     spark: SparkSession
     root: str
@@ -47,6 +50,14 @@ class Corpus:
         """(page_id, url, html)"""
         return self._read("pages")
 
+    def benchmark(self) -> DataFrame:
+        """(item_id, text)"""
+        return self._read("benchmark")
+
+    def conversations(self) -> DataFrame:
+        """(conv_id, turn, role, text)"""
+        return self._read("conversations")
+
     def training_labels(self, kind: str) -> DataFrame:
         """(doc_id, label) from the column `quality` or `toxic`, without the held-out fifth."""
         labels = self._read("labels").where(~is_held_out())

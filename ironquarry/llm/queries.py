@@ -3,15 +3,18 @@
 Long outputs such as token ids are given as SHA-256 digests, so that two runs are easy to compare.
 """
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ironquarry.llm import corpus, mixing, quality, secret_scan
+from ironquarry.llm import corpus, mixing, pii, quality, secret_scan
 from ironquarry.llm.byte_bpe import encode_documents
 from ironquarry.llm.corpus import Corpus
 from ironquarry.llm.exact_dedup import exact_copy_groups
 from ironquarry.llm.labelled import is_held_out
+from ironquarry.llm.resampling import ImportanceModel, resample
 from ironquarry.llm.simhash import near_duplicate_groups
 from ironquarry.llm.spotsigs import similar_document_classes
 from ironquarry.llm.style_tree import extract_main_text
@@ -115,3 +118,30 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         "threshold",
         "rejected",
     )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data of each document: counts and a digest of the base kinds, and all spans."""
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("pii", lambda span: span.kind == kind)
+
+    def listed(rules: Sequence[pii.Rule]) -> Column:
+        spans = F.concat(*(of_kind(rule.kind) for rule in rules))
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    return pii.scan_pii(Corpus(spark, folder).documents()).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in pii.BASE_KINDS),
+        F.sha2(listed(pii.BASE_RULES), 256).alias("base_sha256"),
+        listed(pii.ALL_RULES).alias("spans"),
+    )
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's importance for the benchmark, and its rank if it is among those drawn."""
+    tables = Corpus(spark, folder)
+    docs = tables.documents()
+    drawn = resample(docs, ImportanceModel.fit(docs, tables.benchmark()), corpus.RESAMPLED_SHARE)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")

@@ -14,7 +14,15 @@ DOCUMENTS = pa.schema(
 )
 LABELS = pa.schema({"doc_id": "int64", "quality": "int32", "toxic": "int32"})
 PAGES = pa.schema({"page_id": "int64", "url": "utf8", "html": "utf8"})
-SCHEMAS = {"documents": DOCUMENTS, "labels": LABELS, "pages": PAGES}
+SCHEMAS = {
+    "documents": DOCUMENTS,
+    "labels": LABELS,
+    "pages": PAGES,
+    "benchmark": pa.schema({"item_id": "int64", "text": "utf8"}),
+    "conversations": pa.schema(
+        {"conv_id": "int64", "turn": "int64", "role": "utf8", "text": "utf8"}
+    ),
+}
 
 # Names that the operators use for their own working columns, and one that needs quoting.
 CLASHING_NAMES = (
@@ -68,7 +76,7 @@ def table(spark, name, rows):
 
 
 def write_corpus(folder, **tables):
-    """Write all three tables; those that are not given are empty."""
+    """Write all tables; those that are not given are empty."""
     for name, schema in SCHEMAS.items():
         rows = pa.Table.from_pylist(tables.get(name, []), schema)
         pq.write_table(rows, f"{folder}/{name}.parquet")
