@@ -3,7 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -115,6 +117,12 @@ def require_replaceable(spark: SparkSession, output: str) -> None:
         raise FileExistsError(f"{output} holds something other than an earlier output")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def parent_of(spark: SparkSession, path: str) -> str:
     files, location = _locate(spark, path)
     return files.makeQualified(location).getParent().toString()
@@ -124,12 +132,18 @@ def swap_in(spark: SparkSession, draft: str, output: str, attic: str) -> None:
     """Move a finished draft to the output's place.
 
     An earlier output is not deleted. It is kept in `attic` as `.replaced-<name>-<id>`, for a
-    retention policy to expire.
+    retention policy to expire, and is put back if the draft cannot take its place.
     """
     files, location = _locate(spark, output)
-    if files.exists(location):
-        rename(spark, output, f"{attic}/.replaced-{location.getName()}-{uuid.uuid4().hex}")
-    rename(spark, draft, output)
+    if not files.exists(location):
+        return rename(spark, draft, output)
+    earlier = f"{attic}/.replaced-{location.getName()}-{uuid.uuid4().hex}"
+    rename(spark, output, earlier)
+    try:
+        rename(spark, draft, output)
+    except Exception:
+        rename(spark, earlier, output)
+        raise
 
 
 class FreshFolder:
@@ -179,8 +193,28 @@ def _shared_folder(spark: SparkSession) -> str:
     return _single_machine_folder()
 
 
+_passing_scratch: ContextVar[FreshFolder | None] = ContextVar("passing_scratch", default=None)
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Scratch space that this thread takes inside the block goes at its end.
+
+    A stream never ends, so each of its batches has to give back what it took.
+    """
+    folder = FreshFolder(spark, _shared_folder(spark), "passing")
+    outer = _passing_scratch.set(folder)
+    try:
+        yield
+    finally:
+        _passing_scratch.reset(outer)
+        folder.remove()
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under `spark.checkpoint.dir` that lasts as long as the application."""
+    """A new folder under `spark.checkpoint.dir`, until the application or `passing_scratch` ends."""
+    if passing := _passing_scratch.get():
+        return FreshFolder(spark, passing.path, label).path
     folder = FreshFolder(spark, _shared_folder(spark), label)
     folder.remove_at_exit()
     return folder.path

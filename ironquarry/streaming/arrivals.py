@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ironquarry.schemas import TABLE_SCHEMAS
 from ironquarry.sources.dataset import StreamBatch
-from ironquarry.sources.storage import literal_path, read_text
+from ironquarry.sources.storage import literal_path, passing_scratch, read_text
 
 
 def read_arrivals(
@@ -36,7 +36,8 @@ def for_each_batch(
 
     def store_batch(rows: DataFrame, number: int) -> None:
         stream_id = json.loads(read_text(rows.sparkSession, f"{checkpoint}/metadata"))["id"]
-        store(rows, StreamBatch(stream_id, number))
+        with passing_scratch(rows.sparkSession):
+            store(rows, StreamBatch(stream_id, number))
 
     return stream.writeStream.foreachBatch(store_batch).option("checkpointLocation", checkpoint)
 
