@@ -1,6 +1,6 @@
 """Keeps the memory of Python workers bounded when single rows can be large."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,3 +22,16 @@ def split_by_bytes(
     starts = np.flatnonzero(np.diff(chunk_of_row, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(values)]):
         yield values[start:end]
+
+
+def gather_by_bytes(values: Iterable[bytes | None]) -> Iterator[pa.Array]:
+    """The values in order, as arrays that end once they hold a chunk."""
+    waiting, size = [], 0
+    for value in values:
+        waiting.append(value)
+        size += len(value or b"")
+        if size >= CHUNK_BYTES:
+            yield pa.array(waiting, pa.binary())
+            waiting, size = [], 0
+    if waiting:
+        yield pa.array(waiting, pa.binary())
