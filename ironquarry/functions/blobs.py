@@ -4,8 +4,8 @@ Spark can neither gunzip a column nor decode it with a charset that differs by r
 in Arrow batches. A text is measured while it is in the worker and only goes back to the JVM if
 the caller wants it and it is within the limits.
 
-A large blob is checked, hashed and counted chunk by chunk. It is held whole only if that shows its
-text to be needed: as a result, or by a subword tokenizer.
+A large blob is checked, hashed and counted chunk by chunk, in subword tokens too. It is held whole
+only if that shows it to be within the limits and its text is wanted as a result.
 """
 
 import hashlib
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ironquarry.functions.batches import CHUNK_BYTES, byte_lengths, split_by_bytes
 from ironquarry.functions.charsets import decode_chunks, find_codec
-from ironquarry.functions.tokens import WORDS, Tokenizer
+from ironquarry.functions.tokens import WORDS, ModelTokenizer, PieceCounter, Tokenizer
 
 OK = "ok"
 MISSING = "missing"
@@ -40,7 +40,7 @@ class _Decoded(NamedTuple):
     status: str
     valid_utf8: bool | None = None
     lines: int | None = None
-    words: int | None = None
+    tokens: int | None = None
     sha256: str | None = None
     text: str | None = None
 
@@ -85,7 +85,7 @@ def _measure(pieces: Iterable[str], with_words: bool, with_sha256: bool) -> _Dec
         if with_sha256:
             digest.update(piece.encode())
         last, whole = piece[-1], None if last else piece
-    return _Decoded(OK, None, lines, words, digest.hexdigest(), whole)
+    return _Decoded(OK, None, lines, words if with_words else None, digest.hexdigest(), whole)
 
 
 def _is_utf8(data: bytes) -> bool:
@@ -102,8 +102,12 @@ def decode_blob(
     needs_text: Callable[[_Decoded], bool],
     with_words: bool = False,
     with_sha256: bool = False,
+    count_pieces: PieceCounter | None = None,
 ) -> _Decoded:
-    """A blob's status and measures, and its text if `needs_text` says so of these."""
+    """A blob's status and measures, and its text if `needs_text` says so of these.
+
+    With `count_pieces`, the tokens of a text of several chunks are counted before it is put together.
+    """
     codec = find_codec(charset)
     if data is not None and codec:
         try:
@@ -111,6 +115,8 @@ def decode_blob(
         except (zlib.error, UnicodeError):
             pass
         else:
+            if count_pieces and found.text is None and needs_text(found):
+                found = found._replace(tokens=count_pieces(decode_chunks(unpack(data), codec)))
             if not needs_text(found):
                 return found._replace(text=None)
             return found._replace(text=found.text or "".join(decode_chunks(unpack(data), codec)))
@@ -174,24 +180,25 @@ def read_blob_text(
     """
     by_words = tokenizer == WORDS
     count_batch = tokenizer.batch_counter() if tokenizer and not by_words else None
+    count_pieces = tokenizer.piece_counter() if isinstance(tokenizer, ModelTokenizer) else None
 
     def lines_fit(found: _Decoded) -> bool:
         return found.status == OK and min_lines <= found.lines <= max_lines
 
     def needs_text(found: _Decoded) -> bool:
-        is_result = form == "content" and found.words <= max_tokens
-        return lines_fit(found) and (is_result or count_batch is not None)
+        is_result = form == "content" and (found.tokens or 0) <= max_tokens
+        is_uncounted = count_batch is not None and found.tokens is None
+        return lines_fit(found) and (is_result or is_uncounted)
 
     def decode(data: bytes | None, charset: str | None) -> _Decoded:
-        return decode_blob(data, charset, needs_text, by_words, form == "sha256")
+        return decode_blob(data, charset, needs_text, by_words, form == "sha256", count_pieces)
 
     def measure(decoded: list[_Decoded]) -> pa.StructArray:
-        statuses, valid_utf8, lines, words, digests, strings = zip(*decoded)
+        statuses, valid_utf8, lines, counts, digests, strings = zip(*decoded)
         fitting, texts = pa.array(map(lines_fit, decoded)), pa.array(strings, pa.string())
+        tokens = pc.if_else(fitting, pa.array(counts, pa.int64()), None)
         if count_batch:
-            tokens = count_batch(texts)
-        else:
-            tokens = pc.if_else(pc.and_(fitting, by_words), pa.array(words, pa.int64()), None)
+            tokens = pc.coalesce(tokens, count_batch(pc.if_else(tokens.is_null(), texts, None)))
         if form is None:
             texts = pa.nulls(len(texts), pa.string())
         elif form == "sha256":

@@ -1,9 +1,10 @@
 """Token counts: plain words, or the pieces of a supplied subword tokenizer."""
 
+import codecs
 import hashlib
 import os
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -14,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
-from ironquarry.functions.batches import byte_lengths, split_by_bytes
+from ironquarry.functions.batches import CHUNK_BYTES, byte_lengths, split_by_bytes
+from ironquarry.functions.long_texts import count_long_text
 from ironquarry.functions.text import count_words
 
 # A tokenizer is broadcast. The largest vocabularies in use have a quarter of this many entries.
@@ -25,7 +27,11 @@ _RUN_KINDS = (string.ascii_letters, string.digits, " ")
 
 _BYTES_PER_CALL = 128 << 10
 
+# Finding runs takes some 30 bytes of memory for each byte of text.
+_MAX_BYTES_FOR_RUNS = 8 << 20
+
 BatchCounter = Callable[[pa.Array], pa.Array]
+PieceCounter = Callable[[Iterable[str]], int]
 
 
 class Tokenizer(Protocol):
@@ -60,15 +66,28 @@ class WordTokenizer:
 WORDS = WordTokenizer()
 
 
+def _count_in_windows(model: tokenizers.Tokenizer, text: pa.Scalar) -> int:
+    data = text.as_buffer()
+    chunks = (data[at : at + CHUNK_BYTES].to_pybytes() for at in range(0, len(data), CHUNK_BYTES))
+    return count_long_text(model, codecs.iterdecode(chunks, "utf-8"))
+
+
 def _count_whole_texts(model: tokenizers.Tokenizer, texts: pa.Array) -> np.ndarray:
     # A little at a time: an encoding takes far more memory than the text that it came from.
-    lots = split_by_bytes(texts, byte_lengths(texts) + 16, _BYTES_PER_CALL)
-    encoded = (model.encode_batch_fast(lot.to_pylist(), add_special_tokens=False) for lot in lots)
-    return np.fromiter((len(each) for lot in encoded for each in lot), np.int64, len(texts))
+    counts = []
+    for lot in split_by_bytes(texts, byte_lengths(texts) + 16, _BYTES_PER_CALL):
+        # Only the first text of a lot can be longer than a lot.
+        if len(lot[0].as_buffer()) > 2 * _BYTES_PER_CALL:
+            counts.append(_count_in_windows(model, lot[0]))
+            lot = lot[1:]
+        counts += map(len, model.encode_batch_fast(lot.to_pylist(), add_special_tokens=False))
+    return np.array(counts, np.int64)
 
 
 def _count_distinct_runs(model: tokenizers.Tokenizer, texts: pa.Array) -> np.ndarray:
     """Source code repeats its runs all the time, so each distinct one is encoded only once."""
+    if byte_lengths(texts).sum() > _MAX_BYTES_FOR_RUNS:
+        return _count_whole_texts(model, texts)
     kind_of_byte = np.zeros(256, np.uint8)
     for kind, characters in enumerate(_RUN_KINDS, start=1):
         kind_of_byte[list(characters.encode())] = kind
@@ -93,7 +112,8 @@ class ModelTokenizer:
     """Counts the pieces of a tokenizer given as the text of its `tokenizer.json`.
 
     Whole texts are counted: truncation and padding are off and no start or end token is added.
-    The model is broadcast, so a worker loads it once for all its tasks.
+    A long one is encoded in windows, to the same count. The model is broadcast, so a worker loads
+    it once for all its tasks.
     """
 
     _count_texts = staticmethod(_count_whole_texts)
@@ -124,6 +144,11 @@ class ModelTokenizer:
 
         return count_model_tokens
 
+    def piece_counter(self) -> PieceCounter:
+        """The same count for one text that comes in pieces and is never held whole."""
+        model = self._model
+        return lambda pieces: count_long_text(model.value, pieces)
+
 
 class MergeTokenizer(ModelTokenizer):
     """A byte-pair tokenizer given as a table of (merge_rank, left_piece, right_piece).

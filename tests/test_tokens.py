@@ -1,16 +1,22 @@
+import gzip
+import os
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
 import tokenizers
 from pyspark.sql import functions as F
+from tokenizers import models, normalizers, pre_tokenizers
 
-from ironquarry.functions import batches
+from ironquarry.functions import batches, blobs, long_texts
 from ironquarry.functions.tokens import MergeTokenizer, ModelTokenizer, tokenizer_definition
+from ironquarry.operators.archive import tally_texts
 from ironquarry.operators.gate import Gate, quality_gate
-from ironquarry.sources.tables import read_tokenizer
+from ironquarry.sources.blob_store import BlobTable
+from ironquarry.sources.tables import Archive, read_tokenizer
 from tests.brute_force import merge_counter
-from tests.support import frame, plan_of, program, values_of
+from tests.support import frame, plan_of, program, rows_of, values_of
 
 
 def random_merges(rng):
@@ -76,3 +82,94 @@ def test_gate_limits_model_tokens_and_tokenizes_once(spark):
     kept = quality_gate(files, Gate(max_tokens=30, tokenizer=tokenizer))
     assert plan_of(kept).count("ArrowEvalPython") == 1
     assert values_of(kept, "num_tokens") == [30]
+
+
+def pretrained(name):
+    return tokenizers.Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{name}.json")
+
+
+def model_of_kind(kind):
+    """Pretrained vocabularies, and small hand-made models that cut their texts in other ways."""
+    if kind == "digits in threes, blank in front":
+        model = pretrained("byte_bpe_50k")
+        pattern = tokenizers.Regex(r"\p{N}{1,3}| ?\p{L}+|\s*[\r\n]+|\s+(?!\S)|\s+")
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        model.normalizer = normalizers.Sequence([normalizers.NFKC(), normalizers.Prepend(" ")])
+        model.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.Split(pattern, "isolated"), as_bytes]
+        )
+    elif kind == "one endless word":
+        model = pretrained("byte_bpe_50k")
+        model.pre_tokenizer = pre_tokenizers.ByteLevel(use_regex=False)
+    elif kind == "word pieces":
+        pieces = ["?", "a", "##a", "##aa", "MOVE", "1", "##1"]
+        model = tokenizers.Tokenizer(models.WordPiece(dict(zip(pieces, range(9))), unk_token="?"))
+        model.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+    elif kind == "unigram":
+        scores = [("?", -9.0), ("▁", -2.0), ("a", -3.0), ("aaa", -3.1), ("▁a", -1.0), ("11", -2.0)]
+        model = tokenizers.Tokenizer(models.Unigram(scores, 0))
+        model.pre_tokenizer = pre_tokenizers.Metaspace()
+    else:
+        model = pretrained(kind)
+    return model
+
+
+@pytest.mark.parametrize(
+    "kind",
+    [
+        "byte_bpe_50k",
+        "word_bpe_49k",
+        "digits in threes, blank in front",
+        "one endless word",
+        "word pieces",
+        "unigram",
+    ],
+)
+def test_counting_in_windows_equals_encoding_whole(kind, monkeypatch):
+    monkeypatch.setattr(long_texts, "WINDOW", 700)
+    monkeypatch.setattr(long_texts, "OVERLAP", 150)
+    model, draw = model_of_kind(kind), random.Random(kind)
+    parts = [*"a1 \n=é語🙂", "e\u0301", "ﬁ", "\r\n", "'s", "12", "<|endoftext|>", program(2)]
+    for _ in range(25):
+        runs = (draw.choice(parts) * draw.choice([1] * 20 + [3, 40, 900]) for _ in range(60))
+        text = "".join(runs)[: draw.choice([0, 700, 701, 20_000, 20_000, 20_000])]
+        pieces = (text[at : at + 333] for at in range(0, len(text), 333))
+        expected = len(model.encode(text, add_special_tokens=False))
+        assert long_texts.count_long_text(model, pieces) == expected
+
+
+@pytest.mark.parametrize("unit", [program(7), "a", "ab", " ", "7", "語", "QUJD+/"])
+def test_no_window_grows_whatever_a_long_text_repeats(unit, monkeypatch):
+    model, text, lengths = pretrained("byte_bpe_50k"), unit * (400_000 // len(unit)), []
+    window = long_texts._Window
+    monkeypatch.setattr(long_texts, "_Window", lambda m, t: lengths.append(len(t)) or window(m, t))
+    assert long_texts.count_long_text(model, [text]) == len(model.encode(text))
+    assert max(lengths) == long_texts.WINDOW
+
+
+def test_long_texts_and_blobs_get_their_exact_counts(spark):
+    model = pretrained("byte_bpe_50k")
+    texts = [program(), program(2_000, "é語" + "MOVE " * 250), program(20), "-" * 300_000 + program()]
+    expected, tokenizer = [len(model.encode(text)) for text in texts], ModelTokenizer(spark, model.to_str())
+    files = frame(spark, [(text,) for text in texts], "content string").coalesce(1)
+    assert values_of(files, tokenizer.count(F.col("content"))) == expected
+
+    packed = [gzip.compress(text[:9].encode()) + gzip.compress(text[9:].encode()) for text in texts]
+    listing = frame(spark, [{"blob_id": n, "src_encoding": "UTF-8"} for n in "0123"], "archive_meta")
+    archive = Archive(listing, BlobTable(frame(spark, list(zip("0123", packed)), "archive_blobs")))
+    read = rows_of(tally_texts(archive, [], Gate(tokenizer=tokenizer), "content").orderBy("blob_id"))
+    assert [row["num_tokens"] for row in read] == expected
+    assert [row["content"] for row in read] == [texts[0], None, *texts[2:]]
+
+
+def test_a_blob_with_too_many_tokens_is_never_held_whole():
+    packed = gzip.compress(program(10, "A" * 2**20).encode()) * 10
+
+    def within_limit(found):
+        return (found.tokens or 0) <= 128_000
+
+    tracemalloc.start()
+    found = blobs.decode_blob(packed, "UTF-8", within_limit, count_pieces=lambda p: sum(map(len, p)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (found.tokens, found.text) == (100 * (2**20 + 9), None) and peak < 20 << 20
