@@ -8,18 +8,17 @@ from pyspark.sql import functions as F
 from ironquarry.functions.licenses import NO_LICENSE, PERMISSIVE, LicensePolicy
 from ironquarry.operators.gate import Gate, quality_gate
 from ironquarry.schemas import REPO_SOURCE
-from ironquarry.sources.dataset import Dataset, Transform
+from ironquarry.sources.dataset import Transform, open_dataset
 
 log = logging.getLogger(__name__)
 
 
 def _rewrite(spark: SparkSession, dataset: str, change: Transform) -> int:
-    target = Dataset(spark, dataset)
+    target = open_dataset(spark, dataset)
     if not target.exists():
         raise FileNotFoundError(f"there is no dataset at {dataset}")
-    before = sum(target.manifest().folders.values())
     after = target.rewrite(change)
-    log.info("Rewrote %s: %d of %d records remain", dataset, after, before)
+    log.info("Rewrote %s: %d records remain", dataset, after)
     return after
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from ironquarry.operators.frames import empty_frame
 from ironquarry.schemas import RECORD, require_same_columns
 from ironquarry.sources import storage
+from ironquarry.sources.catalog import CatalogDataset, table_name
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -50,6 +51,8 @@ class Dataset:
     """The dataset stored at `root`. Until something is written, it is empty and has `schema`."""
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType = RECORD):
+        if table_name(root) is not None:
+            raise ValueError(f"this job needs a dataset in a folder, not {root}")
         self.spark = spark
         self.root = root
         self._absent = Manifest(0, schema.jsonValue())
@@ -164,11 +167,17 @@ class Dataset:
         return count
 
 
-def read_published(spark: SparkSession, root: str) -> DataFrame:
+def open_dataset(spark: SparkSession, location: str) -> Dataset | CatalogDataset:
+    """The dataset of records in a folder, or in the catalog if the location is `table:<name>`."""
+    name = table_name(location)
+    return Dataset(spark, location) if name is None else CatalogDataset(spark, name)
+
+
+def read_published(spark: SparkSession, location: str) -> DataFrame:
     """The records of a published dataset; none if it does not exist yet."""
-    return Dataset(spark, root).read()
+    return open_dataset(spark, location).read()
 
 
-def write_published(records: DataFrame, root: str) -> int:
+def write_published(records: DataFrame, location: str) -> int:
     """Append records to a published dataset, creating it if needed, and return their number."""
-    return Dataset(records.sparkSession, root).append(records)
+    return open_dataset(records.sparkSession, location).append(records)
