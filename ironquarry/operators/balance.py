@@ -1,20 +1,25 @@
 """Joins and fan-outs that stay balanced when one key has a large share of the rows.
 
 Adaptive execution splits a join partition by its bytes. It does not see that a few megabytes of
-listing rows are about to fetch the same file a million times, so frequent keys are found up front
-and dealt out over several tasks. What is measured here only shapes the plan, never the result.
+listing rows are about to fetch the same file a million times, so a sketch inside the plan finds the
+frequent keys, and their rows are dealt out over several tasks. What is measured here only decides
+where rows go, never the result.
 """
 
-import math
-from collections import defaultdict
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key is frequent if it has more than so many rows, and more than one in `MAX_HOT_KEYS` of all.
 ROWS_PER_SLICE = 2_000
-MAX_HOT_KEYS = 1_000
-CENSUS_RATE = 0.01
+MAX_HOT_KEYS = 1 << 14
+
+_COUNTER_BITS = 16
+_TESTED_BITS = 8
+
+_UNHASHABLE = re.compile("map<|variant")
 
 # A key filter has at most this many 64-bit words. Broadcast as a hash table, they take some 80 MB.
 FILTER_WORDS = 1 << 21
@@ -23,7 +28,8 @@ FILTER_WORDS = 1 << 21
 _ONE_TASK_BYTES = 512 << 10
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, which for a stored table is the size of its files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
@@ -37,7 +43,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows pass Spark's own size check, so that joining to them shuffles nothing."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def use_all_cores(rows: DataFrame, texts: DataFrame) -> DataFrame:
@@ -45,36 +51,71 @@ def use_all_cores(rows: DataFrame, texts: DataFrame) -> DataFrame:
 
     By their own bytes they would all fit one task, which would then decode and count every text.
     """
-    if _estimated_bytes(texts) < _ONE_TASK_BYTES:
+    if estimated_bytes(texts) < _ONE_TASK_BYTES:
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def _slices_per_key(census: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Into how many slices to cut the rows of each key; None if no key is frequent."""
-    key = F.xxhash64(*keys)
-    frequent = (
-        census.select(*keys)
-        .sample(CENSUS_RATE, seed=0)
-        .groupBy(key.alias("key"))
-        .agg((F.count("*") / (CENSUS_RATE * ROWS_PER_SLICE)).alias("slices"))
-        .where(F.col("slices") > 1)
-        .orderBy(F.desc("slices"))
-        .take(MAX_HOT_KEYS)
-    )
-    if not frequent:
-        return None
-    most = 8 * shuffle_partitions(census)
-    keys_by_slices = defaultdict(list)
-    for row in frequent:
-        keys_by_slices[min(most, 2 ** math.ceil(math.log2(row.slices)))].append(row.key)
-    return F.coalesce(*(F.when(key.isin(hot), n) for n, hot in keys_by_slices.items()), F.lit(1))
+class HeavyHitters:
+    """A mergeable sketch of how many rows of `census`, or how much of their `weight`, a key has.
+
+    A key's hash picks a counter, which holds the load of all its keys and, for some further bits of
+    the hash, the load of those that have the bit set. Tasks count alone and their counters add up.
+    The least load among the keys that agree with a key in one bit is never below its own, and is
+    rarely high for a light key (Cormode and Muthukrishnan, "What's hot and what's not", 2003).
+
+    The sketch is a lazy part of the plan. Its heavy counters are broadcast, and by the definition
+    of a frequent key they are fewer than `MAX_HOT_KEYS`.
+    """
+
+    def __init__(self, census: DataFrame, keys: Sequence[str], weight: str | None = None):
+        self._types = {key: census.schema[key].dataType.simpleString() for key in keys}
+        self._loads = census.select(*keys, (F.col(weight) if weight else F.lit(1)).alias("_weight"))
+        sums = (f"sum(getbit(_hash, {bit}) * _weight)" for bit in range(_TESTED_BITS))
+        counters = (
+            self._hashed(self._loads)
+            .groupBy("_counter")
+            .agg(F.sum("_weight").alias("_load"), F.expr(f"array({', '.join(sums)}) AS _ones"))
+        )
+        large = F.when(F.col("_load") > ROWS_PER_SLICE, F.struct(*counters.columns))
+        slice_size = F.greatest(F.sum("_load") / MAX_HOT_KEYS, F.lit(ROWS_PER_SLICE))
+        merged = counters.agg(F.collect_list(large).alias("large"), slice_size.alias("_size"))
+        self._heavy = F.broadcast(merged.select(F.inline("large"), "_size").where("_load > _size"))
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        # Equal values of different types, such as int and bigint, have different hashes.
+        own = dict(rows.dtypes)
+        keys = (k if own[k] == kind else F.col(k).try_cast(kind) for k, kind in self._types.items())
+        hashed = F.xxhash64(*keys)
+        counter = F.shiftrightunsigned(hashed, 64 - _COUNTER_BITS)
+        return rows.withColumns({"_hash": hashed, "_counter": counter})
+
+    def with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add `_slices`: over how many tasks the rows of each key should go, 1 for most."""
+        loads = (
+            f"if(getbit(_hash, {bit}) = 1, _ones[{bit}], _load - _ones[{bit}])"
+            for bit in range(_TESTED_BITS)
+        )
+        needed = F.expr(f"greatest(ceil(least({', '.join(loads)}) / _size), 1)")
+        slices = F.least(needed, F.lit(8 * shuffle_partitions(rows))).alias("_slices")
+        return self._hashed(rows).join(self._heavy, "_counter", "left").select(*rows.columns, slices)
+
+    def hot_keys(self) -> DataFrame:
+        """Exactly the frequent keys, by a second pass that counts only those under suspicion."""
+        suspects = self._hashed(self._loads).join(self._heavy, "_counter")
+        loads = suspects.groupBy(*self._types, "_size").agg(F.sum("_weight").alias("_load"))
+        return loads.where("_load > _size").select(*self._types)
+
+
+def _each_slice() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
 
 
 def _with_slice(rows: DataFrame, slices: Column) -> DataFrame:
     # Dealing by position also parts identical rows. Sorting first makes a retried task deal the
     # same rows to the same slices, in whatever order its input arrives.
-    ordered = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
+    hashable = (F.col(c).cast("string") if _UNHASHABLE.search(kind) else c for c, kind in rows.dtypes)
+    ordered = rows.sortWithinPartitions(F.xxhash64(*hashable))
     return ordered.withColumn("_slice", F.pmod(F.hash(F.monotonically_increasing_id()), slices))
 
 
@@ -88,22 +129,22 @@ def lookup_join(
     """Join `rows`, in which a key may be very frequent, to a `lookup` with few rows per key.
 
     `how` is inner, left, left_semi or left_anti. A lookup that is too large to broadcast has its
-    rows for frequent keys copied to every slice of those keys. The frequent keys are taken from a
-    sample of `census`, which can be a cheaper table than `rows` with the same keys.
+    rows for frequent keys copied to every slice of those keys. The frequent keys are those of
+    `census`, which can be a cheaper table than `rows` with all or some of the key columns.
     """
-    slices = None
-    if not fits_broadcast(lookup):
-        slices = _slices_per_key(rows if census is None else census, keys)
-    if slices is None:
+    if fits_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
-    copies = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return _with_slice(rows, slices).join(copies, [*keys, "_slice"], how).drop("_slice")
+    census = rows if census is None else census
+    sketch = HeavyHitters(census, [key for key in keys if key in census.columns])
+    sliced = _with_slice(sketch.with_slices(rows), F.col("_slices")).drop("_slices")
+    copies = sketch.with_slices(lookup).withColumn("_slice", _each_slice()).drop("_slices")
+    return sliced.join(copies, [*keys, "_slice"], how).drop("_slice")
 
 
 def cluster_by_key(rows: DataFrame, key: str, census: DataFrame | None = None) -> DataFrame:
     """Bring the rows of each key next to each other, those of a frequent key in several tasks."""
-    slices = _slices_per_key(rows if census is None else census, [key])
-    sliced = rows.withColumn("_slice", F.lit(0)) if slices is None else _with_slice(rows, slices)
+    sketch = HeavyHitters(rows if census is None else census, [key])
+    sliced = _with_slice(sketch.with_slices(rows), F.col("_slices")).drop("_slices")
     spread = sliced.repartition(shuffle_partitions(rows), key, "_slice")
     return spread.sortWithinPartitions(key).drop("_slice")
 
@@ -131,59 +172,43 @@ def prune_to_keys(table: DataFrame, wanted: DataFrame, key: Column | str) -> Dat
     return table.join(F.broadcast(words), might_match, "left_semi")
 
 
-def is_too_many(copies: int) -> bool:
-    """Whether one task should not have to make so many copies of a row."""
-    return copies > ROWS_PER_SLICE
-
-
 def cut_into_lots(rows: DataFrame, partners: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Give both sides a `_lot` to join on besides the key, where `rows` stand for their `copies`.
 
     A key with very many copies, of one row or of many different ones, is dealt out over several
-    lots, and only its partners are sent to more than one. Which keys those are is broadcast in at
-    most `FILTER_WORDS` rows.
+    lots, and only its partners are sent to more than one.
     """
-    copies, lot, lots, word = F.col("copies"), F.col("_lot"), F.col("_lots"), _filter_word(key)
-
-    def lots_for(count: Column) -> Column:
-        return F.least(F.ceil(count / ROWS_PER_SLICE), F.lit(8 * shuffle_partitions(rows)))
-
-    def numbered(count: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), count - 1))
-
-    large = rows.groupBy(key).agg(lots_for(F.sum(copies)).alias("_lots")).where(lots > 1)
-    large = F.broadcast(large.groupBy(word.alias("_word")).agg(F.max(lots).alias("_lots")))
-
-    def with_lots(side: DataFrame) -> DataFrame:
-        return side.join(large, word == F.col("_word"), "left").fillna({"_lots": 1}).drop("_word")
-
+    sketch, copies, lot = HeavyHitters(rows, [key], weight="copies"), F.col("copies"), F.col("_lot")
+    parts = F.least(F.ceil(copies / ROWS_PER_SLICE), F.col("_slices"))
     shares = {
-        "copies": F.floor((copies + lot) / lots_for(copies)),
-        "_lot": F.pmod(F.hash(*rows.columns) + lot, lots),
+        "copies": F.floor((copies + lot) / parts),
+        "_lot": F.pmod(F.hash(*rows.columns) + lot, F.col("_slices")),
     }
-    dealt = with_lots(rows).withColumn("_lot", numbered(lots_for(copies))).withColumns(shares)
-    return dealt.drop("_lots"), with_lots(partners).withColumn("_lot", numbered(lots)).drop("_lots")
+    parted = sketch.with_slices(rows).withColumn("_lot", F.explode(F.sequence(F.lit(0), parts - 1)))
+    sent = sketch.with_slices(partners).withColumn("_lot", _each_slice())
+    return parted.withColumns(shares).drop("_slices"), sent.drop("_slices")
+
+
+def deal_out_copies(rows: DataFrame) -> DataFrame:
+    """Spread narrow rows evenly over the cores, one with very many `copies` as several rows."""
+    copies = F.col("copies")
+    return (
+        rows.withColumn("_start", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(ROWS_PER_SLICE))))
+        .withColumn("copies", F.least(copies - F.col("_start"), F.lit(ROWS_PER_SLICE)))
+        .drop("_start")
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    )
 
 
 def join_in_lots(rows: DataFrame, payloads: DataFrame, key: str) -> DataFrame:
     """Join rows that stand for `copies` to the one payload of their key, a large key in lots."""
+    if fits_broadcast(payloads):
+        return deal_out_copies(rows).join(F.broadcast(payloads), key)
     dealt, sent = cut_into_lots(rows, payloads, key)
     return dealt.join(sent.hint("shuffle_merge"), [key, "_lot"]).drop("_lot")
 
 
-def repeat_rows(rows: DataFrame, most_copies: int = 1) -> DataFrame:
-    """Give each row as often as its `copies` column says.
-
-    If `most_copies` is very large, the rows are first dealt out in lots so that no task makes them
-    all. That shuffles every row, so rows with a text come through `join_in_lots` instead.
-    """
-    copies = F.col("copies")
-    if is_too_many(most_copies):
-        lot_starts = F.sequence(F.lit(0), copies - 1, F.lit(ROWS_PER_SLICE))
-        rows = (
-            rows.withColumn("_start", F.explode(lot_starts))
-            .withColumn("copies", F.least(copies - F.col("_start"), F.lit(ROWS_PER_SLICE)))
-            .repartition(shuffle_partitions(rows))
-        )
-    repeated = rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
-    return repeated.drop("_start", "_copy", "copies")
+def repeat_rows(rows: DataFrame) -> DataFrame:
+    """Give each row as often as its `copies` column says, in the task where it is."""
+    copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    return rows.withColumn("_copy", copy).drop("_copy", "copies")

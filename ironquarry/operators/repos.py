@@ -1,8 +1,9 @@
 """From the repository tables to corpus records, without leaving the JVM.
 
 Deduplication and the license join work on narrow rows. The contents join comes last, so contents
-are shuffled at most once and only the chosen ones are decoded. Equal license rows travel as one
-row with a number of `copies`, which reports add up and only ingestion expands.
+are shuffled at most once, never if they are bucketed by id, and only the chosen ones are decoded.
+Equal license rows travel as one row with a number of `copies`, which reports add up and only
+ingestion expands.
 """
 
 import string
@@ -19,15 +20,16 @@ from ironquarry.functions.languages import (
 )
 from ironquarry.functions.licenses import LicensePolicy, classify_license, wrap_license_array
 from ironquarry.operators.balance import (
+    HeavyHitters,
     cut_into_lots,
     fits_broadcast,
-    is_too_many,
     join_in_lots,
     lookup_join,
     prune_to_keys,
     repeat_rows,
     use_all_cores,
 )
+from ironquarry.operators.buckets import bucket_count, join_in_place, set_hot_keys_apart
 from ironquarry.operators.frames import with_costly_column
 from ironquarry.operators.gate import (
     DEFAULT_GATE,
@@ -38,6 +40,7 @@ from ironquarry.operators.gate import (
     measure_for_gate,
 )
 from ironquarry.schemas import HOST_URL, RECORD, REPO_SOURCE
+from ironquarry.sources.storage import materialize
 from ironquarry.sources.tables import DEFAULT_REPO_RULES, RepoRules, RepoTables
 
 # Spelled out because Java tests a class of single characters by table, and ranges one by one.
@@ -96,16 +99,21 @@ def join_file_contents(
     eligible = _eligible(contents, rules)
     if fits_broadcast(eligible):
         files = use_all_cores(files, texts=eligible)
+    elif bucket_count(eligible, "id"):
+        return join_in_place(files, eligible, "id", how)
     return files.join(eligible, "id", how)
 
 
-def join_place_contents(
-    places: DataFrame, contents: DataFrame, rules: RepoRules, most_rows: int
-) -> DataFrame:
-    """`join_file_contents` for licensed places, of which one file may have `most_rows`."""
-    if is_too_many(most_rows):
-        return join_in_lots(places, _eligible(contents, rules), "id")
-    return join_file_contents(places, contents, rules)
+def join_place_contents(places: DataFrame, contents: DataFrame, rules: RepoRules) -> DataFrame:
+    """`join_file_contents` for licensed places, of which one file may have very many."""
+    eligible = _eligible(contents, rules)
+    if not bucket_count(eligible, "id") or fits_broadcast(eligible):
+        return join_in_lots(places, eligible, "id")
+    places = materialize(places, "places")
+    sketch = HeavyHitters(places, ["id"], weight="copies")
+    usual, hot = set_hot_keys_apart(places, eligible, "id", sketch)
+    joined = join_in_place(usual, eligible, "id", "inner")
+    return joined.unionByName(join_in_lots(hot.rows, hot.payloads, "id")) if hot else joined
 
 
 def declared_licenses(licenses: DataFrame) -> DataFrame:
@@ -113,25 +121,21 @@ def declared_licenses(licenses: DataFrame) -> DataFrame:
     return licenses.groupBy("repo_name", "license").agg(F.count("*").alias("copies"))
 
 
-def most_license_rows(licenses: DataFrame) -> int:
-    """How many license rows, equal or not, the repository with the most has."""
-    return licenses.groupBy("repo_name").count().agg(F.max("count")).first()[0] or 1
-
-
 def join_repo_licenses(
-    files: DataFrame, licenses: DataFrame, most_rows: int, census: DataFrame | None = None
+    files: DataFrame, licenses: DataFrame, census: DataFrame | None = None
 ) -> DataFrame:
     """Each file with the `copies` of each license of its repository, or once with a null license.
 
-    `most_rows` is the `most_license_rows`. It decides whether the licenses are split as well as the
-    files, and the copies of one license may then come in several rows.
+    A repository is split over tasks if it has very many files in `census`, by default in `files`,
+    or very many license rows. The copies of one license may then come in several rows.
     """
     declared = declared_licenses(licenses)
-    if is_too_many(most_rows):
-        dealt, sent = cut_into_lots(declared, files, "repo_name")
-        joined = lookup_join(sent, dealt, ["repo_name", "_lot"]).drop("_lot")
+    if fits_broadcast(declared):
+        joined = files.join(declared, "repo_name", "left")
     else:
-        joined = lookup_join(files, declared, ["repo_name"], census=census)
+        dealt, sent = cut_into_lots(declared, files, "repo_name")
+        census = files if census is None else census
+        joined = lookup_join(sent, dealt, ["repo_name", "_lot"], census=census).drop("_lot")
     return joined.withColumn("copies", F.coalesce("copies", F.lit(1)))
 
 
@@ -179,26 +183,27 @@ def narrow_to_ids(
     """Drop most of the ids that no `wanted` listing row has, before anything is shuffled.
 
     An id stays with all its rows, so a copy under a foreign suffix can still win deduplication.
+    Bucketed contents are not shuffled, and stay as they are.
     """
     if fits_broadcast(contents):
         return files, contents
     ids = files.where(wanted).select("id")
-    return prune_to_keys(files, ids, "id"), prune_to_keys(contents, ids, "id")
+    if not bucket_count(contents, "id"):
+        contents = prune_to_keys(contents, ids, "id")
+    return prune_to_keys(files, ids, "id"), contents
 
 
 def choose_places(
-    files: DataFrame,
-    licenses: DataFrame,
-    rules: RepoRules,
-    most_rows: int,
-    census: DataFrame | None = None,
+    files: DataFrame, licenses: DataFrame, rules: RepoRules, census: DataFrame | None = None
 ) -> DataFrame:
     """The (id, repo_name, path, license, copies) under which contents enter the corpus.
 
     The suffix is checked after deduplication: if a copy named `z.txt` wins, the content is lost.
     """
-    chosen = filter_path_suffix(dedup_by_content_id(files.select("id", "repo_name", "path")), rules)
-    return join_repo_licenses(chosen, licenses, most_rows, files if census is None else census)
+    listed = files.select("id", "repo_name", "path").where(F.col("id").isNotNull())
+    chosen = filter_path_suffix(dedup_by_content_id(listed), rules)
+    census = filter_path_suffix(files if census is None else census, rules)
+    return join_repo_licenses(chosen, licenses, census)
 
 
 def tally_encoded(repos: RepoTables) -> DataFrame:
@@ -206,10 +211,9 @@ def tally_encoded(repos: RepoTables) -> DataFrame:
 
     A file with very many license rows is spread over tasks, so copies can be expanded in place.
     """
-    most_rows = most_license_rows(repos.licenses)
     files, contents = narrow_to_ids(repos.files, repos.contents, suffix_selected(repos.rules))
-    places = choose_places(files, repos.licenses, repos.rules, most_rows, census=repos.files)
-    return join_place_contents(places, contents, repos.rules, most_rows)
+    places = choose_places(files, repos.licenses, repos.rules, census=repos.files)
+    return join_place_contents(places, contents, repos.rules)
 
 
 def select_repo_candidates(repos: RepoTables) -> DataFrame:

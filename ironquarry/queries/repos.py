@@ -7,7 +7,7 @@ from ironquarry.functions import licenses
 from ironquarry.functions.languages import is_known_extension
 from ironquarry.functions.tokens import count_tokens
 from ironquarry.operators import repos
-from ironquarry.operators.balance import repeat_rows
+from ironquarry.operators.balance import deal_out_copies, repeat_rows
 from ironquarry.operators.frames import union_sources
 from ironquarry.operators.gate import DEFAULT_GATE
 from ironquarry.plans.build import build_corpus, write_parquet
@@ -96,9 +96,8 @@ def join_file_contents(spark: SparkSession, folder: str) -> DataFrame:
 def join_repo_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated files of every suffix, once per license row of their repository."""
     files, declared = _files(spark, folder), _licenses(spark, folder)
-    chosen, most_rows = repos.dedup_by_content_id(files), repos.most_license_rows(declared)
-    licensed = repos.join_repo_licenses(chosen, declared, most_rows, census=files)
-    return repeat_rows(licensed, most_rows).select("id", "repo_name", "path", "license")
+    licensed = repos.join_repo_licenses(repos.dedup_by_content_id(files), declared, census=files)
+    return repeat_rows(deal_out_copies(licensed)).select("id", "repo_name", "path", "license")
 
 
 def select_repo_candidates(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,23 +3,27 @@
 import os
 import re
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import groupby, repeat
 from typing import Protocol
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ironquarry.functions.batches import gather_by_bytes
 from ironquarry.operators.balance import (
+    HeavyHitters,
     cluster_by_key,
     fits_broadcast,
     lookup_join,
     prune_to_keys,
+    shuffle_partitions,
     use_all_cores,
 )
+from ironquarry.operators.buckets import bucket_count, join_in_place, look_up, set_hot_keys_apart
+from ironquarry.sources.prefetch import Prefetcher
 
 # An id comes from the data, so anything that could lead out of the folder names no object.
 _OBJECT_NAME = re.compile(r"\w[\w.-]*")
@@ -46,47 +50,56 @@ class BlobStore(Protocol):
 
 @dataclass(frozen=True)
 class BlobTable:
-    """A table of (blob_id, data) with one row per object. Objects are shuffled at most once."""
+    """A table of (blob_id, data) with one row per object.
+
+    Objects are shuffled at most once. If the table is bucketed by blob_id, as a `KeyedStore` is,
+    only those that very many rows name leave their task at all, and a few can be read by key.
+    """
 
     table: DataFrame
 
     def fetch(
         self, rows: DataFrame, listing: DataFrame, condense: Condense | None = None
     ) -> DataFrame:
+        def condensed(found: DataFrame) -> DataFrame:
+            return found.withColumn("data", condense(F.col("data"))) if condense else found
+
         objects = self.table.select("blob_id", "data")
         if fits_broadcast(objects):
             rows = use_all_cores(rows, texts=objects)
+        elif bucket_count(objects, "blob_id"):
+            return condensed(_fetch_from_buckets(rows, objects, listing))
         else:
             objects = prune_to_keys(objects, listing, "blob_id")
-        if condense:
-            objects = objects.withColumn("data", condense(F.col("data")))
-        return lookup_join(rows, objects, ["blob_id"], census=listing)
+        return lookup_join(rows, condensed(objects), ["blob_id"], census=listing)
 
     def narrowed_to(self, listing: DataFrame) -> "BlobTable":
-        """Only the files that hold a listed object. A scan of the id column alone finds them."""
-        if len(self.table.inputFiles()) < 2:
-            return self
-        try:
-            file = self.table.metadataColumn("_metadata")["file_path"]
-        except AnalysisException:
-            return self
-        ids = self.table.select("blob_id", file.alias("file"))
-        holders = prune_to_keys(ids, listing, "blob_id")
-        paths = [row.file for row in holders.select("file").distinct().collect()]
-        return BlobTable(self.table.where(file.isin(paths)))
+        found = look_up(self.table, listing, "blob_id")
+        return self if found is None else BlobTable(found)
+
+
+def _fetch_from_buckets(rows: DataFrame, objects: DataFrame, listing: DataFrame) -> DataFrame:
+    usual, hot = set_hot_keys_apart(rows, objects, "blob_id", HeavyHitters(listing, ["blob_id"]))
+    fetched = join_in_place(usual, objects, "blob_id", "left")
+    if not hot:
+        return fetched
+    dealt = hot.rows.repartition(shuffle_partitions(rows))
+    return fetched.unionByName(lookup_join(dealt, hot.payloads, ["blob_id"], census=listing))
 
 
 @dataclass(frozen=True)
 class BlobFolder:
     """A folder of objects named by blob_id: a path that executors share, or a `pyarrow.fs` URI.
 
-    Executors open the objects by name, `threads` at a time, so the folder is never listed. Only an
-    absent object is missing. Any other error fails the task, which Spark retries, because an
-    outage must not silently shrink the corpus.
+    Executors open the objects by name, so the folder is never listed, and `prefetcher` says how far
+    they read ahead. Only an absent object is missing. Any other error that outlasts the object's
+    retries fails the task, because an outage must not silently shrink the corpus. With `files`,
+    such as a client with credentials of its own, `root` is a path in that file system.
     """
 
     root: str
-    threads: int = 16
+    prefetcher: Prefetcher = Prefetcher()
+    files: FileSystem | None = None
 
     def narrowed_to(self, listing: DataFrame) -> "BlobFolder":
         return self
@@ -94,35 +107,23 @@ class BlobFolder:
     def fetch(
         self, rows: DataFrame, listing: DataFrame, condense: Condense | None = None
     ) -> DataFrame:
-        root = self.root if re.match(r"\w+:/", self.root) else os.path.abspath(self.root)
-        threads = self.threads
+        uri = self.root if re.match(r"\w+:/", self.root) else os.path.abspath(self.root)
 
         @F.arrow_udf("binary")
         def read_objects(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            files, folder = FileSystem.from_uri(root)
-            if files.get_file_info(folder).type != FileType.Directory:
-                raise NotADirectoryError(root)
-
-            def read(blob_id: str | None) -> bytes | None:
-                if not _OBJECT_NAME.fullmatch(blob_id or ""):
-                    return None
-                try:
-                    with files.open_input_stream(f"{folder}/{blob_id}", compression=None) as stream:
-                        return stream.readall()
-                except FileNotFoundError:
-                    return None
-
-            step = 8 * threads
-            with ThreadPoolExecutor(threads) as pool:
-                objects = {}
-                for batch in batches:
-                    for start in range(0, len(batch), step):
-                        blob_ids = batch.slice(start, step).to_pylist()
-                        objects = {key: objects[key] for key in blob_ids if key in objects}
-                        unread = set(blob_ids) - objects.keys()
-                        objects.update(zip(unread, pool.map(read, unread)))
-                        yield pa.array([objects[key] for key in blob_ids], pa.binary())
+            files, folder = (self.files, self.root) if self.files else FileSystem.from_uri(uri)
+            if self.prefetcher.retry(files.get_file_info, folder).type != FileType.Directory:
+                raise NotADirectoryError(self.root)
+            for batch in batches:
+                yield from gather_by_bytes(self._objects(files, folder, batch.to_pylist()))
 
         data = read_objects("blob_id")
         clustered = cluster_by_key(rows, "blob_id", census=listing)
         return clustered.withColumn("data", condense(data) if condense else data)
+
+    def _objects(self, files: FileSystem, folder: str, blob_ids: list) -> Iterator[bytes | None]:
+        """The object of each id. Equal ids in a row share one read."""
+        runs = [(name or "", len(list(rows))) for name, rows in groupby(blob_ids)]
+        paths = (f"{folder}/{name}" if _OBJECT_NAME.fullmatch(name) else None for name, _ in runs)
+        for data, (_, rows) in zip(self.prefetcher.read(files, paths), runs):
+            yield from repeat(data, rows)

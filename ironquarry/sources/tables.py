@@ -1,12 +1,14 @@
 """The input tables, read with their declared schemas."""
 
 import os
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ironquarry.functions.charsets import find_codec
+from ironquarry.functions.json_lines import STRICT_JSON
 from ironquarry.functions.languages import (
     ARCHIVE_EXTENSIONS,
     REPO_EXTENSIONS,
@@ -19,12 +21,21 @@ from ironquarry.functions.licenses import LicensePolicy, parse_license_keys
 from ironquarry.functions.tokens import MergeTokenizer, ModelTokenizer
 from ironquarry.operators.frames import empty_frame, union_sources
 from ironquarry.schemas import ARCHIVE_META, TABLE_SCHEMAS
-from ironquarry.sources import storage
+from ironquarry.sources import catalog, storage
 from ironquarry.sources.blob_store import BlobStore, BlobTable
+from ironquarry.sources.keyed_store import KeyedStore
 
 # The environment variable that may hold the permissive license names, with commas between them.
 LICENSES_VARIABLE = "IRONQUARRY_PERMISSIVE_LICENSES"
 
+# The tables of large values, and the id by which builds join them.
+PAYLOAD_KEYS = {"archive_blobs": "blob_id", "repo_contents": "id"}
+
+REPO_TABLES = ("repo_files", "repo_contents", "repo_licenses")
+
+# Unless it is told otherwise, the JSON reader turns a broken line into a row of nulls.
+_READER_OPTIONS = {"json": {"mode": "FAILFAST", **STRICT_JSON}}
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -53,6 +64,10 @@ class Archive:
         """The part of the archive that is filed under these languages, spelled exactly."""
         return self.where(self.filed_under().isin(language_list(languages)))
 
+    def narrowed(self) -> "Archive":
+        """The same archive for a short listing, whose blobs are read by key if the store can."""
+        return replace(self, blobs=self.blobs.narrowed_to(self.listing))
+
 
 @dataclass(frozen=True)
 class RepoRules:
@@ -89,20 +104,58 @@ class RepoTables:
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder with each input table as `<name>.parquet`. Only what is asked for is opened."""
+    """The input tables by their names. Only what is asked for is opened.
+
+    `root` is a folder with each table as `<name>.<format>`, in any format that Spark reads, or it
+    is `table:<namespace>` for the tables of a namespace of the catalog. `locations` has the tables
+    that are elsewhere: as `table:<name>`, as the folder of a `KeyedStore`, or as any other path.
+    """
 
     spark: SparkSession
     root: str
+    format: str = "parquet"
+    locations: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self):
+        if unknown := sorted(self.locations.keys() - TABLE_SCHEMAS.keys()):
+            raise ValueError(f"there is no input table named {', '.join(unknown)}")
+
+    def _location(self, name: str) -> str:
+        namespace = catalog.table_name(self.root)
+        if namespace is None:
+            return self.locations.get(name, f"{self.root}/{name}.{self.format}")
+        return self.locations.get(name, f"{self.root}.{name}" if namespace else self.root + name)
 
     def read(self, name: str) -> DataFrame:
-        path = storage.literal_path(f"{self.root}/{name}.parquet")
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+        """The declared columns of a table, however it is stored."""
+        schema, location = TABLE_SCHEMAS[name], self._location(name)
+        if table := catalog.table_name(location):
+            return catalog.conform(self.spark.table(table), schema, table)
+        if name in self.locations and KeyedStore.exists(self.spark, location):
+            return catalog.conform(KeyedStore.open(self.spark, location).read(), schema, location)
+        options = _READER_OPTIONS.get(self.format, {})
+        return self.spark.read.load(storage.literal_path(location), self.format, schema, **options)
+
+    def at(self, **locations: str) -> "Tables":
+        """The same tables, with the named ones taken from other locations."""
+        return replace(self, locations={**self.locations, **locations})
+
+    def store_by_key(self, name: str, root: str, buckets: int | None = None) -> "Tables":
+        """Bring the `KeyedStore` at `root` up to date with the blobs or contents, and use it.
+
+        The store is created if it is absent. Otherwise it gains the ids that it lacks.
+        """
+        if KeyedStore.exists(self.spark, root):
+            KeyedStore.open(self.spark, root).add(self.read(name))
+        else:
+            KeyedStore.create(self.read(name), root, PAYLOAD_KEYS[name], buckets)
+        return self.at(**{name: root})
 
     def archive(self, extensions: Extensions = ARCHIVE_EXTENSIONS) -> Archive:
         return Archive(self.read("archive_meta"), BlobTable(self.read("archive_blobs")), extensions)
 
     def repos(self, rules: RepoRules = DEFAULT_REPO_RULES) -> RepoTables:
-        return RepoTables(*map(self.read, ("repo_files", "repo_contents", "repo_licenses")), rules)
+        return RepoTables(*map(self.read, REPO_TABLES), rules)
 
     def tokenizer(self) -> MergeTokenizer:
         return MergeTokenizer(self.read("tokenizer_merges"))
@@ -110,11 +163,13 @@ class Tables:
     def license_policy(self) -> LicensePolicy:
         """The policy in the folder's `permissive_licenses.txt`, or else in the environment."""
         path = f"{self.root}/permissive_licenses.txt"
-        if storage.exists(self.spark, path):
+        is_folder = catalog.table_name(self.root) is None
+        if is_folder and storage.exists(self.spark, path):
             return read_license_policy(self.spark, path)
         if LICENSES_VARIABLE in os.environ:
             return LicensePolicy(parse_license_keys(os.environ[LICENSES_VARIABLE]))
-        raise FileNotFoundError(f"list the permissive licenses in {path} or ${LICENSES_VARIABLE}")
+        places = f"{path} or ${LICENSES_VARIABLE}" if is_folder else f"${LICENSES_VARIABLE}"
+        raise FileNotFoundError(f"list the permissive licenses in {places}")
 
 
 def read_license_policy(spark: SparkSession, path: str) -> LicensePolicy:

@@ -13,12 +13,13 @@ def permissive_licenses(monkeypatch):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = create_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.maxMetadataStringLength": "2000",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time shows up any result that depends on the zone.
@@ -49,7 +50,6 @@ def as_if_large(settings, monkeypatch):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     settings("spark.sql.shuffle.partitions", "4")
-    monkeypatch.setattr(balance, "CENSUS_RATE", 1.0)
     monkeypatch.setattr(balance, "ROWS_PER_SLICE", 4)
     monkeypatch.setattr(components, "MAX_LEFTOVER_EDGES", 2)
 

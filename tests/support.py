@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -123,3 +124,19 @@ def assert_matches_sql(result, folder, sql):
 
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def plan_nodes(result):
+    nodes = [result._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += map(node.children().apply, range(node.children().size()))
+    return nodes
+
+
+def shuffles_of(result, *columns, step="Exchange"):
+    """How many shuffles, or other steps of the plan, carry one of the columns."""
+    mode = result.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode
+    plan = result._jdf.queryExecution().explainString(mode.fromString("formatted"))
+    inputs = re.findall(rf"\) (?:{step})\nInput \[\d+\]: \[(.*)\]", plan)
+    assert inputs
+    return sum(any(name.split("#")[0] in columns for name in names.split(", ")) for names in inputs)

@@ -11,6 +11,7 @@ from pyspark.errors import PythonException
 from ironquarry.functions import batches, blobs
 from ironquarry.operators.archive import decode_charset, fetch_blobs, ingest_archive
 from ironquarry.sources.blob_store import BlobFolder, BlobTable
+from ironquarry.sources.prefetch import Prefetcher
 from ironquarry.sources.tables import (
     Archive,
     Tables,
@@ -58,7 +59,7 @@ def test_folder_of_objects_gives_what_the_table_gives(spark, odd_folder, tmp_pat
     expected = BruteForce(odd_folder)
     for blob in expected.table("archive_blobs"):
         (tmp_path / blob["blob_id"]).write_bytes(blob["data"])
-    store = BlobFolder(str(tmp_path), threads=2)
+    store = BlobFolder(str(tmp_path), Prefetcher(threads=2, max_bytes=500))
     archive = Archive(Tables(spark, odd_folder).read("archive_meta"), store)
     assert_same_rows(fetch_blobs(archive), expected.fetch_blobs())
     assert_same_rows(ingest_archive(archive), expected.ingest_archive())
@@ -118,7 +119,7 @@ def test_chunks_may_end_inside_a_character_a_word_or_a_line_end(charset, monkeyp
         packed = gzip.compress(raw[:5]) + gzip.compress(raw[5:])
         found = blobs.decode_blob(packed, stated, lambda _: True, with_words=True)
         assert found.text == text
-        assert (found.lines, found.words) == (len(text.splitlines()), len(text.split()))
+        assert (found.lines, found.tokens) == (len(text.splitlines()), len(text.split()))
 
 
 def test_empty_file_fails_even_without_a_minimum(spark):

@@ -36,6 +36,28 @@ def test_identical_rows_of_a_frequent_key_are_spread(spark, settings):
     assert largest_share(balance.cluster_by_key(rows, "id")) < 0.18
 
 
+def test_keys_of_different_integer_types_meet_in_their_slices(spark, as_if_large):
+    rows = frame(spark, [(7,)] * 50 + [(8,)], "key int")
+    lookup = frame(spark, [(7, "a"), (8, "b"), (2**40, "c")], "key long, value string")
+    assert sorted(values_of(lookup_join(rows, lookup, ["key"]), "value")) == ["a"] * 50 + ["b"]
+
+
+def test_thousands_of_frequent_keys_are_all_split_and_hardly_any_others(spark):
+    number = F.col("id")
+    key = F.when(number < 5_000 * 2_100, -1 - number % 5_000).otherwise(number)
+    sketch = balance.HeavyHitters(spark.range(16_000_000).select(key.alias("id")), ["id"])
+    split = sketch.with_slices(spark.range(-5_000, 1_000_000)).where("_slices > 1")
+    frequent, others = split.agg(F.count_if(number < 0), F.count_if(number >= 0)).first()
+    assert frequent == 5_000 and others < 2_000
+    assert sorted(values_of(sketch.hot_keys(), "id")) == list(range(-5_000, 0))
+
+
+def test_a_large_table_of_light_keys_does_not_saturate_the_sketch(spark, monkeypatch):
+    monkeypatch.setattr(balance, "ROWS_PER_SLICE", 2)
+    rows = spark.range(3_000_000)
+    assert balance.HeavyHitters(rows, ["id"]).with_slices(rows).where("_slices > 1").isEmpty()
+
+
 def test_slices_do_not_depend_on_the_order_of_a_task_input(spark):
     def sliced(numbers):
         rows = frame(spark, [(n,) for n in numbers], "n int").coalesce(1)
@@ -46,7 +68,8 @@ def test_slices_do_not_depend_on_the_order_of_a_task_input(spark):
 
 
 def test_many_copies_are_made_by_many_tasks(spark, as_if_large):
-    repeated = repeat_rows(frame(spark, [("a", 401), ("b", 1)], "key string, copies long"), 401)
+    rows = frame(spark, [("a", 401), ("b", 1)], "key string, copies long")
+    repeated = repeat_rows(balance.deal_out_copies(rows))
     assert_same_rows(repeated, [{"key": "a"}] * 401 + [{"key": "b"}])
     assert largest_share(repeated) < 0.3
 
@@ -72,7 +95,7 @@ def test_a_repository_with_very_many_license_names_is_joined_by_many_tasks(spark
     declared = [("many", f"name-{n}") for n in range(400)] + [("many", None), ("one", "mit")] * 9
     licenses = frame(spark, declared, "repo_licenses")
     files = frame(spark, [("many",), ("one",), ("none",), (None,)], "repo_name string")
-    joined = repos.join_repo_licenses(files, licenses, repos.most_license_rows(licenses))
+    joined = repos.join_repo_licenses(files, licenses)
     assert_same_rows(repeat_rows(joined), rows_of(files.join(licenses, "repo_name", "left")))
     assert largest_share(joined) < 0.45
 
