@@ -20,26 +20,72 @@ STRICT_JSON = {
     "maxStringLen": str(2**31 - 1),
 }
 
+# The escape of a high surrogate that no low one follows, or of a low one that follows no high one.
+_HALF, _HIGH, _LOW = r"\\u[dD]", r"[89abAB]\p{XDigit}{2}", r"[c-fC-F]\p{XDigit}{2}"
+_HALF_PAIR = f"{_HALF}(?:{_HIGH}(?!{_HALF}{_LOW})|(?<!{_HALF}{_HIGH}{_HALF}){_LOW})"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_LARGE_NUMBER = (
+    r"-?(?:[1-9]\d{38,}+(?:\.\d++)?(?:[eE][+-]?\d++)?|(?:0|[1-9]\d*+)(?:\.\d++)?[eE]\+?\d{3,}+)"
+)
+
 
 def is_blank(line: Column) -> Column:
     """Whether the line is empty or holds only spaces, tabs and carriage returns."""
     return line.rlike(r"\A[ \t\r]*+\z")
 
 
-def is_unicode(line: Column) -> Column:
-    """Whether the line is valid UTF-8 and escapes no half of a surrogate pair without the other.
+def escapes_surrogates(line: Column) -> Column:
+    """A quick test that is true of every line that escapes a surrogate, paired or not."""
+    return line.contains("\\ud") | line.contains("\\uD")
+
+
+def _with_plain_escapes(line: Column) -> Column:
+    """The same JSON, in which every backslash starts an escape."""
+    return F.replace(line, F.lit("\\\\"), F.lit("\\u005c"))
+
+
+def _has_half_pair(line: Column) -> Column:
+    is_suspect = escapes_surrogates(line) & F.is_valid_utf8(line)
+    return is_suspect & _with_plain_escapes(line).rlike(_HALF_PAIR)
+
+
+def spell_out_half_pairs(line: Column, mark: Column | None = None) -> Column:
+    """The line in which each lone half of a surrogate pair reads as its escape, after the `mark`.
 
     Such a half stands for no character, and Spark would silently store a question mark for it.
     """
-    sound_escapes = r"\\\\|\\u[dD][89abAB]\w\w\\u[dD][c-fC-F]\w\w"
-    half = r"\\u[dD][89a-fA-F]"
-    suspect = line.contains("\\ud") | line.contains("\\uD")
-    has_half = suspect & F.regexp_replace(line, sound_escapes, "_").rlike(half)
-    return F.is_valid_utf8(line) & ~has_half
+    escapes = _with_plain_escapes(line)
+    # Keys that differ only in the case of an escape are the same key, and must stay so.
+    for digit in "ABCDEF":
+        escapes = F.regexp_replace(escapes, rf"(?<=\\u\w{{0,3}}){digit}", digit.lower())
+    spelled = F.lit(r"\\$0") if mark is None else F.concat(mark, F.lit(r"\\$0"))
+    return F.when(_has_half_pair(line), F.regexp_replace(escapes, _HALF_PAIR, spelled)).otherwise(line)
+
+
+def _has_outsize_number(line: Column) -> Column:
+    numbers = F.regexp_extract_all(F.regexp_replace(line, _STRING, ""), F.lit(r"\d[\d.eE+-]*+"), 0)
+
+    def is_outsize(number: Column) -> Column:
+        return number.rlike(r"\A\d{39,}\z") | (number.try_cast("double") == float("inf"))
+
+    return line.rlike(r"\d{39}|\d[eE]\+?\d{3}") & F.exists(numbers, is_outsize)
+
+
+def exceeds_variant(line: Column) -> Column:
+    """Whether the line has a number or a string that a variant would silently change."""
+    return _has_outsize_number(line) | _has_half_pair(line)
+
+
+def within_variant(line: Column) -> Column:
+    """The line with null for the numbers that `exceeds_variant` objects to, and halves spelled out."""
+    before = rf'\G((?:{_STRING}|[^"\d-]++|(?!{_LARGE_NUMBER})[\d-][\d.eE+-]*+)*+)'
+    spelled = spell_out_half_pairs(line)
+    nulled = F.regexp_replace(spelled, before + _LARGE_NUMBER, "$1null")
+    return F.when(_has_outsize_number(line) & F.is_valid_utf8(line), nulled).otherwise(spelled)
 
 
 def could_be_object(line: Column) -> Column:
-    return line.rlike(r"\A[ \t\r\n]*+\{") & is_unicode(line)
+    return line.rlike(r"\A[ \t\r\n]*+\{") & F.is_valid_utf8(line)
 
 
 def parse_line(line: Column) -> Column:

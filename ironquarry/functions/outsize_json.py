@@ -11,8 +11,11 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ironquarry.functions.json_lines import could_be_object, escapes_surrogates
+
 # The deepest nesting and the longest number that Spark parses. No shorter line exceeds a limit.
 PARSER_LIMIT = 1_000
+_LONGEST_KEY = 50_000
 
 _TOKEN = re.compile(
     r"""[ \t\r\n]*+(?:(?P<string>"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")"""
@@ -26,18 +29,30 @@ _KEPT_DEPTH = 2
 _LONGEST_NUMBER = 30
 
 
+def may_exceed_limits(line: Column) -> Column:
+    """A quick test that is true of every object that is beyond the parser, and of few others."""
+    size = F.octet_length(line)
+    unopened = F.octet_length(F.replace(F.replace(line, F.lit("[")), F.lit("{")))
+    # Marking halves of surrogate pairs makes a key up to five times as long.
+    has_long_key = (size > _LONGEST_KEY) | ((size > _LONGEST_KEY // 5) & escapes_surrogates(line))
+    has_long_number = line.rlike(rf"\d(?<!\d\d)\d{{{PARSER_LIMIT // 4}}}")
+    is_outsize = has_long_key | (size - unopened > PARSER_LIMIT // 2) | has_long_number
+    return F.coalesce((size > PARSER_LIMIT) & is_outsize & could_be_object(line), F.lit(False))
+
+
 def _abridged_scalar(text: str) -> str:
     if len(text) <= _LONGEST_NUMBER:
         return text
     return "9" * _LONGEST_NUMBER if text.lstrip("-").isdigit() else "0.5"
 
 
-def abridge(line: str) -> dict[str, str] | None:
+def abridge(line: str, exact_only: bool = False) -> dict[str, str] | None:
     """The JSON text of each top-level value, with deep parts emptied and long numbers replaced.
 
-    None unless the line is exactly one object in which no object repeats a key.
+    None unless the line is exactly one object in which no object repeats a key. With `exact_only`,
+    a member that this would change, or whose key is too long, is left out.
     """
-    members, expected = {}, "{"
+    members, changed, expected = {}, set(), "{"
     # The keys of each object that is open, and None for each array.
     nest: list[set[str] | None] = []
     for token in _TOKEN.finditer(line.rstrip(" \t\r\n")):
@@ -52,7 +67,7 @@ def abridge(line: str) -> dict[str, str] | None:
             nest[-1].add(key)
             expected = ":"
             if depth == 1:
-                value = members[key] = []
+                member, members[key] = key, []
         elif text == "{":
             nest.append(set())
             expected = "string }"
@@ -68,17 +83,22 @@ def abridge(line: str) -> dict[str, str] | None:
             expected = "" if not nest else ", ]" if nest[-1] is None else ", }"
 
         is_between_members = depth == 1 and (is_key or text in (",", ":"))
-        if 0 < depth <= _KEPT_DEPTH and not is_between_members:
-            value.append(_abridged_scalar(text) if kind == "scalar" else text)
-    return None if expected else {key: "".join(value) for key, value in members.items()}
+        if depth > _KEPT_DEPTH:
+            changed.add(member)
+        elif depth and not is_between_members:
+            members[member].append(_abridged_scalar(text) if kind == "scalar" else text)
+            if members[member][-1] != text or max(len(member), is_key * len(text)) > _LONGEST_KEY:
+                changed.add(member)
+    kept = (key for key in members if not (exact_only and key in changed))
+    return None if expected else {key: "".join(members[key]) for key in kept}
 
 
-def abridged_members(line: Column) -> Column:
+def abridged_members(line: Column, exact_only: bool = False) -> Column:
     """`abridge` as a map column; null for a null line."""
     shape = pa.map_(pa.string(), pa.string())
 
     @F.arrow_udf("map<string, string>")
     def abridge_lines(lines: pa.Array) -> pa.Array:
-        return pa.array([text and abridge(text) for text in lines.to_pylist()], shape)
+        return pa.array([text and abridge(text, exact_only) for text in lines.to_pylist()], shape)
 
     return abridge_lines(line)

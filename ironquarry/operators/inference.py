@@ -7,8 +7,9 @@ table, of which only a bounded part becomes the schema:
   of doubles with floats only if a double holds each of them exactly.
 - Values of mixed or unknown kinds, and very deep ones, are variants.
 - An object with very many keys is a map of variants. Where the lines themselves have too many keys,
-  the rarer ones share the map `_other`.
-- A line that not even a variant can hold is kept as written, in `_line`.
+  or an object that is stored as a struct gets too many, the rarer ones share its map `_other`.
+- A line with a value that not even a variant can hold is also kept as written, in `_line`. Its
+  other values fill their columns.
 
 Keys that differ only in case cannot share a Spark table, so the later one gets a numbered name. In
 a typed column, null and a missing key are the same.
@@ -16,7 +17,7 @@ a typed column, null and a missing key are the same.
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -32,7 +33,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from ironquarry.operators.frames import with_costly_column
+from ironquarry.functions.json_lines import exceeds_variant
 from ironquarry.schemas import SchemaMismatch
 from ironquarry.sources.storage import materialize
 
@@ -44,6 +45,7 @@ MAX_DEPTH = 6
 MAX_FIELDS = 2_000
 
 _MAP = MapType(StringType(), VariantType())
+_NESTING_KINDS = {"object", "array", "verbatim"}
 
 # Each type with the kinds of value that it holds exactly, narrowest first.
 _SCALAR_TYPES = (
@@ -57,25 +59,18 @@ _SCALAR_TYPES = (
 
 @dataclass
 class _Shape:
-    """What was found at one path. `fields` is None where the keys were too many to fetch."""
+    """What was found at one path, and the type that it is `stored` with so far, if any."""
 
     kinds: set[str] = field(default_factory=set)
-    fields: dict[str, "_Shape"] | None = None
+    stored: DataType | None = None
+    fields: dict[str, "_Shape"] = field(default_factory=dict)
+    has_more_keys: bool = False
     element: "_Shape | None" = None
 
 
-def _with_exact_objects(objects: DataFrame) -> DataFrame:
-    """Sets `object` to null where it is abridged or has a number that a variant would round."""
-    line = F.col("line_text")
-    unquoted = F.regexp_replace(line, r'"(?:[^"\\]++|\\.)*+"', "")
-    numbers = F.regexp_extract_all(unquoted, F.lit(r"\d[\d.eE+-]*+"), 0)
-
-    def is_outsize(number: Column) -> Column:
-        return number.rlike(r"\A\d{39,}\z") | (number.try_cast("double") == float("inf"))
-
-    rounds = line.rlike(r"\d{39}|\d[eE]\+?\d{3}") & F.exists(numbers, is_outsize)
-    exact = F.when(F.col("abridged").isNull() & ~rounds, F.col("object"))
-    return with_costly_column(objects, "object", exact)
+def _is_incomplete() -> Column:
+    """Whether a line's `object` lacks something that the line says."""
+    return F.col("abridged").isNotNull() | exceeds_variant(F.col("line_text"))
 
 
 def _scalar_kind(value: Column) -> Column:
@@ -115,10 +110,10 @@ def _one_level_deeper(nodes: DataFrame, descend: bool) -> DataFrame:
 
 def _kinds_by_path(objects: DataFrame) -> DataFrame:
     """A path is a list of keys, with null for the elements of an array."""
-    nodes = _with_exact_objects(objects).select(
+    nodes = objects.select(
         F.array().cast("array<string>").alias("path"),
         F.col("object").alias("value"),
-        F.when(F.col("object").isNull(), "verbatim").alias("kind"),
+        F.when(_is_incomplete(), "verbatim").alias("kind"),
     )
     for depth in range(MAX_DEPTH + 1):
         nodes = _one_level_deeper(nodes, descend=depth < MAX_DEPTH)
@@ -129,27 +124,46 @@ def _kinds_by_path(objects: DataFrame) -> DataFrame:
     return materialize(paths.withColumns(names).drop("path"), "json-paths")
 
 
-def _fetch_shape(paths: DataFrame) -> _Shape:
+def _field_types(stored: DataType | None) -> dict[str, DataType]:
+    columns = stored if isinstance(stored, StructType) else []
+    return {_json_key(column): column.dataType for column in columns if not _role(column)}
+
+
+def _fetch_children(paths: DataFrame, level: dict[str, _Shape], most: int) -> dict[str, list[Row]]:
+    """Below each path: the elements, the stored keys, and the commonest others up to one too many."""
+    stored = [name + key for name, shape in level.items() for key in _field_types(shape.stored)]
+    order = F.col("key").isNotNull(), ~F.concat("parent", "key").isin(stored), F.desc("n"), "key"
+    rank = F.row_number().over(Window.partitionBy("parent").orderBy(*order))
+    ranked = paths.where(F.col("parent").isin(list(level))).withColumn("rank", rank)
+    children = {name: [] for name in level}
+    for row in sorted(ranked.where(F.col("rank") <= most + 2).collect(), key=lambda row: row.rank):
+        children[row.parent].append(row)
+    return children
+
+
+def _fetch_shape(paths: DataFrame, stored: StructType) -> _Shape:
     """The tree of paths, level by level, with no more keys of an object than can become fields."""
-    top, room = _Shape(), MAX_FIELDS
+    top, room = _Shape(stored=ArrayType(stored)), MAX_FIELDS
     level = {"": top}
-    commonest = Window.partitionBy("parent").orderBy(F.col("key").isNotNull(), F.desc("n"), "key")
     for most in [0, MAX_COLUMNS, *[MAX_NESTED_FIELDS] * (MAX_DEPTH - 1)]:
-        below = paths.where(F.col("parent").isin(list(level)))
-        ranked = below.withColumn("rank", F.row_number().over(commonest))
-        children, deeper = {name: [] for name in level}, {}
-        for row in sorted(ranked.where(F.col("rank") <= most + 2).collect(), key=lambda r: r.rank):
-            children[row.parent].append(row)
-        for name, shape in level.items():
-            keys = sum(row.key is not None for row in children[name])
-            if name == "[]" or keys <= min(most, room):
-                shape.fields, room = {}, room - keys
-            for row in children[name]:
+        deeper = {}
+        for name, children in _fetch_children(paths, level, most).items():
+            shape = level[name]
+            known = _field_types(shape.stored)
+            new = [row.key for row in children if row.key is not None and row.key not in known]
+            free = max(min(most - len(known), room), 0)
+            shape.has_more_keys = len(new) > free
+            is_struct = isinstance(shape.stored, StructType) or not shape.has_more_keys
+            admitted = new[:free] if is_struct else []
+            room -= len(admitted)
+            for row in children:
                 if row.key is None:
-                    shape.element = deeper[row.name] = _Shape(set(row.kinds))
-                elif shape.fields is not None:
-                    shape.fields[row.key] = deeper[row.name] = _Shape(set(row.kinds))
-        level = {name: each for name, each in deeper.items() if each.kinds & {"object", "array"}}
+                    inner = getattr(shape.stored, "elementType", None)
+                    shape.element = deeper[row.name] = _Shape(set(row.kinds), inner)
+                elif row.key in known or row.key in admitted:
+                    inner = known.get(row.key)
+                    shape.fields[row.key] = deeper[row.name] = _Shape(set(row.kinds), inner)
+        level = {name: shape for name, shape in deeper.items() if shape.kinds & _NESTING_KINDS}
         if not level:
             break
     return top.element or _Shape()
@@ -171,19 +185,25 @@ def _unused_name(key: str, columns: list[StructField]) -> str:
     return name
 
 
-def _extend(stored: StructType, found: dict[str, _Shape], where: str) -> StructType:
+def _with_role(columns: list[StructField], role: str, kind: DataType) -> StructType:
+    if role in map(_role, columns):
+        return StructType(columns)
+    added = StructField(_unused_name(role, columns), kind, metadata={"json_role": role})
+    return StructType([*columns, added])
+
+
+def _extend(stored: StructType, found: _Shape, where: str) -> StructType:
     columns = list(stored)
     places = {_json_key(column): at for at, column in enumerate(columns) if not _role(column)}
-    for key, shape in sorted(found.items()):
+    for key, shape in sorted(found.fields.items()):
+        kind = _fit(shape.stored, shape, f"{where}.{key}")
         if key in places:
             old = columns[places[key]]
-            kind = _fit(old.dataType, shape, f"{where}.{key}")
             columns[places[key]] = StructField(old.name, kind, metadata=old.metadata)
         else:
             name = _unused_name(key, columns)
-            metadata = {} if name == key else {"json_key": key}
-            columns.append(StructField(name, _fit(None, shape, where), metadata=metadata))
-    return StructType(columns)
+            columns.append(StructField(name, kind, metadata={} if name == key else {"json_key": key}))
+    return _with_role(columns, "_other", _MAP) if found.has_more_keys else StructType(columns)
 
 
 def _fit(stored: DataType | None, found: _Shape, where: str) -> DataType:
@@ -196,10 +216,8 @@ def _fit(stored: DataType | None, found: _Shape, where: str) -> DataType:
     if found.kinds == {"object"}:
         if stored == _MAP or (stored is None and not found.fields):
             return _MAP
-        if isinstance(stored, StructType | None) and found.fields is not None:
-            extended = _extend(stored or StructType(), found.fields, where)
-            if len(extended) <= MAX_NESTED_FIELDS:
-                return extended
+        if isinstance(stored, StructType | None):
+            return _extend(stored or StructType(), found, where)
     for kind, held in _SCALAR_TYPES:
         if found.kinds <= held and stored in (None, kind):
             return kind
@@ -209,21 +227,10 @@ def _fit(stored: DataType | None, found: _Shape, where: str) -> DataType:
 
 
 def infer_schema(objects: DataFrame, stored: StructType) -> StructType:
-    """The stored schema, extended by what the lines from `parse_objects` hold beyond it."""
-    found = _fetch_shape(_kinds_by_path(objects))
-    keys, known = found.fields or {}, {_json_key(column) for column in stored if not _role(column)}
-    if known - keys.keys() and len(keys) > MAX_COLUMNS:
-        raise SchemaMismatch("the lines have too many keys to be added to existing columns")
-    admitted = [key for key in keys if key not in known][: max(MAX_COLUMNS - len(known), 0)]
-    typed = {key: shape for key, shape in keys.items() if key in known or key in admitted}
-    columns = list(_extend(stored, typed, "$"))
-
-    needed = {"_other": len(typed) < len(keys), "_line": "verbatim" in found.kinds}
-    for role, kind in (("_other", _MAP), ("_line", StringType())):
-        if needed[role] and role not in map(_role, columns):
-            name = _unused_name(role, columns)
-            columns.append(StructField(name, kind, metadata={"json_role": role}))
-    return StructType(columns)
+    """The stored schema, extended by what the lines from `storable_objects` hold beyond it."""
+    found = _fetch_shape(_kinds_by_path(objects), stored)
+    schema = _extend(stored, found, "$")
+    return _with_role(list(schema), "_line", StringType()) if "verbatim" in found.kinds else schema
 
 
 def _keyed_ddl(kind: DataType) -> str:
@@ -236,21 +243,51 @@ def _keyed_ddl(kind: DataType) -> str:
     return kind.simpleString()
 
 
+def _has_overflow(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return any(_role(column) or _has_overflow(column.dataType) for column in kind)
+    return isinstance(kind, ArrayType) and _has_overflow(kind.elementType)
+
+
+def _typed_members(value: Column, kind: StructType) -> Column:
+    """All keyed fields in one cast. A field with an `_other` inside is left a variant for now."""
+    typed = StructType()
+    for column in (column for column in kind if not _role(column)):
+        held = VariantType() if _has_overflow(column.dataType) else column.dataType
+        typed.add(column.name, held, metadata=column.metadata)
+    return F.variant_get(value, "$", _keyed_ddl(typed)).cast(typed)
+
+
+def _field_of(value: Column, members: Column, kind: StructType, column: StructField) -> Column:
+    if _role(column) == "_line":
+        return F.when(_is_incomplete(), F.col("line_text"))
+    if _role(column) == "_other":
+        return F.map_filter(value.cast(_MAP), lambda key, _: ~key.isin(list(_field_types(kind))))
+    member = members[column.name]
+    return _with_overflow(member, column.dataType) if _has_overflow(column.dataType) else member
+
+
+def _with_overflow(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, ArrayType):
+        elements = F.variant_get(value, "$", "array<variant>")
+        return F.transform(elements, lambda element: _with_overflow(element, kind.elementType))
+
+    def as_struct(members: Column) -> Column:
+        fields = (_field_of(value, members, kind, column).alias(column.name) for column in kind)
+        return F.when(members.isNotNull(), F.struct(*fields))
+
+    # As the element of an array, the members are cast once and not once for each field.
+    return F.transform(F.array(_typed_members(value, kind)), as_struct)[0]
+
+
 def as_rows(objects: DataFrame, schema: StructType) -> DataFrame:
-    """Each line from `parse_objects` as a row of a schema from `infer_schema`."""
-    typed = StructType([column for column in schema if not _role(column)])
-    row = F.variant_get("object", "$", _keyed_ddl(typed)).cast(typed)
-    keys = list(map(_json_key, typed))
-    by_role = {
-        "_other": F.map_filter(F.col("object").cast(_MAP), lambda key, _: ~key.isin(keys)),
-        "_line": F.when(F.col("object").isNull(), F.col("line_text")),
-    }
+    """Each line from `storable_objects` as a row of a schema from `infer_schema`."""
 
     def value_of(column: StructField) -> Column:
-        value = by_role[_role(column)] if _role(column) else F.col("row")[column.name]
+        value = _field_of(F.col("object"), F.col("members"), schema, column)
         # Spark cannot hand a variant column with SQL nulls to Arrow, but it can a JSON null.
         is_variant = column.dataType == VariantType()
         return F.coalesce(value, F.parse_json(F.lit("null"))) if is_variant else value
 
     columns = (value_of(column).alias(column.name) for column in schema)
-    return _with_exact_objects(objects).withColumn("row", row).select(*columns)
+    return objects.withColumn("members", _typed_members(F.col("object"), schema)).select(*columns)

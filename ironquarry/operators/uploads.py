@@ -2,22 +2,30 @@
 
 The input has one row per line with its `line_text`. Where it has an `upload_id` as well, the
 uploads are assessed side by side in one job, however many there are.
+
+Lines are parsed in the JVM. Only one that fails there and may be beyond the parser's limits is in
+doubt, and goes through Python for a second check, in a branch of its own.
+
+The expressions take hundreds of calls into the JVM to put together, so each is built only once.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ironquarry.functions.json_lines import (
-    could_be_object,
     fits_schema,
     is_blank,
     object_of,
     only_object,
     parse_line,
+    spell_out_half_pairs,
+    within_variant,
 )
-from ironquarry.functions.outsize_json import PARSER_LIMIT, abridged_members
+from ironquarry.functions.outsize_json import abridged_members, may_exceed_limits
 from ironquarry.operators.balance import lookup_join
-from ironquarry.operators.frames import with_costly_column
+from ironquarry.operators.frames import union_sources, with_costly_column
 from ironquarry.schemas import RECORD
 from ironquarry.sources.jsonl import SUFFIX
 from ironquarry.sources.storage import materialize
@@ -41,28 +49,85 @@ def drop_blank_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~is_blank(F.col("line_text")))
 
 
-def parse_objects(lines: DataFrame) -> DataFrame:
-    """Add `object`: the line as a variant if it is exactly one JSON object, else null.
+@cache
+def _parsing_steps() -> tuple[Column, Column, Column]:
+    text = F.col("_text")
+    return parse_line(text), text != F.col("line_text"), only_object(text, F.col("_parsed"))
+
+
+def _parse_in_jvm(lines: DataFrame, text: Column) -> DataFrame:
+    parsed, is_rewritten, found = _parsing_steps()
+    lines = lines.withColumn("_text", text).withColumns({"_parsed": parsed, "rewritten": is_rewritten})
+    return with_costly_column(lines, "object", found).drop("_text", "_parsed")
+
+
+def _abridge(lines: DataFrame, text: Column, exact_only: bool) -> DataFrame:
+    lines = lines.withColumn("rewritten", text != F.col("line_text"))
+    return with_costly_column(lines, "abridged", abridged_members(text, exact_only))
+
+
+def _parse_abridged(lines: DataFrame) -> DataFrame:
+    return with_costly_column(lines, "object", object_of(F.col("abridged")))
 
-    A long line that Spark's parser rejects gets a second check. If it only exceeded the parser's
-    limits, `object` is made of its `abridged` members, which is null for all other lines.
+
+@cache
+def _may_exceed_limits() -> Column:
+    return may_exceed_limits(F.col("line_text"))
+
+
+def in_doubt() -> Column:
+    """Whether a line has no `object` so far, but might get one from a second check."""
+    return F.col("object").isNull() & _may_exceed_limits()
+
+
+def parse_objects(lines: DataFrame, text: Column, exact_only: bool = False) -> DataFrame:
+    """Add `object`: the line, read as `text`, as a variant if it is exactly one JSON object.
+
+    `rewritten` says if that text differs from the line. If it exceeds the parser's limits, `object`
+    is made of its `abridged` members, which is null for all other lines. Such lines are picked out
+    by a second scan, which parses only the very long ones.
     """
+    suspects = _parse_in_jvm(lines.where(_may_exceed_limits()), text)
+    second = _parse_abridged(_abridge(suspects.where(F.col("object").isNull()), text, exact_only))
+    return union_sources([_parse_in_jvm(lines, text).where(~in_doubt()), second])
+
+
+def _half_pair_mark() -> Column:
+    """A line cannot hold its own checksum, so this occurs in a value only where it was put."""
+    return F.concat(F.lit("~"), F.xxhash64("line_text"))
+
+
+@cache
+def _storable_text() -> Column:
+    return within_variant(F.col("line_text"))
+
+
+@cache
+def _marked_text() -> Column:
+    return spell_out_half_pairs(F.col("line_text"), _half_pair_mark())
+
+
+@cache
+def _status() -> Column:
+    """Half of a surrogate pair is no text in a record's value, and is harmless anywhere else."""
     line, found = F.col("line_text"), F.col("object")
-    parsed = lines.withColumn("_parsed", parse_line(line))
-    first = with_costly_column(parsed, "object", only_object(line, F.col("_parsed")))
-    in_doubt = found.isNull() & (F.octet_length(line) > PARSER_LIMIT) & could_be_object(line)
-    second = first.drop("_parsed").withColumn("abridged", abridged_members(F.when(in_doubt, line)))
-    return with_costly_column(second, "object", F.coalesce(found, object_of(F.col("abridged"))))
-
-
-def check_lines(lines: DataFrame) -> DataFrame:
-    """Add `object` and a `status`: ok, not_object, wrong_type, or null for a blank line."""
-    status = (
-        F.when(F.col("object").isNull(), F.when(~is_blank(F.col("line_text")), NOT_OBJECT))
-        .when(fits_schema(F.col("object"), RECORD), OK)
+    values = F.to_json(F.try_variant_get(found, "$", RECORD.simpleString()))
+    has_half_pair = F.col("rewritten") & values.contains(_half_pair_mark())
+    return (
+        F.when(found.isNull(), F.when(~is_blank(line), NOT_OBJECT))
+        .when(fits_schema(found, RECORD) & ~has_half_pair, OK)
         .otherwise(WRONG_TYPE)
     )
-    return with_costly_column(parse_objects(lines).drop("abridged"), "status", status)
+
+
+def check_lines(lines: DataFrame, second_check: bool = True) -> DataFrame:
+    """Add `object` and a `status`: ok, not_object, wrong_type, or null for a blank line.
+
+    Without the second check the lines are scanned once, and those `in_doubt` are not_object.
+    """
+    parse = parse_objects if second_check else _parse_in_jvm
+    checked = with_costly_column(parse(lines, _marked_text()), "status", _status())
+    return checked.drop("abridged", "rewritten")
 
 
 def as_records(objects: DataFrame, *extra: str) -> DataFrame:
@@ -115,21 +180,44 @@ def validate_uploads(lines: DataFrame) -> DataFrame:
     )
 
 
-def _objects_outside(lines: DataFrame, refused: DataFrame) -> DataFrame:
-    # Parsing twice is cheaper than storing the parsed lines, and once the refused ids are written
-    # out, Spark sees how few they are and need not shuffle the lines.
-    refused = materialize(refused.select("upload_id"), "refused-uploads")
-    return parse_objects(lookup_join(drop_blank_lines(lines), refused, ["upload_id"], "left_anti"))
+def _accepted(lines: DataFrame, text: Column, is_bad: Column, exact_only: bool) -> DataFrame:
+    """The parsed lines of the uploads without a bad line or a wrongly named file, in two scans.
+
+    Parsing twice is cheaper than storing the parsed lines. The first scan stores its few findings,
+    with the text of the lines in doubt, so Spark sees how few they are and shuffles no lines.
+    """
+    lines, seen = lines.select("upload_id", "file_name", "line_text"), Observation()
+    doubtful = F.when(in_doubt() & rightly_named(), F.col("line_text")).alias("line_text")
+    faults = _parse_in_jvm(lines, text).where(~rightly_named() | is_bad).select("upload_id", doubtful)
+    faults = materialize(faults.observe(seen, F.count("line_text").alias("doubts")), "faults")
+
+    rescued = []
+    if seen.get["doubts"]:
+        second = _parse_abridged(materialize(_abridge(faults.dropna(), text, exact_only), "abridged"))
+        certain = faults.where(F.col("line_text").isNull())
+        faults, rescued = union_sources([certain, second.where(is_bad)]), [second]
+        faults = materialize(faults.select("upload_id"), "faults")
+
+    def of_accepted(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, faults.select("upload_id").distinct(), ["upload_id"], "left_anti")
+
+    parsed = _parse_in_jvm(of_accepted(lines), text).where(F.col("object").isNotNull())
+    unabridged = parsed.withColumn("abridged", F.lit(None).cast("map<string, string>"))
+    return union_sources([unabridged, *map(of_accepted, rescued)])
 
 
 def accepted_records(lines: DataFrame) -> DataFrame:
     """The upload_id and record of each line of the uploads that `validate_uploads` accepts."""
-    refused = validate_uploads(lines).where(F.col("verdict") != ACCEPTED)
-    return as_records(_objects_outside(lines, refused), "upload_id")
+    objects = _accepted(lines, _marked_text(), _status() != OK, exact_only=False)
+    return as_records(objects, "upload_id")
+
+
+def storable_objects(lines: DataFrame) -> DataFrame:
+    """`parse_objects` for objects of any shape, without the values that a variant would change."""
+    return parse_objects(lines, _storable_text(), exact_only=True)
 
 
 def accepted_objects(lines: DataFrame) -> DataFrame:
-    """Each line's `object` in the uploads that hold only objects, of any shape, in proper files."""
-    broken = F.col("object").isNull() & ~is_blank(F.col("line_text"))
-    refused = parse_objects(lines).where(broken | ~rightly_named()).select("upload_id").distinct()
-    return _objects_outside(lines, refused)
+    """The `storable_objects` of the uploads that hold only objects, in rightly named files."""
+    is_broken = F.col("object").isNull() & ~is_blank(F.col("line_text"))
+    return _accepted(lines, _storable_text(), is_broken, exact_only=True)

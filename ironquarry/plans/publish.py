@@ -3,6 +3,8 @@
 The `*_files` jobs take the paths of one upload. The `*_uploads` jobs take a table of the lines of
 many uploads, as (upload_id, file_name, line_text), and leave out the uploads that are refused. The
 other two take checked records, from `read_upload` for files or `accepted_records` for such a table.
+
+A dataset of records is a folder or, as `table:<name>`, a table of the catalog.
 """
 
 import logging
@@ -16,7 +18,7 @@ from ironquarry.operators.balance import lookup_join, prune_to_keys
 from ironquarry.operators.frames import merge_with_existing
 from ironquarry.operators.inference import as_rows, infer_schema
 from ironquarry.schemas import FILE_KEY, RECORD
-from ironquarry.sources.dataset import Dataset, write_published
+from ironquarry.sources.dataset import Dataset, open_dataset, write_published
 from ironquarry.sources.jsonl import Paths, read_lines, require_jsonl_paths
 from ironquarry.sources.storage import materialize
 
@@ -27,6 +29,10 @@ class UploadRefused(ValueError):
     """An upload has lines that cannot be published. The dataset was left as it was."""
 
 
+class _SecondCheckNeeded(Exception):
+    """All lines that failed may only be beyond the limits of Spark's parser."""
+
+
 def _refuse_any(bad_lines: DataFrame, fault: str) -> None:
     example = bad_lines.select("file_name").first()
     if example:
@@ -41,25 +47,42 @@ def read_upload(spark: SparkSession, paths: Paths) -> DataFrame:
     return uploads.as_records(checked).withColumn("upload_id", F.lit(0))
 
 
-def publish_files(spark: SparkSession, dataset: str, paths: Paths) -> int:
-    """Append the records in JSON Lines files or folders, and return their number.
-
-    The dataset is created if it is absent. Nothing is filtered or deduplicated. A missing path, a
-    wrong suffix or a single bad line refuses the whole call. The lines are read once: they are
-    checked while they are written, and become part of the dataset only if all were good.
-    """
-    require_jsonl_paths(spark, paths)
+def _append_if_all_good(dataset: str, lines: DataFrame, second_check: bool) -> int:
     bad, seen = F.col("status") != uploads.OK, Observation()
-    checked = uploads.check_lines(read_lines(spark, paths)).observe(
-        seen, F.count_if(bad).alias("bad"), F.min(F.when(bad, F.col("file_name"))).alias("file")
+    doubtful = F.lit(False) if second_check else uploads.in_doubt()
+    checked = uploads.check_lines(lines, second_check).withColumn("doubtful", doubtful)
+    certain = bad & ~F.col("doubtful")
+    counted = checked.observe(
+        seen,
+        F.count_if(certain).alias("bad"),
+        F.min(F.when(certain, F.col("file_name"))).alias("file"),
+        F.count_if("doubtful").alias("doubts"),
     )
 
     def refuse_bad_lines() -> None:
         if seen.get["bad"]:
             raise UploadRefused("{bad:,} lines are no records, some in {file}".format(**seen.get))
+        if seen.get["doubts"]:
+            raise _SecondCheckNeeded
 
-    records = uploads.as_records(checked.where(F.col("status") == uploads.OK))
-    added = Dataset(spark, dataset).append(records, verify=refuse_bad_lines)
+    records = uploads.as_records(counted.where(F.col("status") == uploads.OK))
+    return open_dataset(lines.sparkSession, dataset).append(records, verify=refuse_bad_lines)
+
+
+def publish_files(spark: SparkSession, dataset: str, paths: Paths) -> int:
+    """Append the records in JSON Lines files or folders, and return their number.
+
+    The dataset is created if it is absent. Nothing is filtered or deduplicated. A missing path, a
+    wrong suffix or a single bad line refuses the whole call. The lines are read once: they are
+    checked while they are written, and become part of the dataset only if all were good. Only an
+    upload with a line beyond the limits of Spark's parser is read again, with the second check.
+    """
+    require_jsonl_paths(spark, paths)
+    lines = read_lines(spark, paths)
+    try:
+        added = _append_if_all_good(dataset, lines, second_check=False)
+    except _SecondCheckNeeded:
+        added = _append_if_all_good(dataset, lines, second_check=True)
     log.info("Added %d records to %s", added, dataset)
     return added
 
@@ -88,7 +111,7 @@ def publish_inferred_files(spark: SparkSession, dataset: str, paths: Paths) -> i
     so does a line that is no object.
     """
     require_jsonl_paths(spark, paths)
-    objects = uploads.parse_objects(uploads.drop_blank_lines(read_lines(spark, paths)))
+    objects = uploads.storable_objects(uploads.drop_blank_lines(read_lines(spark, paths)))
     _refuse_any(objects.where(F.col("object").isNull()), "no JSON object")
     return _append_objects(dataset, objects)
 
@@ -109,7 +132,7 @@ def publish_new_only(dataset: str, records: DataFrame) -> int:
     Only the stored records under an offered path are compared, and by fingerprint, so no text of
     the dataset is shuffled, and of the offered texts only the new ones.
     """
-    target = Dataset(records.sparkSession, dataset)
+    target = open_dataset(records.sparkSession, dataset)
     offered = materialize(records.select(_fingerprint(), *RECORD.names), "offered-records")
     stored = prune_to_keys(target.read(), offered, "file_path").select(_fingerprint()).distinct()
     unseen = offered.select("fingerprint").distinct().join(stored, "fingerprint", "left_anti")
@@ -148,6 +171,6 @@ def upsert_published(dataset: str, records: DataFrame) -> int:
         others = against_uploads(stored, "left_anti")
         return merge_with_existing(others.select(*RECORD.names), newest.select(*RECORD.names))
 
-    rows = Dataset(records.sparkSession, dataset).rewrite(merge, affected=outdated)
+    rows = open_dataset(records.sparkSession, dataset).rewrite(merge, affected=outdated)
     log.info("%s has %d records after the merge", dataset, rows)
     return rows

@@ -1,5 +1,6 @@
 """The results of the upload and publishing queries, in DuckDB's SQL."""
 
+from ironquarry.queries.repos_sql import INGEST_REPOS
 from ironquarry.queries.shared_sql import RECORD_COLUMNS, lines, permissive, quoted
 from ironquarry.schemas import RECORD
 
@@ -8,16 +9,25 @@ _SQL_TYPES = {name: "VARCHAR" for name in RECORD.names} | {
     "num_tokens": "BIGINT",
 }
 _TEXT_KEYS = quoted(f"$.{name}" for name, kind in _SQL_TYPES.items() if kind == "VARCHAR")
+_RECORD_KEYS = quoted(f"$.{name}" for name in RECORD.names)
 _STRUCTURE = ", ".join(f'"{name}": "{kind}"' for name, kind in _SQL_TYPES.items())
 
 # DuckDB's parser accepts trailing commas, NaN and Infinity, so those are looked for separately.
+# It refuses half of a surrogate pair, so a line is read with the halves spelled out and without them.
 _LINES = rf"""
-WITH parsed AS (
-    SELECT *, CASE WHEN json_valid(line_text) AND regexp_matches(line_text, '^\s*\{{')
-        AND NOT regexp_matches(
-            regexp_replace(line_text, '"([^"\\]|\\.)*"', '""', 'g'), ',\s*[]}}]|(?i)nan|inf'
-        ) THEN line_text::JSON END AS doc
+WITH paired AS (
+    SELECT *, regexp_replace(replace(line_text, '\\', '\u005c'),
+        '\\u([dD][89abAB]\w\w)\\u([dD][c-fC-F]\w\w)', '\\\\\1\\\\\2', 'g') AS guarded,
+        '\\u[dD]([89a-fA-F][[:xdigit:]]{{2}})' AS half,
+        regexp_replace(guarded, half, '\\u005cud\1', 'g').replace('\\', '\u') AS spelled,
+        regexp_replace(guarded, half, '', 'g').replace('\\', '\u') AS without_halves
     FROM upload_lines WHERE NOT regexp_full_match(line_text, '[ \t\r]*')
+), parsed AS (
+    SELECT *, CASE WHEN json_valid(spelled) AND regexp_matches(spelled, '^\s*\{{')
+        AND NOT regexp_matches(
+            regexp_replace(spelled, '"([^"\\]|\\.)*"', '""', 'g'), ',\s*[]}}]|(?i)nan|inf'
+        ) THEN spelled::JSON END AS doc
+    FROM paired
 ), findings AS (
     SELECT upload_id, file_name, line_no, count(*) = count(DISTINCT (parent, key)) AS is_object,
         bool_and(CASE WHEN type = 'NULL' THEN true
@@ -29,7 +39,9 @@ WITH parsed AS (
     FROM parsed, LATERAL json_tree(doc) GROUP BY ALL
 ), checked AS (
     SELECT *, CASE WHEN is_object IS NOT true THEN 'not_object'
-        WHEN fits THEN 'ok' ELSE 'wrong_type' END AS status
+        WHEN fits AND json_extract(doc, [{_RECORD_KEYS}])
+            = json_extract(without_halves, [{_RECORD_KEYS}]) THEN 'ok'
+        ELSE 'wrong_type' END AS status
     FROM parsed LEFT JOIN findings USING (upload_id, file_name, line_no)
 ), records AS (
     SELECT upload_id, file_name, line_no, status,
@@ -73,6 +85,8 @@ PUBLISH_CORPUS = f"{WRITE_PUBLISHED} UNION ALL {READ_PUBLISHED}"
 
 MERGE_WITH_EXISTING = PUBLISH_CORPUS
 
+RELEASE_TO_CATALOG = f"{READ_PUBLISHED} UNION ALL FROM ({INGEST_REPOS})"
+
 PUBLISH_NEW_ONLY = f"""{_LINES}
 {READ_PUBLISHED} UNION ALL (SELECT {RECORD_COLUMNS} FROM accepted EXCEPT {READ_PUBLISHED})
 """

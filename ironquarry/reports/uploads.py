@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ironquarry.functions.json_lines import json_type
+from ironquarry.functions.json_lines import json_type, spell_out_half_pairs
 from ironquarry.operators.uploads import parse_objects
 from ironquarry.schemas import RECORD
 
@@ -12,7 +12,8 @@ def infer_upload_schema(lines: DataFrame) -> DataFrame:
     """How often each upload has each top-level key with each JSON type, and if it is declared."""
     name = F.col("field_name")
     entries = F.explode(F.col("object").cast("map<string, variant>")).alias("field_name", "value")
-    fields = parse_objects(lines).select("upload_id", "line_text", "abridged", entries)
+    objects = parse_objects(lines, spell_out_half_pairs(F.col("line_text")))
+    fields = objects.select("upload_id", "line_text", "abridged", entries)
     texts = F.coalesce("abridged", F.from_json("line_text", "map<string, string>"))
     kind = json_type(F.col("value"), F.try_element_at(texts, name)).alias("json_type")
     return fields.groupBy("upload_id", name, kind).agg(

@@ -227,7 +227,8 @@ def _uploads():
         '{"licenses": "MIT"}',
         '{"licenses": ["MIT", 1]}',
         '{"licenses": [["MIT"]]}',
-        r'{"\ud800": 1, "\ud801": 2}',
+        r'{"\ud800": 1, "\uD800": 2}',
+        r'{"licenses": ["\udc00"]}',
         r'{"content": "a\ud800b"}',
         r'{"content": "\\ud83d\ude00"}',
         f'{{"content": {deep}}}',
@@ -246,6 +247,8 @@ def _uploads():
         9: {"a.jsonl": [line(file_path="new.cbl", licenses=names) for names in (None, [], [None])]},
         10: {"a.jsonl": [f"{line(file_path='big.cbl')[:-1]}, {extra}}}" for extra in outsize]},
         11: {"a.jsonl": [r'{"content": "\\ud800 \ud83d\uDE00"}']},
+        12: {"a.jsonl": [r'{"content": "a?", "x": "\ud800"}', r'{"\ud800": 1, "\ud801": 2}']},
+        13: {"a.jsonl": [rf'{{"content": "b", "\udfff": {deep}}}']},
     }
     uploads |= {100 + n: {"a.jsonl": [line(), bad]} for n, bad in enumerate(bad_lines)}
     return [

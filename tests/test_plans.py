@@ -6,22 +6,14 @@ import pytest
 
 from ironquarry.operators.archive import ingest_archive
 from ironquarry.operators.repos import ingest_repos
+from ironquarry.operators.uploads import accepted_records
 from ironquarry.queries.catalog import QUERIES
 from ironquarry.sources.tables import Tables
-from tests.support import POLICY, plan_of
+from tests.support import POLICY, plan_nodes, plan_of, shuffles_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
-def shuffles_of(result, *columns):
-    """How many shuffles carry one of the columns."""
-    mode = result.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode
-    plan = result._jdf.queryExecution().explainString(mode.fromString("formatted"))
-    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
-    assert inputs
-    return sum(any(name.split("#")[0] in columns for name in names.split(", ")) for names in inputs)
-
-
 def test_repository_ingestion_stays_in_the_jvm_and_does_each_step_once(spark, odd_folder):
     plan = plan_of(ingest_repos(Tables(spark, odd_folder).repos(), POLICY))
     assert "Python" not in plan
@@ -31,6 +23,31 @@ def test_repository_ingestion_stays_in_the_jvm_and_does_each_step_once(spark, od
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
+def test_planning_an_ingestion_starts_no_job(spark, odd_folder):
+    tables, tracker = Tables(spark, odd_folder), spark.sparkContext.statusTracker()
+
+    def number_of_a_new_job():
+        spark.range(0, 1, 1, 1).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return max(tracker.getJobIdsForGroup())
+
+    before = number_of_a_new_job()
+    plan_of(ingest_repos(tables.repos(), POLICY).union(ingest_archive(tables.archive())))
+    assert number_of_a_new_job() == before + 1
+
+
+def test_only_lines_in_doubt_reach_python(spark, odd_folder, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    read = QUERIES["read_jsonl"](spark, odd_folder)
+    assert len(read.collect()) > 90
+    (python,) = (node for node in plan_nodes(read) if "Python" in node.nodeName())
+    assert "Filter" in python.child().toString()
+    assert 0 < python.metrics().apply("pythonNumRowsReceived").value() < 10
+
+    ordinary = Tables(spark, odd_folder).read("upload_lines").where("upload_id < 10")
+    assert "Python" not in plan_of(accepted_records(ordinary))
+
+
 @pytest.mark.parametrize("rows_per_slice", [4, 2_000], ids=["many-copies", "few-copies"])
 def test_contents_are_shuffled_once(spark, odd_folder, monkeypatch, rows_per_slice):
     monkeypatch.setattr("ironquarry.operators.balance.ROWS_PER_SLICE", rows_per_slice)
@@ -51,9 +68,8 @@ def test_contents_are_shuffled_once(spark, odd_folder, monkeypatch, rows_per_sli
 def test_payloads_are_pruned_before_their_shuffle(spark, odd_folder, name, settings, monkeypatch):
     settings("spark.sql.adaptive.enabled", "false")
     monkeypatch.setattr("ironquarry.operators.balance.FILTER_WORDS", 2)
-    nodes, shuffles = [QUERIES[name](spark, odd_folder)._jdf.queryExecution().executedPlan()], []
-    for node in nodes:
-        nodes += map(node.children().apply, range(node.children().size()))
+    shuffles = []
+    for node in plan_nodes(QUERIES[name](spark, odd_folder)):
         carries_payload = re.search(r"\b(content|data)#", node.output().toString())
         if node.nodeName() == "Exchange" and carries_payload:
             shuffles.append(node.toString())

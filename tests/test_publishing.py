@@ -133,6 +133,35 @@ def test_line_must_be_one_standard_object_and_nothing_else(spark):
     assert set(values_of(read_jsonl(lines), "status")) == {"not_object"}
 
 
+def test_half_of_a_surrogate_pair_matters_only_in_the_values_of_a_record(spark):
+    deep = "[" * 1_100 + "]" * 1_100
+    statuses = {
+        r'{"content": "a", "x": "\ud800"}': "ok",
+        r'{"content": "a", "\uDC00": [{"\ud800\ud800": 1}]}': "ok",
+        r'{"content": "a", "branch": "\\ud800 \ud83d\ude00"}': "ok",
+        rf'{{"content": "a", "\ud800": {deep}, "\ud801": "\ud802"}}': "ok",
+        '{"content": "a", "' + r"\ud800" * 3_000 + '": 1}': "ok",
+        r'{"content": "a\ud800"}': "wrong_type",
+        r'{"content": "\\\ude00\ud83d"}': "wrong_type",
+        r'{"licenses": ["mit", "\udfff"]}': "wrong_type",
+        rf'{{"branch": "\ud800", "x": {deep}}}': "wrong_type",
+        r'{"x": "\u00\ud800"}': "not_object",
+        r'{"x": "\ud8zz"}': "not_object",
+    }
+    rows = rows_of(read_jsonl(lines_of(spark, *statuses)).orderBy("line_no"))
+    expected = [(status, "a" if status == "ok" else None) for status in statuses.values()]
+    assert [(row["status"], row["content"]) for row in rows] == expected
+
+
+def test_lines_on_either_side_of_the_parser_s_limits_are_records(spark):
+    extras = [f'"x": {"[" * n}{"]" * n}' for n in (499, 998, 999, 1_000)]
+    extras += [f'"x": {"1" * n}.{"1" * n}e-{"0" * n}' for n in (249, 333, 334)]
+    extras += [f'"{"k" * n}": 1' for n in (49_900, 50_001)]
+    lines = lines_of(spark, *(f'{{"content": "a", {extra}}}' for extra in extras))
+    assert values_of(read_jsonl(lines), "content") == ["a"] * len(extras)
+    assert values_of(accepted_records(lines), "content") == ["a"] * len(extras)
+
+
 def test_very_long_text_is_read_whole(spark, upload):
     content = "x" * 21_000_000
     (row,) = rows_of(read_jsonl(lines_of(spark, json.dumps({"content": content}))))
@@ -300,6 +329,36 @@ def test_keys_that_grow_with_the_data_do_not_become_fields(spark, dataset, uploa
     assert_holds_exactly(published, objects * 2)
 
 
+def test_a_value_that_no_column_can_hold_leaves_the_others_in_theirs(spark, dataset, upload):
+    outsize = ["1" * 39, "[1, -1e999]", r'"\ud800"', "[" * 1_100 + "]" * 1_100, "1" * 2_000]
+    lines = [f'{{"content": "1e999 \\" {"2" * 40}", "x": {value}, "n": -7}}' for value in outsize]
+    publish_inferred_files(spark, dataset, upload("a.jsonl", *map(str.encode, lines)))
+    expected = [{"content": f'1e999 " {"2" * 40}', "n": -7, "_line": line} for line in lines]
+    assert_same_rows(read_published(spark, dataset).drop("x"), expected)
+    with pytest.raises(UploadRefused):
+        publish_inferred_files(spark, dataset, upload("b.jsonl", b'{"x": 0' + b"1" * 39 + b"}"))
+
+
+def test_surplus_keys_of_a_stored_struct_go_to_its_overflow(spark, dataset, upload, monkeypatch):
+    monkeypatch.setattr(inference, "MAX_COLUMNS", 4)
+
+    def symbols(prefix, count):
+        return {f"{prefix}{n}": n for n in range(count)}
+
+    objects = [
+        {"at": symbols("a", 40), "all": [{"in": symbols("a", 40)}], "once": 1},
+        {"at": symbols("b", 40), "all": [{"in": symbols("b", 40)}, None, {"in": None}]},
+        {"at": symbols("c", 300) | {"a1": 5}, "all": None, **symbols("top", 9)},
+    ]
+    for item in objects:
+        publish_inferred_files(spark, dataset, upload("a.jsonl", item))
+    published = read_published(spark, dataset)
+    assert_holds_exactly(published, objects)
+    assert len(published.schema["at"].dataType) == inference.MAX_NESTED_FIELDS + 1
+    with pytest.raises(SchemaMismatch, match=r"at\.a1"):
+        publish_inferred_files(spark, dataset, upload("a.jsonl", {"at": symbols("0", 99) | {"a1": ""}}))
+
+
 def test_inferred_schema_grows_but_loses_nothing(spark, dataset, upload):
     publish_inferred_files(spark, dataset, upload("a.jsonl", {"n": 1, "x": 0.5, "at": {"a": 1}}))
     publish_inferred_files(spark, dataset, upload("b.jsonl", {"x": 2, "at": {"b": "c"}, "X": True}))
