@@ -1,7 +1,6 @@
 """Builds: ingest the sources, write the records, and report what was kept and skipped."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -14,14 +13,12 @@ from ironquarry.operators.frames import empty_frame, union_sources
 from ironquarry.operators.gate import BUILD_OUTCOMES, KEPT, Gate
 from ironquarry.operators.repos import screen_repos
 from ironquarry.schemas import RECORD, REPO_SOURCE
-from ironquarry.sources.jsonl import write_jsonl, write_jsonl_by_language
+from ironquarry.sources.jsonl import Writer, write_jsonl, write_jsonl_by_language
 from ironquarry.sources.storage import replace_output
 from ironquarry.sources.tables import Archive, RepoTables
 
 log = logging.getLogger(__name__)
 
-Writer = Callable[[DataFrame, str], None]
-
 
 @dataclass(frozen=True)
 class BuildReport:
@@ -83,6 +80,9 @@ def build_corpus(
     an empty list) and, if `repos` is given, the mainframe files of the repository tables. Repeats
     within and between the sources stay. A build without records leaves an empty output, and one
     that fails leaves the earlier output. Repository files need a `policy` to label them by.
+
+    A `ShardWriter` gives even files in a fixed order, and `write_published` appends the records
+    straight to the dataset that `output` names.
     """
     if repos is not None and policy is None:
         raise ValueError("repository files need a license policy")
@@ -103,13 +103,19 @@ def build_corpus(
 
 
 def export_language_splits(
-    archive: Archive, root: str, languages: Languages = "REXX", *, gate: Gate
+    archive: Archive,
+    root: str,
+    languages: Languages = "REXX",
+    *,
+    gate: Gate,
+    write: Writer | None = None,
 ) -> dict[str, int]:
     """Give each language its own JSON Lines output under `root`, and return the rows of each.
 
     Unlike a build, an export accepts every extension. Other languages' outputs stay as they are.
     """
     languages = language_list(languages)
-    counts = write_jsonl_by_language(export_records(archive, languages, gate), root, languages)
+    rows = export_records(archive, languages, gate)
+    counts = write_jsonl_by_language(rows, root, languages, write)
     log.info("Exported to %s: %s", root, counts)
     return counts

@@ -1,12 +1,15 @@
 """Stand-ins in scratch space, to see what a job does without touching anything that is in use."""
 
+import uuid
+
 from ironquarry.functions.languages import ARCHIVE_EXTENSIONS, Extensions
 from ironquarry.operators.gate import DEFAULT_GATE, Gate
 from ironquarry.plans.build import build_corpus
+from ironquarry.sources.catalog import sql_text
 from ironquarry.sources.dataset import write_published
-from ironquarry.sources.jsonl import SUFFIX
-from ironquarry.sources.storage import scratch_folder
-from ironquarry.sources.tables import DEFAULT_REPO_RULES, RepoRules, Tables
+from ironquarry.sources.jsonl import SUFFIX, Writer, write_jsonl
+from ironquarry.sources.storage import qualified, scratch_folder
+from ironquarry.sources.tables import DEFAULT_REPO_RULES, PAYLOAD_KEYS, RepoRules, Tables
 
 
 def trial_output(tables: Tables) -> str:
@@ -19,11 +22,12 @@ def trial_build(
     gate: Gate = DEFAULT_GATE,
     archive_extensions: Extensions = ARCHIVE_EXTENSIONS,
     repo_rules: RepoRules = DEFAULT_REPO_RULES,
+    write: Writer = write_jsonl,
 ) -> str:
     """Build the corpus from both sources, and return the path of the output."""
     output, policy = trial_output(tables), tables.license_policy()
     archive, repos = tables.archive(archive_extensions), tables.repos(repo_rules)
-    build_corpus(tables.spark, output, archive, repos=repos, gate=gate, policy=policy)
+    build_corpus(tables.spark, output, archive, repos=repos, gate=gate, policy=policy, write=write)
     return output
 
 
@@ -32,3 +36,17 @@ def trial_dataset(tables: Tables) -> str:
     root = scratch_folder(tables.spark, "dataset")
     write_published(tables.read("published_corpus"), root)
     return root
+
+
+def trial_stores(tables: Tables, *names: str) -> Tables:
+    """The tables with the named ones, by default blobs and contents, copied to keyed stores."""
+    for name in names or PAYLOAD_KEYS:
+        tables = tables.store_by_key(name, scratch_folder(tables.spark, name))
+    return tables
+
+
+def trial_namespace(tables: Tables) -> str:
+    """Create a namespace in the catalog whose tables lie in scratch space, and return its name."""
+    name, folder = f"trial_{uuid.uuid4().hex}", scratch_folder(tables.spark, "namespace")
+    tables.spark.sql(f"CREATE NAMESPACE {name} LOCATION {sql_text(qualified(tables.spark, folder))}")
+    return name

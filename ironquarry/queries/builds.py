@@ -11,15 +11,18 @@ from ironquarry.operators.archive import ingest_archive
 from ironquarry.operators.gate import DEFAULT_GATE, Gate
 from ironquarry.operators.repos import ingest_repos
 from ironquarry.plans import build
-from ironquarry.plans.trials import trial_build, trial_output
+from ironquarry.plans.trials import trial_build, trial_output, trial_stores
 from ironquarry.reports import corpus
 from ironquarry.schemas import EXPORT_RECORD
 from ironquarry.sources import jsonl
+from ironquarry.sources.shards import ShardWriter, read_shards
 from ironquarry.sources.storage import scratch_folder
 from ironquarry.sources.tables import RepoRules, Tables, read_tokenizer
 
 PRETRAINED_TOKENIZER = "byte_bpe_50k.json"
 
+SHARD_BYTES = 2_000_000
+
 # Rules that take in what `unlisted_extension_yield`, `missed_suffix_yield` and
 # `latin1_misread_audit` show the default ones to miss or garble.
 WIDER_ARCHIVE_EXTENSIONS = ARCHIVE_EXTENSIONS | {
@@ -79,6 +82,16 @@ def build_corpus_custom_rules(spark: SparkSession, folder: str) -> DataFrame:
     return jsonl.read_output(spark, trial_build(Tables(spark, folder), *rules))
 
 
+def build_corpus_bucketed(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole corpus from blobs and contents that are bucketed by id and joined in place."""
+    return jsonl.read_output(spark, trial_build(trial_stores(Tables(spark, folder))))
+
+
+def shard_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole corpus as even files in a fixed order, read back with each line's place."""
+    return read_shards(spark, trial_build(Tables(spark, folder), write=ShardWriter(SHARD_BYTES)))
+
+
 def export_language_splits(spark: SparkSession, folder: str) -> DataFrame:
     """One export per default language, whatever the extensions, written and read back."""
     archive, root = Tables(spark, folder).archive(), scratch_folder(spark, "exports")

@@ -6,14 +6,14 @@ from ironquarry.functions.languages import DEFAULT_LANGUAGES
 from ironquarry.operators import frames, uploads
 from ironquarry.operators.gate import DEFAULT_GATE, Gate
 from ironquarry.plans import publish, upkeep
-from ironquarry.plans.build import export_language_splits
-from ironquarry.plans.trials import trial_build, trial_dataset
+from ironquarry.plans.build import build_corpus, export_language_splits
+from ironquarry.plans.trials import trial_build, trial_dataset, trial_namespace
 from ironquarry.reports import corpus, licenses
 from ironquarry.reports import uploads as upload_reports
-from ironquarry.sources import dataset
+from ironquarry.sources import catalog, dataset
 from ironquarry.sources.jsonl import language_output
 from ironquarry.sources.storage import scratch_folder
-from ironquarry.sources.tables import Tables
+from ironquarry.sources.tables import REPO_TABLES, Tables
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,6 +102,21 @@ def build_and_publish(spark: SparkSession, folder: str) -> DataFrame:
     return dataset.read_published(spark, root)
 
 
+def release_to_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """A named table of the published records, extended by a build from tables of the catalog."""
+    files = Tables(spark, folder)
+    namespace = trial_namespace(files)
+    for name, stored_as in zip(REPO_TABLES, ("orc", "parquet", "orc")):
+        files.read(name).write.saveAsTable(f"{namespace}.{name}", stored_as)
+
+    target = f"{catalog.PREFIX}{namespace}.corpus"
+    dataset.write_published(files.read("published_corpus"), target)
+    repos = Tables(spark, catalog.PREFIX + namespace).repos()
+    rules = {"gate": DEFAULT_GATE, "policy": files.license_policy()}
+    build_corpus(spark, target, None, [], repos, **rules, write=dataset.write_published)
+    return spark.table(f"{namespace}.corpus")
+
+
 def publish_new_only(spark: SparkSession, folder: str) -> DataFrame:
     """The dataset after the new records have been published, and the call has been repeated."""
     root = trial_dataset(Tables(spark, folder))

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession, Window
@@ -22,6 +22,7 @@ _PART_FILE = re.compile(r"part-\d+.*\.json(\.(gz|bz2|deflate|lz4|snappy|zst))?")
 _BOOKKEEPING = re.compile(r"_SUCCESS|_finished|_stream|\..+\.crc|\.(draft|replaced)-.*[0-9a-f]{32}")
 
 Paths = str | Sequence[str]
+Writer = Callable[[DataFrame, str], None]
 
 
 def _path_list(paths: Paths) -> list[str]:
@@ -38,10 +39,13 @@ def language_output(root: str, language: str) -> str:
     return storage.partition_folder(root, "split", language + SUFFIX)
 
 
-def write_jsonl_by_language(rows: DataFrame, root: str, languages: Sequence[str]) -> dict[str, int]:
+def write_jsonl_by_language(
+    rows: DataFrame, root: str, languages: Sequence[str], write: Writer | None = None
+) -> dict[str, int]:
     """Replace the outputs of the given languages in one pass, and count their rows.
 
     The outputs of other languages stay as they are. A language without rows gets an empty output.
+    With a writer such as a `ShardWriter`, the pass goes to scratch space and that writes each output.
     """
     if not languages:
         return {}
@@ -57,11 +61,16 @@ def write_jsonl_by_language(rows: DataFrame, root: str, languages: Sequence[str]
         storage.require_replaceable(spark, language_output(root, name))
     draft, attic = storage.FreshFolder(spark, root, ".draft"), storage.parent_of(spark, root)
     try:
-        splits.write.partitionBy("split").json(draft.path, "append", ignoreNullFields=False)
+        if write:
+            stored = storage.materialize(splits.drop("split"), "splits")
+            for name in languages:
+                write(stored.where(language == name), language_output(draft.path, name))
+        else:
+            splits.write.partitionBy("split").json(draft.path, "append", ignoreNullFields=False)
         counts = dict(zip(languages, written.get["rows"]))
         for name, count in counts.items():
             drafted = language_output(draft.path, name)
-            if not count:
+            if not count and not write:
                 write_jsonl(empty_frame(spark, rows.schema), drafted)
             storage.swap_in(spark, drafted, language_output(root, name), attic)
     finally:

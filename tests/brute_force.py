@@ -93,6 +93,28 @@ def tokens(rows):
     return sum(row["num_tokens"] for row in rows)
 
 
+def sharded(records, target_bytes, languages=DEFAULT_LANGUAGES):
+    """The records in their fixed order, each with its shard_no and line_no."""
+
+    def nulls_first(value):
+        if value is None:
+            return ()
+        return (list(map(nulls_first, value)) if isinstance(value, list) else value,)
+
+    def place(record):
+        from_repos = record.get("source") == "bigquery"
+        origin = len(languages) if from_repos else languages.index(record["language"])
+        return origin, [nulls_first(record.get(name)) for name in [*RECORD.names[1:], "content"]]
+
+    rows, size, lines = [], 0, Counter()
+    for record in sorted(records, key=place):
+        shard = size // target_bytes
+        lines[shard] += 1
+        rows.append({"shard_no": shard, "line_no": lines[shard], **record})
+        size += len((record["content"] or "").encode())
+    return rows
+
+
 class BruteForce:
     def __init__(self, folder):
         self.folder = folder
@@ -211,6 +233,12 @@ class BruteForce:
                     "num_tokens": count_words(text or ""),
                 }
 
+    def build_corpus_bucketed(self):
+        return self.build_corpus()
+
+    def shard_corpus(self):
+        return sharded(self.build_corpus(), 2_000_000)
+
     def build_corpus_pretrained_tokenizer(self):
         model = tokenizers.Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
         twin = BruteForce(self.folder)
