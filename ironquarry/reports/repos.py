@@ -37,16 +37,21 @@ from ironquarry.sources.storage import materialize
 from ironquarry.sources.tables import RepoTables
 
 
-def repo_ingest_stats(repos: RepoTables, gate: Gate = DEFAULT_GATE) -> DataFrame:
-    """One row that counts the candidates by what becomes of them."""
+def candidate_counts() -> list[Column]:
+    """Aggregates that count assessed candidates by what becomes of them."""
     outcome = F.col("outcome")
-    return tally_candidates(repos, gate).agg(
+    return [
         total("copies").alias("candidates"),
         total("copies", outcome == NO_CONTENT).alias("undecodable"),
         total("copies", outcome == FAILED_GATE).alias("failed_gate"),
         total("copies", outcome != KEPT).alias("skipped"),
         total("copies", outcome == KEPT).alias("kept"),
-    )
+    ]
+
+
+def repo_ingest_stats(repos: RepoTables, gate: Gate = DEFAULT_GATE) -> DataFrame:
+    """One row with the `candidate_counts` of a build."""
+    return tally_candidates(repos, gate).agg(*candidate_counts())
 
 
 def repo_rejects(repos: RepoTables, gate: Gate = DEFAULT_GATE) -> DataFrame:

@@ -1,21 +1,58 @@
-"""Ingestion of sources while they are being delivered, each record exactly once."""
+"""Ingestion of sources while they are being delivered, each record exactly once.
 
-from pyspark.sql import DataFrame
+With `stats`, a job also keeps the counts of what it kept and skipped in that folder. They are
+observed while the records are written and stored under the batch's name. A job that dies between
+the two works the batch out again for its counts alone, so these too are exact after any restart.
+"""
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from ironquarry.functions.languages import ARCHIVE_EXTENSIONS, Extensions, Languages, language_list
 from ironquarry.functions.licenses import LicensePolicy
 from ironquarry.operators import repos
 from ironquarry.operators.balance import fits_broadcast, prune_to_keys, repeat_rows
-from ironquarry.operators.gate import DEFAULT_GATE, Gate, quality_gate
-from ironquarry.plans.build import build_corpus
+from ironquarry.operators.buckets import look_up
+from ironquarry.operators.gate import (
+    BAD_EXTENSION,
+    DEFAULT_GATE,
+    FAILED_GATE,
+    KEPT,
+    NO_CONTENT,
+    Gate,
+)
+from ironquarry.plans.build import BuildReport, build_corpus
+from ironquarry.reports.archive import archive_ingest_stats
+from ironquarry.reports.repos import candidate_counts
 from ironquarry.sources import storage
 from ironquarry.sources.blob_store import BlobStore
 from ironquarry.sources.dataset import Dataset, StreamBatch
+from ironquarry.sources.jsonl import write_jsonl
+from ironquarry.sources.keyed_store import KeyedStore
 from ironquarry.sources.tables import DEFAULT_REPO_RULES, Archive, RepoRules
 from ironquarry.streaming.arrivals import for_each_batch
+from ironquarry.streaming.totals import archive_stats_table, repo_stats_table
+
+
+def _discard(rows: DataFrame, output: str) -> None:
+    """A writer for rows that the output has already, so that they are only observed."""
+    rows.write.format("noop").mode("append").save()
+
+
+def _archive_counts(archive: Archive, report: BuildReport) -> DataFrame:
+    """Rows that add up to `archive_ingest_stats`: a build's own, and those of what it skipped.
+
+    A build does not fetch a file with a bad extension, so only those are read for the counts.
+    """
+    observed = []
+    for language, outcomes in report.outcomes.items():
+        fetched = {name: outcomes[name] for name in (NO_CONTENT, FAILED_GATE, KEPT)}
+        observed.append({"language": language, "listed": sum(fetched.values()), **fetched})
+    built = archive.listing.sparkSession.createDataFrame(pa.Table.from_pylist(observed))
+    skipped = archive_ingest_stats(archive.where(~archive.extension_allowed()), report.outcomes)
+    return skipped.unionByName(built.withColumn(BAD_EXTENSION, F.lit(0)))
 
 
 def stream_archive_ingest(
@@ -26,14 +63,17 @@ def stream_archive_ingest(
     languages: Languages = None,
     gate: Gate = DEFAULT_GATE,
     extensions: Extensions = ARCHIVE_EXTENSIONS,
+    stats: str | None = None,
 ) -> DataStreamWriter:
     """Append the records of arriving listing rows to a JSON Lines output.
 
-    Each batch is a small build into a folder of its own. It fetches only the blobs that it names,
-    and one that is replayed after a crash is built only if it had not finished. An output belongs
-    to one checkpoint, and a job with any other fails without touching it.
+    Each batch is a small build into a folder of its own. From a folder of objects or a `KeyedStore`
+    it reads only the blobs that it names; any other table is scanned. A batch that is replayed
+    after a crash is written only if it had not finished. An output belongs to one checkpoint, and a
+    job with any other fails without touching it.
     """
     languages = language_list(languages)
+    counts = archive_stats_table(listing.sparkSession, stats) if stats and languages else None
 
     def folder(number: int) -> str:
         return f"{output}/batch-{number:08}"
@@ -44,19 +84,32 @@ def stream_archive_ingest(
             raise RuntimeError(f"{output} was not written under this checkpoint")
         if storage.exists(spark, folder(batch.number + 1)):
             raise RuntimeError(f"the checkpoint {checkpoint} is older than the output")
-        if not storage.exists(spark, f"{own}/_SUCCESS"):
-            archive = Archive(rows, blobs.narrowed_to(rows), extensions)
-            build_corpus(spark, own, archive, languages, gate=gate)
+        is_written = storage.exists(spark, f"{own}/_SUCCESS")
+        is_counted = counts is None or counts.has_applied(batch)
+        if is_written and is_counted:
+            return
+        archive = Archive(rows, blobs, extensions).of_languages(languages).narrowed()
+        write = _discard if is_written else write_jsonl
+        report = build_corpus(spark, own, archive, languages, gate=gate, write=write)
+        if not is_counted:
+            counts.upsert(_archive_counts(archive, report), batch)
 
     return for_each_batch(listing, checkpoint, build_batch)
 
 
 def _stored_places(files: DataFrame, licenses: DataFrame, rules: RepoRules, root: str) -> DataFrame:
-    stored = Dataset(files.sparkSession, root, StructType())
-    if not stored.exists():
-        places = repos.choose_places(files, licenses, rules, repos.most_license_rows(licenses))
-        stored.append(places, extended_schema=places.schema)
-    return stored.read()
+    if KeyedStore.exists(files.sparkSession, root):
+        return KeyedStore.open(files.sparkSession, root).read()
+    return KeyedStore.create(repos.choose_places(files, licenses, rules), root, "id").read()
+
+
+def _places_of(contents: DataFrame, places: DataFrame) -> DataFrame:
+    if fits_broadcast(places):
+        return places
+    found = look_up(places, contents, "id")
+    if found is None:
+        return storage.materialize(prune_to_keys(places, contents, "id"), "places")
+    return found
 
 
 def stream_repo_ingest(
@@ -68,23 +121,31 @@ def stream_repo_ingest(
     policy: LicensePolicy,
     gate: Gate = DEFAULT_GATE,
     rules: RepoRules = DEFAULT_REPO_RULES,
+    stats: str | None = None,
 ) -> DataStreamWriter:
     """Append the records of arriving repository contents to the dataset at `output`.
 
     The listing and the licenses are at rest. They are deduplicated and joined once, at the first
-    start, and kept with the checkpoint. A batch picks its own ids out of that table as it scans it,
-    so the table is not shuffled again and again.
+    start, and kept with the checkpoint as a `KeyedStore`, in which a batch looks up its own ids.
     """
-    places = _stored_places(files, licenses, rules, f"{checkpoint}/places")
-    rows_per_file = places.groupBy("id").agg(F.sum("copies").alias("rows"))
-    most_rows = rows_per_file.agg(F.max("rows")).first()[0] or 1
+    places = _stored_places(files, licenses, rules, f"{checkpoint}/places-by-id")
     target = Dataset(contents.sparkSession, output)
+    counts = repo_stats_table(contents.sparkSession, stats) if stats else None
 
     def ingest_batch(rows: DataFrame, batch: StreamBatch) -> None:
-        own = places if fits_broadcast(places) else prune_to_keys(places, rows, "id")
-        encoded = repos.join_place_contents(own, rows, rules, most_rows)
-        texts = quality_gate(repos.decode_base64_content(encoded, rules), gate)
-        records = repos.normalize_repo_rows(texts, policy, "copies", rules=rules)
-        target.append(repeat_rows(records), batch)
+        is_written = target.manifest().has_applied(batch)
+        is_counted = counts is None or counts.has_applied(batch)
+        if is_written and is_counted:
+            return
+        encoded, seen = repos.join_place_contents(_places_of(rows, places), rows, rules), Observation()
+        assessed = repos.assess_contents(encoded, gate, rules).observe(seen, *candidate_counts())
+        kept = assessed.where(F.col("outcome") == KEPT)
+        records = repeat_rows(repos.normalize_repo_rows(kept, policy, "copies", rules=rules))
+        if is_written:
+            _discard(records, output)
+        else:
+            target.append(records, batch)
+        if not is_counted:
+            counts.upsert(rows.sparkSession.createDataFrame(pa.Table.from_pylist([seen.get])), batch)
 
     return for_each_batch(contents, checkpoint, ingest_batch)

@@ -3,13 +3,15 @@
 The stored table is the only state. There is no watermark, so a row counts however late it comes.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from ironquarry.functions.languages import ARCHIVE_EXTENSIONS, Extensions, Languages, language_list
-from ironquarry.operators.gate import DEFAULT_GATE, Gate
+from ironquarry.operators.gate import DEFAULT_GATE, OUTCOMES, Gate
 from ironquarry.reports.archive import daily_archive_counts
 from ironquarry.sources.blob_store import BlobStore
 from ironquarry.sources.dataset import Dataset, StreamBatch, Transform
@@ -33,6 +35,9 @@ class KeyedTable:
         self.small_rows = small_rows
         self.max_folders = max_folders
 
+    def has_applied(self, batch: StreamBatch) -> bool:
+        return self.dataset.manifest().has_applied(batch)
+
     def upsert(self, changes: DataFrame, batch: StreamBatch) -> None:
         """Fold a batch's rows into the table, unless that has been done before."""
         base, *pending = list(self.dataset.manifest().folders.values()) or [0]
@@ -67,17 +72,30 @@ def stream_dedup_winners(files: DataFrame, table: str, checkpoint: str) -> DataS
     return for_each_batch(places, checkpoint, winners_table(files.sparkSession, table).upsert)
 
 
-def _add_up_days(counts: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("listed", "no_content", "kept", "tokens"))
-    return counts.groupBy("visit_day", "language").agg(*sums)
+def _sums_table(spark: SparkSession, root: str, counts: Sequence[str], **keys: str) -> KeyedTable:
+    """A table whose `counts` add up for each value of the keys, which are given with their types."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
+
+    columns = ", ".join(map(" ".join, (keys | dict.fromkeys(counts, "long")).items()))
+    return KeyedTable(Dataset(spark, root, StructType.fromDDL(columns)), add_up)
+
+
+def archive_stats_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The `archive_ingest_stats` of all that `stream_archive_ingest` has taken so far."""
+    return _sums_table(spark, root, ["listed", *OUTCOMES], language="string")
+
+
+def repo_stats_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The `repo_ingest_stats` of all that `stream_repo_ingest` has taken so far."""
+    return _sums_table(spark, root, ["candidates", "undecodable", "failed_gate", "skipped", "kept"])
 
 
 def daily_counts_table(spark: SparkSession, root: str) -> KeyedTable:
     """The table that `stream_daily_archive_counts` keeps."""
-    schema = StructType.fromDDL(
-        "visit_day date, language string, listed long, no_content long, kept long, tokens long"
-    )
-    return KeyedTable(Dataset(spark, root, schema), _add_up_days)
+    counts = ["listed", "no_content", "kept", "tokens"]
+    return _sums_table(spark, root, counts, visit_day="date", language="string")
 
 
 def stream_daily_archive_counts(
@@ -93,7 +111,7 @@ def stream_daily_archive_counts(
     languages, counts = language_list(languages), daily_counts_table(listing.sparkSession, table)
 
     def count_batch(rows: DataFrame, batch: StreamBatch) -> None:
-        archive = Archive(rows, blobs.narrowed_to(rows), extensions)
+        archive = Archive(rows, blobs, extensions).of_languages(languages).narrowed()
         counts.upsert(daily_archive_counts(archive, languages, gate), batch)
 
     return for_each_batch(listing, checkpoint, count_batch)

@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from ironquarry.queries import publishing_sql, repos_sql
 from ironquarry.queries.shared_sql import RECORD_COLUMNS
-from ironquarry.sources.blob_store import BlobTable
+from ironquarry.sources import storage
 from ironquarry.sources.dataset import StreamBatch, read_published
 from ironquarry.sources.jsonl import read_output
 from ironquarry.sources.tables import Tables
@@ -75,18 +75,6 @@ def test_new_checkpoint_cannot_replace_a_single_batch(spark, odd_folder, output,
     assert_same_rows(read_output(spark, output), BruteForce(odd_folder).ingest_archive())
 
 
-def test_small_batch_reads_only_the_files_that_it_names(spark, tmp_path):
-    for part in range(10):
-        blobs = [(f"{part}-{number}", b"") for number in range(20)]
-        write_table(tmp_path / "a store" / f"{part}.parquet", "archive_blobs", blobs)
-    store = BlobTable(spark.read.parquet(str(tmp_path / "a store")))
-    batch = frame(spark, [{"blob_id": name} for name in ("3-1", "7-0", "gone")], "archive_meta")
-    narrowed = store.narrowed_to(batch).table
-    assert {row.blob_id[0] for row in narrowed.collect()} == {"3", "7"}
-    scan = narrowed._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numFiles").value() == 2
-
-
 def test_repo_ingest(spark, odd_folder, deliver, output, as_if_large):
     repos = Tables(spark, odd_folder).repos()
 
@@ -98,6 +86,64 @@ def test_repo_ingest(spark, odd_folder, deliver, output, as_if_large):
     assert_matches_sql(read_published(spark, output), odd_folder, repos_sql.INGEST_REPOS)
 
 
+@pytest.fixture
+def die_before_counting(spark, tmp_path, monkeypatch):
+    """Feeds a table to a job that dies between its second batch's records and their counts."""
+
+    def run(table, job):
+        landing, upsert = tmp_path / "landing", totals.KeyedTable.upsert
+        for number in range(3):
+            write_table(landing / f"{number}.parquet", table, odd_tables()[table][number::3])
+
+        def start():
+            catch_up(job(read_arrivals(spark, table, str(landing), 1), str(tmp_path / "state")))
+
+        def upsert_or_die(counts, changes, batch):
+            if batch.number == 1:
+                raise OSError("power cut")
+            upsert(counts, changes, batch)
+
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power"):
+            patch.setattr(totals.KeyedTable, "upsert", upsert_or_die)
+            start()
+        start()
+
+    return run
+
+
+def test_archive_stats_equal_the_batch_report_after_a_crash(
+    spark, odd_folder, die_before_counting, output, tmp_path, monkeypatch
+):
+    tables = Tables(spark, odd_folder).store_by_key("archive_blobs", str(tmp_path / "blobs"))
+    blobs, stats = tables.archive().blobs, str(tmp_path / "stats")
+    monkeypatch.setattr(storage, "_shared_folder", lambda _: str(tmp_path / "scratch"))
+
+    def job(listing, checkpoint):
+        return ingest.stream_archive_ingest(listing, blobs, output, checkpoint, stats=stats)
+
+    die_before_counting("archive_meta", job)
+    expected = BruteForce(odd_folder)
+    assert_same_rows(read_output(spark, output), expected.ingest_archive())
+    counted = totals.archive_stats_table(spark, stats).read()
+    assert_same_rows(counted, expected.archive_ingest_stats()[:3])
+    assert not list((tmp_path / "scratch").iterdir())
+
+
+def test_repo_stats_equal_the_batch_report_after_a_crash(
+    spark, odd_folder, die_before_counting, output, tmp_path
+):
+    repos, stats = Tables(spark, odd_folder).repos(), str(tmp_path / "stats")
+
+    def job(contents, checkpoint):
+        at_rest = repos.files, repos.licenses
+        return ingest.stream_repo_ingest(contents, *at_rest, output, checkpoint, POLICY, stats=stats)
+
+    die_before_counting("repo_contents", job)
+    assert_matches_sql(read_published(spark, output), odd_folder, repos_sql.INGEST_REPOS)
+    counted = totals.repo_stats_table(spark, stats).read()
+    assert_matches_sql(counted, odd_folder, repos_sql.REPO_INGEST_STATS)
+
+
 def test_publishing_lines(spark, odd_folder, deliver, output, tmp_path):
     quarantine = str(tmp_path / "quarantine")
 
