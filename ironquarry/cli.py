@@ -20,9 +20,11 @@ from ironquarry.plans.build import build_corpus, export_language_splits
 from ironquarry.plans.resume import ResumableBuild, build_units
 from ironquarry.queries.catalog import QUERIES
 from ironquarry.session import create_session
-from ironquarry.sources import jsonl, tables
+from ironquarry.sources import catalog, jsonl, tables
 from ironquarry.sources.blob_store import BlobFolder, BlobStore, BlobTable
-from ironquarry.sources.tables import DEFAULT_REPO_RULES, Archive, RepoRules, Tables
+from ironquarry.sources.dataset import write_published
+from ironquarry.sources.shards import ShardWriter
+from ironquarry.sources.tables import DEFAULT_REPO_RULES, PAYLOAD_KEYS, Archive, RepoRules, Tables
 from ironquarry.streaming import totals
 from ironquarry.streaming.arrivals import catch_up, read_arrivals
 from ironquarry.streaming.ingest import stream_archive_ingest, stream_repo_ingest
@@ -30,6 +32,9 @@ from ironquarry.streaming.publish import stream_publish_lines
 
 Arguments = argparse.Namespace
 
+_ABOUT_TABLES = "folder of the input tables, or table:NAMESPACE"
+_ABOUT_DATASET = "folder of the dataset, or table:NAME"
+
 # The table whose rows each streaming job waits for.
 _ARRIVING_TABLE = {
     "archive-ingest": "archive_meta",
@@ -57,12 +62,24 @@ def _repo_rules(args: Arguments) -> RepoRules:
     return RepoRules(extensions, args.max_bytes, args.content_encoding, args.charset)
 
 
+def _tables(spark: SparkSession, args: Arguments) -> Tables:
+    return Tables(spark, args.tables, args.format, dict(args.table))
+
+
+def _shard_writer(args: Arguments) -> ShardWriter | None:
+    if args.shard_bytes is not None:
+        return ShardWriter(args.shard_bytes, args.languages, args.compression or "none")
+    if args.compression:
+        raise ValueError("--compression goes with --shard-bytes")
+    return None
+
+
 def _blobs(inputs: Tables, args: Arguments) -> BlobStore:
     return BlobFolder(args.blobs) if args.blobs else BlobTable(inputs.read("archive_blobs"))
 
 
 def _archive(spark: SparkSession, args: Arguments) -> Archive:
-    inputs = Tables(spark, args.tables)
+    inputs = _tables(spark, args)
     if args.listing:
         listing = tables.scan_language_partitions(spark, args.listing, args.languages)
     else:
@@ -73,27 +90,37 @@ def _archive(spark: SparkSession, args: Arguments) -> Archive:
 def _policy(spark: SparkSession, args: Arguments) -> LicensePolicy:
     if args.permissive_licenses:
         return tables.read_license_policy(spark, args.permissive_licenses)
-    return Tables(spark, args.tables).license_policy()
+    return _tables(spark, args).license_policy()
+
+
+def bucket(spark: SparkSession, args: Arguments) -> None:
+    """Store the blobs or contents by id, or add the new ones, so that no build shuffles them."""
+    stored = _tables(spark, args).store_by_key(args.name, args.store, args.buckets)
+    print(f"{stored.read(args.name).count():,} rows; use --table {args.name}={args.store}")
 
 
 def build(spark: SparkSession, args: Arguments) -> None:
-    """Build the corpus as JSON Lines, replacing what the output held."""
+    """Build the corpus as JSON Lines, replacing what the output held, or append it to a table."""
+    shards, to_table = _shard_writer(args), catalog.table_name(args.output) is not None
+    if bool(shards) + to_table + args.resumable > 1:
+        raise ValueError("choose one of --shard-bytes, --resumable and a table as the output")
     archive = _archive(spark, args) if args.languages else None
     recipe = {"archive": archive, "languages": args.languages, "gate": _gate(spark, args)}
     if args.include_repos:
-        repos = Tables(spark, args.tables).repos(_repo_rules(args))
+        repos = _tables(spark, args).repos(_repo_rules(args))
         recipe |= {"repos": repos, "policy": _policy(spark, args)}
     if args.resumable:
         written = ResumableBuild(spark, args.output).run(build_units(spark, **recipe))
         print(f"units written: {', '.join(written) or 'none'}")
     else:
-        print(build_corpus(spark, args.output, **recipe))
+        write = write_published if to_table else shards or jsonl.write_jsonl
+        print(build_corpus(spark, args.output, **recipe, write=write))
 
 
 def export(spark: SparkSession, args: Arguments) -> None:
     """Write one JSON Lines output per archive language, whatever the files' extensions."""
-    archive, gate = _archive(spark, args), _gate(spark, args)
-    counts = export_language_splits(archive, args.output, args.languages, gate=gate)
+    archive, gate, write = _archive(spark, args), _gate(spark, args), _shard_writer(args)
+    counts = export_language_splits(archive, args.output, args.languages, gate=gate, write=write)
     for name, rows in counts.items():
         print(f"{name}: {rows:,} rows in {jsonl.language_output(args.output, name)}")
 
@@ -140,6 +167,8 @@ def relabel(spark: SparkSession, args: Arguments) -> None:
 
 
 def _streaming_job(spark: SparkSession, args: Arguments) -> DataStreamWriter:
+    if args.stats and not args.job.endswith("-ingest"):
+        raise ValueError(f"{args.job} keeps no --stats")
     rows = read_arrivals(spark, _ARRIVING_TABLE[args.job], args.landing, args.max_files)
     if args.job == "dedup-winners":
         return totals.stream_dedup_winners(rows, args.output, args.checkpoint)
@@ -149,16 +178,16 @@ def _streaming_job(spark: SparkSession, args: Arguments) -> DataStreamWriter:
 
     if not args.tables:
         raise ValueError(f"{args.job} needs --tables")
-    inputs, target = Tables(spark, args.tables), (args.output, args.checkpoint)
+    inputs, target = _tables(spark, args), (args.output, args.checkpoint)
     if args.job == "repo-ingest":
         at_rest = inputs.read("repo_files"), inputs.read("repo_licenses")
         rules = _policy(spark, args), _gate(spark, args), _repo_rules(args)
-        return stream_repo_ingest(rows, *at_rest, *target, *rules)
-    blobs, gate = _blobs(inputs, args), _gate(spark, args)
-    extensions = ARCHIVE_EXTENSIONS | dict(args.extensions)
-    counting = args.job == "daily-counts"
-    job = totals.stream_daily_archive_counts if counting else stream_archive_ingest
-    return job(rows, blobs, *target, gate=gate, extensions=extensions)
+        return stream_repo_ingest(rows, *at_rest, *target, *rules, stats=args.stats)
+    blobs, extensions = _blobs(inputs, args), ARCHIVE_EXTENSIONS | dict(args.extensions)
+    rules = {"gate": _gate(spark, args), "extensions": extensions}
+    if args.job == "daily-counts":
+        return totals.stream_daily_archive_counts(rows, blobs, *target, **rules)
+    return stream_archive_ingest(rows, blobs, *target, **rules, stats=args.stats)
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
@@ -191,6 +220,20 @@ def _add_extension_lists(command: argparse.ArgumentParser, flag: str, about: str
     command.add_argument(flag, **shape, default=[], help=f"replace a language's {about}")
 
 
+def _table_location(text: str) -> tuple[str, str]:
+    name, _, location = text.partition("=")
+    if not location:
+        raise argparse.ArgumentTypeError(f"{text} is not of the form NAME=LOCATION")
+    return name, location
+
+
+def _add_table_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--format", default="parquet", help="of the input files, such as orc")
+    shape = {"type": _table_location, "action": "append", "metavar": "NAME=LOCATION"}
+    about = "take one table from a path, a bucketed store or table:NAME"
+    command.add_argument("--table", **shape, default=[], help=about)
+
+
 def _add_blob_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--blobs", help="folder of gzip objects, instead of archive_blobs")
     _add_extension_lists(command, "--extensions", "allowed archive extensions")
@@ -209,8 +252,11 @@ def _add_repo_options(command: argparse.ArgumentParser) -> None:
 
 
 def _add_archive_options(command: argparse.ArgumentParser, languages: Sequence[str]) -> None:
-    command.add_argument("tables", help="folder of the input tables")
+    command.add_argument("tables", help=_ABOUT_TABLES)
     command.add_argument("output", help="folder to write to")
+    _add_table_options(command)
+    command.add_argument("--shard-bytes", type=int, help="write ordered files of so much content")
+    command.add_argument("--compression", help="of those files, such as gzip")
     command.add_argument(
         "--languages", nargs="*", default=languages, help=f"default: {' '.join(languages)}"
     )
@@ -239,6 +285,13 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
+    command = add(bucket)
+    command.add_argument("tables", help=_ABOUT_TABLES)
+    command.add_argument("name", choices=PAYLOAD_KEYS)
+    command.add_argument("store", help="folder of the store; created if absent")
+    command.add_argument("--buckets", type=int, help="of a new store: one per 128 MB to 1 GB")
+    _add_table_options(command)
+
     command = add(build)
     _add_archive_options(command, DEFAULT_LANGUAGES)
     _add_gate_options(command)
@@ -255,21 +308,21 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--rows", type=int, default=20, help="how many bad lines to show")
 
     command = add(publish)
-    command.add_argument("dataset", help="folder of the dataset; created if absent")
+    command.add_argument("dataset", help=f"{_ABOUT_DATASET}; created if absent")
     command.add_argument("paths", nargs="+", help="files or folders named *.jsonl")
     mode = command.add_mutually_exclusive_group()
     mode.add_argument("--new-only", action="store_true", help="skip records that it has already")
     mode.add_argument("--upsert", action="store_true", help="replace older versions of the files")
     mode.add_argument("--infer-schema", action="store_true", help="accept objects of any shape")
 
-    add(compact).add_argument("dataset", help="folder of the dataset")
+    add(compact).add_argument("dataset", help=_ABOUT_DATASET)
 
     command = add(recount)
-    command.add_argument("dataset", help="folder of the dataset")
+    command.add_argument("dataset", help=_ABOUT_DATASET)
     _add_gate_options(command)
 
     command = add(relabel)
-    command.add_argument("dataset", help="folder of the dataset")
+    command.add_argument("dataset", help=_ABOUT_DATASET)
     command.add_argument("permissive_licenses", help="text file of permissive license names")
 
     command = add(stream)
@@ -278,6 +331,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("output", help="folder to write to; bad lines go to OUTPUT-quarantine")
     command.add_argument("checkpoint", help="folder that records how far the job has come")
     command.add_argument("--tables", help="folder of the input tables that are at rest")
+    _add_table_options(command)
+    command.add_argument("--stats", help="folder in which an ingestion counts what it keeps and skips")
     _add_blob_options(command)
     _add_repo_options(command)
     command.add_argument("--max-files", type=int, help="most files in one batch")

@@ -3,7 +3,8 @@ import pytest
 from ironquarry.cli import main
 from ironquarry.sources.dataset import read_published
 from ironquarry.sources.jsonl import read_output
-from tests.brute_force import BruteForce
+from ironquarry.sources.shards import read_shards
+from tests.brute_force import BruteForce, sharded
 from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, values_of, write_table
 
@@ -44,6 +45,20 @@ def test_build_under_the_caller_s_own_rules(spark, odd_folder, tmp_path, capsys)
     assert_same_rows(read_output(spark, command[2]), expected)
 
 
+def test_shards_from_bucketed_stores_are_published_to_a_table(spark, odd_folder, tmp_path, capsys):
+    corpus, stores = str(tmp_path / "corpus.jsonl"), []
+    for name in ("archive_blobs", "repo_contents"):
+        assert main(["bucket", odd_folder, name, str(tmp_path / name), "--buckets", "3"]) == 0
+        stores += capsys.readouterr().out.split()[-2:]
+    build = ["build", odd_folder, corpus, "--include-repos", "--words", *stores]
+    assert main([*build, "--shard-bytes", "9000", "--resumable"]) == 1
+    assert main([*build, "--shard-bytes", "9000", "--compression", "gzip"]) == 0
+    records = BruteForce(odd_folder).build_corpus()
+    assert_same_rows(read_shards(spark, corpus), sharded(records, 9_000))
+    assert main(["publish", "table:from_shards", corpus]) == 0
+    assert_same_rows(spark.table("from_shards"), records)
+
+
 def test_refusals_are_explained(spark, tmp_path, capsys):
     # The second line is broken on purpose.
     (tmp_path / "rows.jsonl").write_text('{}\n{"content": 5}\n')
