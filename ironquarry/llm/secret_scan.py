@@ -3,11 +3,13 @@
 A random key is the one string in a file that nothing else explains. So each long string that
 follows a word such as "password" or "bearer" is compressed after the text around it, by a zstandard
 compressor that is primed with identifiers. Names, paths and placeholders add few bytes to the
-result, because their parts or at least their letters are familiar. A key adds at least the
-four or six random bits that each of its characters stands for.
+result, because their parts or at least their letters are familiar. A key adds as many as any
+random string of its length and alphabet, and that is what each candidate is measured against.
 """
 
+import random
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -56,9 +58,22 @@ _SPAN = pa.struct({"kind": pa.utf8(), "start": pa.int32(), "end": pa.int32(), "n
 
 _SHAPES = [(kind, re.compile(pattern, re.ASCII), least) for kind, pattern, least in KNOWN_SHAPES]
 _CUE = re.compile(SENSITIVE_CUE, re.ASCII)
-_CANDIDATE = re.compile(r"[\w+/~-]{16,}={0,2}", re.ASCII)
-_WORDS_ONLY = re.compile(r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z])|[_/=-])++")
-_HEXADECIMAL = re.compile(r"[0-9A-Fa-f-]+")
+# A key that is wrapped into lines of 40 or more characters, or else a single run. A line
+# end may be escaped, as in JSON.
+_CANDIDATE = re.compile(
+    r"(?!(?<=\\)n)(?:"
+    r"""(?:[\w+/-]{40,}+(?:\r?\n[ \t]*+|\\n))+[\w+/-]++={0,2}+(?![^\r\n"'\\])"""
+    r"|[\w+/~!@#$%^&*-]{16,}+={0,2})",
+    re.ASCII,
+)
+_LOGIN_BEFORE = re.compile(r"://[\w.-]+:\Z", re.ASCII)
+_HEXADECIMAL = re.compile(r"[0-9a-f-]+")
+_CASES = (string.ascii_lowercase, string.ascii_uppercase)
+_RANDOM_TWINS = 5
+
+# Spelled backwards, the words match nothing, but they teach the compressor which letters are common
+# even where the text around a candidate is too short for that.
+_LETTER_SAMPLE = " ".join(COMMON_IDENTIFIERS)[::-1]
 _NAME_PART = re.compile(r"[A-Za-z][a-z]{3,23}")
 _WORTH_READING = "|".join([SENSITIVE_CUE, *(pattern for _, pattern, _ in KNOWN_SHAPES)])
 
@@ -87,14 +102,13 @@ def frequent_identifiers(docs: DataFrame, most: int = 2_000) -> tuple[str, ...]:
 class SecretScanner:
     """The settings of a scan.
 
-    A candidate is a run of 16 or more key characters that is not spelled like words. It needs a cue
-    at its start or in the `cue_reach` characters before, unless it continues a reported string, as
-    the lines of a private key do. It is reported if its `novelty` against the `context`
-    characters on either side is at least `min_novelty`.
+    A candidate is a run of 16 or more key or password characters, or all lines of a wrapped key. It
+    needs a cue at its start or in the `cue_reach` characters before. It is reported if its
+    `novelty` against the `context` characters on either side is at least `min_novelty`.
     """
 
     identifiers: tuple[str, ...] = ()
-    min_novelty: float = 0.97
+    min_novelty: float = 0.83
     cue_reach: int = 48
     context: int = 512
 
@@ -122,29 +136,47 @@ class SecretScanner:
         return zstandard.ZstdCompressor(level=15, dict_data=dictionary, write_content_size=False)
 
     def novelty(self, text: str, start: int, end: int, zstd: zstandard.ZstdCompressor) -> float:
-        """Compressed bytes that `text[start:end]` adds, as a share of the bytes it could encode."""
+        """Compressed bytes that `text[start:end]` adds, against those of a random string like it."""
         candidate = text[start:end]
         # Copies are taken out, or a key that is written twice would explain itself.
         reach = self.context + len(candidate)
         before = text[max(start - reach, 0) : start].replace(candidate, "")[-self.context :]
         after = text[end : end + reach].replace(candidate, "")[: self.context]
-        without, including = (
-            len(zstd.compress(f"{after}{before}{ending}".encode())) for ending in ("", candidate)
+        surroundings = f"{_LETTER_SAMPLE}{after}{before}"
+        # Capitals are rare in most texts, and would make any name in capitals look random.
+        measured = candidate.lower() if candidate.isupper() else candidate
+        without, including, *with_twins = (
+            len(zstd.compress((surroundings + ending).encode()))
+            for ending in ("", measured, *random_twins(measured))
         )
-        bits_per_character = 4 if _HEXADECIMAL.fullmatch(candidate) else 6
-        return 8 * (including - without) / (bits_per_character * len(candidate))
+        return (including - without) / max(sum(with_twins) / len(with_twins) - without, 1)
 
     def _novel_strings(self, text: str, zstd: zstandard.ZstdCompressor) -> Iterator[tuple]:
-        continued_until = -1
         for candidate in _CANDIDATE.finditer(text):
             start, end = candidate.span()
-            cue = _CUE.search(text, max(start - self.cue_reach, 0), end)
-            is_sensitive = start <= continued_until or (cue and cue.start() <= start)
-            if is_sensitive and not _WORDS_ONLY.fullmatch(candidate[0]):
-                novelty = self.novelty(text, start, end, zstd)
-                if novelty >= self.min_novelty:
-                    yield NOVEL, start, end, novelty
-                    continued_until = end + len("\r\n")
+            reach = max(start - self.cue_reach, 0)
+            cue = _CUE.search(text, reach, end)
+            if not cue or cue.start() > start:
+                continue
+            if "@" in candidate[0][16:] and _LOGIN_BEFORE.search(text, reach, start):
+                end = text.rindex("@", start, end)
+            novelty = self.novelty(text, start, end, zstd)
+            if novelty >= self.min_novelty:
+                yield NOVEL, start, end, novelty
+
+
+def random_twins(candidate: str) -> list[str]:
+    """Reproducible random strings from the candidate's alphabet, with digits where it has them.
+
+    A digit costs more than a letter, so otherwise a key that happens to have few would look tame.
+    """
+    used, draw = set(candidate) - set(string.digits), random.Random(candidate)
+    cases = [letters for letters in _CASES if not used.isdisjoint(letters)] or [string.punctuation]
+    signs = sorted(used.union(*(["abcdef"] if _HEXADECIMAL.fullmatch(candidate) else cases)))
+    return [
+        "".join(draw.choice(string.digits if sign.isdigit() else signs) for sign in candidate)
+        for _ in range(_RANDOM_TWINS)
+    ]
 
 
 def _known_shapes(text: str) -> Iterator[tuple]:

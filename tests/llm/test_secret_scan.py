@@ -1,8 +1,11 @@
+import base64
 import random
 import re
 import string
 
-from ironquarry.llm import queries
+import pytest
+
+from ironquarry.llm import queries, secret_scan
 from ironquarry.llm.secret_scan import SecretScanner, frequent_identifiers, scan_secrets
 from tests.llm.support import document, prose, sha256, stored, table, write_corpus
 from tests.support import assert_same_rows, rows_of
@@ -78,7 +81,56 @@ def test_random_keys_of_unknown_shape_are_found(spark):
 def test_repeated_prefixed_and_multi_line_keys_are_found(spark):
     key, lines = made_up_key(1), [made_up_key(n, 64) for n in range(2, 6)]
     texts = [f"bearer {key} or bearer {key}", f"{CODE} ghp_{key}", "KEY-----\n" + "\n".join(lines)]
-    assert novel_strings(spark, texts * 3) == [[key, key], [f"ghp_{key}"], lines] * 3
+    assert novel_strings(spark, texts * 3) == [[key, key], [f"ghp_{key}"], ["\n".join(lines)]] * 3
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\n    ", "\\n"])
+def test_private_keys_are_reported_whole(spark, line_end):
+    # Random bytes in the layout of a private key; they open nothing.
+    bodies = [base64.b64encode(random.Random(n).randbytes(1_201 + n % 40)).decode() for n in range(50)]
+    keys = [line_end.join(re.findall(".{1,64}", body)) for body in bodies]
+    frame = ["-----BEGIN MADE-UP KEY-----", "%s", "-----END MADE-UP KEY-----"]
+    assert novel_strings(spark, [line_end.join(frame) % key for key in keys]) == [[k] for k in keys]
+
+
+@pytest.mark.parametrize(
+    "alphabet, lengths",
+    [
+        (string.ascii_lowercase, (16, 40, 1_000)),
+        (string.ascii_uppercase, (16, 40, 1_000)),
+        (string.ascii_uppercase + "234567", (40, 200, 1_000, 20_000)),
+        (string.ascii_lowercase + string.digits, (40, 1_000)),
+        (string.ascii_letters + string.digits + "!@#$%^&*", (16, 40)),
+    ],
+)
+def test_recall_holds_for_any_alphabet_and_length(spark, alphabet, lengths):
+    draw = random.Random(alphabet)
+    for length in lengths:
+        keys = ["".join(draw.choices(alphabet, k=length)) for _ in range(60)]
+        found = novel_strings(spark, [f'{CODE}login(bearer="{key}")' for key in keys])
+        assert sum(strings == [key] for strings, key in zip(found, keys)) >= 0.9 * len(keys)
+
+
+def test_novel_spans_equal_measuring_every_run_in_turn(spark):
+    docs = [row for row in stored("documents") if re.search("(?i)token|key|pass|secret", row["text"])]
+    scanner = SecretScanner(frequent_identifiers(table(spark, "documents", docs)))
+    compress, expected = scanner.compressor().compress, []
+    for row in docs:
+        text = row["text"]
+        for run in re.finditer(r"[A-Za-z0-9_+/~!@#$%^&*-]+={0,2}", text):
+            start, end = run.span()
+            cue = re.compile(secret_scan.SENSITIVE_CUE, re.ASCII)
+            cued = any(cue.match(text, at, end) for at in range(max(start - 48, 0), start + 1))
+            if len(run[0].rstrip("=")) >= 16 and cued:
+                before, after = (side.replace(run[0], "") for side in (text[:start], text[end:]))
+                around = secret_scan._LETTER_SAMPLE + after[:512] + before[-512:]
+                endings = ["", run[0], *secret_scan.random_twins(run[0])]
+                base, own, *twins = (len(compress((around + last).encode())) for last in endings)
+                if own - base >= scanner.min_novelty * (sum(twins) / len(twins) - base):
+                    expected.append({"doc_id": row["doc_id"], "start": start, "end": end})
+    spans = scan_secrets(table(spark, "documents", docs)).selectExpr("doc_id", "inline(secrets)")
+    assert expected
+    assert_same_rows(spans.where("kind = 'novel'").select("doc_id", "start", "end"), expected)
 
 
 def test_names_placeholders_and_strings_without_a_cue_are_left_alone(spark):
