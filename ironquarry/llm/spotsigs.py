@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ironquarry.llm.rows import unused_name
 from ironquarry.llm.texts import whole_text
-from ironquarry.operators.balance import lookup_join
+from ironquarry.operators.balance import lookup_join, shuffle_partitions
 from ironquarry.operators.components import connected_components
 from ironquarry.operators.frames import with_costly_column
 from ironquarry.sources.storage import materialize
@@ -33,6 +34,14 @@ COMMON_WORDS = {
 # Keeps rounding from pruning a pair that lies exactly on the threshold.
 _SLACK = 1e-9
 
+# A stretch without anchors is signed word by word if it has more words than this, or more than
+# this share of the text's content words.
+_LONGEST_UNSIGNED = 16
+_LARGEST_UNSIGNED_SHARE = 0.3
+
+# Sets meet those of a long list in blocks of about this many, each block in a task of its own.
+_BLOCK_SETS = 64
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, even where `body` uses it for every element of an array."""
@@ -55,9 +64,9 @@ class SpotSigs:
     def signatures(self, text: Column | str) -> Column:
         """The sorted set of a whole text's signatures, as bigints. It is never empty.
 
-        Case and punctuation are ignored, and a chain that meets the end of the text is shorter. If
-        no chain starts at an anchor, one starts at every content word. A text without content
-        words, such as '' or null, has one signature of all its characters.
+        Case and punctuation are ignored, and a chain that meets the end of the text is shorter. In a
+        long stretch without anchors, such as one in another language, a chain starts at every word.
+        A text without content words, such as '' or null, has one signature of all its characters.
         """
         text = whole_text(text)
         words = F.regexp_extract_all(F.lower(text), F.lit(r"(?U)\p{Alnum}+"), 0)
@@ -77,14 +86,23 @@ class SpotSigs:
             start = place - anchors_before
             return F.when(start < F.size(content), chain(words[place], start))
 
-        def or_unanchored(spots: Column) -> Column:
-            everywhere = F.transform(content, lambda word, place: chain(word, place + 1))
-            fallback = F.when(F.size(content) > 0, everywhere).otherwise(F.array(F.xxhash64(text)))
-            return F.when(F.size(spots) > 0, spots).otherwise(fallback)
+        def unanchored(start: Column, end: Column) -> Column:
+            longest = F.least(F.size(content) * _LARGEST_UNSIGNED_SHARE, F.lit(_LONGEST_UNSIGNED))
+            chains = F.transform(F.sequence(start, end - 1), lambda at: chain(content[at], at + 1))
+            return F.when(end - start > longest, chains)
+
+        def present(values: Column) -> Column:
+            return F.filter(values, lambda value: value.isNotNull())
+
+        def of_anchors(places: Column) -> Column:
+            cuts = F.transform(places, lambda place, anchors_before: place - anchors_before)
+            starts, ends = F.concat(F.lit([0]), cuts), F.concat(cuts, F.array(F.size(content)))
+            in_stretches = F.flatten(present(F.zip_with(starts, ends, unanchored)))
+            return F.concat(present(F.transform(places, anchored)), in_stretches)
 
         places = F.transform(words, lambda word, place: F.when(word.isin(*self.anchors), place))
-        spots = F.transform(F.filter(places, lambda place: place.isNotNull()), anchored)
-        return _let(F.filter(spots, lambda spot: spot.isNotNull()), or_unanchored)
+        spots = _let(present(places), of_anchors)
+        return F.when(F.size(content) > 0, spots).otherwise(F.array(F.xxhash64(text)))
 
     def partition(self, signatures: Column) -> Column:
         """Numbers ranges of set sizes so that similar sets lie in the same or in adjacent ones."""
@@ -160,12 +178,34 @@ def _count_unconnected_pairs(members: DataFrame) -> float:
     return (lists.agg(F.sum("twice")).first()[0] or 0) / 2
 
 
+def _with_blocks(rows: DataFrame, *keys: str) -> DataFrame:
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / _BLOCK_SETS).alias("blocks"))
+    large = materialize(sizes.where(F.col("blocks") > 1), "blocks")
+    return lookup_join(rows, large, keys).fillna({"blocks": 1})
+
+
 def _unconnected_pairs(members: DataFrame) -> DataFrame:
-    groups = members.select("list", F.col("leader").alias("other")).distinct()
-    left = members.join(groups, "list").where(F.col("leader") < F.col("other"))
-    posting = F.struct("set", "leader", "extent")
-    right = members.select("list", F.col("leader").alias("other"), posting.alias("right"))
-    return left.withColumn("left", posting).join(right, ["list", "other"])
+    """The pairs of each list that are in different groups. Long lists and groups are cut up."""
+    tasks, blocks = shuffle_partitions(members), F.col("blocks")
+    posting, piece = F.struct("set", "leader", "extent"), ["list", "other", "part"]
+    right = _with_blocks(members, "list", "leader").select(
+        "list",
+        F.col("leader").alias("other"),
+        F.pmod(F.xxhash64("set"), blocks).alias("part"),
+        posting.alias("right"),
+    )
+    pieces = materialize(right.select(*piece).distinct(), "pieces")
+    pieces = _with_blocks(pieces, "list").withColumn("block", F.pmod(F.xxhash64(*piece), blocks))
+    block_counts = materialize(pieces.select("list", "blocks").distinct(), "block-counts")
+    left = (
+        lookup_join(members, block_counts, ["list"])
+        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .select("list", "block", posting.alias("left"))
+        .repartition(tasks, "list", "block")
+        .join(pieces, ["list", "block"])
+        .where(F.col("left.leader") < F.col("other"))
+    )
+    return left.join(right, piece)
 
 
 def _merge_passes(sets: DataFrame, spots: SpotSigs) -> Iterator[DataFrame]:
@@ -193,8 +233,8 @@ def _merge_passes(sets: DataFrame, spots: SpotSigs) -> Iterator[DataFrame]:
 def fingerprint_documents(docs: DataFrame, spots: SpotSigs = SpotSigs()) -> DataFrame:
     """Every row with the `signatures` of its text, their `fingerprint` and `length_partition`.
 
-    Equal texts get equal values, and null counts as ''. Columns with these names are replaced, and
-    repeated rows each get their own. Nothing is shuffled.
+    Equal texts get equal values, and null counts as ''. Columns with these names are replaced,
+    repeated rows each get their own, and no rows give no rows. Nothing is shuffled.
     """
     found = F.col("signatures")
     return with_costly_column(docs, "signatures", spots.signatures("text")).withColumns(
@@ -202,6 +242,25 @@ def fingerprint_documents(docs: DataFrame, spots: SpotSigs = SpotSigs()) -> Data
     )
 
 
+def compare_texts(rows: DataFrame, *others: str, spots: SpotSigs = SpotSigs()) -> DataFrame:
+    """`fingerprint_documents`, and how like its `text` the row's other named texts are.
+
+    For a column `x` it adds `x_fingerprint`, the likeness `near_x` from 0 to 1, and the pruned
+    verdict `matches_x`, replacing columns of these names. Null counts as '' on both sides.
+    """
+    compared, own = fingerprint_documents(rows, spots), F.col("signatures")
+    working = unused_name(compared, "other")
+    for name in others:
+        measures = {
+            f"{name}_fingerprint": fingerprint(F.col(working)),
+            f"near_{name}": jaccard(own, F.col(working)),
+            f"matches_{name}": spots.matches(own, F.col(working)),
+        }
+        signed = with_costly_column(compared, working, spots.signatures(name))
+        compared = signed.withColumns(measures).drop(working)
+    return compared
+
+
 def similar_document_classes(docs: DataFrame, spots: SpotSigs = SpotSigs()) -> DataFrame:
     """One (doc_id, class_id) for each row: the least id that a chain of matching sets leads to.
 

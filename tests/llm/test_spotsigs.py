@@ -1,30 +1,35 @@
 import random
+from itertools import groupby
 
 import pytest
 import regex
 from pyspark.sql import functions as F
 
+from ironquarry.llm import spotsigs
+from ironquarry.llm.neighbours import with_next
 from ironquarry.llm.spotsigs import (
     SpotSigs,
+    compare_texts,
     fingerprint_documents,
     jaccard,
     similar_document_classes,
 )
 from tests.llm.support import document, least_reachable, odd_documents, prose, table
 from tests.support import assert_same_rows, frame, plan_of, rows_of
+from tests.test_balance import largest_share
 
 
 def plain_signatures(text, spots=SpotSigs()):
     words, anchors = regex.findall(r"[\p{Alphabetic}\d]+", (text or "").lower()), set(spots.anchors)
-    following, anchored, everywhere = [], set(), set()
-    for word in reversed(words):
-        chain = (word, *following[spots.distance - 1 :: spots.distance])
-        if word not in anchors:
-            everywhere.add(chain)
-            following = [word, *following][: spots.distance * spots.chain_length]
-        elif following:
-            anchored.add(chain)
-    return anchored or everywhere or {text or ""}
+    longest = min(16, 0.3 * sum(word not in anchors for word in words))
+    following, signatures = [], set()
+    for is_anchor, stretch in groupby(reversed(words), anchors.__contains__):
+        for word in (stretch := list(stretch)):
+            if following if is_anchor else len(stretch) > longest:
+                signatures.add((word, *following[spots.distance - 1 :: spots.distance]))
+            if not is_anchor:
+                following = [word, *following][: spots.distance * spots.chain_length]
+    return signatures or {text or ""}
 
 
 def plain_jaccard(one, other):
@@ -57,6 +62,42 @@ def test_menus_around_an_article_leave_its_fingerprint_alone(spark):
     ).first() == (1,)
 
 
+@pytest.mark.parametrize("words", [5, 400])
+def test_a_footer_does_not_decide_a_text_in_a_language_without_anchors(spark, words):
+    def foreign(seed):
+        draw = random.Random(seed)
+        return " ".join("".join(draw.choices("абвгдежзиклмнопрст", k=6)) for _ in range(words))
+
+    footer = " Powered by Example Engine"
+    rows = [(foreign(n) + footer, foreign(n), foreign(n + 1) + footer) for n in range(5)]
+    texts = frame(spark, rows, "text string, bare string, other string")
+    for row in rows_of(compare_texts(texts, "bare", "other")):
+        assert row["near_other"] < 0.2 and not row["matches_other"]
+        assert row["near_bare"] > (0.95 if words > 100 else 0.3)
+
+
+@pytest.mark.parametrize("rows", [slice(None), slice(12, 14), slice(1), slice(0)])
+def test_each_row_is_compared_with_the_next_whatever_its_id(spark, rows):
+    docs = odd_documents()[rows]
+    docs.sort(key=lambda row: (row["doc_id"] is None, -(row["doc_id"] or 0), row["text"]))
+    expected = []
+    for row, following in zip(docs, docs[1:] + docs[:1]):
+        likeness = plain_jaccard(plain_signatures(row["text"]), plain_signatures(following["text"]))
+        expected.append({"doc_id": row["doc_id"], "next": following["text"], "near_next": likeness})
+    paired = with_next(table(spark, "documents", docs[::-1]).withColumn("own", F.lit(1)))
+    assert_same_rows(compare_texts(paired, "next").select("doc_id", "next", "near_next"), expected)
+
+
+@pytest.mark.parametrize("groups", [2, 3_000])
+def test_the_pairs_of_one_long_list_are_formed_by_many_tasks(spark, settings, groups):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    columns = "0 AS list", "id AS set", f"id % {groups} AS leader", "0 AS extent"
+    pairs = spotsigs._unconnected_pairs(spark.range(3_000).selectExpr(*columns))
+    assert pairs.count() == 3_000 * (3_000 - 3_000 // groups) // 2
+    assert largest_share(pairs) < 0.3
+
+
 def test_odd_texts_are_fingerprinted_without_python_or_a_shuffle(spark, odd_corpus):
     signed = fingerprint_documents(spark.read.parquet(f"{odd_corpus}/documents.parquet"))
     assert not regex.search("Python|Arrow|Exchange", plan_of(signed))
@@ -71,6 +112,7 @@ def test_classes_match_trying_all_pairs_without_python(spark, families, monkeypa
         pytest.fail("a Python function was sent to the executors")
 
     monkeypatch.setattr("pyspark.sql.udf._wrap_function", refuse)
+    monkeypatch.setattr(spotsigs, "_BLOCK_SETS", 3)
     docs = [
         document(100 + n, edited(prose(n % families, 100), n, n % 7)) for n in range(40 * families)
     ]
