@@ -15,8 +15,8 @@ import xxhash
 # HTML elements by the part that they play here.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("button iframe noscript script select style svg template textarea title".split())
-ASIDES = set("aside dialog footer form header menu nav".split())
-FRAMES = set("article center div main section".split()) | ASIDES
+ASIDES = set("aside dialog footer header menu nav".split())
+FRAMES = set("article center div form main section".split()) | ASIDES
 FRAMES_OUTSIDE_ARTICLES = set("dl ol table td ul".split())
 TEXT_BLOCKS = set(
     "address blockquote body caption dd details dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr "
@@ -32,6 +32,12 @@ ASIDE_NAMES = set(
     "newsletter notice popup promo related share sidebar social sponsor sponsored subscribe".split()
 )
 
+# Words that only say what sort of element it is, as in "share-buttons" or "related-posts".
+PART_NAMES = set(
+    "area articles bar block bottom box button buttons container inline inner item links list main "
+    "post posts section site slot stories top unit widget wrap wrapper".split()
+)
+
 # Classes such as "has-sidebar" or "tag-social" describe an article rather than name an aside.
 _DESCRIPTION = re.compile(r"\S*\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -41,12 +47,33 @@ def _number(text: str, seed: int = 0) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1
 
 
+def _words(name: str) -> set[str]:
+    return {word.lower() for word in _NAME.findall(name)}
+
+
+def _mark(tag: str, names: list[str], is_hidden: bool) -> str | None:
+    """What an element's own markup says it is: aside, article, form, a hint of an aside, or None.
+
+    A name such as "market-share" is only a hint. Readers' comments vary as much as any article, so
+    nothing but their name can tell them.
+    """
+    suspects = [words for words in map(_words, names) if words & ASIDE_NAMES]
+    is_named = any(
+        words <= ASIDE_NAMES | PART_NAMES or words & {"comment", "comments"} for words in suspects
+    )
+    if tag in ASIDES or is_hidden or is_named:
+        return "aside"
+    if tag in ("article", "main", "form"):
+        return "form" if tag == "form" else "article"
+    return "hint" if suspects else None
+
+
 @dataclass
 class _Branch:
     node: int
     parent: int
     tag: str
-    is_aside: bool = False
+    mark: str | None = None
     in_article: bool = False
     children: list[str] = field(default_factory=list)
     namesakes: Counter = field(default_factory=Counter)
@@ -91,20 +118,20 @@ class _Outliner(HTMLParser):
         if attributes and tag != "body":
             # The id of a heading or paragraph is usually made of its own words.
             keys = ("class", "role") if tag in TEXT_BLOCKS else ("class", "role", "id")
-            naming = _DESCRIPTION.sub("", " ".join(attributes.get(key) or "" for key in keys))
-            names = sorted({name.lower() for name in _NAME.findall(naming)})
-        label = ".".join([tag, *names])
+            names = _DESCRIPTION.sub("", " ".join(attributes.get(k) or "" for k in keys)).split()
+        words = sorted(_words(" ".join(names)))
+        label = ".".join([tag, *words])
         parent.children.append(label)
 
-        is_aside = tag in ASIDES or "hidden" in attributes or not ASIDE_NAMES.isdisjoint(names)
-        lays_out = not parent.in_article and (tag in FRAMES_OUTSIDE_ARTICLES or names)
-        if not (tag in FRAMES or is_aside or lays_out):
+        tag = "main" if attributes.get("role") == "main" else tag
+        mark = _mark(tag, names, "hidden" in attributes)
+        lays_out = not parent.in_article and (tag in FRAMES_OUTSIDE_ARTICLES or words)
+        if not (tag in FRAMES or mark or lays_out):
             return current
         parent.namesakes[label] += 1
         node = _number(f"{label}#{parent.namesakes[label]}", parent.node)
-        tag = "main" if attributes.get("role") == "main" else tag
         in_article = parent.in_article or tag in ("article", "main")
-        self.branches.append(_Branch(node, current, tag, is_aside, in_article))
+        self.branches.append(_Branch(node, current, tag, mark, in_article))
         return len(self.branches) - 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -138,34 +165,21 @@ class _Outliner(HTMLParser):
                 self.blocks.append((self._open[-1][1], text))
 
 
-def _roles(page: _Outliner) -> list[str]:
-    """What the markup says of each branch: aside, article, inside or outside one, or unmarked."""
+def _clear_wrappers(page: _Outliner) -> None:
+    """Whatever holds the article's headline or the `main` element is no aside, despite its name."""
     branches = page.branches
-    # Whatever holds the article's headline or the `main` element is no aside, despite its name.
     headlines = [n for n in page.headline_branches if branches[n].in_article]
     mains = [n for n, branch in enumerate(branches) if branch.tag == "main"]
     for number in (*headlines[:1], *mains[:1]):
         while number >= 0 and branches[number].tag not in ("aside", "footer", "nav"):
-            branches[number].is_aside = False
+            branches[number].mark = "article" if branches[number].tag in ("article", "main") else None
             number = branches[number].parent
 
-    roles = []
-    for branch in branches:
-        if branch.is_aside or (roles and roles[branch.parent] == "aside"):
-            roles.append("aside")
-        elif branch.in_article:
-            roles.append("article" if branch.tag in ("article", "main") else "inside")
-        else:
-            roles.append("outside")
-    if "article" not in roles:
-        return ["unmarked" if role == "outside" else role for role in roles]
-    return roles
-
 
 def outline(host: str, html: str) -> tuple[list[tuple], list[tuple[int, str]]]:
     """A page's branches, parents first, and its (branch, text) blocks in page order.
 
-    A branch is (node, parent, role, style, link_characters). Its style stands for the sequence of
+    A branch is (node, parent, mark, style, link_characters). Its style stands for the sequence of
     its children. Broken markup never raises. A page without a host is a site of its own.
     """
     page = _Outliner(_number(host or html))
@@ -174,8 +188,9 @@ def outline(host: str, html: str) -> tuple[list[tuple], list[tuple[int, str]]]:
     if not re.match("<[A-Za-z/!?]", page.rawdata):
         page.close()
     page.end_block()
+    _clear_wrappers(page)
     branches = [
-        (each.node, each.parent, role, _number(" ".join(each.children)), each.link_characters)
-        for each, role in zip(page.branches, _roles(page))
+        (each.node, each.parent, each.mark, _number(" ".join(each.children)), each.link_characters)
+        for each in page.branches
     ]
     return branches, page.blocks

@@ -6,13 +6,12 @@ laid out and worded anew each time. So a node's importance is the entropy of its
 of its content, and branches of little importance are cut from each page (Yi, Liu and Li,
 "Eliminating noisy information in web pages for data mining", KDD 2003).
 
-Entropy says nothing about a host with one page, and little about adverts that rotate. Importance
-is therefore also weighted by what a page's markup declares about each branch.
+Entropy says nothing about a host with one page, and little about adverts that rotate. What a
+page's markup declares about each branch therefore serves as a prior; see `branch_pruning`.
 
 The tree is a table of nodes that is merged by aggregation, so no task holds a whole site.
 """
 
-import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,21 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from ironquarry.functions.batches import byte_lengths, split_by_bytes
+from ironquarry.llm.branch_pruning import UNSEEN_IMPORTANCE, Branch, kept_branches
 from ironquarry.llm.page_outline import outline
 from ironquarry.llm.texts import whole_text
 from ironquarry.llm.urls import host_of
 from ironquarry.operators.balance import lookup_join
 from ironquarry.sources.storage import materialize
 
-ROLE_WEIGHTS = {"article": 1.0, "inside": 1.0, "unmarked": 1.0, "outside": 0.25, "aside": 0.0}
-
 # The more styles a node has, the more its presentation counts against its content.
 ATTENUATION = 0.9
 
-# A node's importance starts here, as if from one more page, and moves as pages are seen.
-_UNSEEN_IMPORTANCE = 0.6
-
-_BRANCH = {"node": "int64", "parent": "int32", "role": "utf8", "style": "int64", "linked": "int32"}
+_BRANCH = {"node": "int64", "parent": "int32", "mark": "utf8", "style": "int64", "linked": "int32"}
 _BLOCK = {"branch": "int32", "text": "utf8"}
 _OUTLINE = pa.struct(
     {"branches": pa.list_(pa.struct(_BRANCH)), "blocks": pa.list_(pa.struct(_BLOCK))}
@@ -61,7 +56,7 @@ def outline_pages(pages: DataFrame) -> DataFrame:
     return parsed.select(
         "page_id",
         "url",
-        F.xxhash64("page.branches.node", "page.branches.role").alias("layout"),
+        F.xxhash64("page.branches.node", F.to_json("page.branches.mark")).alias("layout"),
         "page.branches",
         F.transform("page.blocks", described).alias("blocks"),
         F.col("page.blocks.text").alias("texts"),
@@ -111,57 +106,30 @@ def site_style_tree(outlined: DataFrame) -> DataFrame:
         content.alias("content"),
         (F.coalesce("size", F.lit(0)) / pages).alias("length"),
         F.least(F.try_divide("linked", "size"), F.lit(1.0)).alias("link_share"),
-        F.when(F.col("size") > 0, (seen * (pages - 1) + _UNSEEN_IMPORTANCE) / pages)
+        F.when(F.col("size") > 0, (seen * (pages - 1) + UNSEEN_IMPORTANCE) / pages)
         .otherwise(0.0)
         .alias("importance"),
     )
 
 
-def _weighted_importances(branches: list[dict]) -> Iterator[float]:
-    top = max(branch["importance"] for branch in branches)
-    longest = max(branch["length"] for branch in branches)
-    for branch in branches:
-        importance = branch["importance"]
-        if importance and branch["role"] not in ("article", "inside"):
-            # A short branch must vary as much as the best: titles do, rotating adverts do not.
-            importance = top * (importance / top) ** (1 + math.log2(longest / branch["length"]))
-            importance *= 1 - branch["link_share"]
-        yield importance * ROLE_WEIGHTS[branch["role"]]
-
-
-def _kept_branches(branches: list[dict], threshold: float) -> list[bool]:
-    """A branch stays if it or one below it has `threshold` times the page's greatest importance."""
-    weighted = list(_weighted_importances(branches))
-    articles = [branch["role"] == "article" for branch in branches]
-    for number in range(len(branches) - 1, 0, -1):
-        parent = branches[number]["parent"]
-        weighted[parent] = max(weighted[parent], weighted[number])
-    # A declared article sets a standard for what is outside it, however often it was copied.
-    bars = {"outside": threshold * max(weighted[0], _UNSEEN_IMPORTANCE)}
-    return [
-        is_article or 0 < importance >= bars.get(branch["role"], threshold * weighted[0])
-        for branch, importance, is_article in zip(branches, weighted, articles)
-    ]
-
-
 def _pruned_layouts(outlined: DataFrame, tree: DataFrame, threshold: float) -> DataFrame:
     """Which branches are `kept` in each layout. A site has far fewer layouts than pages."""
     branches = (
         outlined.select("layout", F.posexplode("branches").alias("number", "branch"))
-        .select("layout", "number", "branch.node", "branch.parent", "branch.role")
+        .select("layout", "number", "branch.node", "branch.parent", "branch.mark")
         .distinct()
     )
-    described = F.struct("number", "parent", "role", "importance", "length", "link_share")
+    described = F.struct("number", F.struct(*Branch._fields).alias("branch"))
 
     def prune(layouts: pa.Array) -> pa.Array:
-        kept = [_kept_branches(layout.as_py(), threshold) for layout in layouts]
-        return pa.array(kept, pa.list_(pa.bool_()))
+        trees = ([Branch(**branch) for branch in layout.as_py()] for layout in layouts)
+        return pa.array([kept_branches(tree, threshold) for tree in trees], pa.list_(pa.bool_()))
 
     return (
         lookup_join(branches, tree, ["node"])
         .groupBy("layout")
         .agg(F.sort_array(F.collect_list(described)).alias("branches"))
-        .select("layout", F.arrow_udf(prune, "array<boolean>")("branches").alias("kept"))
+        .select("layout", F.arrow_udf(prune, "array<boolean>")("branches.branch").alias("kept"))
     )
 
 
@@ -170,7 +138,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.35) -> DataFrame:
 
     Character references are decoded and white space within a block becomes one blank. Null or empty
     html gives ''. A page without a host is judged by its markup alone. Repeated rows each get their
-    text and each count as a page. Each page is parsed once.
+    text and each count as a page. Each page is parsed once and whole, however long it is. Other
+    columns are ignored, and no rows give no rows.
     """
     outlined = materialize(outline_pages(pages), "outlines")
     tree = materialize(site_style_tree(outlined), "tree")

@@ -1,16 +1,18 @@
 import html
 import math
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from ironquarry.llm import queries
+from ironquarry.llm.branch_pruning import Branch, kept_branches
 from ironquarry.llm.page_outline import outline
 from ironquarry.llm.style_tree import extract_main_text, outline_pages, site_style_tree
 from tests.llm.support import by_id, prose, stored, table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, given_tables, rows_of
 
 
 def article_text(page):
@@ -53,6 +55,68 @@ def test_entropy_alone_finds_an_unmarked_template(spark):
     assert all(text.startswith("Welcome") and text.endswith("reserved") for text in texts[30:])
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=content-sidebar-wrap><div><p>{0}<p>{1}</div><div class=sidebar>{2}</div></div>",
+        "<form><nav>Welcome</nav><div><p>{0}<p>{1}</div><footer>{2}</footer></form>",
+        "<div class=sidebar><p>{0}<p>{1}</div>",
+        "<article><section id=market-share>{0}</section><section id=related-work>{1}</section>"
+        "<div class=share-buttons>Share</div></article>",
+        "<article><p>{0}<section id=social-history>{1}</section><div id=comments>{2} {0} {1} {2}",
+    ],
+)
+def test_names_never_remove_the_content_of_a_page(spark, layout):
+    stories = [[prose(3 * n + part, 70) for part in range(3)] for n in range(31)]
+    hosts = ["alone", *["many"] * 30]
+    pages = [(f"https://{host}.example/", layout.format(*s)) for host, s in zip(hosts, stories)]
+    assert extracted(spark, pages) == ["\n\n".join(story[:2]) for story in stories]
+
+
+def test_the_tree_cuts_what_is_marked_as_an_article_but_never_varies(spark):
+    teaser = f"<article>{prose(0, 80)}</article>"
+    pages = [("https://a.example/", f"<article>{prose(n)}</article>{teaser}") for n in range(1, 20)]
+    assert extracted(spark, pages) == [prose(n) for n in range(1, 20)]
+
+
+def plain_main_texts(pages):
+    """Merges the pages' outlines with dicts, and prunes each page by the resulting measures."""
+    outlines = [outline(url.split("/")[2], page) for url, page in pages]
+    styles, texts, linked = defaultdict(Counter), defaultdict(Counter), Counter()
+    for branches, blocks in outlines:
+        for node, _, _, style, link_characters in branches:
+            styles[node][style] += 1
+            linked[node] += link_characters
+        for number, text in blocks:
+            texts[branches[number][0]][text] += 1
+
+    def measures(node):
+        seen, size = styles[node].total(), sum(len(text) * n for text, n in texts[node].items())
+        if not size:
+            return seen, 0.0, 0.0, 1.0
+        base = max(seen, 2)
+        presentation = sum(n / seen * math.log(seen / n, base) for n in styles[node].values())
+        content = sum(len(t) * n / size * math.log(seen / n, base) for t, n in texts[node].items())
+        share = 0.9 ** len(styles[node])
+        entropy = max(content, share * max(content, 0) + (1 - share) * presentation)
+        return seen, (entropy * (seen - 1) + 0.6) / seen, size / seen, min(linked[node] / size, 1)
+
+    tree = {node: measures(node) for node in styles}
+    for branches, blocks in outlines:
+        kept = kept_branches([Branch(*branch[1:3], *tree[branch[0]]) for branch in branches], 0.35)
+        yield "\n\n".join(text for number, text in blocks if kept[number])
+
+
+def test_without_any_telling_markup_the_tree_finds_the_articles_of_large_hosts(spark):
+    rows = stored("pages", given_tables("sf0.1"))
+    telling = r'<(/?)(?:article|nav|footer|div class="ad")>'
+    pages = [(row["url"], re.sub(telling, r"<\1div>", row["html"])) for row in rows]
+    texts, sizes = extracted(spark, pages), Counter(url.split("/")[2] for url, _ in pages)
+    assert texts == list(plain_main_texts(pages))
+    large = [(t, row) for t, row in zip(texts, rows) if sizes[row["url"].split("/")[2]] >= 90]
+    assert large and all(text == article_text(row["html"]) for text, row in large)
+
+
 def test_template_inside_an_article_goes_but_its_repeated_paragraphs_stay(spark):
     def page(n):
         return f"<article><p>By our staff<p>{prose(n)}<div>Print this page</div></article>"
