@@ -22,10 +22,12 @@ def exact_copy_groups(docs: DataFrame, index: HashIndex | None = None) -> DataFr
     """One (doc_id, keep_id, group_size, kept, text_sha256) for each row, dropped ones too.
 
     The documents are added to `index`, and their groups then include all that it held before.
-    Without one, they are compared only with each other, through an index in scratch space.
+    Without one, they are compared only with each other, through an index in scratch space. A batch
+    that the index holds already is not counted again, so a failed job can simply be repeated.
 
     A null text equals ''. Repeated rows each count towards `group_size` and share their verdict. A
-    null id is less than any other. The digest is that of the lower-cased text in UTF-8.
+    null id is less than any other. The digest is that of the whole lower-cased text in UTF-8,
+    however long. Other columns are ignored, and no rows give no rows.
     """
     return lookup_join(*_indexed(docs, index), ["sha256"]).select(
         "row.doc_id",

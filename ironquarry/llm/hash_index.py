@@ -7,15 +7,19 @@ the texts that share a key and compares their bytes, so a collision of keys cost
 merges two texts.
 
 Adding texts rewrites only the buckets that get any, into a new generation of files. A generation
-counts once its manifest exists, so a job that fails leaves the index as it was.
+counts once its manifest exists, so a job that fails leaves the index as it was. The manifest also
+names the batches that it holds, so a job that is run again adds nothing twice.
 """
 
+import base64
 import hashlib
 import json
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, replace
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +32,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ironquarry.functions.batches import CHUNK_BYTES
 from ironquarry.llm.texts import map_texts, whole_text
 from ironquarry.operators.balance import shuffle_partitions
-from ironquarry.operators.frames import empty_frame
+from ironquarry.operators.frames import empty_frame, union_sources
 from ironquarry.sources import storage
 
 KEY_BITS = 63
 
-# The directory is broadcast at one byte per slot. Buckets at this depth grow instead of splitting.
+# The directory is broadcast at five bytes a slot. Buckets at this depth grow instead of splitting.
 MAX_DEPTH = 24
 
 # One census of the keys can split a bucket this many times over.
@@ -75,30 +79,72 @@ def _summary(text: bytes) -> tuple[bytes, int]:
     return hashlib.sha256(text).digest(), len(text) + _ENTRY_OVERHEAD
 
 
+def _depths_of(buckets: np.ndarray) -> np.ndarray:
+    return np.frexp(buckets)[1].astype(np.int64) - 1
+
+
+def _owners_of(buckets: np.ndarray, owners: int) -> np.ndarray:
+    return (buckets * owners >> _depths_of(buckets)) - owners
+
+
+@dataclass(frozen=True)
 class Directory:
-    """The depth of the bucket that each slot points to.
+    """For each slot the depth of its bucket, and the generation that holds it; 0 if none does.
 
     A bucket is numbered by a 1 followed by the bits that its keys begin with. So bucket 1 holds
     everything, and bucket b splits into 2b and 2b + 1.
     """
 
-    def __init__(self, buckets: Iterable[int]):
-        self.depth, self._depths = 0, np.zeros(1, np.int8)
-        for bucket in buckets:
-            self.point_to(bucket)
+    depths: np.ndarray
+    generations: np.ndarray
+
+    @staticmethod
+    def empty() -> "Directory":
+        return Directory(np.zeros(1, np.int8), np.zeros(1, "<i4"))
+
+    @staticmethod
+    def from_text(text: str) -> "Directory":
+        data = zlib.decompress(base64.b64decode(text))
+        slots = len(data) // 5
+        return Directory(np.frombuffer(data[:slots], np.int8), np.frombuffer(data[slots:], "<i4"))
+
+    def as_text(self) -> str:
+        packed = zlib.compress(self.depths.tobytes() + self.generations.tobytes())
+        return base64.b64encode(packed).decode()
+
+    @property
+    def depth(self) -> int:
+        return len(self.depths).bit_length() - 1
+
+    def split(self, buckets: np.ndarray) -> "Directory":
+        """With these buckets split, parents first. It doubles for one that has a single slot."""
+        depths, generations = self.depths.copy(), self.generations
+        for depth, prefixes in self._by_depth(buckets):
+            if len(depths) == 1 << depth:
+                depths, generations = np.repeat(depths, 2), np.repeat(generations, 2)
+            depths.reshape(1 << depth, -1)[prefixes] = depth + 1
+        return Directory(depths, generations)
+
+    def moved(self, buckets: np.ndarray, generation: int) -> "Directory":
+        """With these buckets held by the given generation."""
+        generations = self.generations.copy()
+        for depth, prefixes in self._by_depth(buckets):
+            generations.reshape(1 << depth, -1)[prefixes] = generation
+        return Directory(self.depths, generations)
 
-    def point_to(self, bucket: int) -> None:
-        """Give the bucket all slots under its prefix, doubling first if it has none of its own."""
-        depth = bucket.bit_length() - 1
-        while self.depth < depth:
-            self.depth, self._depths = self.depth + 1, np.repeat(self._depths, 2)
-        prefix, spare = bucket - (1 << depth), self.depth - depth
-        self._depths[prefix << spare : prefix + 1 << spare] = depth
+    @staticmethod
+    def _by_depth(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        depths = _depths_of(buckets)
+        return ((depth, buckets[depths == depth] - (1 << depth)) for depth in np.unique(depths))
 
     def buckets_of(self, keys: np.ndarray) -> np.ndarray:
-        depths = self._depths[keys >> KEY_BITS - self.depth].astype(np.int64)
+        depths = self.depths[keys >> KEY_BITS - self.depth].astype(np.int64)
         return 1 << depths | keys >> KEY_BITS - depths
 
+    def buckets(self, slots: np.ndarray) -> np.ndarray:
+        """The distinct buckets of the slots that are marked."""
+        return np.unique(self.buckets_of(np.flatnonzero(slots) << KEY_BITS - self.depth))
+
     def locate(self, entries: DataFrame) -> DataFrame:
         """The entries with the `bucket` of their `key`."""
         shared = entries.sparkSession.sparkContext.broadcast(self)
@@ -158,98 +204,130 @@ def _batches(entries: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordB
         yield pa.record_batch(list(zip(*waiting)), schema=schema)
 
 
+class Generation(NamedTuple):
+    """One addition: its subfolder, into how many owners' files it is cut, and its batch's name."""
+
+    folder: str
+    owners: int
+    batch: str
+
+
+def _batch_name(addresses: DataFrame) -> str:
+    """The same for the same rows in any order."""
+    hashes = F.xxhash64(*addresses.columns).cast("decimal(38, 0)")
+    return "{}:{}".format(*addresses.agg(F.count("*"), F.sum(hashes)).first())
+
+
 @dataclass(frozen=True)
 class HashIndex:
-    """One generation of an index. Only one job at a time may add to a folder.
+    """An index as of its last generation. Only one job at a time may add to a folder.
 
-    `pages` has every bucket, with the subfolder that holds its file, or None if it is empty.
+    The coordinating process holds the directory and nothing else of any bucket.
     """
 
     spark: SparkSession
     folder: str
     layout: Layout
-    generation: int
-    pages: dict[int, str | None]
+    directory: Directory
+    generations: tuple[Generation, ...]
 
     @staticmethod
     def open(spark: SparkSession, folder: str, layout: Layout = Layout()) -> "HashIndex":
         """The latest generation in the folder, or else an empty index with the given layout."""
         manifests = [name for name in storage.list_names(spark, folder) if name.endswith(".json")]
         if not manifests:
-            return HashIndex(spark, folder, layout, 0, {1: None})
+            return HashIndex(spark, folder, layout, Directory.empty(), ())
         saved = json.loads(storage.read_text(spark, f"{folder}/{manifests[-1]}"))
-        pages = {bucket: name for name, buckets in saved["pages"] for bucket in buckets}
-        return HashIndex(spark, folder, Layout(**saved["layout"]), saved["generation"], pages)
+        directory = Directory.from_text(saved["directory"])
+        generations = tuple(map(Generation._make, saved["generations"]))
+        return HashIndex(spark, folder, Layout(**saved["layout"]), directory, generations)
 
-    def entries(self, buckets: Iterable[int] | None = None) -> DataFrame:
+    def entries(self) -> DataFrame:
         """One (key, text, copies, last_id, sha256, bytes) for each distinct text."""
-        paths = [
-            storage.literal_path(f"{self.folder}/{self.pages[bucket]}/bucket={bucket}")
-            for bucket in (self.pages if buckets is None else buckets)
-            if self.pages[bucket]
-        ]
-        if not paths:
+        if len(self.generations) == 1:
+            return self._read([self.generations[0].folder])
+        return self._entries_in(self.directory.generations > 0)
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return empty_frame(self.spark, from_arrow_schema(_PAGE))
-        return self.spark.read.schema(from_arrow_schema(_PAGE)).parquet(*paths)
+        paths = (storage.literal_path(f"{self.folder}/{name}") for name in folders)
+        reader = self.spark.read.schema(from_arrow_schema(_PAGE))
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+    def _entries_in(self, slots: np.ndarray) -> DataFrame:
+        """Reads the files of the marked slots, without the pages that later ones have replaced."""
+        holders, shift = self.directory.generations * slots, KEY_BITS - self.directory.depth
+        if not holders.any():
+            return self._read([])
+        scans = []
+        for number in np.unique(holders[holders > 0]).tolist():
+            folder, owners, _ = self.generations[number - 1]
+            wanted = np.unique(_owners_of(self.directory.buckets(holders == number), owners))
+            written = set(storage.list_names(self.spark, f"{self.folder}/{folder}"))
+            names = [f"{folder}/owner={n}" for n in wanted if f"owner={n}" in written]
+            scans.append(self._read(names).withColumn("generation", F.lit(number)))
+        shared = self.spark.sparkContext.broadcast(holders)
+
+        def holder(keys: pa.Array) -> pa.Array:
+            return pa.array(shared.value[keys.to_numpy() >> shift])
+
+        is_current = F.arrow_udf(holder, "int")("key") == F.col("generation")
+        return union_sources(scans).where(is_current).drop("generation")
 
     def add(self, docs: DataFrame, addresses: DataFrame) -> "HashIndex":
         """The next generation, which also counts these (doc_id, text) rows.
 
-        `addresses` is a stored table of their `Layout.address` fields. Splits are decided on it,
-        so that each text is shuffled once, straight to the owner of its final bucket.
+        `addresses` is a stored table of their ids and `Layout.address` fields. Splits are decided on
+        it, so that each text is shuffled once, straight to the owner of its final bucket. If just
+        these rows have been added before, the index stays as it is.
         """
-        directory = Directory(self.pages)
-        touched = directory.locate(addresses).select("bucket").distinct().toArrow()["bucket"]
-        touched = set(touched.to_pylist())
-        if not touched:
+        batch = _batch_name(addresses)
+        if any(batch == generation.batch for generation in self.generations):
             return self
-        stored = self.entries(touched)
+        touched = self.directory.locate(addresses).select("bucket").distinct().toArrow()["bucket"]
+        if not len(touched):
+            return self
+        number = len(self.generations) + 1
+        directory = self.directory.moved(touched.to_numpy(), number)
+        stored = self._entries_in(directory.generations == number)
         sizes = addresses.select("key", "bytes").union(stored.select("key", "bytes")).distinct()
-        loads = self._split_overfull(directory, touched, sizes)
+        directory = self._split_overfull(directory, sizes)
 
         offered = _offered_entries(docs, self.layout, directory)
-        name = self._write(offered.union(directory.locate(stored.select(_ENTRY.names))), len(loads))
-        pages = {bucket: page for bucket, page in self.pages.items() if bucket not in touched}
-        pages |= {bucket: name if load else None for bucket, load in loads.items()}
-        return replace(self, generation=self.generation + 1, pages=pages)._saved()
-
-    def _split_overfull(
-        self, directory: Directory, buckets: set[int], sizes: DataFrame
-    ) -> dict[int, int]:
-        """Split the buckets until they fit, and give the bytes of those that take their place."""
-        loads = dict.fromkeys(buckets, 0)
-        longer_prefix = F.expr(f"shiftright(key, {KEY_BITS - _CENSUS_BITS} - {_DEPTH_OF_BUCKET})")
-        ahead = longer_prefix % (1 << _CENSUS_BITS)
-
-        def is_overfull(bucket: int) -> bool:
-            depth_left = min(MAX_DEPTH, self.layout.hash_bits) - bucket.bit_length() + 1
-            return loads[bucket] > self.layout.bucket_bytes and depth_left > 0
-
-        def settle(bucket: int, parts: np.ndarray) -> None:
-            directory.point_to(bucket)
-            loads[bucket] = int(parts.sum())
-            if len(parts) > 1 and is_overfull(bucket):
-                del loads[bucket]
-                for bit, half in enumerate(np.split(parts, 2)):
-                    settle(2 * bucket + bit, half)
-
-        # No split can part one text, so none counts for more than a full bucket.
-        load = F.sum(F.least("bytes", F.lit(self.layout.bucket_bytes))).alias("load")
-        while True:
-            parts = directory.locate(sizes).groupBy("bucket", ahead.alias("part")).agg(load)
-            total, each = F.sum("load"), F.collect_list(F.struct("part", "load"))
-            detail = F.when(total > self.layout.bucket_bytes, each)
-            for bucket, size, counted in parts.groupBy("bucket").agg(total, detail).collect():
-                loads[bucket] = size
-                if is_overfull(bucket):
-                    settle(bucket, np.bincount(*zip(*counted), minlength=1 << _CENSUS_BITS))
-            if not any(map(is_overfull, loads)):
-                return loads
-
-    def _write(self, entries: DataFrame, buckets: int) -> str:
-        """Have each owner merge the entries in its range of buckets and store their pages."""
+        entries = offered.union(directory.locate(stored.select(_ENTRY.names)))
         # With a power of two, the ranges end where buckets do, and all owners get as many keys.
+        buckets = len(directory.buckets(directory.generations == number))
         owners = 1 << (min(buckets, shuffle_partitions(entries)) - 1).bit_length()
+        added = Generation(self._write(entries, owners), owners, batch)
+        return replace(self, directory=directory, generations=(*self.generations, added))._saved()
+
+    def _split_overfull(self, directory: Directory, sizes: DataFrame) -> Directory:
+        """Split until all buckets fit. Only the numbers of the overfull ones are collected."""
+        deepest, capacity = min(MAX_DEPTH, self.layout.hash_bits), self.layout.bucket_bytes
+        ahead = F.expr(f"shiftright(key, {KEY_BITS - _CENSUS_BITS} - {_DEPTH_OF_BUCKET})")
+        part = F.shiftleft("bucket", _CENSUS_BITS) + ahead % (1 << _CENSUS_BITS)
+        above = F.array(*(F.shiftright("part", bits) for bits in range(_CENSUS_BITS + 1)))
+        # No split can part one text, so none counts for more than a full bucket.
+        load = F.sum(F.least("bytes", F.lit(capacity))).alias("load")
+        while True:
+            overfull = (
+                directory.locate(sizes)
+                .groupBy(part.alias("part"))
+                .agg(load)
+                .select("load", F.posexplode(above).alias("height", "bucket"))
+                .groupBy("height", "bucket")
+                .agg(F.sum("load").alias("load"))
+                .where((F.col("load") > capacity) & (F.col("bucket") < 1 << deepest))
+                .select("bucket", (F.col("height") == 0).alias("is_unsettled"))
+                .toArrow()
+            )
+            directory = directory.split(overfull["bucket"].to_numpy())
+            if not pc.any(overfull["is_unsettled"]).as_py():
+                return directory
+
+    def _write(self, entries: DataFrame, owners: int) -> str:
+        """Have each owner merge the entries in its range of buckets and store them as one file."""
         owner = F.expr(f"shiftright(bucket * {owners}, {_DEPTH_OF_BUCKET}) - {owners}").cast("int")
         schema = _PAGE.append(_BUCKET)
 
@@ -261,20 +339,18 @@ class HashIndex:
             .sortWithinPartitions("key")
             .select("bucket", *_ENTRY.names)
             .mapInArrow(own, from_arrow_schema(schema))
+            .select(*_PAGE.names, owner.alias("owner"))
         )
         generation = storage.FreshFolder(self.spark, self.folder, "pages")
-        pages.write.parquet(generation.path, "append", partitionBy="bucket", compression="zstd")
+        pages.write.parquet(generation.path, "append", partitionBy="owner", compression="zstd")
         return generation.name
 
     def _saved(self) -> "HashIndex":
-        by_folder = {}
-        for bucket, name in self.pages.items():
-            by_folder.setdefault(name, []).append(bucket)
         manifest = {
-            "generation": self.generation,
             "layout": asdict(self.layout),
-            "pages": list(by_folder.items()),
+            "generations": self.generations,
+            "directory": self.directory.as_text(),
         }
-        path = f"{self.folder}/{self.generation:010d}.json"
+        path = f"{self.folder}/{len(self.generations):010d}.json"
         storage.create_text(self.spark, path, json.dumps(manifest))
         return self

@@ -27,9 +27,14 @@ def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One document for each `row_key` in the `row` column of `wanted`, even if its row repeats."""
+    """One document for each `row_key` in the `row` column of `wanted`, even if its row repeats.
+
+    Of repeats that differ, the least by source, by lang and then by the other columns as text stays.
+    """
     key, rank = unused_name(docs, "row"), unused_name(docs, "rank")
     labels = [name for name in ("source", "lang") if name in docs.columns]
-    first = F.row_number().over(Window.partitionBy(key).orderBy(key, *labels))
+    others = (name.replace("`", "``") for name in docs.drop("doc_id", "text", *labels).columns)
+    order = [key, *labels, *(F.col(f"`{name}`").cast("string") for name in others)]
+    first = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     single = docs.withColumn(key, row_key()).withColumn(rank, first).where(F.col(rank) == 1)
     return single.join(wanted.select(F.col("row").alias(key)), key, "left_semi").drop(key, rank)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ironquarry.llm import queries, queries_sql
 from ironquarry.llm.exact_dedup import drop_exact_copies, exact_copy_groups
 from ironquarry.llm.hash_index import KEY_BITS, Directory, HashIndex, Layout
-from tests.llm.support import by_id, document, odd_documents, prose, sql_rows, table
+from tests.llm.support import by_id, document, odd_documents, prose, sha256, sql_rows, stored, table
 from tests.support import assert_same_rows, rows_of, values_of
 
 
@@ -21,12 +21,30 @@ def test_groups_match_sql(spark, any_corpus):
     assert_same_rows(queries.exact_copies(spark, any_corpus), expected)
 
 
+def test_groups_match_comparing_all_pairs(spark, any_corpus):
+    docs = stored("documents", any_corpus)
+    texts, expected = [(row["text"] or "").encode().lower().decode() for row in docs], []
+    for row, text in zip(docs, texts):
+        ids = [other["doc_id"] for other, twin in zip(docs, texts) if twin == text]
+        last = max(ids, key=lambda doc_id: (doc_id is not None, doc_id))
+        group = {"keep_id": last, "group_size": len(ids), "text_sha256": sha256(text)}
+        expected.append({"doc_id": row["doc_id"], "kept": row["doc_id"] == last, **group})
+    assert_same_rows(queries.exact_copies(spark, any_corpus), expected)
+
+
+def pages(index):
+    """Each bucket with the generation that holds it."""
+    directory = index.directory
+    keys = np.arange(len(directory.depths)) << KEY_BITS - directory.depth
+    return dict(zip(directory.buckets_of(keys), directory.generations))
+
+
 def test_directory_doubles_only_for_a_bucket_without_a_spare_bit():
-    directory = Directory([2, 6, 7])
+    directory = Directory.empty().split(np.array([3, 1]))
     keys = np.arange(8) << KEY_BITS - 3
     assert (directory.depth, list(directory.buckets_of(keys))) == (2, [2, 2, 2, 2, 6, 6, 7, 7])
-    for bucket, depth in [(4, 2), (5, 2), (14, 3), (15, 3)]:
-        directory.point_to(bucket)
+    for bucket, depth in [(2, 2), (7, 3)]:
+        directory = directory.split(np.array([bucket]))
         assert directory.depth == depth
     assert list(directory.buckets_of(keys)) == [4, 4, 5, 5, 6, 6, 14, 15]
 
@@ -48,13 +66,31 @@ def test_index_grows_by_splitting_and_rewrites_only_what_it_touches(spark, tmp_p
 
     large = HashIndex.open(spark, folder)
     entries = large.entries().toArrow()
-    buckets = Directory(large.pages).buckets_of(entries["key"].to_numpy())
-    assert len(entries) == 100 and len(large.pages) > 4 * len(small.pages)
+    buckets = large.directory.buckets_of(entries["key"].to_numpy())
+    assert len(entries) == 100 and len(pages(large)) > 4 * len(pages(small))
     assert np.bincount(buckets, entries["bytes"].to_numpy()).max() <= 1_000
 
     [late] = rows_of(exact_copy_groups(copies(spark, [3], 100), large))
     assert (late["keep_id"], late["group_size"], late["kept"]) == (103, 3, False)
-    assert len(HashIndex.open(spark, folder).pages.items() - large.pages.items()) == 1
+    assert len(pages(HashIndex.open(spark, folder)).items() - pages(large).items()) == 1
+    assert HashIndex.open(spark, folder).entries().count() == 100
+
+
+def test_a_repeated_batch_is_not_counted_again(spark, tmp_path):
+    first, second = copies(spark, range(6), 6), copies(spark, range(6, 9), 6)
+    for batch, sizes in [(first, {1}), (first.repartition(3), {1}), (second, {2}), (second, {2})]:
+        groups = exact_copy_groups(batch, HashIndex.open(spark, str(tmp_path)))
+        assert set(values_of(groups, "group_size")) == sizes
+
+
+def test_very_many_buckets_take_neither_files_nor_manifest_entries_of_their_own(spark, tmp_path):
+    docs = spark.range(100_000).select(F.col("id").alias("doc_id"), F.hex("id").alias("text"))
+    groups = exact_copy_groups(docs, HashIndex.open(spark, str(tmp_path), Layout(bucket_bytes=70)))
+    assert groups.where("kept AND group_size = 1").count() == 100_000
+    directory = HashIndex.open(spark, str(tmp_path)).directory
+    assert len(directory.buckets(directory.generations > 0)) > 100_000
+    assert len(list(tmp_path.rglob("*.parquet"))) == 8
+    assert next(tmp_path.glob("*.json")).stat().st_size < 1_000_000
 
 
 def test_failed_addition_leaves_the_index_as_it_was(spark, tmp_path):
@@ -72,3 +108,8 @@ def test_one_row_of_each_group_stays(spark):
     rows = odd_documents()
     kept = rows_of(drop_exact_copies(table(spark, "documents", rows)))
     assert_same_rows(kept, [row for n, row in enumerate(rows) if n not in (0, 3, 10, 13)])
+
+
+def test_of_repeats_that_differ_in_another_column_the_least_stays(spark):
+    docs = copies(spark, [1], 1).withColumn("a.b", F.explode(F.lit([3, 1, 2]))).repartition(3)
+    assert [row["a.b"] for row in rows_of(drop_exact_copies(docs))] == [1]
