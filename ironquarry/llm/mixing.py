@@ -161,7 +161,8 @@ def plan_mixture(
     half a document. Rows with the same id and text draw the same key and count as one document.
 
     The result depends on the rows and the seed alone, not on their order or partitioning. A source
-    without a weight has no copies, and null for its size and target.
+    without a weight has no copies, and null for its size and target. A very long text is counted
+    whole, other columns are ignored, and no rows give no rows.
     """
     draws, quotas = _plan(docs, mixture, _draw(mixture, size, quality))
     copies = _copies(F.col("key"), F.col("epochs"), F.col("last_key")).alias("copies")

@@ -228,7 +228,8 @@ def judge_quality(
 
     For crawled documents, `host` and `path` come from `urls.host_of` and `urls.section_of`. Null is
     a host or path of its own, and a null, empty or blank text scores about 0. Repeated rows each
-    count towards their site. A score equal to the threshold is kept. No text is shuffled.
+    count towards their site. A score equal to the threshold is kept. A very long text is read
+    whole, other columns are ignored, and no rows give no rows. No text is shuffled.
     """
     evidence = classifier.evidence("text").alias("evidence")
     read = docs.select("doc_id", host.alias("host"), path.alias("path"), evidence)

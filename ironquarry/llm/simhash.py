@@ -151,7 +151,8 @@ def near_duplicate_groups(
     """One (doc_id, fingerprint, component_id) for each row, repeated rows too.
 
     `component_id` is the least id that links of at most `max_distance` bits lead to. Null and empty
-    texts are linked like any others. A null id names no group unless the group has no other.
+    texts are linked like any others. A null id names no group unless the group has no other. A very
+    long text is read whole, other columns are ignored, and no rows give no rows.
     """
     groups = _groups(docs, shingle_words, max_distance)
     return groups.select("row.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))

@@ -101,6 +101,7 @@ def judge_toxicity(
     `labels` are (doc_id, label) rows. They calibrate the thresholds, and train a model unless one
     is given. A null text scores like ''. Null is a language of its own, a language without labels
     gets 0.5, and a score equal to the threshold is rejected. A null id has no label but is scored.
+    A very long text is read whole, other columns are ignored, and no rows give no rows.
     """
     return _verdicts(docs, labels, model, miss_cost).drop("row")
 

@@ -83,7 +83,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     A null URL or one without `://` has an empty host and path and fits no rule. A rule without a
     host is ignored, one without a path covers the whole host, and an unknown action fails the job.
     Columns with the four names are replaced, and repeated rows are each judged. The pages are read
-    more than once and must be the same each time.
+    more than once and must be the same each time. No rows give no rows.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default verdict must be {ALLOW} or {BLOCK}")

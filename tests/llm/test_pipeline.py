@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ironquarry.llm import corpus, quality
+from ironquarry.llm.byte_bpe import encode_documents
 from ironquarry.llm.secret_scan import scan_secrets
 from ironquarry.llm.spotsigs import fingerprint_documents
 from ironquarry.llm.style_tree import extract_main_text
@@ -12,8 +13,7 @@ from ironquarry.llm.url_filter import judge_urls
 from ironquarry.sources.storage import materialize
 from tests.llm.support import CLASHING_NAMES, least_reachable, sha256, stored, table
 from tests.llm.test_simhash import distance, plain_fingerprint
-from tests.support import frame, given_tables, rows_of, values_of
-from tests.test_plans import shuffles_of
+from tests.support import frame, given_tables, rows_of, shuffles_of, values_of
 
 
 def with_clashing_columns(rows):
@@ -99,3 +99,19 @@ def test_other_operators_take_clashing_columns(spark):
     classifier = quality.train_classifier(docs, docs.select("doc_id", F.lit(1).alias("label")))
     scored = quality.judge_quality(docs, classifier, F.col("source"), F.col("lang"))
     assert values_of(scored, "keep") == [True]
+
+
+def test_columns_that_an_operator_adds_replace_those_of_the_same_name(spark):
+    docs = table(spark, "documents", [(1, "the made-up text")]).withColumn("url", F.lit("http://a.org/"))
+    rules = frame(spark, [("org", "/", "block")], "host string, path string, action string")
+    operators = [
+        scan_secrets,
+        fingerprint_documents,
+        lambda rows: judge_urls(rows, rules),
+        lambda rows: encode_documents(rows, corpus.training_vocabulary(spark), decode=True),
+    ]
+    for operator in operators:
+        [expected] = rows_of(operator(docs))
+        stale = {name: F.lit(0.5) for name in expected if name not in docs.columns}
+        result = operator(docs.withColumns(stale))
+        assert rows_of(result) == [expected] and len(result.columns) == len(expected)

@@ -1,8 +1,12 @@
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ironquarry.llm import quality, queries
+from ironquarry.llm import quality, queries, urls
+from ironquarry.llm.corpus import Corpus
+from ironquarry.llm.style_tree import extract_main_text
 from tests.llm.support import by_id, stored
 from tests.support import frame, given_tables, rows_of
 
@@ -27,6 +31,68 @@ def test_every_row_gets_a_score(spark, request, name):
     assert all(row["score"] < 1e-3 for row in rows if row["doc_id"] in (1, 2, 3))
 
 
+def plain_scores(docs, classifier):
+    """Scores (doc_id, host, path, text), pooling the other documents anew for each one."""
+
+    def probability(evidence, prior):
+        prior = min(max(prior, 1e-3), 1 - 1e-3)
+        return 1 / (1 + np.exp(-evidence) * (1 - prior) / prior)
+
+    evidence, sites = {}, defaultdict(lambda: defaultdict(dict))
+    for doc_id, host, path, text in docs:
+        linear = quality.text_features(text.encode()) @ classifier.weights + classifier.bias
+        evidence[doc_id] = linear if text.strip() else -20
+        sites[host][path][doc_id] = probability(evidence[doc_id], classifier.good_share)
+
+    # The textbook estimates of a nested design with groups of unequal sizes.
+    hosts = [[np.array([*path.values()]) for path in paths.values()] for paths in sites.values()]
+    paths, pooled = sum(hosts, []), [np.concatenate(host) for host in hosts]
+    total, mean = len(docs), np.concatenate(pooled).mean()
+    scatter = sum(len(path) * path.var() for path in paths) + mean * (1 - mean)
+    within = scatter / (total - len(paths) + 1)
+    nested = sum(len(path) ** 2 / len(whole) for host, whole in zip(hosts, pooled) for path in host)
+    among = sum(len(p) * (p.mean() - h.mean()) ** 2 for host, h in zip(hosts, pooled) for p in host)
+    of_paths = max((among - (len(paths) - len(hosts)) * within) / (total - nested), 1e-9)
+    among = sum(len(host) * (host.mean() - mean) ** 2 for host in pooled) - (len(hosts) - 1) * within
+    among -= (nested - sum(len(path) ** 2 for path in paths) / total) * of_paths
+    of_hosts = max(among / (total - sum(len(host) ** 2 for host in pooled) / total), 1e-9)
+    host_strength, path_strength = max(within / of_hosts, 1), max(within / of_paths, 1)
+
+    for doc_id, host, path, _ in docs:
+        others = {p: [s for n, s in own.items() if n != doc_id] for p, own in sites[host].items()}
+        witnesses = [scores for scores in others.values() if scores]
+        precisions = [host_strength, *(1 / (1 / len(s) + 1 / path_strength) for s in witnesses)]
+        of_host = np.average([mean, *map(np.mean, witnesses)], weights=precisions)
+        of_path = (sum(others[path]) + path_strength * of_host) / (len(others[path]) + path_strength)
+        yield doc_id, probability(evidence[doc_id], of_path)
+
+
+def trained(spark):
+    tables = Corpus(spark, given_tables("sf0.01"))
+    return tables, quality.train_classifier(tables.documents(), tables.training_labels("quality"))
+
+
+def test_scores_equal_brute_force(spark):
+    tables, classifier = trained(spark)
+    docs = [(row["doc_id"], row["source"], row["lang"], row["text"]) for row in stored("documents")]
+    scores = by_id(queries.quality_scores(spark, tables.root), "score")
+    assert scores == pytest.approx(dict(plain_scores(docs, classifier)), abs=1e-6)
+
+
+def test_extracted_pages_are_scored_by_their_real_hosts_and_paths(spark):
+    tables, classifier = trained(spark)
+    host, path = urls.host_of("url"), urls.section_of("url")
+    # Most pages under .net are replaced by made-up junk, so that hosts differ in quality.
+    is_junk = host.endswith(".net") & (F.col("page_id") % 5 > 0)
+    text = F.when(is_junk, F.repeat(F.lit("buy### now$$$ "), 40)).otherwise(F.col("text"))
+    pages = extract_main_text(tables.pages()).withColumns({"doc_id": F.col("page_id"), "text": text})
+    judged = quality.judge_quality(pages, classifier, host, path)
+    expected = plain_scores(pages.select("doc_id", host, path, "text").collect(), classifier)
+    assert by_id(judged, "score") == pytest.approx(dict(expected), abs=1e-6)
+    posteriors = dict(judged.groupBy(judged.host.endswith(".net")).avg("host_posterior").collect())
+    assert posteriors[True] < posteriors[False] - 0.25
+
+
 def test_prior_strengths_are_recovered_from_simulated_sites(spark):
     draw, paths = np.random.default_rng(0), []
     for host, host_mean in enumerate(draw.normal(0.6, 0.1, 600)):
