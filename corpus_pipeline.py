@@ -2,7 +2,8 @@
 
 Each stage is a function of (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus's
 tables. Its result is stored as Parquet and read back as the next stage's documents. All stages but
-the last keep the columns that they are given. Null texts count as empty, and no rows give no rows.
+the last keep the columns that they are given. Null texts count as empty, very long texts are
+read whole, and no rows give no rows.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
