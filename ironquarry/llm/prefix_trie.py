@@ -4,6 +4,7 @@ Turns are replaced by their SHA-256 where they are read, so no text is shuffled.
 are sorted by these digests and cut into shards of bounded size, which also splits a very common
 opening or a crowd of copies. Each shard encodes its own trie as balanced parentheses and measures
 all its subtrees alone. Only the spines that neighbouring shards share are merged by a shuffle.
+A very long conversation takes part as several segments, which are joined up in the same merge.
 """
 
 import hashlib
@@ -14,52 +15,37 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ironquarry.llm.texts import whole_text
+from ironquarry.llm.trie_segments import conversation_segments
 from ironquarry.llm.trie_shard import ENCODED, describe, encode
 from ironquarry.operators.balance import shuffle_partitions
-from ironquarry.operators.frames import union_sources
+from ironquarry.operators.frames import total
 from ironquarry.sources.storage import materialize
 
 # A worker needs some 300 bytes for each turn of the shard that it is at.
 SHARD_TURNS = 250_000
 
+# Segments are the keys of a sort, of which Spark collects a sample.
+SEGMENT_TURNS = 512
+
 # A node is named by its smallest member and its depth.
 NODE = ("conv_id", "depth")
 _COUNTS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
 _COLUMNS = (*NODE, "parent_conv_id", *_COUNTS)
-_PIECE = " long, ".join([*_COLUMNS, "ends array<long>, is_shared boolean, shard long"])
-
-
-def _paths(turns: DataFrame, conv_ids: DataFrame | None, size: Column) -> DataFrame:
-    """One (conv_id, path, sizes) per conversation."""
-    role = whole_text("role")
-    step = F.struct(
-        "turn",
-        role.alias("role"),
-        F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, whole_text()), 256)).alias("digest"),
-        F.coalesce(size.cast("long"), F.lit(0)).alias("size"),
-    )
-    steps = turns.select("conv_id", step.alias("step"))
-    if conv_ids is not None:
-        steps = union_sources([steps, conv_ids.select("conv_id")])
-    ordered = F.sort_array(F.collect_list("step")).alias("steps")
-    conversations = steps.dropna(subset="conv_id").groupBy("conv_id").agg(ordered)
-    return conversations.select(
-        F.col("conv_id").cast("long"),
-        F.unhex(F.array_join(F.transform("steps.digest", F.hex), "")).alias("path"),
-        F.col("steps.size").alias("sizes"),
-    )
+_PIECE = (
+    "conv_id long, depth long, parent_conv_id long, n_convs long, n_children long, n_leaves long, "
+    "saved_tokens long, ends array<long>, is_shared boolean, resumes boolean, shard long"
+)
 
 
-def _encode_shards(paths: DataFrame, shard_turns: int) -> DataFrame:
+def _encode_shards(segments: DataFrame, shard_turns: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
         so_far = 0
         for batch in batches:
-            loads = batch["sizes"].value_lengths().to_numpy() + np.int64(1)
+            loads = batch["sizes"].value_lengths().to_numpy().astype(np.int64)
             numbers = (so_far + np.cumsum(loads) - loads) // shard_turns
             so_far += loads.sum()
             for number, start, rows in zip(*np.unique(numbers, True, return_counts=True)):
@@ -70,13 +56,13 @@ def _encode_shards(paths: DataFrame, shard_turns: int) -> DataFrame:
         for number, parts in groupby(cut(batches), lambda part: part[0]):
             yield encode(first + number, pa.concat_batches([rows for _, rows in parts]))
 
-    ranges = paths.repartitionByRange(shuffle_partitions(paths), "path", "conv_id")
+    ranges = segments.repartitionByRange(shuffle_partitions(segments), "path", "conv_id")
     ordered = ranges.sortWithinPartitions("path", "conv_id")
     return ordered.mapInArrow(encode_range, from_arrow_schema(ENCODED))
 
 
 def _shared_spines(shards: DataFrame) -> DataFrame:
-    """Each shard's `shared` nodes: their smallest member of all, and which other shards have them."""
+    """Each shard's `shared` nodes: their smallest member of all, and who else has them."""
     spines, shard = shards.select("shard", F.inline("spine")), F.col("shard")
     holders = spines.groupBy("prefix").agg(
         F.min("conv_id").alias("conv_id"), F.min(shard).alias("first"), F.max(shard).alias("last")
@@ -88,9 +74,28 @@ def _shared_spines(shards: DataFrame) -> DataFrame:
     return shared.groupBy("shard").agg(listed.alias("shared"))
 
 
-def _describe_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from map(describe, batch.to_struct_array())
+def _describe_shards(shards: DataFrame) -> DataFrame:
+    def describe_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(describe, batch.to_struct_array())
+
+    return shards.drop("spine", "cuts").mapInArrow(describe_each, _PIECE)
+
+
+def _below_cuts(cuts: DataFrame, shards: DataFrame) -> DataFrame:
+    """Each shard's `below`: for every cut its node, and the further leaves and savings under it.
+
+    What the segments from one node add is booked to their smallest member, and summed up along
+    that conversation. It thus reaches every node above exactly once.
+    """
+    resumed = _describe_shards(shards.where(F.array_max("starts") > 0)).where("resumes")
+    added = resumed.groupBy(*NODE).agg(
+        (F.sum("n_leaves") - 1).alias("leaves"), F.sum("saved_tokens").alias("saved")
+    )
+    deeper = Window.partitionBy("conv_id").orderBy(F.desc("depth"))
+    sums = (F.coalesce(F.sum(name).over(deeper), F.lit(0)) for name in ("leaves", "saved"))
+    summed = cuts.join(added, list(NODE), "left").withColumn("cut", F.array("node", *sums))
+    return summed.groupBy("shard").agg(F.collect_list("cut").alias("below"))
 
 
 def _digest_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,8 +120,11 @@ class PrefixTrie:
         return self.pieces.where(~F.col("is_shared"))
 
     def _merged_spines(self) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in _COUNTS)
-        return self.pieces.where("is_shared").groupBy(*NODE, "parent_conv_id").agg(*sums)
+        # Of a node that was cut, only the children are not counted at the cut.
+        at_cut = ~F.col("resumes")
+        sums = (total(n, None if n == "n_children" else at_cut).alias(n) for n in _COUNTS)
+        parent = F.max("parent_conv_id").alias("parent_conv_id")
+        return self.pieces.where("is_shared").groupBy(*NODE).agg(parent, *sums)
 
     def nodes(self) -> DataFrame:
         """One row per distinct sequence of first turns, from the root at depth 0 on.
@@ -153,6 +161,7 @@ def build_prefix_trie(
     conv_ids: DataFrame | None = None,
     size: Column | None = None,
     shard_turns: int = SHARD_TURNS,
+    segment_turns: int = SEGMENT_TURNS,
 ) -> PrefixTrie:
     """The trie of the conversations in `turns`, which has (conv_id, turn, role, text).
 
@@ -162,10 +171,14 @@ def build_prefix_trie(
     Turns are ordered by `turn`, null first. Ties go by role and then by digest, and a repeated row
     is one more turn. A null role or text is empty, a very long text is compared whole, rows without
     a conv_id are left out, other columns are ignored, and no conversations give not even a root.
-    One conversation is held in one row, at 40 bytes a turn.
+    The sizes of shards and segments bound a task's memory and never change the result.
     """
-    paths = _paths(turns, conv_ids, F.length("text") if size is None else size)
-    shards = materialize(_encode_shards(paths, shard_turns), "trie-shards")
-    informed = shards.drop("spine").join(_shared_spines(shards), "shard", "left")
-    pieces = informed.mapInArrow(_describe_shards, _PIECE)
-    return PrefixTrie(shards, materialize(pieces, "trie-nodes"))
+    size = F.length("text") if size is None else size
+    segments = conversation_segments(turns, conv_ids, size, segment_turns)
+    shards = materialize(_encode_shards(segments, shard_turns), "trie-shards")
+    joined = shards.join(_shared_spines(shards), "shard", "left")
+    informed = joined.withColumn("below", F.lit(None).cast("array<array<long>>"))
+    cuts = shards.select("shard", F.inline("cuts"))
+    if not cuts.isEmpty():
+        informed = joined.join(_below_cuts(cuts, informed), "shard", "left")
+    return PrefixTrie(shards, materialize(_describe_shards(informed), "trie-nodes"))

@@ -1,9 +1,11 @@
-"""The trie of a run of sorted conversations, encoded as balanced parentheses.
+"""The trie of a run of sorted segments of conversations, encoded as balanced parentheses.
 
-A conversation is a `path`, the digests of its turns in a row, with the `sizes` of those turns. A
-shard stores the parentheses, each node's size and number of conversations that end at it, and the
-ids in order. Only the nodes on its spine, the paths of its first and last conversation, can have
-members in other shards too.
+Below a root that only holds the shard together hang the nodes at which the segments start: the
+trie's own root, or a node deep in a long conversation. A shard stores the parentheses, each node's
+size and number of segments that end at it, and the segments' ids and starts in order.
+
+Two kinds of node are not complete within a shard. Those on its `spine`, the paths of its first and
+last segment, may have members in its neighbours. At its `cuts`, conversations go on elsewhere.
 """
 
 import hashlib
@@ -25,6 +27,8 @@ ENCODED = pa.schema(
         "sizes": _NUMBERS,
         "ending": _NUMBERS,
         "ids": _NUMBERS,
+        "starts": _NUMBERS,
+        "cuts": pa.list_(pa.struct(dict.fromkeys(["node", "conv_id", "depth"], pa.int64()))),
         "spine": pa.list_(
             pa.struct({"node": pa.int64(), "prefix": pa.binary(), "conv_id": pa.int64()})
         ),
@@ -42,7 +46,8 @@ class _Subtrees:
         self.next_node = self.tree.opens.rank(self.closes)
         self.on_last_path = self.next_node == len(self.opens)
         id_edges = edges_of(ending)
-        stretches = np.column_stack([id_edges[:-1], id_edges[self.next_node]]).ravel()
+        self.first_member = id_edges[:-1]
+        stretches = np.column_stack([self.first_member, id_edges[self.next_node]]).ravel()
         self.least_id = np.minimum.reduceat(np.append(ids, 0), stretches)[::2]
 
     def total(self, values: np.ndarray) -> np.ndarray:
@@ -60,11 +65,12 @@ class _Subtrees:
 
 
 def _new_turns(paths: pa.Array, lengths: np.ndarray) -> np.ndarray:
-    """Whether each turn lies beyond the prefix that its conversation shares with the one before."""
+    """Whether each turn lies beyond the prefix that its segment shares with the one before."""
     digests = flat_bytes(paths)[0].view(np.uint64).reshape(-1, DIGEST_BYTES // 8)
     turns, firsts = np.arange(len(digests)), np.repeat(edges_of(lengths)[:-1], lengths)
     counterparts = turns - np.repeat(np.append(0, lengths[:-1]), lengths)
-    differences = edges_of((counterparts >= firsts) | (digests != digests[counterparts]).any(axis=1))
+    differs = (counterparts >= firsts) | (digests != digests[counterparts]).any(axis=1)
+    differences = edges_of(differs)
     return differences[turns + 1] > differences[firsts]
 
 
@@ -76,56 +82,71 @@ def _prefix_names(path: bytes) -> Iterator[bytes]:
         so_far.update(path[start : start + DIGEST_BYTES])
 
 
-def encode(number: int, conversations: pa.RecordBatch) -> pa.RecordBatch:
-    """One row of `ENCODED` for conversations that are sorted by path and conv_id."""
-    paths, ids = conversations["path"], conversations["conv_id"].to_numpy()
-    lengths = conversations["sizes"].value_lengths().to_numpy()
+def encode(number: int, segments: pa.RecordBatch) -> pa.RecordBatch:
+    """One row of `ENCODED` for segments that are sorted by path and conv_id."""
+    ids, starts = segments["conv_id"].to_numpy(), segments["start"].to_numpy()
+    paths, lengths = segments["path"], segments["sizes"].value_lengths().to_numpy()
     is_new = _new_turns(paths, lengths)
 
-    # Each conversation opens its new turns, and closes those that the next one does not share.
+    # Each segment opens its new turns, and closes those that the next one does not share.
     opened = np.diff(edges_of(is_new)[edges_of(lengths)])
     closed = lengths - np.append((lengths - opened)[1:], 0)
     inner = np.repeat(np.tile([True, False], len(ids)), np.column_stack([opened, closed]).ravel())
     parentheses = np.packbits(np.concatenate([[True], inner, [False]])).tobytes()
-    sizes = np.append(0, conversations["sizes"].flatten().to_numpy()[is_new])
-    ending = np.bincount(np.cumsum(opened))
+    sizes = np.append(0, segments["sizes"].flatten().to_numpy()[is_new])
+    last_nodes = np.cumsum(opened)
+    ending = np.bincount(last_nodes)
+    going_on = np.flatnonzero(segments["goes_on"])
+    cuts = [(last_nodes[n], ids[n], starts[n] + lengths[n] - 1) for n in going_on]
 
     subtrees = _Subtrees(parentheses, ending, ids)
     names = dict(enumerate(_prefix_names(paths[0].as_py())))
     names.update(zip(np.flatnonzero(subtrees.on_last_path), _prefix_names(paths[-1].as_py())))
-    spine = [(node, name, subtrees.least_id[node]) for node, name in names.items()]
-    row = number, parentheses, sizes, ending, ids, spine
+    spine = [(node, name, subtrees.least_id[node]) for node, name in names.items() if node]
+    row = number, parentheses, sizes, ending, ids, starts, cuts, spine
     return pa.record_batch([[value] for value in row], schema=ENCODED)
 
 
 def describe(shard: pa.StructScalar) -> pa.RecordBatch:
-    """One row per node of an encoded shard, whose `shared` lists the nodes that others have too.
+    """One row per node of an encoded shard that has been told what lies beyond it.
 
-    The counts of a shared node are this shard's part, and add up to the whole: the first shard that
-    has a node pays for its text and counts it as a child, and the last one counts it as a leaf.
+    `shared` lists the nodes that its neighbours have too. Their counts are this shard's part, and
+    add up to the whole: the first shard that has a node pays for its text and counts it as a child,
+    and the last one counts it as a leaf. `below` has the further leaves and savings under each cut.
+    A row that `resumes` such a cut measures only the segments that start there.
     """
-    sizes, ending, ids = (shard[name].values.to_numpy() for name in ("sizes", "ending", "ids"))
+    sizes, ending, ids, starts = (
+        shard[name].values.to_numpy() for name in ("sizes", "ending", "ids", "starts")
+    )
     subtrees = _Subtrees(shard["parentheses"].as_py(), ending, ids)
     least_id = subtrees.least_id.copy()
-    in_earlier, in_later = np.zeros((2, len(sizes)), bool)
+    in_earlier, in_later, is_cut = np.zeros((3, len(sizes)), bool)
     for each in shard["shared"].as_py() or []:
         node = each["node"]
         least_id[node] = each["conv_id"]
         in_earlier[node], in_later[node] = each["in_earlier"], each["in_later"]
+    more_leaves, more_saved = np.zeros((2, len(sizes)), np.int64)
+    for node, leaves, saved in shard["below"].as_py() or []:
+        is_cut[node] = True
+        more_leaves[node] += leaves
+        more_saved[node] += saved
 
     members, parents = subtrees.total(ending), subtrees.parents()
-    depths = subtrees.tree.excess(subtrees.opens) - 1
-    return pa.record_batch(
-        {
-            "conv_id": least_id,
-            "depth": depths,
-            "parent_conv_id": pa.array(least_id[np.append(0, parents)], mask=depths == 0),
-            "n_convs": members,
-            "n_children": np.bincount(parents[~in_earlier[1:]], minlength=len(sizes)),
-            "n_leaves": subtrees.leaves() - (subtrees.on_last_path & in_later[-1]),
-            "saved_tokens": subtrees.total((members - 1 + in_earlier) * sizes),
-            "ends": pa.ListArray.from_arrays(edges_of(ending).astype(np.int32), ids),
-            "is_shared": in_earlier | in_later,
-            "shard": np.full(len(sizes), shard["shard"].as_py()),
-        }
-    )
+    start, turns = starts[subtrees.first_member], subtrees.tree.excess(subtrees.opens) - 2
+    resumes = (turns == 0) & (start > 0)
+    own_leaves = subtrees.leaves() - (subtrees.on_last_path & in_later[-1])
+    end_edges = edges_of(ending * ~is_cut).astype(np.int32)
+    nodes = {
+        "conv_id": least_id,
+        "depth": start + turns,
+        "parent_conv_id": pa.array(least_id[np.append(0, parents)], mask=turns == 0),
+        "n_convs": members,
+        "n_children": np.bincount(parents[~in_earlier[1:]], minlength=len(sizes)),
+        "n_leaves": own_leaves + subtrees.total(more_leaves),
+        "saved_tokens": subtrees.total((members - 1 + in_earlier) * sizes + more_saved),
+        "ends": pa.ListArray.from_arrays(end_edges, ids[~np.repeat(is_cut, ending)]),
+        "is_shared": in_earlier | in_later | is_cut | resumes,
+        "resumes": resumes,
+        "shard": np.full(len(sizes), shard["shard"].as_py()),
+    }
+    return pa.record_batch(nodes).slice(1)

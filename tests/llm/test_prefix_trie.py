@@ -35,7 +35,7 @@ def random_conversations(count):
     return {conv_id: draw.choices(turns, [6, 2, 1], k=draw.randint(0, 6)) for conv_id in ids}
 
 
-@pytest.mark.parametrize("nodes, deepening", [(1, 0.5), (4, 1), (5_000, 0.5), (5_000, 0.9), (900, 0)])
+@pytest.mark.parametrize("nodes, deepening", [(1, 0), (4, 1), (5_000, 0.5), (5_000, 0.9), (900, 0)])
 def test_parentheses_agree_with_a_stack(nodes, deepening):
     draw, bits, stack = random.Random(nodes), [1], [0]
     close_of, parent_of = {}, {}
@@ -60,10 +60,11 @@ def test_unbalanced_parentheses_raise():
         tree.find_close(tree.openings())
 
 
-@pytest.mark.parametrize("shard_turns", [1, 17, 100_000])
-def test_nodes_equal_brute_force_however_the_shards_are_cut(spark, as_if_large, shard_turns):
+@pytest.mark.parametrize("shard_turns, segment_turns", [(1, 512), (17, 3), (100_000, 1), (99, 512)])
+def test_nodes_equal_brute_force_however_all_is_cut(spark, as_if_large, shard_turns, segment_turns):
     conversations = random_conversations(400)
-    trie, expected = trie_of(spark, conversations, shard_turns=shard_turns), trie_nodes(conversations)
+    trie = trie_of(spark, conversations, shard_turns=shard_turns, segment_turns=segment_turns)
+    expected = trie_nodes(conversations)
     assert_same_rows(trie.nodes_with_end_digests(), expected)
     for node in expected:
         del node["ends_sha256"]
@@ -82,6 +83,19 @@ def test_a_crowd_of_copies_is_split_over_shards(spark):
     assert_same_rows(trie.nodes_with_end_digests(), trie_nodes(conversations))
 
 
+def test_endless_conversations_are_split_over_shards(spark):
+    endless = [("bot", str(place % 7)) for place in range(2_048)]
+    conversations = random_conversations(50) | {
+        1_001: endless[:1_300] + [("user", "stop")] * 600,
+        1_002: endless,
+        1_003: endless,
+        1_004: endless[:1_024],
+    }
+    trie = trie_of(spark, conversations, shard_turns=600)
+    assert max(values_of(trie.shards, F.size("sizes"))) < 600 + 514
+    assert_same_rows(trie.nodes_with_end_digests(), trie_nodes(conversations))
+
+
 @pytest.mark.parametrize(
     "conversations",
     [
