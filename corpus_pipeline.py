@@ -62,10 +62,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the corpus's documents, storing each result in shared scratch space."""
-    docs = corpus.Corpus(spark, sf_dir).documents()
+    """Apply all stages to the corpus's documents, storing each result in shared scratch space.
+
+    A stage's working tables and its input are given back as soon as its result is stored.
+    """
+    docs, previous = corpus.Corpus(spark, sf_dir).documents(), None
     for name, stage in STAGES:
-        docs = storage.materialize(stage(spark, docs, sf_dir), name)
+        folder = storage.scratch_space(spark, name)
+        with storage.passing_scratch(spark):
+            docs = storage.store(stage(spark, docs, sf_dir), folder.path)
+        if previous:
+            previous.remove()
+        previous = folder
     return docs
 
 
@@ -81,7 +89,8 @@ def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
     for name, stage in STAGES:
         folder = f"{output}/{name}"
         if not storage.exists(spark, f"{folder}/_SUCCESS"):
-            storage.replace_output(stage(spark, docs, sf_dir), folder, DataFrameWriter.parquet)
+            with storage.passing_scratch(spark):
+                storage.replace_output(stage(spark, docs, sf_dir), folder, DataFrameWriter.parquet)
         docs = spark.read.parquet(storage.literal_path(folder))
         rows[name] = docs.count()
     return rows

@@ -211,13 +211,24 @@ def passing_scratch(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under `spark.checkpoint.dir`, until the application or `passing_scratch` ends."""
+def scratch_space(spark: SparkSession, label: str) -> FreshFolder:
+    """A new folder under `spark.checkpoint.dir`. It goes with the application at the latest."""
     if passing := _passing_scratch.get():
-        return FreshFolder(spark, passing.path, label).path
+        return FreshFolder(spark, passing.path, label)
     folder = FreshFolder(spark, _shared_folder(spark), label)
     folder.remove_at_exit()
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """The path of new `scratch_space`."""
+    return scratch_space(spark, label).path
+
+
+def store(rows: DataFrame, folder: str) -> DataFrame:
+    """Write the rows to an empty folder and read them from there."""
+    rows.write.mode("append").parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -226,6 +237,4 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     That cuts the lineage in a way that survives lost executors, and unlike a checkpoint it tells
     the planner the true size, so a table that has turned out small is broadcast.
     """
-    folder = scratch_folder(rows.sparkSession, label)
-    rows.write.mode("append").parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
+    return store(rows, scratch_folder(rows.sparkSession, label))
