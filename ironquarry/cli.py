@@ -332,7 +332,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("checkpoint", help="folder that records how far the job has come")
     command.add_argument("--tables", help="folder of the input tables that are at rest")
     _add_table_options(command)
-    command.add_argument("--stats", help="folder in which an ingestion counts what it keeps and skips")
+    command.add_argument("--stats", help="folder for an ingestion's counts of kept and skipped")
     _add_blob_options(command)
     _add_repo_options(command)
     command.add_argument("--max-files", type=int, help="most files in one batch")

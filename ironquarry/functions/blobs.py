@@ -106,7 +106,7 @@ def decode_blob(
 ) -> _Decoded:
     """A blob's status and measures, and its text if `needs_text` says so of these.
 
-    With `count_pieces`, the tokens of a text of several chunks are counted before it is put together.
+    With `count_pieces`, a text of several chunks is counted before it is put together.
     """
     codec = find_codec(charset)
     if data is not None and codec:

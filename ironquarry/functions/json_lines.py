@@ -59,7 +59,8 @@ def spell_out_half_pairs(line: Column, mark: Column | None = None) -> Column:
     for digit in "ABCDEF":
         escapes = F.regexp_replace(escapes, rf"(?<=\\u\w{{0,3}}){digit}", digit.lower())
     spelled = F.lit(r"\\$0") if mark is None else F.concat(mark, F.lit(r"\\$0"))
-    return F.when(_has_half_pair(line), F.regexp_replace(escapes, _HALF_PAIR, spelled)).otherwise(line)
+    rewritten = F.regexp_replace(escapes, _HALF_PAIR, spelled)
+    return F.when(_has_half_pair(line), rewritten).otherwise(line)
 
 
 def _has_outsize_number(line: Column) -> Column:
@@ -77,7 +78,7 @@ def exceeds_variant(line: Column) -> Column:
 
 
 def within_variant(line: Column) -> Column:
-    """The line with null for the numbers that `exceeds_variant` objects to, and halves spelled out."""
+    """The line with null for outsize numbers, and with halves of surrogate pairs spelled out."""
     before = rf'\G((?:{_STRING}|[^"\d-]++|(?!{_LARGE_NUMBER})[\d-][\d.eE+-]*+)*+)'
     spelled = spell_out_half_pairs(line)
     nulled = F.regexp_replace(spelled, before + _LARGE_NUMBER, "$1null")

@@ -23,10 +23,10 @@ class _Unread:
     """A text that arrives in pieces, from the start of the current window on."""
 
     def __init__(self, pieces: Iterable[str]):
-        self._pieces, self._text, self._start = iter(pieces), "", 0
+        self._pieces, self._text, self._start = filter(None, pieces), "", 0
 
     def between(self, start: int, end: int) -> str:
-        while len(self._text) < self._start + end and (more := next(self._pieces, None)) is not None:
+        while len(self._text) < self._start + end and (more := next(self._pieces, None)):
             self._text, self._start = self._text[self._start :] + more, 0
         return self._text[self._start + start : self._start + end]
 

@@ -98,7 +98,8 @@ class HeavyHitters:
         )
         needed = F.expr(f"greatest(ceil(least({', '.join(loads)}) / _size), 1)")
         slices = F.least(needed, F.lit(8 * shuffle_partitions(rows))).alias("_slices")
-        return self._hashed(rows).join(self._heavy, "_counter", "left").select(*rows.columns, slices)
+        counted = self._hashed(rows).join(self._heavy, "_counter", "left")
+        return counted.select(*rows.columns, slices)
 
     def hot_keys(self) -> DataFrame:
         """Exactly the frequent keys, by a second pass that counts only those under suspicion."""
@@ -114,8 +115,8 @@ def _each_slice() -> Column:
 def _with_slice(rows: DataFrame, slices: Column) -> DataFrame:
     # Dealing by position also parts identical rows. Sorting first makes a retried task deal the
     # same rows to the same slices, in whatever order its input arrives.
-    hashable = (F.col(c).cast("string") if _UNHASHABLE.search(kind) else c for c, kind in rows.dtypes)
-    ordered = rows.sortWithinPartitions(F.xxhash64(*hashable))
+    values = (F.col(c).cast("string") if _UNHASHABLE.search(kind) else c for c, kind in rows.dtypes)
+    ordered = rows.sortWithinPartitions(F.xxhash64(*values))
     return ordered.withColumn("_slice", F.pmod(F.hash(F.monotonically_increasing_id()), slices))
 
 
@@ -192,8 +193,9 @@ def cut_into_lots(rows: DataFrame, partners: DataFrame, key: str) -> tuple[DataF
 def deal_out_copies(rows: DataFrame) -> DataFrame:
     """Spread narrow rows evenly over the cores, one with very many `copies` as several rows."""
     copies = F.col("copies")
+    starts = F.sequence(F.lit(0), copies - 1, F.lit(ROWS_PER_SLICE))
     return (
-        rows.withColumn("_start", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(ROWS_PER_SLICE))))
+        rows.withColumn("_start", F.explode(starts))
         .withColumn("copies", F.least(copies - F.col("_start"), F.lit(ROWS_PER_SLICE)))
         .drop("_start")
         .repartition(rows.sparkSession.sparkContext.defaultParallelism)

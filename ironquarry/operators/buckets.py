@@ -99,7 +99,7 @@ def _read_keys(table: DataFrame, key: str, keys: list[_Key]) -> DataFrame:
 
 
 def look_up(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame | None:
-    """A stored copy of the table's rows with a `wanted` key, read from only the pages that hold them.
+    """A stored copy of the rows with a `wanted` key, read from only the pages that hold them.
 
     None if the table is no `KeyedStore`, or if the keys are so many that a scan is the better way.
     """

@@ -130,7 +130,7 @@ def _field_types(stored: DataType | None) -> dict[str, DataType]:
 
 
 def _fetch_children(paths: DataFrame, level: dict[str, _Shape], most: int) -> dict[str, list[Row]]:
-    """Below each path: the elements, the stored keys, and the commonest others up to one too many."""
+    """Below each path: its elements, stored keys, and commonest other keys up to one too many."""
     stored = [name + key for name, shape in level.items() for key in _field_types(shape.stored)]
     order = F.col("key").isNotNull(), ~F.concat("parent", "key").isin(stored), F.desc("n"), "key"
     rank = F.row_number().over(Window.partitionBy("parent").orderBy(*order))
@@ -202,7 +202,8 @@ def _extend(stored: StructType, found: _Shape, where: str) -> StructType:
             columns[places[key]] = StructField(old.name, kind, metadata=old.metadata)
         else:
             name = _unused_name(key, columns)
-            columns.append(StructField(name, kind, metadata={} if name == key else {"json_key": key}))
+            metadata = {} if name == key else {"json_key": key}
+            columns.append(StructField(name, kind, metadata=metadata))
     return _with_role(columns, "_other", _MAP) if found.has_more_keys else StructType(columns)
 
 

@@ -57,7 +57,8 @@ def _parsing_steps() -> tuple[Column, Column, Column]:
 
 def _parse_in_jvm(lines: DataFrame, text: Column) -> DataFrame:
     parsed, is_rewritten, found = _parsing_steps()
-    lines = lines.withColumn("_text", text).withColumns({"_parsed": parsed, "rewritten": is_rewritten})
+    added = {"_parsed": parsed, "rewritten": is_rewritten}
+    lines = lines.withColumn("_text", text).withColumns(added)
     return with_costly_column(lines, "object", found).drop("_text", "_parsed")
 
 
@@ -188,12 +189,14 @@ def _accepted(lines: DataFrame, text: Column, is_bad: Column, exact_only: bool)
     """
     lines, seen = lines.select("upload_id", "file_name", "line_text"), Observation()
     doubtful = F.when(in_doubt() & rightly_named(), F.col("line_text")).alias("line_text")
-    faults = _parse_in_jvm(lines, text).where(~rightly_named() | is_bad).select("upload_id", doubtful)
-    faults = materialize(faults.observe(seen, F.count("line_text").alias("doubts")), "faults")
+    faulty = _parse_in_jvm(lines, text).where(~rightly_named() | is_bad)
+    found = faulty.select("upload_id", doubtful).observe(seen, F.count("line_text").alias("doubts"))
+    faults = materialize(found, "faults")
 
     rescued = []
     if seen.get["doubts"]:
-        second = _parse_abridged(materialize(_abridge(faults.dropna(), text, exact_only), "abridged"))
+        abridged = materialize(_abridge(faults.dropna(), text, exact_only), "abridged")
+        second = _parse_abridged(abridged)
         certain = faults.where(F.col("line_text").isNull())
         faults, rescued = union_sources([certain, second.where(is_bad)]), [second]
         faults = materialize(faults.select("upload_id"), "faults")

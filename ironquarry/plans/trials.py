@@ -47,6 +47,7 @@ def trial_stores(tables: Tables, *names: str) -> Tables:
 
 def trial_namespace(tables: Tables) -> str:
     """Create a namespace in the catalog whose tables lie in scratch space, and return its name."""
-    name, folder = f"trial_{uuid.uuid4().hex}", scratch_folder(tables.spark, "namespace")
-    tables.spark.sql(f"CREATE NAMESPACE {name} LOCATION {sql_text(qualified(tables.spark, folder))}")
+    spark, name = tables.spark, f"trial_{uuid.uuid4().hex}"
+    folder = qualified(spark, scratch_folder(spark, "namespace"))
+    spark.sql(f"CREATE NAMESPACE {name} LOCATION {sql_text(folder)}")
     return name

@@ -13,7 +13,7 @@ _RECORD_KEYS = quoted(f"$.{name}" for name in RECORD.names)
 _STRUCTURE = ", ".join(f'"{name}": "{kind}"' for name, kind in _SQL_TYPES.items())
 
 # DuckDB's parser accepts trailing commas, NaN and Infinity, so those are looked for separately.
-# It refuses half of a surrogate pair, so a line is read with the halves spelled out and without them.
+# It refuses half of a surrogate pair, so a line is read with those spelled out and without them.
 _LINES = rf"""
 WITH paired AS (
     SELECT *, regexp_replace(replace(line_text, '\\', '\u005c'),

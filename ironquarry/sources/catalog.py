@@ -73,8 +73,8 @@ class CatalogDataset:
         """Add rows to the table, which is created if it is absent, and return their number.
 
         An existing table keeps its format and partitioning, and refuses rows with other columns or
-        types. A job that fails commits nothing. With `verify`, the rows are first written to scratch
-        space; it is then called, and calls the append off by raising.
+        types. A job that fails commits nothing. With `verify`, the rows are first written to
+        scratch space; it is then called, and calls the append off by raising.
         """
         expected, written = self.read().schema, Observation()
         require_same_columns(expected, rows.schema)

@@ -45,7 +45,7 @@ def write_jsonl_by_language(
     """Replace the outputs of the given languages in one pass, and count their rows.
 
     The outputs of other languages stay as they are. A language without rows gets an empty output.
-    With a writer such as a `ShardWriter`, the pass goes to scratch space and that writes each output.
+    With a writer such as a `ShardWriter`, that makes each output from a copy in scratch space.
     """
     if not languages:
         return {}

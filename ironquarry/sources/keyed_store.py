@@ -88,7 +88,8 @@ class KeyedStore:
         if not all(name.startswith(("buckets-", ".")) for name in storage.list_names(spark, root)):
             raise FileExistsError(f"{root} is not empty")
         folder = storage.FreshFolder(spark, root, "buckets")
-        store = cls(spark, root, Layout(rows.schema.toNullable().toDDL(), key, buckets, folder.name))
+        columns = rows.schema.toNullable().toDDL()
+        store = cls(spark, root, Layout(columns, key, buckets, folder.name))
         try:
             store._insert(rows.repartition(buckets, key))
         except Exception:
@@ -122,7 +123,7 @@ class KeyedStore:
 
     @contextmanager
     def _as_table(self) -> Iterator[str]:
-        """Spark learns of buckets only through its catalog. Dropping an external table keeps files."""
+        """Spark learns of buckets only from its catalog. An external table's files outlive it."""
         name, layout = f"keyed_store_{uuid.uuid4().hex}", self.layout
         location = storage.qualified(self.spark, f"{self.root}/{layout.folder}")
         options = ", ".join(f"'{option}' '{value}'" for option, value in _TABLE_OPTIONS.items())

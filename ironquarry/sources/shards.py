@@ -1,4 +1,4 @@
-"""JSON Lines outputs of even files in a fixed order: the same records always give the same files."""
+"""JSON Lines outputs of even files in a fixed order: the same records give the same files."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -101,7 +101,8 @@ def _name_files(spark: SparkSession, by_shard: str, output: str) -> None:
         if folder.startswith("shard="):
             (name,) = (n for n in storage.list_names(spark, f"{by_shard}/{folder}") if n[0] != ".")
             number, suffix = int(folder.removeprefix("shard=")), name[name.index(".json") :]
-            storage.rename(spark, f"{by_shard}/{folder}/{name}", f"{output}/part-{number:015}{suffix}")
+            new_path = f"{output}/part-{number:015}{suffix}"
+            storage.rename(spark, f"{by_shard}/{folder}/{name}", new_path)
     storage.create_text(spark, f"{output}/_SUCCESS", "")
 
 

@@ -137,7 +137,8 @@ def stream_repo_ingest(
         is_counted = counts is None or counts.has_applied(batch)
         if is_written and is_counted:
             return
-        encoded, seen = repos.join_place_contents(_places_of(rows, places), rows, rules), Observation()
+        encoded = repos.join_place_contents(_places_of(rows, places), rows, rules)
+        seen = Observation()
         assessed = repos.assess_contents(encoded, gate, rules).observe(seen, *candidate_counts())
         kept = assessed.where(F.col("outcome") == KEPT)
         records = repeat_rows(repos.normalize_repo_rows(kept, policy, "copies", rules=rules))
@@ -146,6 +147,7 @@ def stream_repo_ingest(
         else:
             target.append(records, batch)
         if not is_counted:
-            counts.upsert(rows.sparkSession.createDataFrame(pa.Table.from_pylist([seen.get])), batch)
+            observed = pa.Table.from_pylist([seen.get])
+            counts.upsert(rows.sparkSession.createDataFrame(observed), batch)
 
     return for_each_batch(contents, checkpoint, ingest_batch)

@@ -73,7 +73,7 @@ def stream_dedup_winners(files: DataFrame, table: str, checkpoint: str) -> DataS
 
 
 def _sums_table(spark: SparkSession, root: str, counts: Sequence[str], **keys: str) -> KeyedTable:
-    """A table whose `counts` add up for each value of the keys, which are given with their types."""
+    """A table whose `counts` add up by the keys, which are given with their types."""
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))

@@ -19,12 +19,15 @@ from ironquarry.sources.tables import (
     write_language_partitions,
 )
 from tests.brute_force import BruteForce
-from tests.support import assert_same_rows, frame, rows_of, values_of, word_gate, write_table
-
-
-def listing(spark, *blob_ids):
-    place = {"src_encoding": "UTF-8", "language": "COBOL", "extension": "cbl"}
-    return frame(spark, [place | {"blob_id": blob_id} for blob_id in blob_ids], "archive_meta")
+from tests.support import (
+    assert_same_rows,
+    frame,
+    listing,
+    rows_of,
+    values_of,
+    word_gate,
+    write_table,
+)
 
 
 def test_charsets_decode_strictly(spark):

@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 from ironquarry.operators import balance, components, repos
 from ironquarry.operators.balance import lookup_join, prune_to_keys, repeat_rows, use_all_cores
-from tests.support import assert_same_rows, frame, plan_of, rows_of, values_of
-
-
-def largest_share(rows):
-    sizes = values_of(rows.groupBy(F.spark_partition_id()).count(), "count")
-    return max(sizes) / sum(sizes)
+from tests.support import assert_same_rows, frame, largest_share, plan_of, rows_of, values_of
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

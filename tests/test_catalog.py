@@ -53,13 +53,15 @@ def test_tables_under_other_names_are_fitted_to_their_schema_or_refused(spark, o
         return Tables(spark, odd_folder).at(**{table: "table:offered"}).read(table)
 
     contents = spark.sql("SELECT 5 AS Size, 'a' AS ID, false AS binary, '' AS content, 1 AS copies")
-    assert read("repo_contents", contents).dtypes == Tables(spark, odd_folder).read("repo_contents").dtypes
+    declared = Tables(spark, odd_folder).read("repo_contents").dtypes
+    assert read("repo_contents", contents).dtypes == declared
     for misfit in (contents.drop("binary"), contents.withColumn("size", F.lit("5"))):
         with pytest.raises(SchemaMismatch, match="offered needs"):
             read("repo_contents", misfit)
 
-    listing = frame(spark, [{}], "archive_meta").withColumn("visit_date", F.timestamp_micros(F.lit(7)))
-    assert values_of(read("archive_meta", listing), "visit_date") == [datetime(1970, 1, 1, 0, 0, 0, 7)]
+    instant, in_utc = F.timestamp_micros(F.lit(7)), datetime(1970, 1, 1, 0, 0, 0, 7)
+    listing = frame(spark, [{}], "archive_meta").withColumn("visit_date", instant)
+    assert values_of(read("archive_meta", listing), "visit_date") == [in_utc]
     with pytest.raises(AnalysisException, match="repo_files"):
         Tables(spark, "table:").read("repo_files")
     with pytest.raises(ValueError, match="no input table named files"):
@@ -79,11 +81,12 @@ def test_first_call_creates_the_table_and_later_calls_append(spark, name, tmp_pa
 
 def test_refused_and_failed_calls_leave_the_table_as_it_was(spark, name, tmp_path):
     rows, target = frame(spark, [record(num_tokens=n) for n in range(40)]), f"table:{name}"
+    failing = rows.repartition(4).where(F.assert_true(rows.num_tokens < 39).isNull())
     # The second line is broken on purpose.
     (tmp_path / "bad.jsonl").write_text('{}\n{"content": 5}')
     for stored in (0, 40):
         with pytest.raises(PySparkException):
-            write_published(rows.repartition(4).where(F.assert_true(rows.num_tokens < 39).isNull()), target)
+            write_published(failing, target)
         for misfit in (rows.drop("branch"), rows.withColumn("num_tokens", F.lit("5"))):
             with pytest.raises(SchemaMismatch):
                 write_published(misfit, target)

@@ -22,11 +22,11 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     frame,
+    largest_share,
     rows_of,
     shuffles_of,
     values_of,
 )
-from tests.test_balance import largest_share
 
 MOVING = "Exchange|BroadcastExchange|Sort"
 
@@ -54,7 +54,8 @@ def ids(spark, names):
 
 def test_ingestion_neither_shuffles_nor_sorts_a_payload(bucketed, odd_folder, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
-    from_archive, from_repos = ingest_archive(bucketed.archive()), ingest_repos(bucketed.repos(), POLICY)
+    from_archive = ingest_archive(bucketed.archive())
+    from_repos = ingest_repos(bucketed.repos(), POLICY)
     for records in (from_archive, from_repos):
         assert shuffles_of(records, "data", "content", "bytes", "read", step=MOVING) == 0
     assert_same_rows(from_archive, BruteForce(odd_folder).ingest_archive())
@@ -88,7 +89,8 @@ def test_hot_missing_and_null_ids_are_spread_over_tasks(spark, tmp_path, setting
     rows = ids(spark, [blob_id(7), "absent", None] * 60_000 + [blob_id(n) for n in range(2_100)])
     fetched = store.fetch(rows, rows)
     assert largest_share(fetched) < 0.25
-    counts = (each.groupBy("blob_id", "data").count() for each in (fetched, rows.join(blobs, "blob_id", "left")))
+    plain = rows.join(blobs, "blob_id", "left")
+    counts = (each.groupBy("blob_id", "data").count() for each in (fetched, plain))
     assert_same_rows(*map(rows_of, counts))
 
 
@@ -154,8 +156,9 @@ def test_a_store_grows_by_new_keys_only(spark, tmp_path, as_if_large):
 
 def test_a_store_exists_only_once_it_is_whole_and_replaces_nothing(spark, tmp_path):
     blobs, root = random_blobs(spark, range(5)), str(tmp_path / "store")
+    failing = blobs.withColumn("data", F.raise_error("lost").cast("binary"))
     with pytest.raises(PySparkException, match="lost"):
-        KeyedStore.create(blobs.withColumn("data", F.raise_error("lost").cast("binary")), root, "blob_id")
+        KeyedStore.create(failing, root, "blob_id")
     assert not KeyedStore.exists(spark, root)
     assert KeyedStore.create(blobs, root, "blob_id").read().count() == 5
     for taken in (root, str(tmp_path)):

@@ -14,8 +14,7 @@ from ironquarry.operators.archive import fetch_blobs
 from ironquarry.sources.blob_store import BlobFolder
 from ironquarry.sources.prefetch import Prefetcher
 from ironquarry.sources.tables import Archive
-from tests.support import values_of
-from tests.test_archive import listing
+from tests.support import listing, values_of
 
 
 class Zeros:

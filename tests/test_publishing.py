@@ -355,8 +355,9 @@ def test_surplus_keys_of_a_stored_struct_go_to_its_overflow(spark, dataset, uplo
     published = read_published(spark, dataset)
     assert_holds_exactly(published, objects)
     assert len(published.schema["at"].dataType) == inference.MAX_NESTED_FIELDS + 1
+    misfit = {"at": symbols("0", 99) | {"a1": ""}}
     with pytest.raises(SchemaMismatch, match=r"at\.a1"):
-        publish_inferred_files(spark, dataset, upload("a.jsonl", {"at": symbols("0", 99) | {"a1": ""}}))
+        publish_inferred_files(spark, dataset, upload("a.jsonl", misfit))
 
 
 def test_inferred_schema_grows_but_loses_nothing(spark, dataset, upload):

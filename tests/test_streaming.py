@@ -135,8 +135,8 @@ def test_repo_stats_equal_the_batch_report_after_a_crash(
     repos, stats = Tables(spark, odd_folder).repos(), str(tmp_path / "stats")
 
     def job(contents, checkpoint):
-        at_rest = repos.files, repos.licenses
-        return ingest.stream_repo_ingest(contents, *at_rest, output, checkpoint, POLICY, stats=stats)
+        inputs = contents, repos.files, repos.licenses
+        return ingest.stream_repo_ingest(*inputs, output, checkpoint, POLICY, stats=stats)
 
     die_before_counting("repo_contents", job)
     assert_matches_sql(read_published(spark, output), odd_folder, repos_sql.INGEST_REPOS)

@@ -16,7 +16,7 @@ from ironquarry.operators.gate import Gate, quality_gate
 from ironquarry.sources.blob_store import BlobTable
 from ironquarry.sources.tables import Archive, read_tokenizer
 from tests.brute_force import merge_counter
-from tests.support import frame, plan_of, program, rows_of, values_of
+from tests.support import frame, listing, plan_of, program, rows_of, values_of
 
 
 def random_merges(rng):
@@ -149,15 +149,17 @@ def test_no_window_grows_whatever_a_long_text_repeats(unit, monkeypatch):
 
 def test_long_texts_and_blobs_get_their_exact_counts(spark):
     model = pretrained("byte_bpe_50k")
-    texts = [program(), program(2_000, "é語" + "MOVE " * 250), program(20), "-" * 300_000 + program()]
-    expected, tokenizer = [len(model.encode(text)) for text in texts], ModelTokenizer(spark, model.to_str())
+    too_long, just_fitting = program(2_000, "é語" + "MOVE " * 250), "-" * 300_000 + program()
+    texts = [program(), too_long, program(20), just_fitting]
+    expected = [len(model.encode(text)) for text in texts]
+    tokenizer = ModelTokenizer(spark, model.to_str())
     files = frame(spark, [(text,) for text in texts], "content string").coalesce(1)
     assert values_of(files, tokenizer.count(F.col("content"))) == expected
 
     packed = [gzip.compress(text[:9].encode()) + gzip.compress(text[9:].encode()) for text in texts]
-    listing = frame(spark, [{"blob_id": n, "src_encoding": "UTF-8"} for n in "0123"], "archive_meta")
-    archive = Archive(listing, BlobTable(frame(spark, list(zip("0123", packed)), "archive_blobs")))
-    read = rows_of(tally_texts(archive, [], Gate(tokenizer=tokenizer), "content").orderBy("blob_id"))
+    store = BlobTable(frame(spark, list(zip("0123", packed)), "archive_blobs"))
+    archive, gate = Archive(listing(spark, *"0123"), store), Gate(tokenizer=tokenizer)
+    read = rows_of(tally_texts(archive, [], gate, "content").orderBy("blob_id"))
     assert [row["num_tokens"] for row in read] == expected
     assert [row["content"] for row in read] == [texts[0], None, *texts[2:]]
 
@@ -168,8 +170,11 @@ def test_a_blob_with_too_many_tokens_is_never_held_whole():
     def within_limit(found):
         return (found.tokens or 0) <= 128_000
 
+    def count_characters(pieces):
+        return sum(map(len, pieces))
+
     tracemalloc.start()
-    found = blobs.decode_blob(packed, "UTF-8", within_limit, count_pieces=lambda p: sum(map(len, p)))
+    found = blobs.decode_blob(packed, "UTF-8", within_limit, count_pieces=count_characters)
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert (found.tokens, found.text) == (100 * (2**20 + 9), None) and peak < 20 << 20
