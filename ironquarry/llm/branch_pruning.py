@@ -67,7 +67,8 @@ def _with_content_cleared(branches: list[Branch]) -> list[Branch]:
     for number, (branch, role) in enumerate(zip(branches, roles)):
         if number:
             eligible.append(eligible[branch.parent] or role == "article")
-            handicaps.append(_ASIDE_HANDICAP if branch.mark == "aside" else handicaps[branch.parent])
+            is_outright = branch.mark == "aside"
+            handicaps.append(_ASIDE_HANDICAP if is_outright else handicaps[branch.parent])
         content = branch.content() / handicaps[number]
         weighted = content * branch.weight(role) * (role != "aside" or content >= _LEAST_CONTENT)
         if eligible[number] and weighted > most:
@@ -94,7 +95,7 @@ def kept_branches(branches: list[Branch], threshold: float) -> list[bool]:
             importance *= 1 - branch.link_share
         weighted.append(importance * branch.weight(role))
 
-    # What the markup sets apart must compare with a fresh article, however often this one is copied.
+    # What the markup sets apart must compare with a fresh article, even if this one is a copy.
     apart = [role in ("aside", "outside") for role in roles]
     greatest = max((value for value, is_apart in zip(weighted, apart) if not is_apart), default=0)
     for number in range(len(branches) - 1, 0, -1):

@@ -278,9 +278,9 @@ class HashIndex:
     def add(self, docs: DataFrame, addresses: DataFrame) -> "HashIndex":
         """The next generation, which also counts these (doc_id, text) rows.
 
-        `addresses` is a stored table of their ids and `Layout.address` fields. Splits are decided on
-        it, so that each text is shuffled once, straight to the owner of its final bucket. If just
-        these rows have been added before, the index stays as it is.
+        `addresses` is a stored table of their ids and `Layout.address` fields. Splits are decided
+        on it, so that each text is shuffled once, straight to the owner of its final bucket. If
+        just these rows have been added before, the index stays as it is.
         """
         batch = _batch_name(addresses)
         if any(batch == generation.batch for generation in self.generations):

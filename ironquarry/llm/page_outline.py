@@ -172,7 +172,8 @@ def _clear_wrappers(page: _Outliner) -> None:
     mains = [n for n, branch in enumerate(branches) if branch.tag == "main"]
     for number in (*headlines[:1], *mains[:1]):
         while number >= 0 and branches[number].tag not in ("aside", "footer", "nav"):
-            branches[number].mark = "article" if branches[number].tag in ("article", "main") else None
+            is_article = branches[number].tag in ("article", "main")
+            branches[number].mark = "article" if is_article else None
             number = branches[number].parent
 
 

@@ -72,7 +72,7 @@ class Parentheses:
         return _EXCESS[self.opens.blocks[blocks]] == (excess - self._excess_before[blocks])[:, None]
 
     def _next_block(self, blocks: np.ndarray, excess: np.ndarray) -> np.ndarray:
-        """Climbs until a range to the right holds the excess, and descends to its first such block."""
+        """Climbs to a range on the right that holds the excess, then down to its first block."""
         ranges, going = blocks + self._first_block, np.arange(len(blocks))
         while len(going):
             at = ranges[going]

@@ -112,7 +112,8 @@ def scan_pii(docs: DataFrame, rules: Sequence[Rule] = ALL_RULES) -> DataFrame:
 
     Places count code points and ends are exclusive. Spans of one kind do not overlap; a candidate
     that fails validation is dropped whole. A null or empty text has no spans, a very long one is
-    scanned whole, repeated rows and null ids stay, other columns are ignored, and no rows give none.
+    scanned whole, repeated rows and null ids stay, and other columns are ignored. No rows give no
+    rows.
     """
     find_spans = span_finder(rules)
 

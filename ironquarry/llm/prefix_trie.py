@@ -141,7 +141,7 @@ class PrefixTrie:
         return self.pieces.select(F.explode("ends").alias("member"), *NODE)
 
     def nodes_with_end_digests(self) -> DataFrame:
-        """`nodes` with `ends_sha256`, the digest of a node's `endings` in order, joined by commas."""
+        """`nodes` with `ends_sha256`, the digest of each one's sorted, comma-joined `endings`."""
         listed = F.array_join(F.col("ends").cast("array<string>"), ",").alias("listed")
         whole = self._whole_pieces().select(*_COLUMNS, F.sha2(listed, 256).alias("ends_sha256"))
         digests = (

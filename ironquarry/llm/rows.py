@@ -29,7 +29,7 @@ def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 def one_of_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """One document for each `row_key` in the `row` column of `wanted`, even if its row repeats.
 
-    Of repeats that differ, the least by source, by lang and then by the other columns as text stays.
+    Of repeats that differ, the least by source, lang and the other columns as text stays.
     """
     key, rank = unused_name(docs, "row"), unused_name(docs, "rank")
     labels = [name for name in ("source", "lang") if name in docs.columns]

@@ -136,7 +136,7 @@ class SecretScanner:
         return zstandard.ZstdCompressor(level=15, dict_data=dictionary, write_content_size=False)
 
     def novelty(self, text: str, start: int, end: int, zstd: zstandard.ZstdCompressor) -> float:
-        """Compressed bytes that `text[start:end]` adds, against those of a random string like it."""
+        """Compressed bytes that `text[start:end]` adds, against a random string like it."""
         candidate = text[start:end]
         # Copies are taken out, or a key that is written twice would explain itself.
         reach = self.context + len(candidate)

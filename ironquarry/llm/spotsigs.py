@@ -64,8 +64,8 @@ class SpotSigs:
     def signatures(self, text: Column | str) -> Column:
         """The sorted set of a whole text's signatures, as bigints. It is never empty.
 
-        Case and punctuation are ignored, and a chain that meets the end of the text is shorter. In a
-        long stretch without anchors, such as one in another language, a chain starts at every word.
+        Case and punctuation are ignored, and a chain that meets the end of the text is shorter. In
+        a long stretch without anchors, as in another language, a chain starts at every word.
         A text without content words, such as '' or null, has one signature of all its characters.
         """
         text = whole_text(text)

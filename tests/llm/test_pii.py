@@ -125,7 +125,7 @@ def test_a_wider_span_is_added_beside_the_base_span_and_an_equal_one_is_not():
     assert found_in("phone +49 30 5550100") == [("phone", "+49 30 5550100")]
 
 
-@pytest.mark.parametrize("unit", ["a@", "1", "1.", "1 ", "+1", "a:", "://a", "de00", "tel (", " St"])
+@pytest.mark.parametrize("unit", "a@|1|1.|1 |+1|a:|://a|de00|tel (| St".split("|"))
 def test_texts_full_of_anchors_take_linear_time(unit):
     began = time.process_time()
     find_spans(unit * 100_000 + "@x.1.1.1")

@@ -51,6 +51,13 @@ def test_empty_corpus_gives_no_rows(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
 
 
+def test_only_the_last_result_stays_in_scratch_space(spark, odd_corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr("ironquarry.sources.storage._shared_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[1::2])
+    assert rows_of(corpus_pipeline.run(spark, odd_corpus))
+    assert [path.name.rpartition("-")[0] for path in tmp_path.iterdir()] == ["mix_sources"]
+
+
 def test_a_stopped_run_goes_on_at_its_first_unfinished_stage(
     spark, odd_corpus, empty_corpus, tmp_path, monkeypatch
 ):
@@ -102,7 +109,7 @@ def test_other_operators_take_clashing_columns(spark):
 
 
 def test_columns_that_an_operator_adds_replace_those_of_the_same_name(spark):
-    docs = table(spark, "documents", [(1, "the made-up text")]).withColumn("url", F.lit("http://a.org/"))
+    docs = frame(spark, [("the made-up text", "http://a.org/")], "text string, url string")
     rules = frame(spark, [("org", "/", "block")], "host string, path string, action string")
     operators = [
         scan_secrets,

@@ -53,7 +53,8 @@ def plain_scores(docs, classifier):
     nested = sum(len(path) ** 2 / len(whole) for host, whole in zip(hosts, pooled) for path in host)
     among = sum(len(p) * (p.mean() - h.mean()) ** 2 for host, h in zip(hosts, pooled) for p in host)
     of_paths = max((among - (len(paths) - len(hosts)) * within) / (total - nested), 1e-9)
-    among = sum(len(host) * (host.mean() - mean) ** 2 for host in pooled) - (len(hosts) - 1) * within
+    among = sum(len(host) * (host.mean() - mean) ** 2 for host in pooled)
+    among -= (len(hosts) - 1) * within
     among -= (nested - sum(len(path) ** 2 for path in paths) / total) * of_paths
     of_hosts = max(among / (total - sum(len(host) ** 2 for host in pooled) / total), 1e-9)
     host_strength, path_strength = max(within / of_hosts, 1), max(within / of_paths, 1)
@@ -63,7 +64,8 @@ def plain_scores(docs, classifier):
         witnesses = [scores for scores in others.values() if scores]
         precisions = [host_strength, *(1 / (1 / len(s) + 1 / path_strength) for s in witnesses)]
         of_host = np.average([mean, *map(np.mean, witnesses)], weights=precisions)
-        of_path = (sum(others[path]) + path_strength * of_host) / (len(others[path]) + path_strength)
+        peers = others[path]
+        of_path = (sum(peers) + path_strength * of_host) / (len(peers) + path_strength)
         yield doc_id, probability(evidence[doc_id], of_path)
 
 
@@ -85,7 +87,8 @@ def test_extracted_pages_are_scored_by_their_real_hosts_and_paths(spark):
     # Most pages under .net are replaced by made-up junk, so that hosts differ in quality.
     is_junk = host.endswith(".net") & (F.col("page_id") % 5 > 0)
     text = F.when(is_junk, F.repeat(F.lit("buy### now$$$ "), 40)).otherwise(F.col("text"))
-    pages = extract_main_text(tables.pages()).withColumns({"doc_id": F.col("page_id"), "text": text})
+    as_documents = {"doc_id": F.col("page_id"), "text": text}
+    pages = extract_main_text(tables.pages()).withColumns(as_documents)
     judged = quality.judge_quality(pages, classifier, host, path)
     expected = plain_scores(pages.select("doc_id", host, path, "text").collect(), classifier)
     assert by_id(judged, "score") == pytest.approx(dict(expected), abs=1e-6)

@@ -87,7 +87,8 @@ def test_repeated_prefixed_and_multi_line_keys_are_found(spark):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n", "\n    ", "\\n"])
 def test_private_keys_are_reported_whole(spark, line_end):
     # Random bytes in the layout of a private key; they open nothing.
-    bodies = [base64.b64encode(random.Random(n).randbytes(1_201 + n % 40)).decode() for n in range(50)]
+    noise = (random.Random(n).randbytes(1_201 + n % 40) for n in range(50))
+    bodies = [base64.b64encode(raw).decode() for raw in noise]
     keys = [line_end.join(re.findall(".{1,64}", body)) for body in bodies]
     frame = ["-----BEGIN MADE-UP KEY-----", "%s", "-----END MADE-UP KEY-----"]
     assert novel_strings(spark, [line_end.join(frame) % key for key in keys]) == [[k] for k in keys]
@@ -112,7 +113,8 @@ def test_recall_holds_for_any_alphabet_and_length(spark, alphabet, lengths):
 
 
 def test_novel_spans_equal_measuring_every_run_in_turn(spark):
-    docs = [row for row in stored("documents") if re.search("(?i)token|key|pass|secret", row["text"])]
+    has_cue = re.compile("(?i)token|key|pass|secret").search
+    docs = [row for row in stored("documents") if has_cue(row["text"])]
     scanner = SecretScanner(frequent_identifiers(table(spark, "documents", docs)))
     compress, expected = scanner.compressor().compress, []
     for row in docs:

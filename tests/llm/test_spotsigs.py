@@ -15,8 +15,7 @@ from ironquarry.llm.spotsigs import (
     similar_document_classes,
 )
 from tests.llm.support import document, least_reachable, odd_documents, prose, table
-from tests.support import assert_same_rows, frame, plan_of, rows_of
-from tests.test_balance import largest_share
+from tests.support import assert_same_rows, frame, largest_share, plan_of, rows_of
 
 
 def plain_signatures(text, spots=SpotSigs()):
