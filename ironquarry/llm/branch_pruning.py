@@ -17,6 +17,9 @@ ROLE_WEIGHTS = {"aside": (0.05, 0.25), "outside": (0.25, 0.25), "doubtful": (0.5
 # After so many further pages, a weight is halfway between the two.
 _FADING_PAGES = 4
 
+# A part of an article whose class hints at an aside counts in full only from this length on.
+_PARAGRAPH_LENGTH = 200
+
 # To overrule its markup, a branch needs so much content, and more than any other once it is
 # weighted. An outright aside, unlike a form or a suspicious name, needs several times as much.
 _LEAST_CONTENT = 36
@@ -93,6 +96,8 @@ def kept_branches(branches: list[Branch], threshold: float) -> list[bool]:
             # A short branch must vary as much as the best: titles do, rotating adverts do not.
             importance = top * (importance / top) ** (1 + math.log2(longest / branch.length))
             importance *= 1 - branch.link_share
+        if role == "doubtful":
+            importance *= min(branch.length / _PARAGRAPH_LENGTH, 1)
         weighted.append(importance * branch.weight(role))
 
     # What the markup sets apart must compare with a fresh article, even if this one is a copy.

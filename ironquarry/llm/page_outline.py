@@ -34,8 +34,9 @@ ASIDE_NAMES = set(
 
 # Words that only say what sort of element it is, as in "share-buttons" or "related-posts".
 PART_NAMES = set(
-    "area articles bar block bottom box button buttons container inline inner item links list main "
-    "post posts section site slot stories top unit widget wrap wrapper".split()
+    "area article articles bar block bottom box button buttons container entry form icons inline "
+    "inner item label links list main panel post posts section signup site slot stories text tools "
+    "top unit widget wrap wrapper".split()
 )
 
 # Classes such as "has-sidebar" or "tag-social" describe an article rather than name an aside.
@@ -125,6 +126,9 @@ class _Outliner(HTMLParser):
 
         tag = "main" if attributes.get("role") == "main" else tag
         mark = _mark(tag, names, "hidden" in attributes)
+        if mark == "hint" and parent.in_article and not attributes.get("class"):
+            # The id of a part of an article is made of the words of its heading.
+            mark = None
         lays_out = not parent.in_article and (tag in FRAMES_OUTSIDE_ARTICLES or words)
         if not (tag in FRAMES or mark or lays_out):
             return current

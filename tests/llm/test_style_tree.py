@@ -151,6 +151,9 @@ def test_single_pages_by_their_markup(spark):
         "<article><h2 id=related-work>Related</h2>"
         "<ul><li>a<li>b</ul><p class=ad>Buy</p>": "Related\n\na\n\nb",
         "<p><b>one<p>two</b> more</p></div><![odd[ x ]]><p hidden>no": "one\n\ntwo more",
+        "<article><section id=market-share>It grew.</section>"
+        "<div class=newsletter-cta>Join us</div></article>": "It grew.",
+        f"<article><p>Intro<div class=social-history>{prose(2)}": f"Intro\n\n{prose(2)}",
         "<div>" * 5_000 + "deep": "deep",
         f"<article><p>{prose(1, 100_000)}": prose(1, 100_000),
     }
