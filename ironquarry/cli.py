@@ -81,7 +81,7 @@ def _blobs(inputs: Tables, args: Arguments) -> BlobStore:
 def _archive(spark: SparkSession, args: Arguments) -> Archive:
     inputs = _tables(spark, args)
     if args.listing:
-        listing = tables.scan_language_partitions(spark, args.listing, args.languages)
+        listing = tables.scan_language_partitions(spark, args.listing, args.languages, args.format)
     else:
         listing = inputs.read("archive_meta")
     return Archive(listing, _blobs(inputs, args), ARCHIVE_EXTENSIONS | dict(args.extensions))

@@ -97,17 +97,17 @@ def join_file_contents(
 ) -> DataFrame:
     """Give deduplicated files their encoded content, if it is text of an acceptable size."""
     eligible = _eligible(contents, rules)
+    if bucket_count(eligible, "id"):
+        return join_in_place(files, eligible, "id", how)
     if fits_broadcast(eligible):
         files = use_all_cores(files, texts=eligible)
-    elif bucket_count(eligible, "id"):
-        return join_in_place(files, eligible, "id", how)
     return files.join(eligible, "id", how)
 
 
 def join_place_contents(places: DataFrame, contents: DataFrame, rules: RepoRules) -> DataFrame:
     """`join_file_contents` for licensed places, of which one file may have very many."""
     eligible = _eligible(contents, rules)
-    if not bucket_count(eligible, "id") or fits_broadcast(eligible):
+    if not bucket_count(eligible, "id"):
         return join_in_lots(places, eligible, "id")
     places = materialize(places, "places")
     sketch = HeavyHitters(places, ["id"], weight="copies")

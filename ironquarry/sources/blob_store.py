@@ -65,10 +65,10 @@ class BlobTable:
             return found.withColumn("data", condense(F.col("data"))) if condense else found
 
         objects = self.table.select("blob_id", "data")
+        if bucket_count(objects, "blob_id"):
+            return condensed(_fetch_from_buckets(rows, objects, listing))
         if fits_broadcast(objects):
             rows = use_all_cores(rows, texts=objects)
-        elif bucket_count(objects, "blob_id"):
-            return condensed(_fetch_from_buckets(rows, objects, listing))
         else:
             objects = prune_to_keys(objects, listing, "blob_id")
         return lookup_join(rows, condensed(objects), ["blob_id"], census=listing)

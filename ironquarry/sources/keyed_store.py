@@ -107,6 +107,8 @@ class KeyedStore:
         """Append the rows whose key is new, and return their number. Null keys are left out.
 
         Of the stored rows only the keys are read. Repeating a call, finished or not, is harmless.
+        Each call adds a file to every bucket that it touches, and a lookup opens them all. After
+        many calls, `create` a new store from this one's rows.
         """
         stored, key, added = self.read(), self.layout.key, Observation()
         require_same_columns(stored.schema, rows.schema)

@@ -202,7 +202,9 @@ def write_language_folders(listing: DataFrame, root: str) -> None:
             storage.rename(spark, f"{root}/{name}", f"{root}/{name.removeprefix('folder=')}")
 
 
-def scan_language_partitions(spark: SparkSession, root: str, languages: Languages) -> DataFrame:
+def scan_language_partitions(
+    spark: SparkSession, root: str, languages: Languages, format: str = "parquet"
+) -> DataFrame:
     """The listing of the given languages, with each row's `folder`. Others are not even listed.
 
     A folder named `language=<name>` gives its rows their language. In a folder named just `<name>`,
@@ -219,7 +221,7 @@ def scan_language_partitions(spark: SparkSession, root: str, languages: Language
         }
         for folder, language in language_by_folder.items():
             if storage.exists(spark, folder):
-                rows = reader.parquet(storage.literal_path(folder))
+                rows = reader.load(storage.literal_path(folder), format)
                 scans.append(rows.withColumns({"language": language, "folder": F.lit(name)}))
     nothing = empty_frame(spark, ARCHIVE_META).withColumn("folder", F.col("language"))
     return union_sources(scans or [nothing])

@@ -52,8 +52,9 @@ def ids(spark, names):
     return frame(spark, [(name,) for name in names], "blob_id string")
 
 
-def test_ingestion_neither_shuffles_nor_sorts_a_payload(bucketed, odd_folder, settings):
-    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_ingestion_moves_no_payload(bucketed, odd_folder, settings, broadcast_bytes):
+    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     from_archive = ingest_archive(bucketed.archive())
     from_repos = ingest_repos(bucketed.repos(), POLICY)
     for records in (from_archive, from_repos):
