@@ -20,7 +20,7 @@ from ironquarry.sources.storage import materialize
 BUCKET_COLUMN = "_bucket"
 
 # The keys of a lookup are collected and become part of its plan.
-MAX_LOOKUP_KEYS = 1 << 16
+MAX_LOOKUP_KEYS = 1 << 14
 
 # Every row group is tested against all keys of its scan, so a scan takes only a few buckets' keys.
 _KEYS_PER_SCAN = 256
