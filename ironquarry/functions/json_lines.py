@@ -31,12 +31,13 @@ _LARGE_NUMBER = (
 
 def is_blank(line: Column) -> Column:
     """Whether the line is empty or holds only spaces, tabs and carriage returns."""
-    return line.rlike(r"\A[ \t\r]*+\z")
+    # A pattern decodes the whole line, which its first character mostly makes needless.
+    return ~line.startswith("{") & line.rlike(r"\A[ \t\r]*+\z")
 
 
 def escapes_surrogates(line: Column) -> Column:
     """A quick test that is true of every line that escapes a surrogate, paired or not."""
-    return line.contains("\\ud") | line.contains("\\uD")
+    return line.contains("\\u") & (line.contains("\\ud") | line.contains("\\uD"))
 
 
 def _with_plain_escapes(line: Column) -> Column:
@@ -86,7 +87,7 @@ def within_variant(line: Column) -> Column:
 
 
 def could_be_object(line: Column) -> Column:
-    return line.rlike(r"\A[ \t\r\n]*+\{") & F.is_valid_utf8(line)
+    return (line.startswith("{") | line.rlike(r"\A[ \t\r\n]*+\{")) & F.is_valid_utf8(line)
 
 
 def parse_line(line: Column) -> Column:
