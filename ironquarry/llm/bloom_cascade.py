@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ironquarry.llm.sharing import broadcast_object
 from ironquarry.sources.storage import materialize
 
 # A cascade is broadcast, and is refused if it needs more. This is enough for 50 million members.
@@ -74,7 +75,7 @@ def _fill(keys: DataFrame, shape: _Shape) -> _BloomFilter:
 
 
 def _passing(keys: DataFrame, level: _BloomFilter) -> DataFrame:
-    shared = keys.sparkSession.sparkContext.broadcast(level)
+    shared = broadcast_object(keys.sparkSession, level)
 
     def passes(strings: pa.Array) -> pa.Array:
         return pa.array(shared.value.contains(as_keys(strings)))

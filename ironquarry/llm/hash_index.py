@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ironquarry.functions.batches import CHUNK_BYTES
+from ironquarry.llm.sharing import broadcast_object
 from ironquarry.llm.texts import map_texts, whole_text
 from ironquarry.operators.balance import shuffle_partitions
 from ironquarry.operators.frames import empty_frame, union_sources
@@ -147,7 +148,7 @@ class Directory:
 
     def locate(self, entries: DataFrame) -> DataFrame:
         """The entries with the `bucket` of their `key`."""
-        shared = entries.sparkSession.sparkContext.broadcast(self)
+        shared = broadcast_object(entries.sparkSession, self)
 
         def look_up(keys: pa.Array) -> pa.Array:
             return pa.array(shared.value.buckets_of(keys.to_numpy()))
@@ -161,7 +162,7 @@ def _larger(one: int | None, other: int | None) -> int | None:
 
 def _offered_entries(docs: DataFrame, layout: Layout, directory: Directory) -> DataFrame:
     """One entry per distinct text of each batch, so a much-copied text is shuffled only rarely."""
-    shared = docs.sparkSession.sparkContext.broadcast(directory)
+    shared = broadcast_object(docs.sparkSession, directory)
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -10,6 +10,7 @@ from ironquarry.functions.batches import byte_lengths, split_by_bytes
 from ironquarry.llm import text_cnn
 from ironquarry.llm.labelled import binary_labels, labelled_sample
 from ironquarry.llm.rows import row_key, without_rows
+from ironquarry.llm.sharing import broadcast_object
 from ironquarry.llm.texts import map_texts
 from ironquarry.operators.balance import lookup_join
 from ironquarry.sources.storage import materialize
@@ -41,7 +42,7 @@ def train_classifier(
 
 def toxicity_score(spark: SparkSession, model: text_cnn.TextCNN, text: Column | str) -> Column:
     """From 0 to 1, by the text alone. The model is broadcast; its size is fixed at 13 MB."""
-    shared = spark.sparkContext.broadcast(model)
+    shared = broadcast_object(spark, model)
 
     def score(texts: pa.Array) -> pa.Array:
         return shared.value.score(texts)

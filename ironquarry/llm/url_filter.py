@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ironquarry.llm.bloom_cascade import BloomCascade, as_keys, build_cascade
 from ironquarry.llm.rows import unused_name
+from ironquarry.llm.sharing import broadcast_object
 from ironquarry.llm.urls import ascii_lower, host_of, path_of
 from ironquarry.operators.frames import with_costly_column
 
@@ -92,7 +93,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     keys = _possible_keys(rules)
     listed = build_cascade(rules, parts.select(F.explode(keys).alias("key")))
     blocking = build_cascade(rules.where("blocks"), rules)
-    cascades = pages.sparkSession.sparkContext.broadcast((listed, blocking))
+    cascades = broadcast_object(pages.sparkSession, (listed, blocking))
 
     def deciding_rule(key_lists: pa.Array) -> pa.Array:
         return _longest_listed(key_lists, *cascades.value)
