@@ -13,6 +13,7 @@ reason fixed to the word's smoothed log odds in the training texts; the others a
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ ROW_SIZE = 3
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 6
 MAXIMA_PER_FILTER = 2
+FOLDS = 3
 
 # A word is embedded by its first so many characters, for each of these numbers. Two rows for the
 # whole word make a collision harmless, and the stems cover inflections that training never saw.
@@ -38,14 +40,23 @@ _WORDS_AT_ONCE = 1 << 16
 _ODDS_SMOOTHING = 4.0
 _BATCH_TEXTS = 32
 _STEPS = 300
-_LEARNING_RATE = 0.05
 _EMBEDDING_RATE = 0.05
-_WEIGHT_DECAY = 1e-3
 
 # This share of the training texts is judged by the maxima alone, so one plain insult stays enough.
 _RUNNER_UP_DROPOUT = 0.2
 
 
+class Settings(NamedTuple):
+    """How the filters are fitted. `cross_validated_loss` tells which values suit the labels."""
+
+    learning_rate: float
+    weight_decay: float
+
+
+# Rates of 0.02 and less may validate as well, but are too slow to learn the order of words.
+DEFAULT_SETTINGS = Settings(learning_rate=0.1, weight_decay=1e-3)
+
+
 def sigmoid(logit: np.ndarray | float) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * np.asarray(logit, np.float64))
 
@@ -118,6 +129,13 @@ class TextCNN:
         return pa.array(sigmoid([self.logit(rows) for rows in hash_words(texts)]))
 
 
+def _least_triple(rows: np.ndarray) -> int:
+    """The least hash of a word triple, in which near copies mostly agree."""
+    words = rows[:, 0].astype(np.int64)
+    triples = (words * TABLE_ROWS + np.roll(words, 1)) * TABLE_ROWS + np.roll(words, 2)
+    return int((triples * 0x2545F4914F6CDD1D).min())
+
+
 class _WordOdds:
     """Smoothed log odds of label 1 among the texts that hold a word, less those among all texts.
 
@@ -126,7 +144,7 @@ class _WordOdds:
     """
 
     def __init__(self, texts: Sequence[np.ndarray], labels: np.ndarray):
-        sketches = [(self._least_triple(rows), label) for rows, label in zip(texts, labels)]
+        sketches = [(_least_triple(rows), label) for rows, label in zip(texts, labels)]
         _, family, sizes = np.unique(sketches, axis=0, return_inverse=True, return_counts=True)
         self.votes = 1 / sizes[family]
         self._share = np.average(labels, weights=self.votes)
@@ -134,12 +152,6 @@ class _WordOdds:
         for rows, label, vote in zip(texts, labels, self.votes):
             self._counts[label, rows.ravel()] += vote
 
-    @staticmethod
-    def _least_triple(rows: np.ndarray) -> int:
-        words = rows[:, 0].astype(np.int64)
-        triples = (words * TABLE_ROWS + np.roll(words, 1)) * TABLE_ROWS + np.roll(words, 2)
-        return int((triples * 0x2545F4914F6CDD1D).min())
-
     def _log_odds(self, zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
         expected_ones = _ODDS_SMOOTHING * self._share
         odds = np.log1p(ones / expected_ones) - np.log1p(zeros / (_ODDS_SMOOTHING - expected_ones))
@@ -156,7 +168,8 @@ class _WordOdds:
 
 
 class _Adam:
-    def __init__(self, weights: Sequence[np.ndarray]):
+    def __init__(self, weights: Sequence[np.ndarray], decay: float):
+        self._decay = decay
         self._state = [(w, np.zeros_like(w), np.zeros_like(w)) for w in weights]
         self._steps = 0
 
@@ -164,7 +177,7 @@ class _Adam:
         self._steps += 1
         rate *= np.sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)
         for (weight, mean, square), gradient in zip(self._state, gradients):
-            gradient = gradient + _WEIGHT_DECAY * weight
+            gradient = gradient + self._decay * weight
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             weight -= rate * mean / (np.sqrt(square) + 1e-8)
@@ -202,7 +215,13 @@ def _untrained(random: np.random.Generator) -> TextCNN:
     return TextCNN(table, kernels, -bars, readout, np.array(-4.0))
 
 
-def train(texts: Sequence[np.ndarray], labels: np.ndarray, share: float, seed: int = 0) -> TextCNN:
+def train(
+    texts: Sequence[np.ndarray],
+    labels: np.ndarray,
+    share: float,
+    settings: Settings = DEFAULT_SETTINGS,
+    seed: int = 0,
+) -> TextCNN:
     """Fit a model to texts from `hash_words`, for a corpus in which `share` have label 1.
 
     Unless both labels occur there is nothing to learn, and the model gives every text about 0.
@@ -217,7 +236,8 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, share: float, seed: i
     model.table[:, 0] = odds.of_table()
     chances = odds.votes / (2 * np.bincount(labels, odds.votes)[labels])
     class_weights = 2 * np.array([1 - share, share])
-    optimizer = _Adam([model.kernels, model.filter_bias, model.readout, model.bias])
+    weights = [model.kernels, model.filter_bias, model.readout, model.bias]
+    optimizer = _Adam(weights, settings.weight_decay)
     for step, batch in enumerate(random.choice(len(texts), (_STEPS, _BATCH_TEXTS), p=chances)):
         pace, gradients = 1 - step / _STEPS, []
         for number in batch:
@@ -233,7 +253,38 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, share: float, seed: i
             to_rows = to_vectors[is_word].reshape(-1, ROW_SIZE)[:, 1:] * class_weights[label]
             picked = rows[places[is_word]].ravel()
             np.subtract.at(model.table[:, 1:], picked, pace * _EMBEDDING_RATE * to_rows)
-        optimizer.step([np.mean(each, axis=0) for each in zip(*gradients)], pace * _LEARNING_RATE)
+        means = [np.mean(each, axis=0) for each in zip(*gradients)]
+        optimizer.step(means, pace * settings.learning_rate)
         # No phrase may count in a text's favour, or adding it would excuse any insult.
         np.maximum(model.readout, 0, out=model.readout)
     return model
+
+
+def folds_of(texts: Sequence[np.ndarray]) -> np.ndarray:
+    """Each text's fold. Copies share one, and near copies mostly, so none vouches for another."""
+    return np.array([_least_triple(rows) % FOLDS for rows in texts], np.int64)
+
+
+def out_of_fold_logits(
+    texts: Sequence[np.ndarray],
+    labels: np.ndarray,
+    share: float,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> np.ndarray:
+    """The log odds of each text under a model that was fitted to the other folds alone."""
+    folds, logits = folds_of(texts), np.empty(len(texts))
+    for fold in np.unique(folds):
+        own, others = np.flatnonzero(folds == fold), np.flatnonzero(folds != fold)
+        model = train([texts[n] for n in others], labels[others], share, settings)
+        logits[own] = [model.logit(texts[n]) for n in own]
+    return logits
+
+
+def cross_validated_loss(
+    texts: Sequence[np.ndarray], labels: np.ndarray, share: float, settings: Settings
+) -> float:
+    """The log loss to expect on new texts, of which `share` have label 1."""
+    logits = out_of_fold_logits(texts, labels, share, settings)
+    losses = np.logaddexp(0, np.where(labels == 1, -logits, logits))
+    weights = np.array([1 - share, share])[labels] / np.bincount(labels, minlength=2)[labels]
+    return float(losses @ weights)

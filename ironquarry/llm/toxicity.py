@@ -1,7 +1,15 @@
-"""Scores whole documents for toxicity and rejects them by a threshold for each language."""
+"""Scores whole documents for toxicity and rejects them by a threshold for each language.
 
+A network is surer of the texts that it was fitted to than of any others, so their scores would
+misplace the thresholds. In calibration each of them counts with its out-of-fold score instead. No
+label is thus lost to either the fit or the calibration.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +19,16 @@ from ironquarry.llm import text_cnn
 from ironquarry.llm.labelled import binary_labels, labelled_sample
 from ironquarry.llm.rows import row_key, without_rows
 from ironquarry.llm.sharing import broadcast_object
-from ironquarry.llm.texts import map_texts
+from ironquarry.llm.texts import map_texts, whole_text
 from ironquarry.operators.balance import lookup_join
 from ironquarry.sources.storage import materialize
 
 DEFAULT_THRESHOLD = 0.5
 
+# The usual bounds of the sample that a network is fitted to.
+MAX_DOCUMENTS = 20_000
+MAX_BYTES = 24 << 20
+
 # Thresholds are multiples of one over this number.
 _GRID = 100
 
@@ -25,19 +37,74 @@ _GRID = 100
 _ERRORS_PER_STEP = 0.1
 
 
+@dataclass(frozen=True)
+class Classifier:
+    """A network, and the out-of-fold score of each text that it was fitted to, by its hash."""
+
+    network: text_cnn.TextCNN
+    out_of_fold: Mapping[int, float] = field(default_factory=dict)
+
+
+def _text_key() -> Column:
+    return F.xxhash64(whole_text()).alias("text_key")
+
+
+def _examples(sample: DataFrame) -> pa.Table:
+    keyed = sample.select("*", _text_key()).toArrow()
+    return keyed.sort_by([("text", "ascending"), ("label", "ascending")])
+
+
+def _hashed(examples: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    texts = examples["text"].combine_chunks()
+    hashed = map(text_cnn.hash_words, split_by_bytes(texts, byte_lengths(texts)))
+    return [*chain.from_iterable(hashed)], examples["label"].to_numpy()
+
+
 def train_classifier(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_bytes: int = 24 << 20
-) -> text_cnn.TextCNN:
+    docs: DataFrame,
+    labels: DataFrame,
+    max_documents: int = MAX_DOCUMENTS,
+    max_bytes: int = MAX_BYTES,
+    settings: text_cnn.Settings = text_cnn.DEFAULT_SETTINGS,
+) -> Classifier:
     """Fit the network to a sample of the documents that have a (doc_id, label), 1 being toxic.
 
     The sample has at most `max_documents` whole texts of `max_bytes` in all. Without labels of
     both kinds the result calls nothing toxic.
     """
     sample, share = labelled_sample(docs, labels, max_documents, max_bytes)
-    examples = sample.toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
-    texts = examples["text"].combine_chunks()
-    hashed = map(text_cnn.hash_words, split_by_bytes(texts, byte_lengths(texts)))
-    return text_cnn.train([*chain.from_iterable(hashed)], examples["label"].to_numpy(), share)
+    examples = _examples(sample)
+    training = *_hashed(examples), share, settings
+    scores = text_cnn.sigmoid(text_cnn.out_of_fold_logits(*training))
+    out_of_fold = dict(zip(examples["text_key"].to_pylist(), scores.tolist()))
+    return Classifier(text_cnn.train(*training), out_of_fold)
+
+
+def compare_settings(
+    docs: DataFrame,
+    labels: DataFrame,
+    candidates: Sequence[text_cnn.Settings],
+    max_documents: int = MAX_DOCUMENTS,
+    max_bytes: int = MAX_BYTES,
+) -> DataFrame:
+    """The (learning_rate, weight_decay, loss) of each candidate, cross-validated on the sample.
+
+    Each has a task of its own. The sample is that of `train_classifier`, and is broadcast.
+    """
+    spark = docs.sparkSession
+    sample, share = labelled_sample(docs, labels, max_documents, max_bytes)
+    examples = broadcast_object(spark, _examples(sample))
+
+    def validate(numbers: pa.Array) -> pa.Array:
+        training = *_hashed(examples.value), share
+        own = [candidates[number] for number in numbers.to_pylist()]
+        losses = [text_cnn.cross_validated_loss(*training, settings) for settings in own]
+        kind = pa.struct(dict.fromkeys([*text_cnn.Settings._fields, "loss"], pa.float64()))
+        return pa.array([(*settings, loss) for settings, loss in zip(own, losses)], kind)
+
+    trial = F.arrow_udf(validate, "learning_rate double, weight_decay double, loss double")
+    numbers = spark.range(len(candidates), numPartitions=max(len(candidates), 1))
+    return numbers.select(trial("id").alias("trial")).select("trial.*")
 
 
 def toxicity_score(spark: SparkSession, model: text_cnn.TextCNN, text: Column | str) -> Column:
@@ -73,16 +140,28 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, miss_cost: float
     )
 
 
+def _as_if_new(scored: DataFrame, model: Classifier) -> DataFrame:
+    """Gives the fitted texts and their copies the out-of-fold score. The sample bounds those."""
+    columns = {
+        "text_key": pa.array(model.out_of_fold.keys(), pa.int64()),
+        "out_of_fold": pa.array(model.out_of_fold.values(), pa.float64()),
+    }
+    fitted = F.broadcast(scored.sparkSession.createDataFrame(pa.table(columns)))
+    score = F.coalesce("out_of_fold", "score")
+    return scored.join(fitted, "text_key", "left").withColumn("score", score)
+
+
 def _verdicts(
-    docs: DataFrame, labels: DataFrame, model: text_cnn.TextCNN | None, miss_cost: float
+    docs: DataFrame, labels: DataFrame, model: Classifier | None, miss_cost: float
 ) -> DataFrame:
-    score = toxicity_score(docs.sparkSession, model or train_classifier(docs, labels), "text")
-    scored = docs.select(row_key().alias("row"), "doc_id", "lang", score.alias("score"))
+    model = model or train_classifier(docs, labels)
+    score = toxicity_score(docs.sparkSession, model.network, "text").alias("score")
+    scored = docs.select(row_key().alias("row"), _text_key(), "doc_id", "lang", score)
     scored = materialize(scored, "toxicity")
 
     language = F.struct("lang").alias("language")
-    thresholds = calibrate_thresholds(scored, labels, miss_cost).select(language, "threshold")
-    thresholds = materialize(thresholds, "thresholds")
+    thresholds = calibrate_thresholds(_as_if_new(scored, model), labels, miss_cost)
+    thresholds = materialize(thresholds.select(language, "threshold"), "thresholds")
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     return lookup_join(scored.select("*", language), thresholds, ["language"]).select(
         *scored.columns,
@@ -94,7 +173,7 @@ def _verdicts(
 def judge_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    model: text_cnn.TextCNN | None = None,
+    model: Classifier | None = None,
     miss_cost: float = 1.0,
 ) -> DataFrame:
     """One (doc_id, lang, score, threshold, rejected) for each row, repeated rows too.
@@ -104,13 +183,13 @@ def judge_toxicity(
     gets 0.5, and a score equal to the threshold is rejected. A null id has no label but is scored.
     A very long text is read whole, other columns are ignored, and no rows give no rows.
     """
-    return _verdicts(docs, labels, model, miss_cost).drop("row")
+    return _verdicts(docs, labels, model, miss_cost).drop("row", "text_key")
 
 
 def drop_toxic(
     docs: DataFrame,
     labels: DataFrame,
-    model: text_cnn.TextCNN | None = None,
+    model: Classifier | None = None,
     miss_cost: float = 1.0,
 ) -> DataFrame:
     """The rows that `judge_toxicity` does not reject, with all their columns and repeats."""
