@@ -21,14 +21,16 @@ from ironquarry.plans.resume import ResumableBuild, build_units
 from ironquarry.queries.catalog import QUERIES
 from ironquarry.session import create_session
 from ironquarry.sources import catalog, jsonl, tables
-from ironquarry.sources.blob_store import BlobFolder, BlobStore, BlobTable
+from ironquarry.sources.blob_store import BlobFolder, BlobStore
 from ironquarry.sources.dataset import write_published
+from ironquarry.sources.keyed_store import KeyedStore
 from ironquarry.sources.shards import ShardWriter
 from ironquarry.sources.tables import DEFAULT_REPO_RULES, PAYLOAD_KEYS, Archive, RepoRules, Tables
 from ironquarry.streaming import totals
 from ironquarry.streaming.arrivals import catch_up, read_arrivals
 from ironquarry.streaming.ingest import stream_archive_ingest, stream_repo_ingest
 from ironquarry.streaming.publish import stream_publish_lines
+from ironquarry.streaming.stores import stream_into_store
 
 Arguments = argparse.Namespace
 
@@ -42,6 +44,8 @@ _ARRIVING_TABLE = {
     "repo-ingest": "repo_contents",
     "dedup-winners": "repo_files",
     "publish-lines": "upload_lines",
+    "store-blobs": "archive_blobs",
+    "store-contents": "repo_contents",
 }
 
 
@@ -75,7 +79,7 @@ def _shard_writer(args: Arguments) -> ShardWriter | None:
 
 
 def _blobs(inputs: Tables, args: Arguments) -> BlobStore:
-    return BlobFolder(args.blobs) if args.blobs else BlobTable(inputs.read("archive_blobs"))
+    return BlobFolder(args.blobs) if args.blobs else inputs.blobs()
 
 
 def _archive(spark: SparkSession, args: Arguments) -> Archive:
@@ -99,6 +103,12 @@ def bucket(spark: SparkSession, args: Arguments) -> None:
     print(f"{stored.read(args.name).count():,} rows; use --table {args.name}={args.store}")
 
 
+def rebucket(spark: SparkSession, args: Arguments) -> None:
+    """Merge the files of a store that has grown, and split its buckets, without a shuffle."""
+    store = KeyedStore.open(spark, args.store).compact(args.buckets)
+    print(f"{store.layout.buckets:,} buckets; no longer used: {' '.join(store.unused_folders())}")
+
+
 def build(spark: SparkSession, args: Arguments) -> None:
     """Build the corpus as JSON Lines, replacing what the output held, or append it to a table."""
     shards, to_table = _shard_writer(args), catalog.table_name(args.output) is not None
@@ -173,8 +183,12 @@ def _streaming_job(spark: SparkSession, args: Arguments) -> DataStreamWriter:
     if args.job == "dedup-winners":
         return totals.stream_dedup_winners(rows, args.output, args.checkpoint)
     if args.job == "publish-lines":
-        quarantine = args.output.rstrip("/") + "-quarantine"
+        suffix = "-quarantine" if catalog.table_name(args.output) is None else "_quarantine"
+        quarantine = args.output.rstrip("/") + suffix
         return stream_publish_lines(rows, args.output, quarantine, args.checkpoint)
+    if args.job.startswith("store-"):
+        key = PAYLOAD_KEYS[_ARRIVING_TABLE[args.job]]
+        return stream_into_store(rows, args.output, key, args.checkpoint)
 
     if not args.tables:
         raise ValueError(f"{args.job} needs --tables")
@@ -292,6 +306,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--buckets", type=int, help="of a new store: one per 128 MB to 1 GB")
     _add_table_options(command)
 
+    command = add(rebucket)
+    command.add_argument("store", help="folder of the store")
+    command.add_argument("--buckets", type=int, help="a multiple of the present number")
+
     command = add(build)
     _add_archive_options(command, DEFAULT_LANGUAGES)
     _add_gate_options(command)
@@ -328,7 +346,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add(stream)
     command.add_argument("job", choices=_ARRIVING_TABLE)
     command.add_argument("landing", help="folder in which the files arrive")
-    command.add_argument("output", help="folder to write to; bad lines go to OUTPUT-quarantine")
+    command.add_argument("output", help="folder, or for records table:NAME; bad lines go beside it")
     command.add_argument("checkpoint", help="folder that records how far the job has come")
     command.add_argument("--tables", help="folder of the input tables that are at rest")
     _add_table_options(command)

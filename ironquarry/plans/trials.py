@@ -5,10 +5,10 @@ import uuid
 from ironquarry.functions.languages import ARCHIVE_EXTENSIONS, Extensions
 from ironquarry.operators.gate import DEFAULT_GATE, Gate
 from ironquarry.plans.build import build_corpus
-from ironquarry.sources.catalog import sql_text
 from ironquarry.sources.dataset import write_published
 from ironquarry.sources.jsonl import SUFFIX, Writer, write_jsonl
 from ironquarry.sources.storage import qualified, scratch_folder
+from ironquarry.sources.table_files import sql_text
 from ironquarry.sources.tables import DEFAULT_REPO_RULES, PAYLOAD_KEYS, RepoRules, Tables
 
 

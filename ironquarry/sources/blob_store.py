@@ -23,6 +23,7 @@ from ironquarry.operators.balance import (
     use_all_cores,
 )
 from ironquarry.operators.buckets import bucket_count, join_in_place, look_up, set_hot_keys_apart
+from ironquarry.sources.keyed_store import KeyedStore
 from ironquarry.sources.prefetch import Prefetcher
 
 # An id comes from the data, so anything that could lead out of the folder names no object.
@@ -78,6 +79,28 @@ class BlobTable:
         return self if found is None else BlobTable(found)
 
 
+@dataclass(frozen=True)
+class GrowingBlobs:
+    """The `KeyedStore` at `root`, opened anew for each use.
+
+    A `BlobTable` has the objects of the moment at which it was made, so a running stream would
+    take all that are delivered later for missing.
+    """
+
+    root: str
+
+    def _now(self, listing: DataFrame) -> BlobTable:
+        return BlobTable(KeyedStore.open(listing.sparkSession, self.root).read())
+
+    def fetch(
+        self, rows: DataFrame, listing: DataFrame, condense: Condense | None = None
+    ) -> DataFrame:
+        return self._now(listing).fetch(rows, listing, condense)
+
+    def narrowed_to(self, listing: DataFrame) -> BlobTable:
+        return self._now(listing).narrowed_to(listing)
+
+
 def _fetch_from_buckets(rows: DataFrame, objects: DataFrame, listing: DataFrame) -> DataFrame:
     usual, hot = set_hot_keys_apart(rows, objects, "blob_id", HeavyHitters(listing, ["blob_id"]))
     fetched = join_in_place(usual, objects, "blob_id", "left")

@@ -4,7 +4,6 @@ Wherever a job takes the path of a table or a dataset, `table:<name>` names one
 instead. A dataset that is published this way is a plain table, which any tool can open by name.
 """
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,6 +13,8 @@ from pyspark.sql.types import StructType
 from ironquarry.operators.frames import empty_frame
 from ironquarry.schemas import RECORD, SchemaMismatch, require_same_columns
 from ironquarry.sources import storage
+from ironquarry.sources.batch_ledger import BatchLedger, StreamBatch
+from ironquarry.sources.table_files import TableFiles, sql_text
 
 PREFIX = "table:"
 
@@ -26,11 +27,6 @@ def table_name(location: str) -> str | None:
     return location.removeprefix(PREFIX) if location.startswith(PREFIX) else None
 
 
-def sql_text(text: str) -> str:
-    """The text as a string literal of Spark's SQL."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def conform(table: DataFrame, schema: StructType, name: str) -> DataFrame:
     """The declared columns of a table, in their order and of their types. Others are dropped.
 
@@ -69,20 +65,39 @@ class CatalogDataset:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def append(self, rows: DataFrame, verify: Callable[[], None] | None = None) -> int:
+    def _ledger(self) -> BatchLedger:
+        return BatchLedger(TableFiles.of(self.spark, self.name))
+
+    def has_applied(self, batch: StreamBatch) -> bool:
+        """Whether the table has a stream's batch. One that a crash left half added is completed."""
+        return self.exists() and self._ledger().settle(batch)
+
+    def append(
+        self,
+        rows: DataFrame,
+        batch: StreamBatch | None = None,
+        verify: Callable[[], None] | None = None,
+    ) -> int:
         """Add rows to the table, which is created if it is absent, and return their number.
 
         An existing table keeps its format and partitioning, and refuses rows with other columns or
         types. A job that fails commits nothing. With `verify`, the rows are first written to
-        scratch space; it is then called, and calls the append off by raising.
+        scratch space; it is then called, and calls the append off by raising. A stream's `batch` is
+        added only once, however often it is replayed.
         """
+        if batch and self.has_applied(batch):
+            return 0
         expected, written = self.read().schema, Observation()
         require_same_columns(expected, rows.schema)
         counted = rows.select(*expected.names).observe(written, F.count("*").alias("rows"))
         if verify:
             counted = storage.materialize(counted, "unverified-rows")
             verify()
-        if self.exists():
+        if batch:
+            if not self.exists():
+                self.spark.catalog.createTable(self.name, schema=expected)
+            self._ledger().append(counted, batch)
+        elif self.exists():
             counted.write.insertInto(self.name)
         else:
             counted.write.saveAsTable(self.name)
@@ -97,20 +112,22 @@ class CatalogDataset:
 
         They are written to a new folder beside the table's, to which the catalog is then pointed,
         so readers see all of the change or none. The earlier folder stays. A table is one folder,
-        so it is rewritten whole whichever rows are `affected`.
+        so it is rewritten whole whichever rows are `affected`. Streams that feed it must pause
+        meanwhile, and then carry on where they were.
         """
-        about = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
+        about = TableFiles.of(self.spark, self.name).about
         is_plain = not about.get("partition_columns") and "num_buckets" not in about
         if about.get("provider", "").lower() not in ("parquet", "orc") or not is_plain:
             raise ValueError(f"{self.name} is not Parquet or ORC without partitions and buckets")
 
-        stored, written = self.read(), Observation()
-        changed = change(stored)
-        require_same_columns(stored.schema, changed.schema)
-        counted = changed.select(*stored.columns).observe(written, F.count("*").alias("rows"))
         parent = storage.parent_of(self.spark, about["location"])
         folder = storage.FreshFolder(self.spark, parent, about["table_name"])
         try:
+            self._ledger().carry_to(folder.path)
+            stored, written = self.read(), Observation()
+            changed = change(stored)
+            require_same_columns(stored.schema, changed.schema)
+            counted = changed.select(*stored.columns).observe(written, F.count("*").alias("rows"))
             counted.write.save(folder.path, about["provider"], "append")
         except Exception:
             folder.remove()

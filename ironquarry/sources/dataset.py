@@ -9,7 +9,6 @@ its version number taken fails instead of undoing the other's work.
 import json
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,18 +17,12 @@ from pyspark.sql.types import StructType
 from ironquarry.operators.frames import empty_frame
 from ironquarry.schemas import RECORD, require_same_columns
 from ironquarry.sources import storage
+from ironquarry.sources.batch_ledger import StreamBatch
 from ironquarry.sources.catalog import CatalogDataset, table_name
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-class StreamBatch(NamedTuple):
-    """Names a micro-batch, so that it is not applied again when a restart replays it."""
-
-    stream: str
-    number: int
-
-
 @dataclass(frozen=True)
 class Manifest:
     """One version: its schema, the rows in each folder, and the last batch of each stream."""
@@ -77,6 +70,9 @@ class Dataset:
     def exists(self) -> bool:
         return self.manifest().version > 0
 
+    def has_applied(self, batch: StreamBatch) -> bool:
+        return self.manifest().has_applied(batch)
+
     def schema(self) -> StructType:
         return StructType.fromJson(self.manifest().schema)
 
@@ -167,10 +163,12 @@ class Dataset:
         return count
 
 
-def open_dataset(spark: SparkSession, location: str) -> Dataset | CatalogDataset:
-    """The dataset of records in a folder, or in the catalog if the location is `table:<name>`."""
+def open_dataset(
+    spark: SparkSession, location: str, schema: StructType = RECORD
+) -> Dataset | CatalogDataset:
+    """The dataset in a folder, or in the catalog if the location is `table:<name>`."""
     name = table_name(location)
-    return Dataset(spark, location) if name is None else CatalogDataset(spark, name)
+    return Dataset(spark, location, schema) if name is None else CatalogDataset(spark, name, schema)
 
 
 def read_published(spark: SparkSession, location: str) -> DataFrame:

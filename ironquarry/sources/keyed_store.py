@@ -3,28 +3,33 @@
 It is an ordinary bucketed Spark table, sorted within its buckets and written with small row groups
 and pages. Its bucketing is noted beside the files, so it needs no metastore and any session can
 open it by its path. `operators.buckets` has the joins and lookups that profit from it.
+
+A store grows by `add`. `compact` merges the files of each bucket and splits buckets that have
+become too large, again without a shuffle. It writes a new generation, which a numbered note then
+makes the current one.
 """
 
 import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ironquarry.operators.balance import prune_to_keys, shuffle_partitions
-from ironquarry.operators.buckets import BUCKET_COLUMN, bucket_of
+from ironquarry.operators.balance import estimated_bytes, prune_to_keys, shuffle_partitions
+from ironquarry.operators.buckets import BUCKET_COLUMN, bucket_of, look_up
 from ironquarry.schemas import require_same_columns
 from ironquarry.sources import storage
-from ironquarry.sources.catalog import sql_text
+from ironquarry.sources.table_files import sql_text
 
 # Spark allows no more by default.
 MAX_BUCKETS = 100_000
 
-_LAYOUT_FILE = "_layout.json"
+# A join or a compaction has one task for each bucket.
+MAX_BUCKET_BYTES = 1 << 30
 
 # A lookup reads a file's footer, the index of one row group, and one page of each column.
 _TABLE_OPTIONS = {
@@ -53,11 +58,28 @@ class Layout:
     key: str
     buckets: int
     folder: str
+    generation: int = 0
+
+
+def _layout_path(root: str, generation: int) -> str:
+    return f"{root}/_layout-{generation}.json" if generation else f"{root}/_layout.json"
+
+
+@contextmanager
+def _scanning_by_bucket(spark: SparkSession) -> Iterator[None]:
+    """Left to itself, Spark gives each bucket its own task only below a join or an aggregation."""
+    setting = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 @dataclass(frozen=True)
 class KeyedStore:
-    """The store under `root`. One job should add to it at a time."""
+    """The store under `root`. One job should change it at a time."""
 
     spark: SparkSession
     root: str
@@ -65,11 +87,15 @@ class KeyedStore:
 
     @staticmethod
     def exists(spark: SparkSession, root: str) -> bool:
-        return storage.exists(spark, f"{root}/{_LAYOUT_FILE}")
+        return storage.exists(spark, _layout_path(root, 0))
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "KeyedStore":
-        noted = json.loads(storage.read_text(spark, f"{root}/{_LAYOUT_FILE}"))
+        """The current generation."""
+        generation = 0
+        while storage.exists(spark, _layout_path(root, generation + 1)):
+            generation += 1
+        noted = json.loads(storage.read_text(spark, _layout_path(root, generation)))
         return cls(spark, root, Layout(**noted))
 
     @classmethod
@@ -90,13 +116,21 @@ class KeyedStore:
         folder = storage.FreshFolder(spark, root, "buckets")
         columns = rows.schema.toNullable().toDDL()
         store = cls(spark, root, Layout(columns, key, buckets, folder.name))
+        return store._fill(folder, rows.repartition(buckets, key))
+
+    def _fill(self, folder: storage.FreshFolder, rows: DataFrame) -> "KeyedStore":
         try:
-            store._insert(rows.repartition(buckets, key))
+            self._insert(rows)
         except Exception:
             folder.remove()
             raise
-        storage.create_text(spark, f"{root}/{_LAYOUT_FILE}", json.dumps(asdict(store.layout)))
-        return store
+        note = _layout_path(self.root, self.layout.generation)
+        storage.create_text(self.spark, note, json.dumps(asdict(self.layout)))
+        return self
+
+    def _require_current(self) -> None:
+        if storage.exists(self.spark, _layout_path(self.root, self.layout.generation + 1)):
+            raise RuntimeError(f"the store at {self.root} has been compacted; open it again")
 
     def read(self) -> DataFrame:
         """The rows as they are now, in a scan whose bucketing Spark knows."""
@@ -104,21 +138,55 @@ class KeyedStore:
             return self.spark.table(name).drop(BUCKET_COLUMN)
 
     def add(self, rows: DataFrame) -> int:
-        """Append the rows whose key is new, and return their number. Null keys are left out.
+        """Append one row for each key that is new, and return their number. Null is no key.
 
-        Of the stored rows only the keys are read. Repeating a call, finished or not, is harmless.
-        Each call adds a file to every bucket that it touches, and a lookup opens them all. After
-        many calls, `create` a new store from this one's rows.
+        Of the stored rows only the keys are read, and for a small delivery only the pages that may
+        hold its own. Repeating a call, finished or not, is harmless. Each call adds a file to every
+        bucket that it touches, and a lookup opens them all, so `compact` after many calls.
         """
+        self._require_current()
         stored, key, added = self.read(), self.layout.key, Observation()
         require_same_columns(stored.schema, rows.schema)
-        unseen = rows.select(key).dropna().join(stored.select(key), key, "left_anti")
+        found = look_up(stored.select(key), rows, key)
+        known = stored.select(key) if found is None else found
+        unseen = rows.select(key).dropna().distinct().join(known, key, "left_anti")
         unseen = storage.materialize(unseen, "new-keys")
         likely_new = prune_to_keys(rows, unseen, key).repartition(self.layout.buckets, key)
-        new = likely_new.join(unseen, key, "left_semi").select(*stored.columns)
-        self._insert(new.observe(added, F.count("*").alias("rows")))
+        new = likely_new.join(unseen, key, "left_semi").dropDuplicates([key])
+        self._insert(new.select(*stored.columns).observe(added, F.count("*").alias("rows")))
         return added.get["rows"]
 
+    def buckets_needed(self, max_bucket_bytes: int = MAX_BUCKET_BYTES) -> int:
+        """The present number of buckets, doubled until they are small enough on average."""
+        size, buckets = estimated_bytes(self.read()), self.layout.buckets
+        while size > buckets * max_bucket_bytes and 2 * buckets <= MAX_BUCKETS:
+            buckets *= 2
+        return buckets
+
+    def compact(self, buckets: int | None = None) -> "KeyedStore":
+        """Rewrite the store with one file in each of `buckets`, by default as many as it needs.
+
+        Their number must be a multiple of the present one. A key's hash then sends it to a part of
+        the bucket that it is in, so one task sorts and splits each bucket and no row is shuffled.
+        Jobs that are reading the earlier generation go on undisturbed, since its files stay.
+        """
+        self._require_current()
+        buckets = self.buckets_needed() if buckets is None else buckets
+        if buckets % self.layout.buckets or not 0 < buckets <= MAX_BUCKETS:
+            raise ValueError(f"choose a multiple of {self.layout.buckets} up to {MAX_BUCKETS:,}")
+        folder = storage.FreshFolder(self.spark, self.root, "buckets")
+        layout = replace(
+            self.layout, buckets=buckets, folder=folder.name, generation=self.layout.generation + 1
+        )
+        with _scanning_by_bucket(self.spark):
+            return replace(self, layout=layout)._fill(folder, self.read())
+
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier generations, for a retention policy to expire."""
+        self._require_current()
+        names = set(storage.list_names(self.spark, self.root)) - {self.layout.folder}
+        return [f"{self.root}/{name}" for name in sorted(names) if name.startswith("buckets-")]
+
     def _insert(self, rows: DataFrame) -> None:
         with self._as_table() as name:
             rows.select("*", bucket_of(self.layout.key, self.layout.buckets)).write.insertInto(name)

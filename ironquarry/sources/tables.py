@@ -22,7 +22,7 @@ from ironquarry.functions.tokens import MergeTokenizer, ModelTokenizer
 from ironquarry.operators.frames import empty_frame, union_sources
 from ironquarry.schemas import ARCHIVE_META, TABLE_SCHEMAS
 from ironquarry.sources import catalog, storage
-from ironquarry.sources.blob_store import BlobStore, BlobTable
+from ironquarry.sources.blob_store import BlobStore, BlobTable, GrowingBlobs
 from ironquarry.sources.keyed_store import KeyedStore
 
 # The environment variable that may hold the permissive license names, with commas between them.
@@ -126,12 +126,17 @@ class Tables:
             return self.locations.get(name, f"{self.root}/{name}.{self.format}")
         return self.locations.get(name, f"{self.root}.{name}" if namespace else self.root + name)
 
+    def _is_keyed(self, name: str) -> bool:
+        location = self.locations.get(name)
+        is_path = location is not None and catalog.table_name(location) is None
+        return is_path and KeyedStore.exists(self.spark, location)
+
     def read(self, name: str) -> DataFrame:
         """The declared columns of a table, however it is stored."""
         schema, location = TABLE_SCHEMAS[name], self._location(name)
         if table := catalog.table_name(location):
             return catalog.conform(self.spark.table(table), schema, table)
-        if name in self.locations and KeyedStore.exists(self.spark, location):
+        if self._is_keyed(name):
             return catalog.conform(KeyedStore.open(self.spark, location).read(), schema, location)
         options = _READER_OPTIONS.get(self.format, {})
         return self.spark.read.load(storage.literal_path(location), self.format, schema, **options)
@@ -151,8 +156,14 @@ class Tables:
             KeyedStore.create(self.read(name), root, PAYLOAD_KEYS[name], buckets)
         return self.at(**{name: root})
 
+    def blobs(self) -> BlobStore:
+        """The archive's objects. From a `KeyedStore`, also those that it gains later."""
+        table = BlobTable(self.read("archive_blobs"))
+        is_keyed = self._is_keyed("archive_blobs")
+        return GrowingBlobs(self.locations["archive_blobs"]) if is_keyed else table
+
     def archive(self, extensions: Extensions = ARCHIVE_EXTENSIONS) -> Archive:
-        return Archive(self.read("archive_meta"), BlobTable(self.read("archive_blobs")), extensions)
+        return Archive(self.read("archive_meta"), self.blobs(), extensions)
 
     def repos(self, rules: RepoRules = DEFAULT_REPO_RULES) -> RepoTables:
         return RepoTables(*map(self.read, REPO_TABLES), rules)

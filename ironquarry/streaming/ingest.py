@@ -6,7 +6,7 @@ the two works the batch out again for its counts alone, so these too are exact a
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -28,7 +28,8 @@ from ironquarry.reports.archive import archive_ingest_stats
 from ironquarry.reports.repos import candidate_counts
 from ironquarry.sources import storage
 from ironquarry.sources.blob_store import BlobStore
-from ironquarry.sources.dataset import Dataset, StreamBatch
+from ironquarry.sources.catalog import table_name
+from ironquarry.sources.dataset import StreamBatch, open_dataset
 from ironquarry.sources.jsonl import write_jsonl
 from ironquarry.sources.keyed_store import KeyedStore
 from ironquarry.sources.tables import DEFAULT_REPO_RULES, Archive, RepoRules
@@ -41,6 +42,27 @@ def _discard(rows: DataFrame, output: str) -> None:
     rows.write.format("noop").mode("append").save()
 
 
+class _BatchFolders:
+    """A JSON Lines output with a folder for each batch of the one stream that it belongs to."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        self.spark = spark
+        self.output = output
+
+    def _folder(self, number: int) -> str:
+        return f"{self.output}/batch-{number:08}"
+
+    def has_applied(self, batch: StreamBatch) -> bool:
+        if not storage.claim_folder(self.spark, self.output, "_stream", batch.stream):
+            raise RuntimeError(f"{self.output} was not written under this checkpoint")
+        if storage.exists(self.spark, self._folder(batch.number + 1)):
+            raise RuntimeError(f"the checkpoint of stream {batch.stream} is older than the output")
+        return storage.exists(self.spark, f"{self._folder(batch.number)}/_SUCCESS")
+
+    def append(self, records: DataFrame, batch: StreamBatch) -> None:
+        write_jsonl(records, self._folder(batch.number))
+
+
 def _archive_counts(archive: Archive, report: BuildReport) -> DataFrame:
     """Rows that add up to `archive_ingest_stats`: a build's own, and those of what it skipped.
 
@@ -65,32 +87,26 @@ def stream_archive_ingest(
     extensions: Extensions = ARCHIVE_EXTENSIONS,
     stats: str | None = None,
 ) -> DataStreamWriter:
-    """Append the records of arriving listing rows to a JSON Lines output.
+    """Append the records of arriving listing rows to a JSON Lines output or to `table:<name>`.
 
-    Each batch is a small build into a folder of its own. From a folder of objects or a `KeyedStore`
-    it reads only the blobs that it names; any other table is scanned. A batch that is replayed
-    after a crash is written only if it had not finished. An output belongs to one checkpoint, and a
-    job with any other fails without touching it.
+    Each batch is a small build. From a folder of objects or a `KeyedStore` it reads only the blobs
+    that it names; any other table is scanned. A batch that is replayed after a crash is written
+    only if it had not finished. A JSON Lines output belongs to one checkpoint, and a job with any
+    other fails without touching it. A table may be fed by several streams.
     """
     languages = language_list(languages)
     counts = archive_stats_table(listing.sparkSession, stats) if stats and languages else None
-
-    def folder(number: int) -> str:
-        return f"{output}/batch-{number:08}"
+    open_target = _BatchFolders if table_name(output) is None else open_dataset
+    target = open_target(listing.sparkSession, output)
 
     def build_batch(rows: DataFrame, batch: StreamBatch) -> None:
-        spark, own = rows.sparkSession, folder(batch.number)
-        if not storage.claim_folder(spark, output, "_stream", batch.stream):
-            raise RuntimeError(f"{output} was not written under this checkpoint")
-        if storage.exists(spark, folder(batch.number + 1)):
-            raise RuntimeError(f"the checkpoint {checkpoint} is older than the output")
-        is_written = storage.exists(spark, f"{own}/_SUCCESS")
+        is_written = target.has_applied(batch)
         is_counted = counts is None or counts.has_applied(batch)
         if is_written and is_counted:
             return
         archive = Archive(rows, blobs, extensions).of_languages(languages).narrowed()
-        write = _discard if is_written else write_jsonl
-        report = build_corpus(spark, own, archive, languages, gate=gate, write=write)
+        write = _discard if is_written else lambda records, _: target.append(records, batch)
+        report = build_corpus(rows.sparkSession, output, archive, languages, gate=gate, write=write)
         if not is_counted:
             counts.upsert(_archive_counts(archive, report), batch)
 
@@ -123,17 +139,17 @@ def stream_repo_ingest(
     rules: RepoRules = DEFAULT_REPO_RULES,
     stats: str | None = None,
 ) -> DataStreamWriter:
-    """Append the records of arriving repository contents to the dataset at `output`.
+    """Append the records of arriving repository contents to a dataset's folder or `table:<name>`.
 
     The listing and the licenses are at rest. They are deduplicated and joined once, at the first
     start, and kept with the checkpoint as a `KeyedStore`, in which a batch looks up its own ids.
     """
     places = _stored_places(files, licenses, rules, f"{checkpoint}/places-by-id")
-    target = Dataset(contents.sparkSession, output)
+    target = open_dataset(contents.sparkSession, output)
     counts = repo_stats_table(contents.sparkSession, stats) if stats else None
 
     def ingest_batch(rows: DataFrame, batch: StreamBatch) -> None:
-        is_written = target.manifest().has_applied(batch)
+        is_written = target.has_applied(batch)
         is_counted = counts is None or counts.has_applied(batch)
         if is_written and is_counted:
             return

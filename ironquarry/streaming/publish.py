@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ironquarry.operators import uploads
 from ironquarry.schemas import TABLE_SCHEMAS
-from ironquarry.sources.dataset import Dataset, StreamBatch
+from ironquarry.sources.dataset import StreamBatch, open_dataset
 from ironquarry.streaming.arrivals import for_each_batch
 
 QUARANTINED_LINE = StructType([*TABLE_SCHEMAS["upload_lines"], StructField("reason", StringType())])
@@ -21,9 +21,10 @@ def stream_publish_lines(
     Lines are assessed one by one, so a bad line does not hold back its upload. The quarantine is a
     dataset too, with each line's place, text and reason: bad_suffix, not_object or wrong_type.
     Both note the batches that they have taken, so a restart between the two adds nothing twice.
+    Either may be a folder or, as `table:<name>`, a table of the catalog.
     """
-    published = Dataset(lines.sparkSession, dataset)
-    set_aside = Dataset(lines.sparkSession, quarantine, QUARANTINED_LINE)
+    published = open_dataset(lines.sparkSession, dataset)
+    set_aside = open_dataset(lines.sparkSession, quarantine, QUARANTINED_LINE)
 
     def publish_batch(rows: DataFrame, batch: StreamBatch) -> None:
         assessed, is_good = uploads.assess_lines(rows), F.col("reason").isNull()
