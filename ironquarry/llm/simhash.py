@@ -86,7 +86,9 @@ def _links_by_join(variants: DataFrame, max_distance: int) -> DataFrame:
     first_bits = [bits[0] for bits in _segments(max_distance)]
     once = (F.getbit(difference, F.col("wildcard")) == 1) | F.col("wildcard").isin(first_bits)
     near = (F.col("left") < F.col("right")) & (F.bit_count(difference) <= max_distance)
-    return left.join(right, ["wildcard", "value"]).where(near & once).select("left", "right")
+    # The planner takes the variants for as small as their fingerprints, and would broadcast them.
+    pairs = left.join(right.hint("shuffle_merge"), ["wildcard", "value"])
+    return pairs.where(near & once).select("left", "right")
 
 
 def _links_by_midpoint(crowd: DataFrame, max_distance: int) -> DataFrame:

@@ -5,8 +5,9 @@ import pytest
 import xxhash
 
 from ironquarry.llm import queries, simhash
+from ironquarry.sources.storage import materialize
 from tests.llm.support import least_reachable, odd_documents, stored, table
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, shuffles_of
 
 
 def plain_fingerprint(text):
@@ -63,6 +64,12 @@ def test_links_of_a_crowd_are_far_fewer_than_its_near_pairs(spark):
     assert simhash.near_links(crowd, 2).distinct().count() < near_pairs / 5
 
 
+def test_variants_are_not_broadcast_however_small_their_fingerprints_look(spark):
+    fingerprints = materialize(spark.range(500).selectExpr("xxhash64(id) AS fingerprint"), "small")
+    links = simhash.near_links(fingerprints, 2)
+    assert shuffles_of(links, "fingerprint", "left", "right", step="BroadcastExchange") == 0
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = odd_documents()
     kept = rows_of(simhash.drop_near_duplicates(table(spark, "documents", rows)))
