@@ -135,16 +135,20 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     rows = materialize(docs.select(row_key().alias("row"), fingerprint), "fingerprints")
     least = F.min(F.struct(F.col("row.doc_id").isNull().alias("no_id"), "row")).alias("least")
-    distinct = materialize(rows.groupBy("fingerprint").agg(least), "distinct")
+    copies = F.count("*").alias("copies")
+    distinct = materialize(rows.groupBy("fingerprint").agg(least, copies), "distinct")
 
     links = near_links(distinct.select("fingerprint"), max_distance)
     leaders = connected_components(links).withColumnRenamed("node", "fingerprint")
-    linked = materialize(leaders.join(distinct, "fingerprint"), "linked")
+    linked = materialize(leaders.join(distinct.hint("shuffle_merge"), "fingerprint"), "linked")
     firsts = linked.groupBy("leader").agg(F.min("least").alias("first"))
     moved = lookup_join(linked, firsts, ["leader"]).select("fingerprint", "first")
     first = F.coalesce("first", "least")["row"].alias("first")
-    groups = distinct.join(moved, "fingerprint", "left").select("fingerprint", first)
-    return lookup_join(rows, materialize(groups, "groups"), ["fingerprint"])
+    # Most documents are alone in their group, and need no entry in a lookup that may be broadcast.
+    shared = (F.col("copies") > 1) | F.col("first").isNotNull()
+    groups = distinct.join(moved, "fingerprint", "left").where(shared).select("fingerprint", first)
+    grouped = lookup_join(rows, materialize(groups, "groups"), ["fingerprint"])
+    return grouped.withColumn("first", F.coalesce("first", "row"))
 
 
 def near_duplicate_groups(

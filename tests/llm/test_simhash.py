@@ -6,7 +6,7 @@ import xxhash
 
 from ironquarry.llm import queries, simhash
 from ironquarry.sources.storage import materialize
-from tests.llm.support import least_reachable, odd_documents, stored, table
+from tests.llm.support import by_id, document, least_reachable, odd_documents, prose, stored, table
 from tests.support import assert_same_rows, frame, rows_of, shuffles_of
 
 
@@ -70,6 +70,20 @@ def test_variants_are_not_broadcast_however_small_their_fingerprints_look(spark)
     assert shuffles_of(links, "fingerprint", "left", "right", step="BroadcastExchange") == 0
 
 
+def test_documents_that_are_alone_in_their_group_enter_no_lookup(spark, monkeypatch):
+    sizes, lookup_join = [], simhash.lookup_join
+
+    def counting(rows, lookup, keys):
+        sizes.append(lookup.count())
+        return lookup_join(rows, lookup, keys)
+
+    monkeypatch.setattr(simhash, "lookup_join", counting)
+    docs = table(spark, "documents", [document(n, prose(n % 200)) for n in range(203)])
+    groups = simhash.near_duplicate_groups(docs)
+    assert by_id(groups, "component_id") == {n: n % 200 for n in range(203)}
+    assert max(sizes) == 3
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = odd_documents()
     kept = rows_of(simhash.drop_near_duplicates(table(spark, "documents", rows)))
