@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from ironquarry.llm.texts import map_texts, whole_text
 
-# Known shapes as (kind, pattern, least length), in the order in which ties are listed. The secret
-# is the pattern's last group.
+# Known shapes as (kind, pattern, least length), in the order in which ties are listed. A find is
+# the whole match, so an assignment begins at its keyword. The least length is that of the group.
 KNOWN_SHAPES = (
     ("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
     ("access", r"(AKIA[A-Z0-9]+)", 20),
@@ -181,8 +181,8 @@ def random_twins(candidate: str) -> list[str]:
 
 def _known_shapes(text: str) -> Iterator[tuple]:
     for kind, pattern, least in _SHAPES:
-        spans = (match.span(1) for match in pattern.finditer(text))
-        yield from ((kind, start, end, None) for start, end in spans if end - start >= least)
+        matches = pattern.finditer(text)
+        yield from ((kind, *match.span(), None) for match in matches if len(match[1]) >= least)
 
 
 def scan_secrets(docs: DataFrame, scanner: SecretScanner | None = None) -> DataFrame:

@@ -32,7 +32,7 @@ def plain_scan(row):
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = sorted(
-        (match.start(group), order, match.end(group), kind)
+        (match.start(), order, match.end(), kind)
         for order, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, row["text"] or "")
         if len(match[group]) >= least
@@ -63,6 +63,15 @@ def test_known_shapes_at_their_limits(spark, tmp_path):
     assert_known_shapes_found(spark, write_corpus(tmp_path, documents=docs))
 
 
+def test_an_assignment_is_reported_from_its_keyword_but_judged_by_its_value(spark):
+    # Made-up fragments that only look like credentials.
+    texts = ["🙂 Token = 'abc123'", "password=short", "api_key:" + "0f" * 12]
+    docs = table(spark, "documents", [document(n, text) for n, text in enumerate(texts)])
+    spans = scan_secrets(docs).selectExpr("doc_id", "inline(secrets)").where("kind != 'novel'")
+    expected = [(0, "assign", 2, 17), (2, "assign", 0, 32), (2, "hex", 8, 32)]
+    assert sorted(spans.drop("novelty").collect()) == expected
+
+
 def novel_strings(spark, texts):
     docs = table(spark, "documents", [document(n, text) for n, text in enumerate(texts)])
     return [
