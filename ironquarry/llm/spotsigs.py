@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ironquarry.llm.rows import unused_name
 from ironquarry.llm.texts import whole_text
-from ironquarry.operators.balance import lookup_join, shuffle_partitions
+from ironquarry.operators.balance import lookup_join, prune_to_keys, shuffle_partitions
 from ironquarry.operators.components import connected_components
 from ironquarry.operators.frames import with_costly_column
 from ironquarry.sources.storage import materialize
@@ -127,18 +127,45 @@ def fingerprint(signatures: Column) -> Column:
     return F.lower(F.array_join(F.transform(signatures, lambda spot: F.hex(spot)), ","))
 
 
-def _postings(sets: DataFrame, spots: SpotSigs) -> DataFrame:
+def _prefix_length(size: Column, spots: SpotSigs) -> Column:
+    """Of any so many signatures of a set, a similar set has at least one."""
+    return F.floor(size * (1 - spots.threshold + _SLACK)).cast("int") + 1
+
+
+def _count_signatures(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `count` of sets of each shared `spot`, and how many spots are each `set`'s `own`."""
+    each = sets.select("set", F.explode("spots").alias("spot"))
+    counts = each.groupBy("spot").agg(F.count("*").alias("count"), F.min("set").alias("set"))
+    is_shared = F.col("count") > 1
+    # Most signatures occur once. Only their set is stored, which takes far fewer bytes than a hash.
+    spot, owner = F.when(is_shared, F.col("spot")), F.when(~is_shared, F.col("set"))
+    counts = materialize(counts.withColumns({"spot": spot, "set": owner}), "counts")
+    own = counts.where(~is_shared).groupBy("set").agg(F.count("*").alias("own"))
+    return counts.where(is_shared).drop("set"), own
+
+
+def _matchable(sets: DataFrame, own: DataFrame, spots: SpotSigs) -> DataFrame:
+    """Without the sets that have too many signatures of their own to be similar to any other."""
+    sizes = sets.select("set", F.size("spots").alias("size")).join(own, "set", "left")
+    few_own = F.coalesce("own", F.lit(0)) < _prefix_length(F.col("size"), spots)
+    wanted = materialize(sizes.where(few_own).select("set"), "wanted")
+    pruned = prune_to_keys(sets.select("set", "spots"), wanted, "set")
+    return materialize(pruned.join(wanted, "set", "left_semi"), "matchable")
+
+
+def _postings(sets: DataFrame, shared: DataFrame, spots: SpotSigs) -> DataFrame:
     """Lists each set under its rarest signatures, of which any similar set shares at least one.
 
     `extent` has the set's size and the number of its signatures from the listed one on.
     """
     place, size = spots.partition(F.col("spots")).alias("place"), F.size("spots").alias("size")
     each = sets.select("set", place, size, F.explode("spots").alias("spot"))
-    needed = F.floor(F.col("size") * (1 - spots.threshold + _SLACK)).cast("int") + 1
+    needed = _prefix_length(F.col("size"), spots)
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "spot")))
     extent = F.struct("size", (F.col("size") - F.col("rank")).alias("rest"))
     return (
-        lookup_join(each, each.groupBy("spot").count(), ["spot"])
+        lookup_join(each, shared, ["spot"])
+        .fillna({"count": 1})
         .groupBy("set", "place", "size")
         .agg(F.slice(by_rarity, 1, needed).alias("rarest"))
         .select("set", "place", "size", F.posexplode("rarest").alias("rank", "rare"))
@@ -159,6 +186,7 @@ def _merge_matching(pairs: DataFrame, sets: DataFrame, spots: SpotSigs) -> DataF
     compared = candidates = materialize(named.distinct(), "candidates")
     for side in ("left", "right"):
         own = sets.select(F.col("set").alias(side), F.col("spots").alias(f"{side}_spots"))
+        own = prune_to_keys(own, candidates, side)
         compared = lookup_join(compared, own, [side], census=candidates)
     alike = compared.where(spots.matches(F.col("left_spots"), F.col("right_spots")))
     merged = connected_components(alike.select("link.*"), contract_fully=True)
@@ -215,7 +243,10 @@ def _merge_passes(sets: DataFrame, spots: SpotSigs) -> Iterator[DataFrame]:
     soon unites such a group. Once passes stop paying, the pairs still apart are all compared. A
     pass links the leaders of earlier groups, so no link is ever contracted twice.
     """
-    members = materialize(_postings(sets, spots).withColumn("leader", F.col("set")), "postings")
+    shared, own = _count_signatures(sets)
+    sets = _matchable(sets, own, spots)
+    postings = _postings(sets, shared, spots)
+    members = materialize(postings.withColumn("leader", F.col("set")), "postings")
     posting = F.struct("set", "leader", "extent")
     head = F.min_by(posting, F.struct(F.xxhash64("list", "set"), "set"))
     apart, before = _count_unconnected_pairs(members), math.inf
@@ -268,12 +299,14 @@ def similar_document_classes(docs: DataFrame, spots: SpotSigs = SpotSigs()) -> D
     class has no other.
     """
     signed = fingerprint_documents(docs.select("doc_id", "text"), spots)
-    name = F.unhex(F.md5("fingerprint")).alias("set")
+    name = F.unhex(F.md5("fingerprint")).alias("name")
     rows = materialize(signed.select("doc_id", name, F.col("signatures").alias("spots")), "spots")
-    sets = materialize(rows.select("set", "spots").distinct(), "sets")
-    led = rows.groupBy("set").agg(F.min("doc_id").alias("least")).withColumn("leader", F.col("set"))
+    distinct = rows.groupBy("name", "spots").agg(F.min("doc_id").alias("least"))
+    # A set's key travels with each of its signatures, and a serial number compresses well.
+    sets = materialize(distinct.withColumn("set", F.monotonically_increasing_id()), "sets")
+    led = sets.select("name", "least", F.col("set").alias("leader"))
     for merges in _merge_passes(sets, spots):
         led = _follow(led, merges)
     least = led.groupBy("leader").agg(F.min("least").alias("class_id"))
     classes = materialize(lookup_join(led, least, ["leader"]), "classes")
-    return lookup_join(rows.select("doc_id", "set"), classes, ["set"]).select("doc_id", "class_id")
+    return lookup_join(rows.drop("spots"), classes, ["name"]).select("doc_id", "class_id")

@@ -14,7 +14,7 @@ from ironquarry.llm.spotsigs import (
     jaccard,
     similar_document_classes,
 )
-from tests.llm.support import document, least_reachable, odd_documents, prose, table
+from tests.llm.support import by_id, document, least_reachable, odd_documents, prose, table
 from tests.support import assert_same_rows, frame, largest_share, plan_of, rows_of
 
 
@@ -120,3 +120,22 @@ def test_classes_match_trying_all_pairs_without_python(spark, families, monkeypa
     classes = least_reachable(sets, lambda one, other: plain_jaccard(one, other) >= 0.8)
     expected = [{"doc_id": row["doc_id"], "class_id": least} for row, least in zip(docs, classes)]
     assert_same_rows(similar_document_classes(table(spark, "documents", docs)), expected)
+
+
+def test_only_sets_that_share_enough_signatures_reach_the_comparisons(spark, monkeypatch):
+    sizes, merge_matching = set(), spotsigs._merge_matching
+
+    def counting(pairs, sets, spots):
+        sizes.add(sets.count())
+        return merge_matching(pairs, sets, spots)
+
+    def signed(stem, signatures):
+        return " ".join(f"the {stem}{n} word" for n in range(signatures))
+
+    monkeypatch.setattr(spotsigs, "_merge_matching", counting)
+    # The first pair lies exactly on the threshold, and the second just below it.
+    texts = [signed("x", 10), signed("x", 8), signed("z", 10), signed("z", 7)]
+    texts += [f"{prose(n, 100)} the same footer" for n in range(40)]
+    docs = table(spark, "documents", [document(n, text) for n, text in enumerate(texts)])
+    assert by_id(similar_document_classes(docs), "class_id") == {n: n for n in range(44)} | {1: 0}
+    assert sizes == {3}
